@@ -23,41 +23,40 @@ def encode_json() -> Column:
     return F.to_json(ride, {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"})
 
 
-def parse_json(line: Column | str = "value", driver_id_type: str = "int") -> Column:
-    """A feed line as a struct of the ride's fields and ``is_object``.
+def parse_envelope(line: Column | str, driver_id_type: str) -> Column:
+    """A feed line as the struct whose fields :func:`ride_fields` reads.
 
-    A missing, mistyped or non-finite field is null and leaves the others alone. Unknown names are
-    ignored, and of a repeated name the last counts. A line that is not exactly one JSON object has
-    five nulls and ``is_object`` false.
+    On its own, from_json ignores whatever follows the first object. So the line is parsed inside an
+    envelope, where leftovers are a syntax error that keeps the last field, ``_closed``, from being set.
+    ``_flawed`` holds the text of any envelope with a syntax or type error.
     """
-    # On its own, from_json ignores whatever follows the first object. Inside an envelope such
-    # leftovers are a syntax error, and the closing field is never reached.
-    envelope = F.from_json(
-        F.concat(F.lit('{"ride":'), line, F.lit(',"closed":true}')),
-        f"""ride struct<trip_id: string, driver_id: {driver_id_type}, distance_km: double,
-                        fare_amount: double, timestamp: string>,
-            closed boolean, flawed string""",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"},
+    return F.from_json(
+        F.concat(F.lit('{"_ride":'), line, F.lit(',"_closed":true}')),
+        f"""_ride struct<trip_id string, driver_id {driver_id_type}, distance_km double,
+                         fare_amount double, timestamp string>,
+            _closed boolean, _flawed string""",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_flawed"},
     )
 
-    def unwrap(parsed: Column) -> Column:
-        ride = F.when(parsed["closed"], parsed["ride"])
-        flawed = parsed["flawed"]
 
-        def number(name: str, data_type: str) -> Column:
-            return F.when(flawed.isNull() | _last_is_number(flawed, name, data_type), ride[name])
+def ride_fields(driver_id_type: str) -> list[Column]:
+    """The ride's five fields and ``is_object``, from the flattened result of :func:`parse_envelope`."""
+    closed, flawed = F.col("_closed"), F.col("_flawed")
 
-        return F.struct(
-            ride["trip_id"].alias("trip_id"),
-            number("driver_id", driver_id_type).alias("driver_id"),
-            finite(number("distance_km", "double")).alias("distance_km"),
-            finite(number("fare_amount", "double")).alias("fare_amount"),
-            ride["timestamp"].alias("timestamp"),
-            ride.isNotNull().alias("is_object"),
-        )
+    def text(name: str) -> Column:
+        return F.when(closed, F.col(f"_ride.{name}"))
 
-    # The one-element array binds the parsed line to a name, so that it is parsed only once.
-    return F.transform(F.array(envelope), unwrap)[0]
+    def number(name: str, data_type: str) -> Column:
+        return F.when(closed & (flawed.isNull() | _last_is_number(flawed, name, data_type)), F.col(f"_ride.{name}"))
+
+    return [
+        text("trip_id").alias("trip_id"),
+        number("driver_id", driver_id_type).alias("driver_id"),
+        finite(number("distance_km", "double")).alias("distance_km"),
+        finite(number("fare_amount", "double")).alias("fare_amount"),
+        text("timestamp").alias("timestamp"),
+        (closed.isNotNull() & F.isnotnull("_ride")).alias("is_object"),
+    ]
 
 
 def _last_is_number(envelope: Column, name: str, data_type: str) -> Column:
@@ -67,5 +66,5 @@ def _last_is_number(envelope: Column, name: str, data_type: str) -> Column:
     a type error are read again as text. A space after each quote marks the values that had quotes.
     """
     marked = F.replace(envelope, F.lit('"'), F.lit('" '))
-    text = F.from_json(marked, f"` ride` struct<` {name}`: string>")[" ride"][f" {name}"]
+    text = F.from_json(marked, f"` _ride` struct<` {name}` string>")[" _ride"][f" {name}"]
     return ~text.startswith(" ") & text.try_cast(data_type).isNotNull()

@@ -26,18 +26,6 @@ def summarize() -> Column:
     )
 
 
-def of_point(km: Column, fare: Column, rides: Column) -> Column:
-    """The summary of so many ``rides`` that all have the same distance and fare."""
-    return F.struct(
-        rides.alias("rides"),
-        km.alias("mean_km"),
-        fare.alias("mean_fare"),
-        *[F.lit(0.0).alias(name) for name in ("km_km", "km_fare", "fare_fare")],
-        km.alias("min_km"),
-        km.alias("max_km"),
-    )
-
-
 def pool(summary: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function if ``over`` is given: several summaries merged into one."""
 

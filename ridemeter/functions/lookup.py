@@ -1,4 +1,4 @@
-"""Small constant arrays inside expressions, and searching them."""
+"""Small constant arrays and tables."""
 
 from __future__ import annotations
 
@@ -29,13 +29,3 @@ def rows_literal(rows: Iterable[Sequence[object]], schema: str) -> Column:
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A table of a few known rows. Unlike ``createDataFrame``, it starts no Python workers."""
     return spark.range(0, 1, numPartitions=1).select(F.inline(rows_literal(rows, schema)))
-
-
-def count_at_or_below(ascending: Column, size: int, key: Column) -> Column:
-    """How many of the ``size`` elements of a sorted array are at most ``key``, by bisection."""
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + step) <= key, found + step).otherwise(found)
-
-    return F.aggregate(array_literal(steps, "int"), F.lit(0), advance)

@@ -1,4 +1,4 @@
-"""Counting different values in bounded memory."""
+"""Approximate aggregates in bounded memory."""
 
 from __future__ import annotations
 
@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 # 2^14 registers: at most 16 KB per sketch, all but exact up to about 1,500 values, and a standard
 # error of 0.8% beyond.
-SKETCH_BITS = 14
+DISTINCT_SKETCH_BITS = 14
+# A quantile sketch of about 20 KB, exact up to this many values and within about 0.35% of rank beyond.
+QUANTILE_SKETCH_SIZE = 800
 
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values."""
     # The sketch would skip an empty text, but not its hash.
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_SKETCH_BITS)
 
 
 def estimate_distinct(sketch: Column) -> Column:
     """A sketch's estimate, which depends only on which values it has seen."""
     # A sketch that was never merged uses an estimator that also depends on their order.
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def approximate_median(column: str) -> Column:
+    """Aggregate: the median of a group that has at least one value, from a KLL sketch."""
+    sketch = F.kll_sketch_agg_double(column, QUANTILE_SKETCH_SIZE)
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))

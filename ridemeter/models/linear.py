@@ -100,6 +100,30 @@ class Moments:
         row = rows.agg(cls.aggregate(columns)).first()[0]
         return cls.from_row(columns, row) if row.rows else None
 
+    @classmethod
+    def of_weighted(cls, rows: DataFrame, columns: Sequence[str], weight: str) -> Moments | None:
+        """As :meth:`of`, where each row stands for ``weight`` equal ones.
+
+        This subtracts raw sums, so it loses precision if a column's mean dwarfs its spread.
+        """
+
+        def per_column(template: str) -> str:
+            return f"array({', '.join(map(template.format, columns))})"
+
+        count, sums, low, high, *products = rows.selectExpr(
+            f"sum({weight})",
+            per_column(f"sum({weight} * {{}})"),
+            per_column("min({})"),
+            per_column("max({})"),
+            *[per_column(f"sum({weight} * {name} * {{}})") for name in columns],
+        ).first()
+        if not count:
+            return None
+        mean = np.array(sums) / count
+        centred = np.array(products) - count * np.outer(mean, mean)
+        np.fill_diagonal(centred, centred.diagonal().clip(min=0))
+        return cls(tuple(columns), count, mean, np.array(low), np.array(high), centred)
+
     @classmethod
     def pool(cls, parts: Iterable[Moments]) -> Moments | None:
         """The moments of several sets of rows taken together, or None if there are no sets."""

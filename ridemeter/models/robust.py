@@ -8,10 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.functions import line_fit
 from ridemeter.models.fare import ANOMALY_RMSES, FARE
 from ridemeter.models.features import assemble_features, price_points
-from ridemeter.models.linear import LinearModel
+from ridemeter.models.linear import LinearModel, ModelSpec, Moments
 from ridemeter.session import cached, materialize
 
 # Errors beyond this many times the fitted scale count linearly instead of squared.
@@ -33,7 +32,8 @@ def fit_huber_line(rides: DataFrame) -> LinearModel | None:
         loss="huber",
         epsilon=HUBER_THRESHOLD,
         maxIter=500,
-        tol=1e-12,
+        # One huge fare adds a huge constant to the loss, which would hide real progress.
+        tol=1e-14,
     )
     fitted = regression.fit(assemble_features(points, FARE.features))
     line = LinearModel(FARE, fitted.intercept, (float(fitted.coefficients[0]),))
@@ -63,15 +63,11 @@ def _correct(line: LinearModel, points: DataFrame) -> LinearModel | None:
 
     It is fitted to the residuals of an earlier ``line``, which keeps the sums small and precise.
     """
-    summary = F.col("summary")
-    intercept, slope = line_fit.intercept(summary), line_fit.slope(summary)
-    point = line_fit.of_point(F.col("distance_km"), line.residual(), F.col("rides"))
-    count, shift, tilt, rmse = (
-        points.agg(line_fit.pool(point).alias("summary"))
-        .select(summary["rides"], intercept, slope, line_fit.rmse(summary, intercept, slope))
-        .first()
-    )
-    if not count:
+    errors = ModelSpec("correction", FARE.features, label="residual")
+    residuals = points.withColumn("residual", line.residual())
+    moments = Moments.of_weighted(residuals, ("distance_km", "residual"), weight="rides")
+    if moments is None:
         return None
-    corrected = LinearModel(FARE, line.intercept + shift, (line.slope + tilt,))
-    return corrected.with_measures(observations=count, rmse=rmse)
+    change = moments.fit(errors)
+    corrected = LinearModel(FARE, line.intercept + change.intercept, (line.slope + change.slope,))
+    return corrected.with_measures(observations=moments.count, rmse=change.measures["rmse"])

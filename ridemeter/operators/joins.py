@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.functions.lookup import array_literal, count_at_or_below
-from ridemeter.operators.ordered import running_max
-from ridemeter.operators.projections import flatten_struct
+from ridemeter.functions.lookup import array_literal
+from ridemeter.operators.ordered import running_max, with_search_position
 from ridemeter.session import BROADCAST_ROWS, materialize
 
 # Versions are searched inside an expression, which travels with the plan and should stay small.
@@ -46,8 +45,9 @@ def join_as_of(rows: DataFrame, time: str, row_id: str, versions: DataFrame, sin
     if len(listed) <= limit:
         starts = array_literal([row["_at"] for row in listed], "bigint")
         values = array_literal([row["_version"].asDict() for row in listed], fields.simpleString())
-        started = count_at_or_below(starts, len(listed), F.unix_micros(time))
-        return flatten_struct(rows, F.get(values, started - 1), keep=rows.columns)
+        placed = with_search_position(rows, "_started", F.unix_micros(time), starts, len(listed))
+        matched = placed.withColumn("_version", F.get(values, F.col("_started") - 1))
+        return matched.select(*rows.columns, "_version.*")
 
     # A version has no row id, so it sorts ahead of the rows of its own instant.
     mixed = rows.withColumn("_at", F.unix_micros(time)).unionByName(

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ridemeter.functions.lookup import count_at_or_below
 from ridemeter.operators.projections import flatten_struct
 from ridemeter.session import CHUNK_ROWS
 
@@ -93,8 +92,7 @@ def split_into_chunks(
     cuts_json = sample.agg(F.to_json(F.slice(spaced, 1, chunks - 1), _EXACT_TIMES)).first()[0]
     cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(places.schema), _EXACT_TIMES))
 
-    position = count_at_or_below(cuts, chunks - 1, place)
-    chunked = flatten_struct(rows, F.struct(position.alias(CHUNK)), keep=rows.columns)
+    chunked = with_search_position(rows, CHUNK, place, cuts, chunks - 1)
     if not keys:
         return chunked
 
@@ -106,6 +104,18 @@ def split_into_chunks(
     return chunked.withColumn(CHUNK, F.when(is_split, chunk))
 
 
+def with_search_position(rows: DataFrame, name: str, key: Column, ascending: Column, size: int) -> DataFrame:
+    """Add how many elements of a sorted constant array, of up to ``size``, are at or below ``key``."""
+    found = F.col(name)
+    searched = rows.withColumns({name: F.lit(0), "_sought": key})
+    for bit in reversed(range(size.bit_length())):
+        further = found + (1 << bit)
+        is_passed = F.get(ascending, further - 1) <= F.col("_sought")
+        searched = searched.withColumn(name, F.when(is_passed, further).otherwise(found))
+    # A filter pushed through these steps would triple in size with each of them.
+    return flatten_struct(searched, F.struct(name), keep=rows.columns)
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.functions.json_lines import parse_json
+from ridemeter.functions.json_lines import parse_envelope, ride_fields
 from ridemeter.functions.values import read_driver_id, read_number, read_time
 
 MEASURES = ("distance_km", "fare_amount")
@@ -59,7 +59,17 @@ def type_history(history: DataFrame) -> DataFrame:
     return typed.withColumn("driver_id", read_driver_id("driver_id")).select(*RIDE_COLUMNS)
 
 
-def decode_lines(lines: DataFrame, driver_id_type: str = "int") -> DataFrame:
-    """Add the ride held by each ``value``: its five fields, ``is_object`` and ``event_time``."""
-    decoded = flatten_struct(lines, parse_json("value", driver_id_type), keep=lines.columns)
-    return cast_event_time(decoded)
+def parse_json(lines: DataFrame, column: str = "value", driver_id_type: str = "int") -> DataFrame:
+    """Add the five fields of the ride in each JSON line, and ``is_object``.
+
+    A missing, mistyped or non-finite field is null and leaves the others alone. Unknown names are
+    ignored, and of a repeated name the last counts. A line that is not exactly one JSON object has
+    five nulls and ``is_object`` false.
+    """
+    parsed = flatten_struct(lines, parse_envelope(column, driver_id_type), keep=lines.columns)
+    return parsed.select(*lines.columns, *ride_fields(driver_id_type))
+
+
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Add what :func:`parse_json` finds in each ``value``, and the ride's ``event_time``."""
+    return cast_event_time(parse_json(lines))

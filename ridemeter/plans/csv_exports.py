@@ -6,18 +6,19 @@ read as numbered lines of text, and each line is split by the header of its own
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemeter.functions.csv_lines import split_fields, unquote
 from ridemeter.functions.json_lines import RIDE_FIELDS
 from ridemeter.functions.values import is_blank, read_driver_id, read_number, read_time
 from ridemeter.operators.projections import RIDE_COLUMNS
-from ridemeter.session import work_folder
+from ridemeter.session import materialize, work_folder
 from ridemeter.sources.stored_table import StoredTable
 from ridemeter.sources.tables import RideTables
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+LINES_PER_RUN = 1000
 
 
 def header_layout(header: Column) -> Column:
@@ -27,18 +28,49 @@ def header_layout(header: Column) -> Column:
     return F.struct(F.size(names).alias("width"), *places)
 
 
+def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of CSV files: ``file_name``, ``line_no``, ``raw_line`` and ``layout``.
+
+    A large file is read in blocks by many tasks. Lines are numbered within their block, and only one
+    count per block is put in order.
+    """
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
+        )
+    )
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("size"), F.min(F.struct("serial", "raw_line")).alias("first")
+    )
+    in_order = Window.partitionBy("file_name").orderBy("block")
+    first_line_no = F.sum("size").over(in_order) - F.col("size") + 1
+    starts = blocks.withColumn("header", F.first("first.raw_line").over(in_order)).select(
+        "file_name",
+        "block",
+        (first_line_no - F.col("first.serial")).alias("shift"),
+        header_layout(F.col("header")).alias("layout"),
+    )
+    return lines.join(starts, ["file_name", "block"]).select(
+        "file_name", F.expr("serial + shift").alias("line_no"), "raw_line", "layout"
+    )
+
+
 def lines_of_files(files: DataFrame) -> DataFrame:
-    """Cut rows of ``file_name`` and ``content`` into the lines that :func:`parse_export_lines` takes.
+    """As :func:`lines_of_folder`, for a table that holds each ``file_name`` with its whole ``content``.
 
-    The lines are spread over all tasks, so that one large file is not parsed by a single one.
+    The lines are dealt out in runs, so that one large file is not parsed by a single task.
     """
-    split = files.withColumn("lines", F.split("content", r"\r?\n"))
-    return (
-        split.withColumn("layout", header_layout(F.col("lines")[0]))
-        .select("file_name", "layout", F.posexplode("lines").alias("index", "raw_line"))
+    content = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    lines = (
+        files.withColumn("header", F.substring_index(content, "\n", 1))
+        .withColumn("layout", header_layout(F.col("header")))
+        .select("file_name", "layout", F.posexplode(F.split(content, "\n")).alias("index", "raw_line"))
         .select("file_name", (F.col("index").cast("bigint") + 1).alias("line_no"), "raw_line", "layout")
-        .hint("rebalance")
     )
+    return lines.repartition("file_name", F.floor(F.col("line_no") / LINES_PER_RUN))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

@@ -23,8 +23,14 @@ ARRIVAL_ORDER = ("received_at", "arrival_id")
 
 def repeated_trips(events: DataFrame) -> DataFrame:
     """Trips that arrived more than once. More than one ``versions`` means that they disagree."""
+    # Most trips arrive once. A count of 8-byte hashes rules those out before whole rides are sorted;
+    # trips that merely share a hash drop out at the end.
+    hashed = events.where(F.isnotnull("trip_id")).withColumn("trip_hash", F.xxhash64("trip_id"))
+    repeats = materialize(hashed.groupBy("trip_hash").count().where("count > 1"))
+    candidates = join_summaries(hashed, repeats, "trip_hash", size="count")
+
     delivery = F.struct(*ARRIVAL_ORDER, "fare_amount")
-    versions = events.groupBy(*RIDE_COLUMNS).agg(
+    versions = candidates.groupBy(*RIDE_COLUMNS).agg(
         F.count("*").alias("deliveries"), F.min(delivery).alias("first"), F.max(delivery).alias("last")
     )
     first, last = F.min("first"), F.max("last")
@@ -36,7 +42,7 @@ def repeated_trips(events: DataFrame) -> DataFrame:
         first["fare_amount"].alias("first_fare"),
         last["fare_amount"].alias("last_fare"),
     )
-    return trips.where(F.isnotnull("trip_id") & (F.col("deliveries") > 1))
+    return trips.where("deliveries > 1")
 
 
 def repeated_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions.fares import abs_deviation
-from ridemeter.functions.json_lines import RIDE_FIELDS, parse_json
+from ridemeter.functions.json_lines import RIDE_FIELDS
 from ridemeter.functions.lookup import small_table
 from ridemeter.models.fare import FARE, fit_fare_model, score_rides
 from ridemeter.models.features import assemble_features
@@ -21,7 +21,7 @@ from ridemeter.operators.projections import (
     RIDE_COLUMNS,
     cast_event_time,
     cast_measures,
-    flatten_struct,
+    parse_json,
     select_rename,
 )
 from ridemeter.operators.windows import sliding_avg, time_features, tumbling_avg, window_bounds
@@ -48,14 +48,12 @@ def history_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed line beside what the JSON parser makes of it."""
-    lines = RideTables(spark, data_dir).raw("ride_feed")
-    return flatten_struct(lines, parse_json("value"), keep=["line_id", "value"])
+    return parse_json(RideTables(spark, data_dir).raw("ride_feed").select("line_id", "value"))
 
 
 def feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five ride fields of the feed as plain columns."""
-    parsed = RideTables(spark, data_dir).raw("ride_feed").withColumn("data", parse_json("value"))
-    return flatten_struct(parsed, "data").select(*RIDE_FIELDS)
+    """The five ride fields of the feed, lifted out of the parser's struct into plain columns."""
+    return parsed_feed_lines(spark, data_dir).select(*RIDE_FIELDS)
 
 
 def events_under_feed_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def rank_suspicious_rides(rides: DataFrame, history: DataFrame) -> DataFrame:
     Rides without a driver are compared with each other; without a time, that sign is 0.
     """
     learning = ["driver_id", *PRICED, "event_time"]
-    known = materialize(history.select(learning)).unionByName(rides.select(learning))
+    known = history.select(learning).unionByName(rides.select(learning))
     curve = fit_price_curve(known.dropna(subset="event_time"))
     habits = _driver_habits(_with_signs(known, curve))
     judged = join_summaries(_with_signs(rides, curve), habits, "driver", size="price_count")

@@ -12,6 +12,9 @@ from ridemeter.sources.files import Folder
 from ridemeter.sources.history import write_history_csv
 from ridemeter.sources.tables import RideTables
 
+# A date's lines come from only a few tasks. Short files let all cores share in decoding them.
+LINES_PER_FILE = 100_000
+
 
 def history_as_csv(tables: RideTables) -> str:
     """Write the history as CSV and return its location. Quoted fields may hold line breaks."""
@@ -35,7 +38,8 @@ def daily_deliveries(tables: RideTables) -> Iterator[str]:
     """
     folder = Folder(tables.spark, work_folder(tables.spark, "deliveries"))
     dated = tables.raw("ride_feed").withColumn("delivery", utc_date("received_at"))
-    dated.write.partitionBy("delivery").parquet(f"{folder.location}/waiting")
+    writer = dated.write.partitionBy("delivery").option("maxRecordsPerFile", LINES_PER_FILE)
+    writer.parquet(f"{folder.location}/waiting")
 
     inbox = "inbox.parquet"
     folder.create(inbox)

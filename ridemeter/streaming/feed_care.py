@@ -10,7 +10,7 @@ from ridemeter.functions import clock
 from ridemeter.functions.values import is_among, is_blank
 from ridemeter.models.fare import fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
-from ridemeter.operators.projections import RIDE_COLUMNS, decode_lines, select_rename
+from ridemeter.operators.projections import RIDE_COLUMNS, decode_lines, parse_json, select_rename
 from ridemeter.operators.windows import DELAY_MINUTES, WINDOW_MINUTES, closed_until
 from ridemeter.session import cached, work_folder
 from ridemeter.sources.feed import json_lines_feed, open_feed
@@ -32,7 +32,7 @@ from ridemeter.streaming.sinks import (
 def decode_export(lines: DataFrame) -> DataFrame:
     """The fields of exported lines, with driver ids at their full width and times as written."""
     columns = {name: name for name in ("trip_id", "driver_id", *PRICED)} | {"time_text": "timestamp"}
-    return select_rename(decode_lines(lines, driver_id_type="bigint"), columns)
+    return select_rename(parse_json(lines, driver_id_type="bigint"), columns)
 
 
 def ride_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:

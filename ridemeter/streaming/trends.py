@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemeter.functions.clock import utc_date
-from ridemeter.functions.sketches import distinct_sketch, estimate_distinct
+from ridemeter.functions.sketches import approximate_median, distinct_sketch, estimate_distinct
 from ridemeter.models.linear import LinearModel
 from ridemeter.models.registry import fit_if_absent
 from ridemeter.models.trend import NEXT_WINDOW, fit_next_window_model, fit_trend_model, score_windows
@@ -19,13 +19,14 @@ from ridemeter.operators.windows import (
     watermark_finalize,
     window_bounds,
 )
-from ridemeter.session import cached, work_folder
+from ridemeter.session import cached, overriding, work_folder
 from ridemeter.sources.tables import TIMED_FARE, RideTables
 from ridemeter.streaming.scoring import TREND_COLUMNS
 from ridemeter.streaming.sinks import DRAIN, Trigger, append_to_table, drain, for_each_batch, output_table
 
-# The median's position is off by at most one in so many of a window's rides.
-MEDIAN_ACCURACY = 1000
+# A task that meets more groups than this gives up on holding their sketches and sorts its rides
+# instead. A few late rides are enough to pass Spark's default of 128.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 8192}
 
 
 def start_live_trend(
@@ -75,16 +76,8 @@ def trend_live_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_median_trend(rides: DataFrame, output: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Append the mean and approximate median fare of each closed sliding window."""
-    windows = (
-        watermark_finalize(rides.select(*TIMED_FARE))
-        .groupBy(sliding_window())
-        .agg(
-            F.count("*").alias("rides"),
-            F.avg("fare_amount").alias("avg_fare"),
-            F.percentile_approx("fare_amount", 0.5, MEDIAN_ACCURACY).alias("median_fare"),
-        )
-    )
-    return append_to_table(window_bounds(windows), output, trigger)
+    fares = [F.avg("fare_amount").alias("avg_fare"), approximate_median("fare_amount").alias("median_fare")]
+    return _append_sketched_windows(rides.select(*TIMED_FARE), fares, output, trigger)
 
 
 def median_fare_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,15 +87,8 @@ def median_fare_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_active_drivers(rides: DataFrame, output: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Append the rides and the estimated number of different drivers of each closed sliding window."""
-    windows = (
-        watermark_finalize(rides.select("event_time", "driver_id"))
-        .groupBy(sliding_window())
-        .agg(
-            F.count("*").alias("rides"),
-            estimate_distinct(distinct_sketch("driver_id")).alias("active_drivers"),
-        )
-    )
-    return append_to_table(window_bounds(windows), output, trigger)
+    drivers = estimate_distinct(distinct_sketch("driver_id")).alias("active_drivers")
+    return _append_sketched_windows(rides.select("event_time", "driver_id"), [drivers], output, trigger)
 
 
 def active_drivers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +96,14 @@ def active_drivers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain(start_active_drivers, RideTables(spark, data_dir).event_stream("event_time"))
 
 
+def _append_sketched_windows(
+    rides: DataFrame, aggregates: list[Column], output: str, trigger: Trigger
+) -> StreamingQuery:
+    windows = watermark_finalize(rides).groupBy(sliding_window()).agg(F.count("*").alias("rides"), *aggregates)
+    with overriding(rides.sparkSession, SKETCHES_IN_MEMORY):
+        return append_to_table(window_bounds(windows), output, trigger)
+
+
 def start_next_window_forecast(
     rides: DataFrame, history: DataFrame, model_path: str, output: str, trigger: Trigger = DRAIN
 ) -> StreamingQuery:
