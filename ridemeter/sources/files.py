@@ -15,6 +15,9 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 

@@ -28,6 +28,15 @@ KEEP_RUNNING: Trigger = MappingProxyType({"processingTime": "0 seconds"})
 # A cluster that is still starting up reports almost no cores.
 MIN_STATE_PARTITIONS = 8
 
+# On a local disk, Spark's default way of renaming a checkpoint file starts several shell commands,
+# although a plain rename is just as atomic there. That file system also keeps checksums of its own.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def append_stream_sink(
     stream: DataFrame,
@@ -124,11 +133,14 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str | None, trigger: Trigger, **options: object
 ) -> StreamingQuery:
-    if checkpoint is not None:
-        writer = writer.option("checkpointLocation", checkpoint)
     # Every state partition writes files in every batch, and Spark never coalesces them, so more of
     # them than cores only cost time. A checkpoint keeps the number that it was started with.
     cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    with overriding(spark, {"spark.sql.shuffle.partitions": partitions}):
+    settings = {"spark.sql.shuffle.partitions": partitions}
+    if checkpoint is not None:
+        writer = writer.option("checkpointLocation", checkpoint)
+        if Folder(spark, checkpoint).is_local():
+            settings |= LOCAL_DISK_SETTINGS
+    with overriding(spark, settings):
         return writer.trigger(**trigger).start(**options)
