@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.functions.lookup import array_literal
-from ridemeter.operators.ordered import running_max, with_search_position
+from ridemeter.operators.ordered import running_max
+from ridemeter.operators.projections import with_interval
 from ridemeter.session import BROADCAST_ROWS, materialize
 
 # Versions are searched inside an expression, which travels with the plan and should stay small.
@@ -16,17 +17,17 @@ MAX_INLINE_VERSIONS = 10_000
 def join_summaries(rows: DataFrame, summaries: DataFrame, key: str, size: str) -> DataFrame:
     """Inner join to a materialized table with one row per ``key``, whose ``size`` counts its rows.
 
-    A table within the broadcast limit is broadcast. Of a longer one only the busiest keys are, and
-    the other keys, each with a small share of the rows, are joined by a shuffle.
+    A table within the broadcast limit is broadcast. Of a longer one only the busy keys are, and the
+    other keys, each with a small share of the rows, are joined by a shuffle.
     """
     limit = BROADCAST_ROWS.get(rows.sparkSession)
-    if summaries.count() <= limit:
+    keys, all_rows = summaries.agg(F.count("*"), F.sum(size)).first()
+    if keys <= limit:
         return rows.join(F.broadcast(summaries), key)
-    busiest = materialize(summaries.orderBy(F.desc(size)).limit(limit))
-    quiet_rows = rows.join(F.broadcast(busiest.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(busiest), key).unionByName(
-        quiet_rows.join(summaries.hint("merge"), key)
-    )
+    # Fewer than `limit` keys can each hold more than this share of the rows.
+    busy = summaries.where(F.col(size) > all_rows / limit)
+    quiet_rows = rows.join(F.broadcast(busy.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(busy), key).unionByName(quiet_rows.join(summaries.hint("merge"), key))
 
 
 def join_as_of(rows: DataFrame, time: str, row_id: str, versions: DataFrame, since: str) -> DataFrame:
@@ -43,9 +44,8 @@ def join_as_of(rows: DataFrame, time: str, row_id: str, versions: DataFrame, sin
     limit = min(BROADCAST_ROWS.get(rows.sparkSession), MAX_INLINE_VERSIONS)
     listed = timeline.orderBy("_at").take(limit + 1)
     if len(listed) <= limit:
-        starts = array_literal([row["_at"] for row in listed], "bigint")
         values = array_literal([row["_version"].asDict() for row in listed], fields.simpleString())
-        placed = with_search_position(rows, "_started", F.unix_micros(time), starts, len(listed))
+        placed = with_interval(rows, "_started", F.unix_micros(time), [row["_at"] for row in listed])
         matched = placed.withColumn("_version", F.get(values, F.col("_started") - 1))
         return matched.select(*rows.columns, "_version.*")
 

@@ -1,9 +1,9 @@
 """Window functions for groups that are too large for one task.
 
 ``Window.partitionBy("driver_id")`` sorts all rides of a fleet account in a single task, and a window
-without keys does that to the whole table. Here a sample cuts the sort order into chunks of similar
-size. Windows run inside the chunks, and only a small summary passes from each chunk to later ones.
-The sample decides where work happens, never what comes out.
+without keys does that to the whole table. Here a sample finds the large groups and cuts their sort
+order into chunks of similar size. Windows run inside the chunks, and only a small summary passes from
+each chunk to later ones. The sample decides where work happens, never what comes out.
 
 Inputs are read more than once, so materialize costly ones first. Keys must not be null. Rows that
 tie in the order share a chunk, so end the order with a unique column or count equal rows first.
@@ -11,28 +11,68 @@ tie in the order share a chunk, so end the order with a unique column or count e
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ridemeter.operators.projections import flatten_struct
-from ridemeter.session import CHUNK_ROWS
+from ridemeter.operators.projections import with_interval
+from ridemeter.session import CHUNK_ROWS, shuffle_partitions
 
-# Each cut falls inside one group, so all split groups together have at most 2 * MAX_CHUNKS parts.
+# Chunks are hashed to shuffle partitions, so a few for each partition are enough to balance them.
+CHUNKS_PER_PARTITION = 8
+# A group has one chunk more than cuts, so all split groups together have at most 2 * MAX_CUTS chunks.
 # That bounds what is broadcast here.
-MAX_CHUNKS = 32_768
+MAX_CUTS = 32_768
 SAMPLES_PER_CHUNK = 16
 
 CHUNK = "_chunk"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
-) -> DataFrame:
+@dataclass(frozen=True)
+class Chunks:
+    """Which rows belong to split groups, a row's ``place`` in the order, and the places that are cut."""
+
+    is_split: Column
+    place: Column
+    cuts: Sequence[dict]
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add a chunk number that rises along the order. It is null in the groups that stay whole."""
+        return with_interval(rows, CHUNK, F.when(self.is_split, self.place), self.cuts)
+
+    def split_groups(self, rows: DataFrame) -> DataFrame:
+        return self.label(rows.where(self.is_split))
+
+
+def choose_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Chunks | None:
+    """How to cut the large groups of ``rows``, or None if every group is small enough for one task."""
+    spark = rows.sparkSession
+    size = rows.count()
+    wanted = min(
+        math.ceil(size / CHUNK_ROWS.get(spark)), CHUNKS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS
+    )
+    if wanted < 2:
+        return None
+
+    places = rows.select(*keys, *order)
+    place, group = F.struct(*places.columns), F.xxhash64(F.lit(0), *keys)
+    cuts, split_groups = (
+        places.sample(min(1.0, wanted * SAMPLES_PER_CHUNK / size), seed=0)
+        .withColumn("_sampled", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_sampled") % SAMPLES_PER_CHUNK == 0)
+        .limit(wanted)
+        .agg(F.to_json(F.sort_array(F.collect_list(place)), _EXACT_TIMES), F.collect_set(group))
+        .first()
+    )
+    return Chunks(group.isin(split_groups), place, json.loads(cuts)) if split_groups else None
+
+
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
     """Sum each named value along the order of its group.
 
     Adds ``<name>_before``, the sum over earlier rows (0 for the first), and ``<name>_overall``, the
@@ -45,9 +85,7 @@ def running_total(
     return _running(rows, keys, order, values, F.sum, add)
 
 
-def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
-) -> DataFrame:
+def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
     """As :func:`running_total`, for the greatest value. It is null before a group's first row."""
     return _running(rows, keys, order, values, F.max, F.greatest)
 
@@ -56,66 +94,22 @@ def over_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, **aggregates: Column
 ) -> DataFrame:
     """Add each named aggregate, taken over the up to ``count`` rows just before a row."""
-    chunked = split_into_chunks(rows, keys, order)
-    if chunked is None:
+    chunks = choose_chunks(rows, keys, order)
+    if chunks is None:
         frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-count, -1)
         return rows.withColumns({name: value.over(frame) for name, value in aggregates.items()})
 
-    own = chunked.withColumn("_borrowed", F.lit(False))
-    borrowed = _rows_before_chunks(chunked, keys, order, count).withColumn("_borrowed", F.lit(True))
+    own = chunks.label(rows).withColumn("_borrowed", F.lit(False))
+    borrowed = _rows_before_chunks(chunks.split_groups(rows), keys, order, count)
     frame = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(-count, -1)
     return (
-        own.unionByName(borrowed)
+        own.unionByName(borrowed.withColumn("_borrowed", F.lit(True)))
         .withColumns({name: value.over(frame) for name, value in aggregates.items()})
         .where(~F.col("_borrowed"))
         .drop(CHUNK, "_borrowed")
     )
 
 
-def split_into_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame | None:
-    """Add a chunk number that rises along the order, or return None if one chunk holds all rows.
-
-    The number is null throughout the groups that no cut divides.
-    """
-    size = rows.count()
-    chunks = min(math.ceil(size / CHUNK_ROWS.get(rows.sparkSession)), MAX_CHUNKS)
-    if chunks < 2:
-        return None
-
-    places = rows.select(*keys, *order)
-    place = F.struct(*places.columns)
-    sample = places.sample(min(1.0, chunks * SAMPLES_PER_CHUNK / size), seed=0)
-    sampled = F.sort_array(F.collect_list(place))
-    spaced = F.filter(sampled, lambda _, index: index % SAMPLES_PER_CHUNK == SAMPLES_PER_CHUNK - 1)
-    cuts_json = sample.agg(F.to_json(F.slice(spaced, 1, chunks - 1), _EXACT_TIMES)).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(places.schema), _EXACT_TIMES))
-
-    chunked = with_search_position(rows, CHUNK, place, cuts, chunks - 1)
-    if not keys:
-        return chunked
-
-    def divides_group(cut: Column) -> Column:
-        return F.struct(*[cut[key].alias(key) for key in keys]) == F.struct(*keys)
-
-    chunk = F.col(CHUNK)
-    is_split = divides_group(F.get(cuts, chunk - 1)) | divides_group(F.get(cuts, chunk))
-    return chunked.withColumn(CHUNK, F.when(is_split, chunk))
-
-
-def with_search_position(rows: DataFrame, name: str, key: Column, ascending: Column, size: int) -> DataFrame:
-    """Add how many elements of a sorted constant array, of up to ``size``, are at or below ``key``."""
-    found = F.col(name)
-    searched = rows.withColumns({name: F.lit(0), "_sought": key})
-    for bit in reversed(range(size.bit_length())):
-        further = found + (1 << bit)
-        is_passed = F.get(ascending, further - 1) <= F.col("_sought")
-        searched = searched.withColumn(name, F.when(is_passed, further).otherwise(found))
-    # A filter pushed through these steps would triple in size with each of them.
-    return flatten_struct(searched, F.struct(name), keep=rows.columns)
-
-
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -124,19 +118,17 @@ def _running(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    chunked = split_into_chunks(rows, keys, order)
-    if chunked is None:
+    chunks = choose_chunks(rows, keys, order)
+    if chunks is None:
         part_keys = list(keys)
         nothing = {f"{name}_{span}": F.lit(None) for name in values for span in ("before", "overall")}
         rows = rows.withColumns(nothing)
     else:
         part_keys = [*keys, CHUNK]
-        outside = _outside_chunks(chunked, keys, values, aggregate)
-        rows = chunked.join(F.broadcast(outside), part_keys, "left")
+        outside = _across_chunks(chunks.split_groups(rows), keys, values, aggregate)
+        rows = chunks.label(rows).join(F.broadcast(outside), part_keys, "left")
 
-    part = Window.partitionBy(*part_keys).orderBy(*order)
-    earlier = part.rowsBetween(Window.unboundedPreceding, -1)
-    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, whole = _frames(part_keys, order)
     results = {}
     for name, value in values.items():
         before, overall = f"{name}_before", f"{name}_overall"
@@ -145,22 +137,16 @@ def _running(
     return rows.withColumns(results).drop(CHUNK)
 
 
-def _outside_chunks(
-    chunked: DataFrame,
+def _across_chunks(
+    split: DataFrame,
     keys: Sequence[str],
     values: Mapping[str, Column],
     aggregate: Callable[[Column | str], Column],
 ) -> DataFrame:
-    """For each part of a split group, the aggregates over its earlier parts and over all parts."""
-    parts = (
-        chunked.where(F.col(CHUNK).isNotNull())
-        .groupBy(*keys, CHUNK)
-        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
-    )
-    group = Window.partitionBy(*keys).orderBy(CHUNK)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return parts.select(
+    """For each chunk, the aggregates over the earlier chunks of its group and over all of them."""
+    totals = split.groupBy(*keys, CHUNK).agg(*[aggregate(value).alias(name) for name, value in values.items()])
+    earlier, whole = _frames(keys, [CHUNK])
+    return totals.select(
         *keys,
         CHUNK,
         *[aggregate(name).over(earlier).alias(f"{name}_before") for name in values],
@@ -168,18 +154,19 @@ def _outside_chunks(
     )
 
 
-def _rows_before_chunks(
-    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
-) -> DataFrame:
-    """For each part of a split group, copies of the group's last ``count`` rows before it."""
+def _frames(keys: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+    """The earlier rows of a group, and all of its rows."""
+    group = Window.partitionBy(*keys).orderBy(*order)
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    return group.rowsBetween(first, -1), group.rowsBetween(first, last)
+
+
+def _rows_before_chunks(split: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """For each chunk, copies of its group's last ``count`` rows before it."""
     backwards = Window.partitionBy(*keys, CHUNK).orderBy(*[F.desc(name) for name in order])
-    tails = (
-        chunked.where(F.col(CHUNK).isNotNull())
-        .withColumn("_from_end", F.row_number().over(backwards))
-        .where(F.col("_from_end") <= count)
-    )
+    tails = split.withColumn("_from_end", F.row_number().over(backwards)).where(F.col("_from_end") <= count)
     group = Window.partitionBy(*keys).orderBy(*order)
-    row = F.struct(*chunked.drop(CHUNK).columns)
+    row = F.struct(*split.drop(CHUNK).columns)
     return (
         tails.select(
             CHUNK,

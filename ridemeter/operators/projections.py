@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.functions.json_lines import parse_envelope, ride_fields
+from ridemeter.functions.lookup import array_literal
 from ridemeter.functions.values import read_driver_id, read_number, read_time
 
 MEASURES = ("distance_km", "fare_amount")
@@ -33,6 +34,27 @@ def flatten_struct(rows: DataFrame, struct: Column | str, keep: Sequence[str] =
     return rows.select(*keep, F.inline(F.array(struct)))
 
 
+def aggregate_rows(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
+    """One row for each struct of aggregates in ``results``, all from a single pass over ``rows``."""
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def with_interval(rows: DataFrame, name: str, value: Column, bounds: Sequence[object]) -> DataFrame:
+    """Add how many of the ascending ``bounds`` are at or below ``value``, or null if it is null.
+
+    This is MLlib's ``Bucketizer`` for any type that sorts, structs included. Bounds are given as JSON
+    would hold them. Each step of the bisection carries only the bounds that it can reach.
+    """
+    searched = rows.withColumn("_sought", value).withColumn(name, F.when(F.isnotnull("_sought"), 0))
+    bound_type = searched.schema["_sought"].dataType.simpleString()
+    for bit in reversed(range(len(bounds).bit_length())):
+        midpoints = array_literal(bounds[2**bit - 1 :: 2 ** (bit + 1)], bound_type)
+        upper_half = F.when(F.get(midpoints, F.col(name)) <= F.col("_sought"), 1).otherwise(0)
+        searched = searched.withColumn(name, F.col(name) * 2 + upper_half)
+    # A filter pushed through these steps would double in size with each of them.
+    return flatten_struct(searched, F.struct(name), keep=rows.columns)
+
+
 def select_rename(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Pick, order and rename columns, given as ``{new name: present name}``."""
     return rows.select([F.col(present).alias(new) for new, present in columns.items()])

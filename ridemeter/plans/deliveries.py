@@ -13,7 +13,7 @@ from ridemeter.functions.sketches import distinct_sketch, estimate_distinct
 from ridemeter.functions.values import clamp
 from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.ordered import running_max
-from ridemeter.operators.projections import RIDE_COLUMNS
+from ridemeter.operators.projections import RIDE_COLUMNS, aggregate_rows
 from ridemeter.operators.windows import WINDOW_MINUTES, WINDOW_SECONDS
 from ridemeter.session import materialize, work_folder
 from ridemeter.sources.stored_table import StoredTable
@@ -73,7 +73,7 @@ def study_delays(rides: DataFrame, delays: Sequence[int] = (0, 1, 5, 15, 60, 144
                 total(missed).alias("windows_missed"),
             )
         )
-    return behind.agg(F.array(results).alias("results")).select(F.inline("results"))
+    return aggregate_rows(behind, results)
 
 
 def watermark_delay_study(spark: SparkSession, data_dir: str) -> DataFrame:

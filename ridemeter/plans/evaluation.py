@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,10 @@ from ridemeter.models.fare import FARE, fit_fare_model
 from ridemeter.models.linear import LinearModel
 from ridemeter.models.registry import complete_saves
 from ridemeter.models.trend import fit_trend_model
+from ridemeter.operators.ordered import running_total
+from ridemeter.operators.projections import aggregate_rows
 from ridemeter.operators.windows import WINDOW_SECONDS, fare_series, time_features, with_shifted_fares
+from ridemeter.session import materialize
 from ridemeter.sources.tables import PRICED, PRICED_AND_TIMED, TIMED_FARE, RideTables
 
 # Stands for "all bands" or "all hours" in a subtotal.
@@ -92,7 +97,7 @@ def compare_trend_predictors(rides: DataFrame, model: LinearModel) -> DataFrame:
         )
         for predictor, predicted in predictions.items()
     ]
-    return windows.agg(F.array(results).alias("results")).select(F.inline("results"))
+    return aggregate_rows(windows, results)
 
 
 def trend_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,44 +106,36 @@ def trend_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_trend_predictors(tables.events(*TIMED_FARE), fit_trend_model(tables.history()))
 
 
-def compare_saved_models(rides: DataFrame, saves: DataFrame) -> DataFrame:
+def compare_saved_models(rides: DataFrame, saves: DataFrame, per_pass: int = 50) -> DataFrame:
     """Errors and rank of every complete fare model in ``saves`` on the same rides.
 
-    Each version is a set of columns in one aggregation, so rides are neither copied nor shuffled.
-    ``closest_rides`` counts the rides that a version predicts best; ties go to the lowest id.
+    ``closest_rides`` counts the rides that a version predicts best; ties go to the lowest id. Each
+    version is a set of columns in an aggregation, so rides are neither copied nor shuffled. Versions are
+    fetched ``per_pass`` at a time, and a ride carries its closest one so far from pass to pass.
     """
-    schema = (
-        "model_id bigint, rides bigint, mean_residual double, rmse double, mae double, "
-        "closest_rides bigint, model_rank int"
-    )
-    nothing = small_table(rides.sparkSession, [], schema)
-    versions = complete_saves(saves, FARE).select("model_id", "intercept", "coefficients").collect()
-    if not versions:
-        return nothing
-
-    residuals = [
-        (F.lit(model_id).cast("bigint").alias("model_id"), LinearModel(FARE, *line).residual())
-        for model_id, *line in versions
-    ]
-    errors = [F.struct(F.abs(residual).alias("error"), model_id) for model_id, residual in residuals]
-    results = [
-        F.struct(
-            root_mean_square(residual).alias("rmse"),
-            model_id,
-            F.count("*").alias("rides"),
-            F.avg(residual).alias("mean_residual"),
-            F.avg(F.abs(residual)).alias("mae"),
-            F.count_if(F.col("closest") == model_id).alias("closest_rides"),
-        )
-        for model_id, residual in residuals
-    ]
-    return (
-        rides.withColumn("closest", F.array_min(F.array(errors))["model_id"])
-        .agg(F.sort_array(F.array(results)).alias("ranking"))
-        .select(F.posexplode("ranking").alias("place", "result"))
-        .select("result.*", (F.col("place") + 1).alias("model_rank"))
-        .where(F.col("rides") > 0)
-        .select(nothing.columns)
+    schema = "model_id bigint, rides bigint, mean_residual double, rmse double, mae double"
+    errors = small_table(rides.sparkSession, [], schema)
+    rides = rides.select(*PRICED, F.lit(None).cast("struct<error double, model_id bigint>").alias("closest"))
+    versions = complete_saves(saves, FARE).select("model_id", "intercept", "coefficients")
+    for number, portion in enumerate(batched(versions.toLocalIterator(), per_pass)):
+        if number > 0:
+            rides = materialize(rides)
+        measures, rivals = [], []
+        for model_id, *line in portion:
+            label, residual = F.lit(model_id).cast("bigint").alias("model_id"), LinearModel(FARE, *line).residual()
+            rivals.append(F.struct(F.abs(residual).alias("error"), label))
+            measures.append(
+                F.struct(label, F.count("*"), F.avg(residual), root_mean_square(residual), F.avg(F.abs(residual)))
+            )
+        errors = materialize(errors.union(aggregate_rows(rides, measures)))
+        rides = rides.withColumn("closest", F.least("closest", *rivals))
+
+    closest = rides.groupBy("closest.model_id").count()
+    ranked = running_total(errors.where(F.col("rides") > 0), [], ["rmse", "model_id"], models=F.lit(1))
+    return ranked.join(closest, "model_id", "left").select(
+        *errors.columns,
+        F.coalesce("count", F.lit(0)).alias("closest_rides"),
+        (F.col("models_before") + 1).cast("int").alias("model_rank"),
     )
 
 

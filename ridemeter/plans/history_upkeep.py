@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemeter.functions.clock import utc_date
 from ridemeter.functions.fares import total
 from ridemeter.functions.lookup import small_table
-from ridemeter.functions.values import is_blank, read_driver_id, read_number, read_time
+from ridemeter.functions.values import is_among, is_blank, read_driver_id, read_number, read_time
 from ridemeter.operators.projections import MEASURES, RIDE_COLUMNS
 from ridemeter.session import work_folder
 from ridemeter.sources.stored_table import StoredTable
@@ -70,13 +73,17 @@ class TripHistory:
     """A stored history with one current row per trip, beside a table of the rows without a trip id.
 
     A row remembers the arrival that it came from. So deliveries can be merged in any portions, in any
-    order and more than once, with the same outcome.
+    order and more than once, with the same outcome. Trips are laid out by date, and as corrections
+    concern recent trips, a merge rewrites only a few dates of a long history.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._trips = StoredTable(spark, f"{path}/trips")
+        self._trips = StoredTable(spark, f"{path}/trips", partition_by="event_date")
         self._set_aside = StoredTable(spark, f"{path}/without_trip_id")
 
+    def exists(self) -> bool:
+        return self._trips.exists()
+
     def load(self, history: DataFrame) -> None:
         """Start over from typed history rides."""
         rows = history.select(*RIDE_COLUMNS).withColumns(
@@ -87,15 +94,21 @@ class TripHistory:
             }
         )
         self._set_aside.replace(rows.where(F.isnull("trip_id")))
-        self._trips.replace(_current_rows(rows.withColumn("in_history", F.lit(True))))
+        trips = _current_rows(rows.withColumn("in_history", F.lit(True)))
+        # Otherwise every task would write a small file for every date. Spark splits crowded dates.
+        self._trips.replace(trips.hint("rebalance", "event_date"))
 
     def merge(self, events: DataFrame) -> None:
         """Upsert deliveries. If this is interrupted, readers still see the previous table."""
         rows = events.select(*RIDE_COLUMNS, "received_at", "arrival_id")
         unkeyed = rows.where(F.isnull("trip_id"))
         self._set_aside.append(unkeyed.join(self._set_aside.read(), "arrival_id", "left_anti"))
-        candidates = self._trips.read().unionByName(rows.withColumn("in_history", F.lit(False)))
-        self._trips.replace(_current_rows(candidates))
+
+        stored = self._trips.read()
+        dates = _dates_with_trips(stored, rows)
+        candidates = stored.where(is_among("event_date", dates)).drop("event_date")
+        candidates = candidates.unionByName(rows.withColumn("in_history", F.lit(False)))
+        self._trips.replace_partitions(_current_rows(candidates), dates)
 
     def trips(self) -> DataFrame:
         """Each trip's current values, and whether deliveries 'updated', 'inserted' or 'kept' it."""
@@ -108,12 +121,23 @@ class TripHistory:
         return self._set_aside.read()
 
 
+def _dates_with_trips(stored: DataFrame, deliveries: DataFrame) -> list[datetime.date | None]:
+    """The dates under which delivered trips are stored.
+
+    Only 8-byte hashes are shuffled. Two trips that share one merely cause a needless rewrite.
+    """
+    trip = F.xxhash64("trip_id").alias("trip")
+    delivered = deliveries.select(trip).distinct()
+    found = stored.select("event_date", trip).join(delivered, "trip", "left_semi")
+    return [date for (date,) in found.select("event_date").distinct().collect()]
+
+
 def _current_rows(rows: DataFrame) -> DataFrame:
     return (
         rows.where(F.isnotnull("trip_id"))
         .groupBy("trip_id")
         .agg(F.max(F.struct(*VERSION_ORDER)).alias("current"), F.max("in_history").alias("in_history"))
-        .select("trip_id", "current.*", "in_history")
+        .select("trip_id", "current.*", "in_history", utc_date("current.event_time").alias("event_date"))
     )
 
 

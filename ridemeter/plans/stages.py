@@ -28,7 +28,7 @@ from ridemeter.operators.windows import sliding_avg, time_features, tumbling_avg
 from ridemeter.session import work_folder
 from ridemeter.sources.history import csv_scan
 from ridemeter.sources.replay import history_as_csv
-from ridemeter.sources.tables import TIMED_FARE, RideTables
+from ridemeter.sources.tables import PRICED, TIMED_FARE, RideTables
 
 
 def history_read_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +119,11 @@ def trend_model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replaced_model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fare model in force after a fit on the archived rides is saved over the history's."""
+    """The fare model in force after a refit that adds the archived rides is saved over the history's."""
     tables = RideTables(spark, data_dir)
     path = work_folder(spark, "fare-model")
-    for rides in (tables.history(), tables.events()):
+    history = tables.history().select(*PRICED)
+    for rides in (history, history.unionByName(tables.events().select(*PRICED))):
         save_model(spark, fit_fare_model(rides), path)
     return _terms(spark, load_model(spark, path, FARE))
 

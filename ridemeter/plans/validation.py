@@ -11,6 +11,7 @@ from ridemeter.functions.lookup import rows_literal, small_table
 from ridemeter.models.bootstrap import bootstrap_lines
 from ridemeter.models.fare import FARE, fit_fare_model
 from ridemeter.models.linear import NOISE, LinearModel, ModelSpec, Moments
+from ridemeter.operators.projections import aggregate_rows
 from ridemeter.plans.training import RETRAINING_DAYS
 from ridemeter.sources.tables import PRICED, PRICED_AND_TIMED, RideTables
 
@@ -130,7 +131,7 @@ def bootstrap_errors(rides: DataFrame, resamples: int = 200, seed: int = 0) -> D
         for term, estimate in [("intercept", line.intercept), ("slope", line.slope)]
     ]
     refits = bootstrap_lines(rides, line, moments.average("distance_km"), resamples, seed)
-    return refits.agg(F.array(terms).alias("terms")).select(F.inline("terms"))
+    return aggregate_rows(refits, terms)
 
 
 def fare_model_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ def build_session(app_name: str = "ridemeter") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts a shuffle divides its rows, before Spark merges the small ones."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual))
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and restore them afterwards."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,8 +29,19 @@ from ridemeter.sources.files import Folder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """What a commit file holds. Number 0 stands for a table that has never been written."""
+
+    number: int = 0
+    schema: dict = field(default_factory=dict)
+    partition_by: str | None = None
+    folders: Sequence[str] = ()
+    notes: dict = field(default_factory=dict)
+
+
 class StoredTable:
-    """A table at ``path``, optionally laid out by one column of dates or plain words.
+    """A table at ``path``, optionally laid out by one column of dates, numbers or plain words.
 
     Keyword arguments of a write are *notes*: small values, such as a stream's batch id, that are
     committed together with the rows and kept until a later write changes them.
@@ -39,50 +51,60 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
-        self._commits_seen = 0
+        self._last_seen = Snapshot()
+
+    def snapshot(self) -> Snapshot:
+        """The last commit. They are numbered without gaps, so doubling and halving a stride finds it."""
+        number, stride = self._last_seen.number, 1
+        while stride:
+            if self._folder.exists(f"_commits/{number + stride}.json"):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self._last_seen.number:
+            self._last_seen = Snapshot(**json.loads(self._folder.read_text(f"_commits/{number}.json")))
+            self._partition_by = self._last_seen.partition_by
+        return self._last_seen
 
     def exists(self) -> bool:
-        return bool(self._last_commit())
+        return self.snapshot().number > 0
 
     def notes(self) -> dict:
-        return self._last_commit().get("notes", {})
+        return self.snapshot().notes
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream has already committed this batch, which it is now replaying."""
         return batch_id <= self.notes().get("batch_id", -1)
 
-    def read(self) -> DataFrame:
-        """The table as last committed. Later writes do not change the returned DataFrame."""
-        commit = self._last_commit()
-        if not commit:
-            raise FileNotFoundError(f"No table has been written at {self._folder.location}")
-        schema = StructType.fromJson(commit["schema"])
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The table as of ``snapshot``, by default the last. Later writes do not change the result."""
+        snapshot = snapshot or self.snapshot()
         root = self._folder.location
+        if not snapshot.number:
+            raise FileNotFoundError(f"No table has been written at {root}")
+        schema = StructType.fromJson(snapshot.schema)
         reader = self._spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*[f"{root}/{name}" for name in commit["folders"]]).select(schema.names)
+        return reader.parquet(*[f"{root}/{name}" for name in snapshot.folders]).select(schema.names)
 
-    def create(self, schema: StructType | str) -> StoredTable:
+    def create(self, schema: StructType | str, **notes: object) -> StoredTable:
         """Commit an empty table, unless there already is a table."""
         if not self.exists():
-            self._commit({}, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [], {})
+            self._commit(Snapshot(), StructType.fromDDL(schema) if isinstance(schema, str) else schema, [], notes)
         return self
 
     def replace(self, rows: DataFrame, **notes: object) -> StoredTable:
-        self._commit(self._last_commit(), rows.schema, self._write(rows), notes)
+        """Make ``rows`` the whole table. ``replace(read())`` merges the folders of many small appends."""
+        self._commit(self.snapshot(), rows.schema, self._write(rows), notes)
         return self
 
     def append(self, rows: DataFrame, **notes: object) -> StoredTable:
         return self.replace_partitions(rows, [], **notes)
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Sequence[object], **notes: object
-    ) -> StoredTable:
+    def replace_partitions(self, rows: DataFrame, values: Sequence[object], **notes: object) -> StoredTable:
         """Take the partitions with the given values out of the table and put ``rows`` in."""
-        base = self._last_commit()
-        replaced = tuple(
-            f"/{self._partition_by}={NULL_PARTITION if value is None else value}" for value in values
-        )
-        kept = [name for name in base.get("folders", []) if not name.endswith(replaced)]
+        base = self.snapshot()
+        replaced = {f"{self._partition_by}={NULL_PARTITION if value is None else value}" for value in values}
+        kept = [name for name in base.folders if name.partition("/")[2] not in replaced]
         self._commit(base, rows.schema, kept + self._write(rows), notes)
         return self
 
@@ -91,7 +113,7 @@ class StoredTable:
 
         Only partitions that hold a change are rewritten, so a key must stay in its partition.
         """
-        if not self._last_commit().get("folders"):
+        if not self.snapshot().folders:
             return self.replace(changes, **notes)
         with cached(changes):
             merged = self.read().join(changes, list(keys), "left_anti").unionByName(changes)
@@ -100,11 +122,11 @@ class StoredTable:
                 return self.replace(merged, **notes)
             touched = [row[0] for row in changes.select(self._partition_by).distinct().collect()]
             merged = merged.where(is_among(self._partition_by, touched))
-            return self.replace_partitions(merged, touched, **notes)
+            return self.replace_partitions(merged.hint("rebalance", self._partition_by), touched, **notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove between writes."""
-        used = set(self._last_commit().get("folders", []))
+        used = set(self.snapshot().folders)
         written = (leaf for write in self._folder.names() for leaf in self._leaf_folders(write))
         return [f"{self._folder.location}/{name}" for name in written if name not in used]
 
@@ -118,22 +140,8 @@ class StoredTable:
             return [write]
         return [f"{write}/{partition}" for partition in self._folder.names(write)]
 
-    def _last_commit(self) -> dict:
-        while self._folder.exists(f"_commits/{self._commits_seen + 1}.json"):
-            self._commits_seen += 1
-        if not self._commits_seen:
-            return {}
-        commit = json.loads(self._folder.read_text(f"_commits/{self._commits_seen}.json"))
-        self._partition_by = commit["partition_by"]
-        return commit
-
-    def _commit(self, base: dict, schema: StructType, folders: list[str], notes: dict) -> None:
+    def _commit(self, base: Snapshot, schema: StructType, folders: list[str], notes: dict) -> None:
         """Publish the commit that follows ``base``. It fails if another writer got there first."""
-        commit = {
-            "number": base.get("number", 0) + 1,
-            "schema": schema.jsonValue(),
-            "partition_by": self._partition_by,
-            "folders": folders,
-            "notes": {**base.get("notes", {}), **notes},
-        }
-        self._folder.publish_text(f"_commits/{commit['number']}.json", json.dumps(commit))
+        commit = Snapshot(base.number + 1, schema.jsonValue(), self._partition_by, folders, base.notes | notes)
+        self._folder.publish_text(f"_commits/{commit.number}.json", json.dumps(asdict(commit)))
+        self._last_seen = commit

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ridemeter.session import overriding, work_folder
 from ridemeter.sources.files import Folder
+from ridemeter.sources.keyed_table import KeyedTable
 from ridemeter.sources.stored_table import StoredTable
 
 # Arguments for DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
@@ -82,8 +83,8 @@ def upsert_to_table(totals: DataFrame, keys: Sequence[str], output: str, trigger
 
     These rows hold whole totals rather than increments, so a replayed batch changes nothing.
     """
-    table = output_table(totals.sparkSession, output).create(totals.schema)
-    return for_each_batch(totals, lambda changed, _: table.upsert(changed, keys), output, trigger, "update")
+    table = KeyedTable.create(output_table(totals.sparkSession, output), totals.schema, keys)
+    return for_each_batch(totals, table.upsert, output, trigger, "update")
 
 
 def output_table(spark: SparkSession, output: str, partition_by: str | None = None) -> StoredTable:
@@ -95,7 +96,8 @@ def read_output(spark: SparkSession, output: str) -> DataFrame:
     """Everything that a streaming job has committed to its output folder."""
     folder = Folder(spark, output)
     if not folder.exists("schema.json"):
-        return output_table(spark, output).read()
+        table = output_table(spark, output)
+        return KeyedTable(table).read() if KeyedTable.is_kept_in(table) else table.read()
     schema = StructType.fromJson(json.loads(folder.read_text("schema.json")))
     return spark.read.schema(schema).parquet(f"{output}/table").select(schema.names)
 

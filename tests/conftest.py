@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ridemeter.session import BROADCAST_ROWS, CHUNK_ROWS, overriding
+from tests import made_up
+
+# Limits so low that small tables take the routes meant for huge ones.
+TIGHT_LIMITS = {CHUNK_ROWS.key: 7, BROADCAST_ROWS.key: 3}
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -26,13 +30,29 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def table_folders(tmp_path_factory):
+    """Folders of ride tables by kind: the realistic sample, and two made up to be troublesome."""
+    return {
+        "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
+        "awkward": made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_rows()),
+        "bare": made_up.write_tables(tmp_path_factory.mktemp("bare"), **made_up.bare_rows()),
+    }
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, table_folders):
+    """Each folder whose tables all have rows."""
+    return table_folders[request.param]
 
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small tables take the routes meant for huge ones."""
-    with overriding(spark, {CHUNK_ROWS.key: 7, BROADCAST_ROWS.key: 2}):
+    with overriding(spark, TIGHT_LIMITS):
+        yield
+
+
+@pytest.fixture(params=[{}, TIGHT_LIMITS], ids=["small", "huge"])
+def either_route(request, spark):
+    """Runs a test once as for a small table and once as for a huge one."""
+    with overriding(spark, request.param):
         yield

@@ -1,15 +1,35 @@
 """Every job that has a DuckDB statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ridemeter.catalog import table_jobs
 from ridemeter.duckdb_sql import duckdb_statement
+from ridemeter.session import overriding
 from tests.comparing import assert_same_rows, run_sql
+from tests.conftest import TIGHT_LIMITS
 
 STATED_JOBS = [job for job in table_jobs().values() if duckdb_statement(job)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, table_folders):
+    """A future result for each selected test. Small jobs mostly wait, so several run side by side."""
+
+    def run(job, kind):
+        session = spark.newSession()
+        with overriding(session, TIGHT_LIMITS if kind == "awkward" else {}):
+            return job(session, table_folders[kind]).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test.name: pool.submit(run, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_sample_tables(spark, data_root, job):
-    data_dir = f"{data_root}/sf0.01"
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, duckdb_statement(job)))
+@pytest.mark.parametrize("kind", ["sample", "awkward", "bare"])
+def test_job_matches_its_statement(request, results, table_folders, job, kind):
+    expected = run_sql(table_folders[kind], duckdb_statement(job))
+    assert_same_rows(results[request.node.name].result(), expected)
