@@ -27,3 +27,8 @@ def table_jobs() -> dict[str, TableJob]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
+
+
+def purpose(job: TableJob) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(job).partition("\n")[0]

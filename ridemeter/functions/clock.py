@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +45,16 @@ def minute_of_hour(time: Column | str) -> Column:
 def add_seconds(time: Column | str, seconds: Column | int) -> Column:
     """``time`` moved by elapsed seconds. Adding an interval would follow daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * 1_000_000)
+
+
+def is_on_dates(time: str, dates: Sequence[datetime.date | None]) -> Column:
+    """Whether ``time`` falls on one of the UTC ``dates``, among which None matches null.
+
+    The test includes the plain range that the dates span, so a Parquet scan can skip the rest.
+    """
+    days = [(date - datetime.date(1970, 1, 1)).days for date in dates if date is not None]
+    undated = F.isnull(time) if None in dates else F.lit(False)
+    if not days:
+        return undated
+    start, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (min(days), max(days) + 1))
+    return undated | (F.col(time).between(start, end) & period_number(time, DAY).isin(days))

@@ -26,14 +26,14 @@ def encode_json() -> Column:
 def parse_envelope(line: Column | str, driver_id_type: str) -> Column:
     """A feed line as the struct whose fields :func:`ride_fields` reads.
 
-    On its own, from_json ignores whatever follows the first object. So the line is parsed inside an
-    envelope, where leftovers are a syntax error that keeps the last field, ``_closed``, from being set.
-    ``_flawed`` holds the text of any envelope with a syntax or type error.
+    On its own, from_json ignores whatever follows the first object. So the line is parsed as the content
+    of the list ``_rides``, where leftovers are either a second element or a syntax error that keeps the
+    last field, ``_closed``, from being set. ``_flawed`` holds the text of an envelope with any error.
     """
     return F.from_json(
-        F.concat(F.lit('{"_ride":'), line, F.lit(',"_closed":true}')),
-        f"""_ride struct<trip_id string, driver_id {driver_id_type}, distance_km double,
-                         fare_amount double, timestamp string>,
+        F.concat(F.lit('{"_rides":['), line, F.lit('],"_closed":true}')),
+        f"""_rides array<struct<trip_id string, driver_id {driver_id_type}, distance_km double,
+                                fare_amount double, timestamp string>>,
             _closed boolean, _flawed string""",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_flawed"},
     )
@@ -41,21 +41,18 @@ def parse_envelope(line: Column | str, driver_id_type: str) -> Column:
 
 def ride_fields(driver_id_type: str) -> list[Column]:
     """The ride's five fields and ``is_object``, from the flattened result of :func:`parse_envelope`."""
-    closed, flawed = F.col("_closed"), F.col("_flawed")
-
-    def text(name: str) -> Column:
-        return F.when(closed, F.col(f"_ride.{name}"))
+    ride, flawed = F.expr("if(_closed AND size(_rides) = 1, get(_rides, 0), NULL)"), F.col("_flawed")
 
     def number(name: str, data_type: str) -> Column:
-        return F.when(closed & (flawed.isNull() | _last_is_number(flawed, name, data_type)), F.col(f"_ride.{name}"))
+        return F.when(flawed.isNull() | _last_is_number(flawed, name, data_type), ride[name])
 
     return [
-        text("trip_id").alias("trip_id"),
+        ride["trip_id"].alias("trip_id"),
         number("driver_id", driver_id_type).alias("driver_id"),
         finite(number("distance_km", "double")).alias("distance_km"),
         finite(number("fare_amount", "double")).alias("fare_amount"),
-        text("timestamp").alias("timestamp"),
-        (closed.isNotNull() & F.isnotnull("_ride")).alias("is_object"),
+        ride["timestamp"].alias("timestamp"),
+        ride.isNotNull().alias("is_object"),
     ]
 
 
@@ -66,5 +63,6 @@ def _last_is_number(envelope: Column, name: str, data_type: str) -> Column:
     a type error are read again as text. A space after each quote marks the values that had quotes.
     """
     marked = F.replace(envelope, F.lit('"'), F.lit('" '))
-    text = F.from_json(marked, f"` _ride` struct<` {name}` string>")[" _ride"][f" {name}"]
+    texts = F.from_json(marked, f"` _rides` array<struct<` {name}` string>>")[" _rides"]
+    text = F.get(texts, 0)[f" {name}"]
     return ~text.startswith(" ") & text.try_cast(data_type).isNotNull()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.functions import clock
 from ridemeter.functions.fares import total
-from ridemeter.functions.values import clamp, is_among
+from ridemeter.functions.values import clamp
 from ridemeter.models.fare import fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
 from ridemeter.models.trend import fit_trend_model, score_windows
@@ -38,14 +38,15 @@ def backfill_fares(
 
     Given ``dates``, only these are scored and replaced; None among them means the undated rides.
     """
-    dated = rides.select(
+    chosen = rides if dates is None else rides.where(clock.is_on_dates("event_time", dates))
+    dated = chosen.select(
         "arrival_id", clock.utc_date("event_time").alias("event_date"), "trip_id", "driver_id", *PRICED
     )
     scored = score_rides(dated, model)
     table = StoredTable(rides.sparkSession, path, partition_by="event_date")
     if dates is None:
         return table.replace(scored).read()
-    return table.replace_partitions(scored.where(is_among("event_date", dates)), dates).read()
+    return table.replace_partitions(scored, dates).read()
 
 
 def fare_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

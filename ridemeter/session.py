@@ -29,11 +29,13 @@ BROADCAST_ROWS = RowLimit("spark.ridemeter.broadcastRows", 500_000)
 
 
 def build_session(app_name: str = "ridemeter") -> SparkSession:
-    """A session for the command line. Master, memory and parallelism come from spark-submit."""
-    return (
+    """The running session, or a new one that shows times in UTC. Its size comes from spark-submit."""
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Unlike Spark's default type for times, this one has statistics that let readers skip data.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
 

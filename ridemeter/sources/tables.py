@@ -60,13 +60,18 @@ class RideTables:
 
     def events(self, *required: str) -> DataFrame:
         """The archived feed, one typed row per delivery of a ride."""
-        return clean_events(self.raw("ride_events"), *required)
+        return open_events(self.spark, self.path("ride_events"), *required)
 
     def event_stream(self, *required: str) -> DataFrame:
         """:meth:`events` as a stream."""
         return clean_events(self.raw_stream("ride_events"), *required)
 
 
+def open_events(spark: SparkSession, location: str, *required: str) -> DataFrame:
+    """The archived rides at ``location`` that have each ``required`` value."""
+    return clean_events(spark.read.schema(SCHEMAS["ride_events"]).parquet(location), *required)
+
+
 def clean_events(events: DataFrame, *required: str) -> DataFrame:
     """Null out non-finite measures. The filter is on the stored columns, so it reaches the scan."""
     for name in required:

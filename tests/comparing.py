@@ -41,8 +41,16 @@ def assert_same_rows(actual, expected):
     assert_same_frames(frame(actual), frame(expected))
 
 
+def assert_rows(actual, expected):
+    """A Spark table holds exactly the ``expected`` tuples."""
+    actual = _plain_arrow(actual)
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, actual.schema))
+
+
 def assert_same_frames(actual, expected):
-    pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-8, atol=1e-6, check_dtype=False)
+    actual, expected = _sorted(actual), _sorted(expected)
+    pd.testing.assert_frame_equal(actual, expected, rtol=1e-8, atol=1e-6, check_dtype=False)
 
 
 def _plain_arrow(rows):

@@ -8,6 +8,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ridemeter.sources.tables import SCHEMAS
 
 TEXT, WHOLE, NUMBER, TIME = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us", tz="UTC")
 FIELDS = ("trip_id", "driver_id", "distance_km", "fare_amount", "timestamp")
@@ -64,18 +68,24 @@ def line(**fields):
     return json.dumps(fields, default=str)
 
 
-def write_table(path, table, rows):
-    """Write tuples as one Parquet file with the columns of ``table``."""
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
-    columns = COLUMNS[table]
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), path)
+def table(spark, schema, rows):
+    """A Spark table of tuples whose times are in UTC. ``schema`` is DDL or the name of a ride table."""
+    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(_arrow_table(to_arrow_schema(columns), rows), columns)
+
+
+def write_table(path, name, rows):
+    """Write tuples as a Parquet file of the named ride table. A stream never sees it half written."""
+    draft = Path(path).with_name(".draft")
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(pa.schema(COLUMNS[name]), rows), draft)
+    draft.rename(path)
 
 
 def write_tables(folder, **rows):
     """Write a whole folder of ride tables. Those that are not given are empty."""
-    for table in COLUMNS:
-        write_table(f"{folder}/{table}.parquet", table, rows.get(table, []))
+    for name in COLUMNS:
+        write_table(f"{folder}/{name}.parquet", name, rows.get(name, []))
     return str(folder)
 
 
@@ -110,6 +120,10 @@ def bare_rows():
     return {"ride_history": [("t", "1", "4", fare, str(time)) for fare, time in zip(["20", "32", "11"], times)]}
 
 
+def _arrow_table(schema, rows):
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _rides(draw, start, days, count):
     """Rides on a grid of 30 seconds, so that many share a time or lie on the edge of a window."""
     for number in range(count):
