@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 
 def period_number(time: Column | str, length: int) -> Column:
@@ -42,6 +41,10 @@ def minute_of_hour(time: Column | str) -> Column:
     return period_of_cycle(time, MINUTE, HOUR)
 
 
+def is_weekend(time: Column | str) -> Column:
+    return F.weekday(utc_date(time)) >= 5
+
+
 def add_seconds(time: Column | str, seconds: Column | int) -> Column:
     """``time`` moved by elapsed seconds. Adding an interval would follow daylight saving."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * 1_000_000)

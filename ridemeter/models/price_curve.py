@@ -1,9 +1,12 @@
-"""A fare model that is not a straight line: a curve over distance times a level per time of week.
+"""A fare model that is not a straight line: a curve over distance times a level per time of day.
 
 The curve follows minimum fares, cheaper long-distance rates and flat fares; the levels follow rush
-hours and weekend nights. Both are medians, which refunds and overcharges do not move. Values are
-rounded and counted before a median is taken, so a fit is two aggregations, is the same on every run,
-and never holds more than a bounded number of values per group.
+hours and weekend nights. Weekdays share their levels and so do weekend days: levels for each single day
+of the week would learn the surges of the few dates that they saw, and mislead on all others.
+
+Curve and levels are medians, which refunds and overcharges do not move. Values are rounded and counted
+before a median is taken, so a fit is two aggregations, is the same on every run, and never holds more
+than a bounded number of values per group.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ KNOTS_PER_UNIT = 12
 # A knot with fewer rides takes its value from its neighbours.
 MIN_KNOT_RIDES = 5
 SLOT_SECONDS = 30 * clock.MINUTE
+SLOTS_PER_DAY = clock.DAY // SLOT_SECONDS
 # A slot's level is pulled towards 1 as if it held this many more rides at that level.
 PRIOR_RIDES = 2
 MAX_LEVEL = 10
@@ -34,7 +38,7 @@ PRECISION = 0.005
 
 @dataclass(frozen=True)
 class PriceCurve:
-    """Typical fares at consecutive knots from ``first_knot`` on, and a factor per slot of the week."""
+    """Typical fares at consecutive knots from ``first_knot`` on, and a factor per time slot."""
 
     first_knot: int
     knot_fares: list[float]
@@ -73,7 +77,7 @@ def fit_price_curve(rides: DataFrame) -> PriceCurve:
     curve = PriceCurve(places[0], fares.tolist(), slot_levels=[])
 
     ratio = F.coalesce(F.try_divide("fare_amount", curve.typical_fare()), F.lit(1.0))
-    levels = [1.0] * (clock.WEEK // SLOT_SECONDS)
+    levels = [1.0] * (2 * SLOTS_PER_DAY)
     for slot in _medians(rides, _slot(), _rounded(clamp(ratio, 0, MAX_LEVEL))):
         levels[slot.key] = (slot.median * slot.rides + PRIOR_RIDES) / (slot.rides + PRIOR_RIDES)
     return replace(curve, slot_levels=levels)
@@ -84,7 +88,9 @@ def _knot_position() -> Column:
 
 
 def _slot() -> Column:
-    return clock.period_of_cycle("event_time", SLOT_SECONDS, clock.WEEK)
+    """A ride's half hour of the day. Those of weekends are numbered after those of weekdays."""
+    half_hour = clock.period_of_cycle("event_time", SLOT_SECONDS, clock.DAY)
+    return half_hour + clock.is_weekend("event_time").cast("int") * SLOTS_PER_DAY
 
 
 def _rounded(value: Column) -> Column:

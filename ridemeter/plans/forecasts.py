@@ -94,7 +94,7 @@ def forecast_day_ahead(events: DataFrame, history: DataFrame) -> DataFrame:
     hour_start = F.timestamp_seconds(F.col("day") * clock.DAY + F.col("hour") * clock.HOUR)
     return (
         _forecast_slots(known)
-        .where(F.col("weekend") == _is_weekend(hour_start))
+        .where(F.col("weekend") == clock.is_weekend(hour_start))
         .join(arrivals, "day", "left_semi")
         .withColumn("hour_start", hour_start)
         .join(actual, "hour_start", "left")
@@ -114,7 +114,7 @@ def _forecast_slots(known: DataFrame) -> DataFrame:
         .withColumn("weekend", F.explode(F.lit([False, True])))
     )
     slots = (
-        known.withColumns({"hour": clock.hour_of_day("hour_start"), "weekend": _is_weekend("hour_start")})
+        known.withColumns({"hour": clock.hour_of_day("hour_start"), "weekend": clock.is_weekend("hour_start")})
         .unionByName(empty_slots, allowMissingColumns=True)
         .groupBy("day", "hour", "weekend")
         .agg(F.sum("rides").alias("rides"), F.sum("fares").alias("fares"))
@@ -149,10 +149,6 @@ def _forecast_slots(known: DataFrame) -> DataFrame:
     )
 
 
-def _is_weekend(time: Column | str) -> Column:
-    return F.weekday(clock.utc_date(time)) >= 5
-
-
 def trend_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each coming day's 24 hourly mean fares from what is known at midnight."""
     tables = RideTables(spark, data_dir)

@@ -24,6 +24,11 @@ def typed_rows(data_dir, select):
     return frame(run_sql(data_dir, with_typed_tables(select)))
 
 
+def rides_having(data_dir, typed_table, *required):
+    """The rows of a typed table that have each ``required`` value, as a pandas frame."""
+    return typed_rows(data_dir, f"FROM {typed_table}").dropna(subset=required).reset_index(drop=True)
+
+
 def frame(rows):
     """A Spark or Arrow table as a pandas frame, with times in UTC but without a zone."""
     return _plain_arrow(rows).to_pandas(integer_object_nulls=True)
