@@ -61,6 +61,13 @@ def watermark_finalize(
     return stream.withWatermark(time, delay)
 
 
+def hourly_report(rides: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``keys``, ``hour_start``, ``rides`` and the aggregates per clock hour. On a stream, once it has closed."""
+    hours = watermark_finalize(rides).groupBy(*keys, F.window("event_time", "1 hour"))
+    start = F.col("window.start").alias("hour_start")
+    return hours.agg(start, F.count("*").alias("rides"), *aggregates).drop("window")
+
+
 def closed_until(newest_time: Column | str) -> Column:
     """Windows that end at or before this time are closed once ``newest_time`` has been seen."""
     return clock.add_seconds(newest_time, -DELAY_MINUTES * clock.MINUTE)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemeter.functions import clock
-from ridemeter.functions.fares import LAST_BAND_KM, abs_deviation, distance_band
+from ridemeter.functions.fares import LAST_BAND_KM, abs_deviation, distance_band, total
 from ridemeter.functions.lookup import rows_literal, small_table
 from ridemeter.models.fare import fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
 from ridemeter.models.trend import fit_trend_model
 from ridemeter.operators.ordered import running_total
+from ridemeter.operators.projections import aggregate_rows
 from ridemeter.operators.quantiles import exact_median, exact_quantile, with_positions
 from ridemeter.operators.windows import WINDOW_SECONDS, fare_series, time_features
 from ridemeter.session import materialize
@@ -64,6 +66,41 @@ def deviation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return deviation_quantiles(tables.events(*PRICED_AND_TIMED), fit_fare_model(tables.history()))
 
 
+def study_thresholds(
+    rides: DataFrame, model: LinearModel, multiples: Sequence[int] = (1, 2, 3, 4, 6, 10)
+) -> DataFrame:
+    """For each multiple of the training error, the alerts that it would raise and the money in them."""
+    residual, deviation = model.residual(), F.abs(model.residual())
+    daily, results = [], []
+    for multiple in multiples:
+        threshold, name = multiple * model.measures["rmse"], f"beyond_{multiple}"
+        daily.append(
+            F.struct(
+                F.count_if(residual > threshold).alias("above"),
+                F.count_if(residual < -threshold).alias("below"),
+                F.sum(F.when(deviation > threshold, deviation)).alias("deviation"),
+            ).alias(name)
+        )
+        day = F.col(name)
+        results.append(
+            F.struct(
+                F.lit(multiple).alias("rmse_multiple"),
+                F.lit(threshold).alias("threshold"),
+                total(day["above"]).alias("over_alerts"),
+                total(day["below"]).alias("under_alerts"),
+                F.zeroifnull(F.max(day["above"] + day["below"])).alias("busiest_day_alerts"),
+                total(day["deviation"]).alias("alerted_deviation"),
+            )
+        )
+    return aggregate_rows(rides.groupBy(clock.utc_date("received_at")).agg(*daily), results)
+
+
+def alert_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many alerts different thresholds would raise, to match them to the staff on hand."""
+    tables = RideTables(spark, data_dir)
+    return study_thresholds(tables.events(*PRICED), fit_fare_model(tables.history()))
+
+
 def band_outliers(rides: DataFrame, threshold: float = 3) -> DataFrame:
     """Rides whose fare is far from the median of their kilometre band, in robust standard deviations.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from ridemeter.functions import clock
 from ridemeter.functions.fares import total
 from ridemeter.functions.sketches import distinct_sketch, estimate_distinct
 from ridemeter.functions.values import clamp
+from ridemeter.models.fare import fit_fare_model, score_rides
+from ridemeter.models.linear import LinearModel
 from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.ordered import running_max
 from ridemeter.operators.projections import RIDE_COLUMNS, aggregate_rows
+from ridemeter.operators.quantiles import exact_quantile, with_positions
 from ridemeter.operators.windows import WINDOW_MINUTES, WINDOW_SECONDS
 from ridemeter.session import materialize, work_folder
 from ridemeter.sources.stored_table import StoredTable
@@ -22,17 +26,23 @@ from ridemeter.sources.tables import RideTables
 ARRIVAL_ORDER = ("received_at", "arrival_id")
 
 
-def repeated_trips(events: DataFrame) -> DataFrame:
-    """Trips that arrived more than once. More than one ``versions`` means that they disagree."""
-    # Most trips arrive once. A count of 8-byte hashes rules those out before whole rides are sorted;
-    # trips that merely share a hash drop out at the end.
+def _possible_repeats(events: DataFrame) -> DataFrame:
+    """All deliveries of the trips that arrived more than once, and of the few that share a hash.
+
+    Most trips arrive once. A count of 8-byte hashes rules those out before whole rides are sorted.
+    """
     hashed = events.where(F.isnotnull("trip_id")).withColumn("trip_hash", F.xxhash64("trip_id"))
     repeats = materialize(hashed.groupBy("trip_hash").count().where("count > 1"))
-    candidates = join_summaries(hashed, repeats, "trip_hash", size="count")
+    return join_summaries(hashed, repeats, "trip_hash", size="count").select(events.columns)
+
 
+def repeated_trips(events: DataFrame) -> DataFrame:
+    """Trips that arrived more than once. More than one ``versions`` means that they disagree."""
     delivery = F.struct(*ARRIVAL_ORDER, "fare_amount")
-    versions = candidates.groupBy(*RIDE_COLUMNS).agg(
-        F.count("*").alias("deliveries"), F.min(delivery).alias("first"), F.max(delivery).alias("last")
+    versions = (
+        _possible_repeats(events)
+        .groupBy(*RIDE_COLUMNS)
+        .agg(F.count("*").alias("deliveries"), F.min(delivery).alias("first"), F.max(delivery).alias("last"))
     )
     first, last = F.min("first"), F.max("last")
     trips = versions.groupBy("trip_id").agg(
@@ -51,6 +61,54 @@ def repeated_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_trips(RideTables(spark, data_dir).events())
 
 
+def audit_corrections(events: DataFrame, model: LinearModel) -> DataFrame:
+    """Per driver, the trips whose last delivered fare differs from their first. Rows must have a fare.
+
+    A trip counts for the driver of its last delivery, who may be null. An honest correction tends to
+    bring a fare closer to the prediction, so ``away_from_model`` counts those that do the opposite.
+    """
+    delivery = F.struct(*ARRIVAL_ORDER, "driver_id", "fare_amount", "deviation")
+    change = F.col("last.fare_amount") - F.col("first.fare_amount")
+    return (
+        score_rides(_possible_repeats(events), model)
+        .groupBy("trip_id")
+        .agg(F.min(delivery).alias("first"), F.max(delivery).alias("last"))
+        .where(change != 0)
+        .groupBy("last.driver_id")
+        .agg(
+            F.count_if(change > 0).alias("raised"),
+            F.count_if(change < 0).alias("lowered"),
+            F.sum(change).alias("net_change"),
+            F.count_if(F.col("last.deviation") > F.col("first.deviation")).alias("away_from_model"),
+        )
+    )
+
+
+def fare_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which drivers change fares after the ride, in which direction and by how much."""
+    tables = RideTables(spark, data_dir)
+    return audit_corrections(tables.events("fare_amount"), fit_fare_model(tables.history()))
+
+
+def profile_delays(rides: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """For each date of arrival, exact percentiles of the seconds that rides took to arrive, rounded up."""
+    delay = F.ceil((F.unix_micros("received_at") - F.unix_micros("event_time")) / 1e6)
+    counts = materialize(
+        rides.groupBy(clock.utc_date("received_at").alias("arrival_date"), delay.alias("delay")).count()
+    )
+    quantiles = [exact_quantile("delay", Fraction(rank, 100)).alias(f"p{rank}_seconds") for rank in percentiles]
+    return (
+        with_positions(counts, ["arrival_date"], ["delay"], "count")
+        .groupBy("arrival_date")
+        .agg(F.sum("count").alias("rides"), *quantiles, F.max("delay").alias("max_seconds"))
+    )
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell day by day how long rides take to arrive, to notice when the feed is slowing down."""
+    return profile_delays(RideTables(spark, data_dir).events("event_time"))
+
+
 def study_delays(rides: DataFrame, delays: Sequence[int] = (0, 1, 5, 15, 60, 1440)) -> DataFrame:
     """For each delay in minutes, the rides that would miss some or all of their windows.
 

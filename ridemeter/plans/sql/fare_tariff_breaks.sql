@@ -1,0 +1,16 @@
+WITH banded AS (
+    SELECT *, least(greatest(floor(distance_km), 0), 50)::INTEGER AS band FROM priced_history
+),
+sides AS (
+    SELECT break_km, band >= break_km AS is_long, count(*) AS rides,
+           if(max(distance_km) > min(distance_km), regr_slope(fare_amount, distance_km), 0) AS slope,
+           avg(fare_amount) - slope * avg(distance_km) AS intercept,
+           regr_syy(fare_amount, distance_km) - slope * regr_sxy(fare_amount, distance_km) AS squared_error
+    FROM banded, (SELECT DISTINCT band AS break_km FROM banded)
+    GROUP BY break_km, is_long
+)
+SELECT break_km, short.rides AS short_rides, short.intercept AS short_intercept, short.slope AS short_slope,
+       long.rides AS long_rides, long.intercept AS long_intercept, long.slope AS long_slope,
+       sqrt((short.squared_error + long.squared_error) / (short.rides + long.rides)) AS rmse
+FROM sides AS short JOIN sides AS long USING (break_km)
+WHERE long.is_long AND NOT short.is_long

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ridemeter.functions.fares import total
 from ridemeter.models.fare import fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
-from ridemeter.operators.windows import watermark_finalize
+from ridemeter.operators.windows import hourly_report, watermark_finalize
 from ridemeter.session import overriding
-from ridemeter.sources.tables import RideTables
+from ridemeter.sources.tables import PRICED_AND_TIMED, RideTables
 from ridemeter.streaming.sinks import DRAIN, Trigger, append_to_table, drain, upsert_to_table
 
 # A longer pause than this between two rides starts a new shift.
@@ -71,3 +71,28 @@ def driver_shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RideTables(spark, data_dir)
     rides = tables.event_stream("driver_id", "event_time")
     return drain(start_driver_shifts, rides, fit_fare_model(tables.history()))
+
+
+def start_driver_escalations(
+    rides: DataFrame, model: LinearModel, output: str, trigger: Trigger = DRAIN, min_rides: int = 3
+) -> StreamingQuery:
+    """Append each closed hour in which most of a driver's rides, and ``min_rides`` or more, were overcharged.
+
+    A ride is overcharged if its fare exceeds the prediction by more than the training error.
+    """
+    excess = F.when(model.residual() > model.measures["rmse"], model.residual())
+    hours = hourly_report(
+        rides.select("driver_id", "event_time", excess.alias("excess")),
+        ["driver_id"],
+        F.count("excess").alias("overcharged"),
+        F.sum("excess").alias("total_excess"),
+    )
+    escalated = (F.col("overcharged") >= min_rides) & (F.col("overcharged") * 2 > F.col("rides"))
+    return append_to_table(hours.where(escalated), output, trigger)
+
+
+def driver_escalation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise one case per driver and hour of steady overcharging, instead of an alert per ride."""
+    tables = RideTables(spark, data_dir)
+    rides = tables.event_stream("driver_id", *PRICED_AND_TIMED)
+    return drain(start_driver_escalations, rides, fit_fare_model(tables.history()))

@@ -11,9 +11,9 @@ from ridemeter.functions.clock import utc_date
 from ridemeter.functions.fares import abs_deviation, root_mean_square
 from ridemeter.models.fare import FARE, fit_fare_model
 from ridemeter.models.linear import LinearModel
-from ridemeter.models.registry import complete_saves, read_saves
+from ridemeter.models.registry import complete_saves, find_model, read_saves
 from ridemeter.operators.joins import join_as_of
-from ridemeter.operators.windows import watermark_finalize
+from ridemeter.operators.windows import hourly_report
 from ridemeter.sources.stored_table import StoredTable
 from ridemeter.sources.tables import PRICED_AND_TIMED, RideTables
 from ridemeter.streaming.sinks import DRAIN, Trigger, append_to_table, drain, for_each_batch, output_table
@@ -110,21 +110,47 @@ def start_error_monitor(
 ) -> StreamingQuery:
     """Append the model's error for each clock hour once it has closed. ``model`` must know its RMSE."""
     rmse = root_mean_square("residual")
-    hours = (
-        watermark_finalize(rides.select("event_time", model.residual().alias("residual")))
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(
-            F.col("window.start").alias("hour_start"),
-            F.count("*").alias("rides"),
-            F.avg("residual").alias("mean_residual"),
-            rmse.alias("hour_rmse"),
-            (rmse > DEGRADED_RMSES * model.measures["rmse"]).alias("degraded"),
-        )
+    hours = hourly_report(
+        rides.select("event_time", model.residual().alias("residual")),
+        [],
+        F.avg("residual").alias("mean_residual"),
+        rmse.alias("hour_rmse"),
+        (rmse > DEGRADED_RMSES * model.measures["rmse"]).alias("degraded"),
     )
-    return append_to_table(hours.drop("window"), output, trigger)
+    return append_to_table(hours, output, trigger)
 
 
 def fare_error_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the fare model's error hour by hour and flag hours clearly worse than in training."""
     tables = RideTables(spark, data_dir)
     return drain(start_error_monitor, tables.event_stream(*PRICED_AND_TIMED), fit_fare_model(tables.history()))
+
+
+def start_shadow_test(
+    rides: DataFrame, current: LinearModel | None, candidate: LinearModel, output: str, trigger: Trigger = DRAIN
+) -> StreamingQuery:
+    """Append both models' mean absolute error for each closed hour, and how often the candidate is closer.
+
+    Without a ``current`` model its error is null, and no ride counts as closer.
+    """
+    errors = rides.select(
+        "event_time",
+        F.abs(current.residual() if current else F.lit(None).cast("double")).alias("current_error"),
+        F.abs(candidate.residual()).alias("candidate_error"),
+    )
+    hours = hourly_report(
+        errors,
+        [],
+        F.avg("current_error").alias("current_mae"),
+        F.avg("candidate_error").alias("candidate_mae"),
+        F.count_if(F.col("candidate_error") < F.col("current_error")).alias("candidate_closer"),
+    )
+    return append_to_table(hours, output, trigger)
+
+
+def fare_model_shadow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a freshly fitted fare model beside the saved one on the stream, before it replaces it."""
+    tables = RideTables(spark, data_dir)
+    current = find_model(spark, tables.path("saved_models"), FARE)
+    rides = tables.event_stream(*PRICED_AND_TIMED)
+    return drain(start_shadow_test, rides, current, fit_fare_model(tables.history()))

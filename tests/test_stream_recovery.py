@@ -57,6 +57,8 @@ IN_TIME_ORDER = {
     "surge adjustment": on_events(alerts.start_surge_adjustment, PRICED_AND_TIMED, LINE),
     "shifts": on_events(drivers.start_driver_shifts, ["driver_id", "event_time"], LINE),
     "error monitor": on_events(live_models.start_error_monitor, PRICED_AND_TIMED, LINE),
+    "shadow test": on_events(live_models.start_shadow_test, PRICED_AND_TIMED, LINE, LinearModel(FARE, 0, (3,))),
+    "escalations": on_events(drivers.start_driver_escalations, ["driver_id", *PRICED_AND_TIMED], LINE),
     "medians": on_events(trends.start_median_trend, TIMED_FARE),
     "active drivers": on_events(trends.start_active_drivers, ["event_time"]),
     "next window": next_window_forecast,
