@@ -21,9 +21,10 @@ from ridemeter.plans.training import refresh_fare_model, train_fare_model, train
 from ridemeter.session import build_session
 from ridemeter.sources.feed import DEFAULT_HOST, DEFAULT_PORT, json_lines_feed
 from ridemeter.sources.history import open_history
-from ridemeter.sources.tables import open_events
+from ridemeter.sources.tables import RideTables, open_events
 from ridemeter.streaming.scoring import JobSettings, start_fare_job, start_trend_job
-from ridemeter.streaming.sinks import DRAIN
+from ridemeter.streaming.services import SERVICES, start_service
+from ridemeter.streaming.sinks import DRAIN, Trigger
 
 # The locations that commands take, each as a required option of this name.
 LOCATIONS = {
@@ -62,12 +63,19 @@ def score(options: Namespace) -> None:
         strict=options.strict,
         refit=options.refit,
         multi_line=options.multi_line,
-        trigger=DRAIN if options.once else {"processingTime": options.every},
+        trigger=_trigger(options),
     )
     start = {"fare": start_fare_job, "trend": start_trend_job}[options.kind]
     start(build_session(), settings).awaitTermination()
 
 
+def follow(options: Namespace) -> None:
+    """Run one of the other streaming jobs on the files that arrive in a folder of ride tables."""
+    tables = RideTables(build_session(), options.tables)
+    model_path = options.model or tables.path("saved_models")
+    start_service(options.service, tables, model_path, options.output, _trigger(options)).awaitTermination()
+
+
 def train(options: Namespace) -> None:
     """Train the fare or trend model on the history and save it."""
     train_model = {"fare": train_fare_model, "trend": train_trend_model}[options.kind]
@@ -125,6 +133,10 @@ def _history(spark: SparkSession, options: Namespace) -> DataFrame:
     return open_history(spark, options.history, options.multi_line)
 
 
+def _trigger(options: Namespace) -> Trigger:
+    return DRAIN if options.once else {"processingTime": options.every}
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ridemeter", description="Fare analytics on tables and streams of rides.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -149,9 +161,15 @@ def build_parser() -> ArgumentParser:
     scoring.add_argument("--output", help="the job's folder, from which it resumes; without it, print")
     scoring.add_argument("--strict", action="store_true", help="stop at the first unusable row")
     scoring.add_argument("--refit", action="store_true", help="train even if a model is saved")
-    pace = scoring.add_mutually_exclusive_group()
-    pace.add_argument("--once", action="store_true", help="score what is waiting, then stop")
-    pace.add_argument("--every", default="0 seconds", help="time between batches, such as '1 minute'")
+
+    following = command(follow, "tables", "output")
+    following.add_argument("service", choices=list(SERVICES))
+    following.add_argument("--model", help="where models are saved (default: the tables' saved_models)")
+
+    for streaming in (scoring, following):
+        pace = streaming.add_mutually_exclusive_group()
+        pace.add_argument("--once", action="store_true", help="process what is waiting, then stop")
+        pace.add_argument("--every", default="0 seconds", help="time between batches, such as '1 minute'")
 
     command(train, "history", "model", "rejected").add_argument("kind", choices=["fare", "trend"])
     command(refresh, "events", "model")

@@ -1,12 +1,12 @@
-"""Refitting the fare line on resampled rides: all resamples in one pass, without shuffling a ride.
+"""Refitting the fare line on resampled rides, all resamples in one pass.
 
-Drawing rides with replacement gives each ride a count that is Poisson with mean 1. So every task
-draws these counts for its own rides and keeps only five weighted sums per resample.
+Drawing rides with replacement gives each ride a count that is Poisson with mean 1, and so a price point
+of ``n`` rides one with mean ``n``. Every task draws these counts for its own points and keeps only five
+weighted sums per resample.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemeter.models.features import price_points
 from ridemeter.models.linear import NOISE, LinearModel
 
 
@@ -29,21 +30,21 @@ def bootstrap_lines(
 
     def weighted_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        # Looking up 16 random bits in the distribution is several times faster than random.poisson.
-        cumulative = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
-        count_of = np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(float)
         sums = np.zeros((resamples, len(names)))
         for batch in batches:
-            x, y = (column.to_numpy() for column in batch.columns)
+            counts, x, y = (column.to_numpy() for column in batch.columns)
             terms = np.array([np.ones_like(x), x, y, x * x, x * y])
             for resample in sums:
-                resample += terms @ count_of.take(random.integers(2**16, size=len(x), dtype=np.uint16))
+                resample += terms @ random.poisson(counts)
         yield pa.RecordBatch.from_arrays([np.arange(resamples), *sums.T], ["resample", *names])
 
     schema = ", ".join(["resample bigint", *[f"{name} double" for name in names]])
-    centred = rides.select((F.col("distance_km") - mean_km).alias("x"), line.residual().alias("y"))
     totals = (
-        centred.mapInArrow(weighted_sums, schema)
+        price_points(rides)
+        .select("rides", (F.col("distance_km") - mean_km).alias("x"), line.residual().alias("y"))
+        # A task that runs again must give each point the same draws as before.
+        .sortWithinPartitions("x", "y")
+        .mapInArrow(weighted_sums, schema)
         .groupBy("resample")
         .agg(*[F.sum(name).alias(name) for name in names])
     )

@@ -48,6 +48,16 @@ class LinearModel:
         (slope,) = self.coefficients
         return slope
 
+    @property
+    def observations(self) -> int:
+        """How many rows the model was fitted on."""
+        return self._measure("observations")
+
+    @property
+    def rmse(self) -> float:
+        """The root mean squared error on those rows."""
+        return self._measure("rmse")
+
     def with_measures(self, **measures: float) -> LinearModel:
         return replace(self, measures={**self.measures, **measures})
 
@@ -60,6 +70,11 @@ class LinearModel:
         """The row's label minus the model's value."""
         return F.col(self.spec.label) - self.prediction()
 
+    def _measure(self, name: str) -> float:
+        if name not in self.measures:
+            raise ValueError(f"The '{self.spec.name}' model was saved without its {name}. Train it again.")
+        return self.measures[name]
+
 
 @dataclass(frozen=True)
 class Moments:

@@ -65,7 +65,7 @@ def fit_quantile_lines(rides: DataFrame, shares: Sequence[float]) -> list[Linear
             return []
         start = moments.fit(FARE)
         no_loss = NOISE * (1 + abs(moments.average("fare_amount")))
-        searches = unfinished = [_Search(share, start, start.measures["rmse"]) for share in shares]
+        searches = unfinished = [_Search(share, start, start.rmse) for share in shares]
         for resolution in RESOLUTIONS:
             cells = _grid_cells(rides, moments, unfinished, resolution, no_loss)
             for number, search in enumerate(unfinished):

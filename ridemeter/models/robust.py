@@ -48,10 +48,10 @@ def trimmed_refits(rides: DataFrame, max_refits: int = MAX_REFITS) -> Iterator[L
     with cached(materialize(price_points(rides))) as points:
         line = _correct(LinearModel(FARE, 0.0, (0.0,)), points)
         for _ in range(max_refits if line else 0):
-            limit = max(ANOMALY_RMSES * line.measures["rmse"], NEGLIGIBLE_ERROR)
+            limit = max(ANOMALY_RMSES * line.rmse, NEGLIGIBLE_ERROR)
             points = points.where(F.abs(line.residual()) <= limit)
             refit = _correct(line, points)
-            dropped = line.measures["observations"] - refit.measures["observations"]
+            dropped = line.observations - refit.observations
             yield line.with_measures(dropped=dropped)
             if not dropped:
                 break
@@ -70,4 +70,4 @@ def _correct(line: LinearModel, points: DataFrame) -> LinearModel | None:
         return None
     change = moments.fit(errors)
     corrected = LinearModel(FARE, line.intercept + change.intercept, (line.slope + change.slope,))
-    return corrected.with_measures(observations=moments.count, rmse=change.measures["rmse"])
+    return corrected.with_measures(observations=moments.count, rmse=change.rmse)

@@ -73,7 +73,7 @@ def study_thresholds(
     residual, deviation = model.residual(), F.abs(model.residual())
     daily, results = [], []
     for multiple in multiples:
-        threshold, name = multiple * model.measures["rmse"], f"beyond_{multiple}"
+        threshold, name = multiple * model.rmse, f"beyond_{multiple}"
         daily.append(
             F.struct(
                 F.count_if(residual > threshold).alias("above"),

@@ -26,7 +26,7 @@ MIN_BASELINE_SD = 0.01
 
 def score_drivers(rides: DataFrame, model: LinearModel) -> DataFrame:
     """Per driver: the mean and exact median error, and how many rides are anomalous either way."""
-    limit = ANOMALY_RMSES * model.measures["rmse"]
+    limit = ANOMALY_RMSES * model.rmse
     errors = rides.select(
         "driver_id",
         "arrival_id",
@@ -57,7 +57,7 @@ def driver_deviation_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def overcharge_runs(rides: DataFrame, model: LinearModel, min_rides: int = 3) -> DataFrame:
     """Unbroken runs of a driver's rides that each exceed the prediction by over the training error."""
     errors = rides.select("driver_id", *RIDE_ORDER, model.residual().alias("residual"))
-    overcharged = F.col("residual") > model.measures["rmse"]
+    overcharged = F.col("residual") > model.rmse
     # The rides of one run have the same number of fairly priced rides before them.
     return (
         running_total(errors, ["driver_id"], RIDE_ORDER, fair=(~overcharged).cast("int"))

@@ -29,7 +29,7 @@ def train_huber_line(rides: DataFrame, model_path: str) -> DataFrame:
     rows = []
     if line := fit_huber_line(rides):
         save_model(spark, line, model_path)
-        rows.append((line.intercept, line.slope, line.measures["sigma"], line.measures["observations"]))
+        rows.append((line.intercept, line.slope, line.measures["sigma"], line.observations))
     return small_table(spark, rows, "intercept double, slope double, sigma double, rides bigint")
 
 
@@ -45,10 +45,10 @@ def train_trimmed_line(rides: DataFrame, model_path: str) -> DataFrame:
     lines = list(trimmed_refits(rides))
     if lines:
         save_model(spark, lines[-1], model_path)
-    rows = []
-    for number, line in enumerate(lines, start=1):
-        fit = line.measures
-        rows.append((number, fit["observations"], line.intercept, line.slope, fit["rmse"], fit["dropped"]))
+    rows = [
+        (number, line.observations, line.intercept, line.slope, line.rmse, line.measures["dropped"])
+        for number, line in enumerate(lines, start=1)
+    ]
     schema = "round_no int, rides bigint, intercept double, slope double, rmse double, dropped bigint"
     return small_table(spark, rows, schema)
 
@@ -63,7 +63,7 @@ def quantile_line_table(rides: DataFrame, percentiles: Sequence[int] = (10, 50,
     """One row per percentile: its line over distance and the line's mean quantile loss."""
     lines = fit_quantile_lines(rides, [percentile / 100 for percentile in percentiles])
     rows = [
-        (percentile, line.intercept, line.slope, line.measures["mean_loss"], line.measures["observations"])
+        (percentile, line.intercept, line.slope, line.measures["mean_loss"], line.observations)
         for percentile, line in zip(percentiles, lines)
     ]
     schema = "fare_percentile int, intercept double, slope double, mean_loss double, rides bigint"

@@ -62,7 +62,7 @@ def two_part_tariffs(rides: DataFrame) -> DataFrame:
         for side in (short, long):
             line = side.fit(FARE)
             terms += [side.count, line.intercept, line.slope]
-            squared_error += side.count * line.measures["rmse"] ** 2
+            squared_error += side.count * line.rmse ** 2
         rows.append((break_km, *terms, math.sqrt(squared_error / (short.count + long.count))))
     schema = (
         "break_km int, short_rides bigint, short_intercept double, short_slope double, "

@@ -44,7 +44,7 @@ def train_fare_model(history: DataFrame, model_path: str, rejected_path: str) ->
     return rejected.read().agg(
         F.lit(model.intercept).alias("intercept"),
         F.lit(model.slope).alias("slope"),
-        F.lit(model.measures["observations"]).cast("bigint").alias("rides_used"),
+        F.lit(model.observations).cast("bigint").alias("rides_used"),
         F.count("*").alias("rides_rejected"),
     )
 
@@ -65,7 +65,7 @@ def train_trend_model(history: DataFrame, model_path: str, rejected_path: str) -
     model = load_model(spark, model_path, TREND)
     return small_table(
         spark,
-        [(model.intercept, *model.coefficients, model.measures["observations"], model.measures["rides"])],
+        [(model.intercept, *model.coefficients, model.observations, model.measures["rides"])],
         "intercept double, hour_coef double, minute_coef double, windows_used bigint, rides_used bigint",
     )
 

@@ -154,7 +154,7 @@ def influential_rides(rides: DataFrame) -> DataFrame:
         return small_table(rides.sparkSession, [], schema)
 
     count = moments.count
-    error_variance = line.measures["rmse"] ** 2 * count / (count - 2)
+    error_variance = line.rmse ** 2 * count / (count - 2)
     standard_km = (F.col("distance_km") - moments.average("distance_km")) / moments.deviation("distance_km")
     leverage = (1 + standard_km * standard_km) / count
     left_out_error = F.try_divide(line.residual(), 1 - leverage)
@@ -169,7 +169,7 @@ def influential_rides(rides: DataFrame) -> DataFrame:
 
 def _fits_perfectly(line: LinearModel, moments: Moments) -> bool:
     fare_variance = moments.deviation("fare_amount") ** 2
-    return fare_variance == 0 or line.measures["rmse"] ** 2 <= NOISE * fare_variance
+    return fare_variance == 0 or line.rmse ** 2 <= NOISE * fare_variance
 
 
 def influential_training_rides(spark: SparkSession, data_dir: str) -> DataFrame:

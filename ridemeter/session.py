@@ -40,6 +40,10 @@ def build_session(app_name: str = "ridemeter") -> SparkSession:
     )
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts a shuffle divides its rows, before Spark merges the small ones."""
     usual = spark.conf.get("spark.sql.shuffle.partitions")
@@ -70,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not runs_on_one_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="ridemeter-")
     if context.getCheckpointDir() is None:

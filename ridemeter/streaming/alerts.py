@@ -27,7 +27,7 @@ def start_fare_alerts(
     direction = F.when(F.col("fare_amount") > F.col("predicted_fare"), "over").otherwise("under")
     alerts = (
         score_rides(decode_lines(lines), model)
-        .where(F.col("deviation") > ANOMALY_RMSES * model.measures["rmse"])
+        .where(F.col("deviation") > ANOMALY_RMSES * model.rmse)
         .select("line_id", *FARE_COLUMNS, direction.alias("direction"))
     )
     return append_to_table(alerts, output, trigger)

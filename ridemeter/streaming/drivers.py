@@ -80,7 +80,7 @@ def start_driver_escalations(
 
     A ride is overcharged if its fare exceeds the prediction by more than the training error.
     """
-    excess = F.when(model.residual() > model.measures["rmse"], model.residual())
+    excess = F.when(model.residual() > model.rmse, model.residual())
     hours = hourly_report(
         rides.select("driver_id", "event_time", excess.alias("excess")),
         ["driver_id"],

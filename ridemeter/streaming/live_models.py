@@ -115,7 +115,7 @@ def start_error_monitor(
         [],
         F.avg("residual").alias("mean_residual"),
         rmse.alias("hour_rmse"),
-        (rmse > DEGRADED_RMSES * model.measures["rmse"]).alias("degraded"),
+        (rmse > DEGRADED_RMSES * model.rmse).alias("degraded"),
     )
     return append_to_table(hours, output, trigger)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ridemeter.session import overriding, work_folder
+from ridemeter.session import overriding, runs_on_one_machine, shuffle_partitions, work_folder
 from ridemeter.sources.files import Folder
 from ridemeter.sources.keyed_table import KeyedTable
 from ridemeter.sources.stored_table import StoredTable
@@ -26,9 +26,6 @@ DRAIN: Trigger = MappingProxyType({"availableNow": True})
 # Start each batch as soon as the previous one ends, until stopped.
 KEEP_RUNNING: Trigger = MappingProxyType({"processingTime": "0 seconds"})
 
-# A cluster that is still starting up reports almost no cores.
-MIN_STATE_PARTITIONS = 8
-
 # On a local disk, Spark's default way of renaming a checkpoint file starts several shell commands,
 # although a plain rename is just as atomic there. That file system also keeps checksums of its own.
 LOCAL_DISK_SETTINGS = {
@@ -37,6 +34,13 @@ LOCAL_DISK_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# On a cluster, state per driver outgrows the executors' heaps, where Spark would keep it by default.
+LARGE_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def append_stream_sink(
@@ -46,11 +50,15 @@ def append_stream_sink(
     trigger: Trigger = KEEP_RUNNING,
     **options: object,
 ) -> StreamingQuery:
-    """Write each row of a stream once. The console shows every row and cuts no value short."""
+    """Write each row of a stream once. The console shows every row and cuts no value short.
+
+    Without a ``checkpoint``, progress goes to a new place in the shared folder, so a restart begins afresh.
+    """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("append").format(format)
     if format == "console":
         writer = writer.options(truncate=False, numRows=2**31 - 1)
-    return _start(stream.sparkSession, writer, checkpoint, trigger, **options)
+    return _start(spark, writer, checkpoint or work_folder(spark, "progress"), trigger, **options)
 
 
 def append_to_table(
@@ -133,16 +141,19 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str | None, trigger: Trigger, **options: object
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger, **options: object
 ) -> StreamingQuery:
-    # Every state partition writes files in every batch, and Spark never coalesces them, so more of
-    # them than cores only cost time. A checkpoint keeps the number that it was started with.
-    cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    settings = {"spark.sql.shuffle.partitions": partitions}
-    if checkpoint is not None:
-        writer = writer.option("checkpointLocation", checkpoint)
-        if Folder(spark, checkpoint).is_local():
-            settings |= LOCAL_DISK_SETTINGS
+    settings = _state_settings(spark)
+    if Folder(spark, checkpoint).is_local():
+        settings |= LOCAL_DISK_SETTINGS
     with overriding(spark, settings):
-        return writer.trigger(**trigger).start(**options)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(**options)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """How a new stream keeps its state. A checkpoint stays with the choices that it was started with."""
+    if runs_on_one_machine(spark):
+        # Every state partition writes files in every batch, so more of them than cores only cost time.
+        cores = spark.sparkContext.defaultParallelism
+        return {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), cores)}
+    return {key: spark.conf.get(key, default) for key, default in LARGE_STATE_DEFAULTS.items()}

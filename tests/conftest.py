@@ -45,12 +45,6 @@ def data_dir(request, table_folders):
     return table_folders[request.param]
 
 
-@pytest.fixture
-def tight_limits(spark):
-    with overriding(spark, TIGHT_LIMITS):
-        yield
-
-
 @pytest.fixture(params=[{}, TIGHT_LIMITS], ids=["small", "huge"])
 def either_route(request, spark):
     """Runs a test once as for a small table and once as for a huge one."""

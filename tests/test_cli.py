@@ -78,6 +78,15 @@ def test_history_upkeep(spark, tmp_path, ridemeter, capsys):
     assert_rows(actions, [("kept", 3), ("updated", 1), ("inserted", 2)])
 
 
+def test_alerts_need_a_model_that_knows_its_error(spark, tmp_path, table_folders, ridemeter):
+    tables = table_folders["sample"]
+    with pytest.raises(ValueError, match="without its rmse"):
+        ridemeter(f"follow alerts --tables {tables} --output @alerts --once")
+    ridemeter("train fare --history @history --model @models --rejected @rejected")
+    ridemeter(f"follow alerts --tables {tables} --model @models --output @alerts --once")
+    assert not read_output(spark, f"{tmp_path}/alerts").isEmpty()
+
+
 def test_any_job_runs_by_name(spark, tmp_path, table_folders, ridemeter, capsys):
     ridemeter("list-jobs")
     assert len(capsys.readouterr().out.splitlines()) == len(table_jobs())

@@ -6,73 +6,58 @@ import pytest
 
 from ridemeter.models.fare import FARE
 from ridemeter.models.linear import LinearModel
-from ridemeter.models.trend import TREND
 from ridemeter.sources.stored_table import StoredTable
 from ridemeter.sources.tables import PRICED_AND_TIMED, TIMED_FARE, RideTables
-from ridemeter.streaming import alerts, drivers, feed_care, live_models, scoring, trends
+from ridemeter.streaming import live_models, sinks, trends
+from ridemeter.streaming.services import start_service
 from ridemeter.streaming.sinks import KEEP_RUNNING, read_output
 from tests.comparing import assert_rows, assert_same_rows
 from tests.made_up import at, awkward_rows, line, write_table
 
-LINE = LinearModel(FARE, 4.0, (2.0,), {"rmse": 5.0})
-PLANE = LinearModel(TREND, 20.0, (0.5, 0.1))
 ROWS = awkward_rows()
-
-
-def on_feed(start, *arguments):
-    return lambda tables, output: start(tables.raw_stream("ride_feed"), *arguments, output=output)
-
-
-def on_events(start, required, *arguments):
-    return lambda tables, output: start(tables.event_stream(*required), *arguments, output=output)
-
-
-def online_training(tables, output):
-    return live_models.start_online_training(tables.event_stream(), tables.history(), output)
-
-
-def model_swapping(tables, output):
-    return live_models.start_model_swapping(tables.event_stream("distance_km"), tables.path("saved_models"), output)
-
-
-def next_window_forecast(tables, output):
-    rides = tables.event_stream(*TIMED_FARE)
-    return trends.start_next_window_forecast(rides, tables.history(), f"{output}/model", output)
-
+NEWEST_SAVE = (99, "fare", at("00:00:00", day=11), '{"measures": {"rmse": 5}}', 4.0, [2.0])
 
 # Jobs that count a ride however late it comes.
-IN_ANY_ORDER = {
-    "fare scoring": on_feed(scoring.start_fare_scoring, LINE),
-    "alerts": on_feed(alerts.start_fare_alerts, LINE),
-    "archive": on_feed(feed_care.start_feed_archive),
-    "health": on_feed(feed_care.start_feed_health),
-    "unique scoring": on_feed(feed_care.start_unique_scoring, LINE),
-    "live trend": on_feed(trends.start_live_trend, PLANE),
-    "driver totals": on_events(drivers.start_driver_totals, ["driver_id"], LINE),
-    "online training": online_training,
-    "model swapping": model_swapping,
-}
+IN_ANY_ORDER = ["archive", "health", "unique-rides", "alerts", "live-trend", "driver-totals", "online", "swap"]
 # Jobs that close windows, so that their result stays the same only if no ride is late.
-IN_TIME_ORDER = {
-    "surge adjustment": on_events(alerts.start_surge_adjustment, PRICED_AND_TIMED, LINE),
-    "shifts": on_events(drivers.start_driver_shifts, ["driver_id", "event_time"], LINE),
-    "error monitor": on_events(live_models.start_error_monitor, PRICED_AND_TIMED, LINE),
-    "shadow test": on_events(live_models.start_shadow_test, PRICED_AND_TIMED, LINE, LinearModel(FARE, 0, (3,))),
-    "escalations": on_events(drivers.start_driver_escalations, ["driver_id", *PRICED_AND_TIMED], LINE),
-    "medians": on_events(trends.start_median_trend, TIMED_FARE),
-    "active drivers": on_events(trends.start_active_drivers, ["event_time"]),
-    "next window": next_window_forecast,
-}
+IN_TIME_ORDER = [
+    "median-trend",
+    "active-drivers",
+    "surge-adjustment",
+    "model-errors",
+    "driver-shifts",
+    "driver-escalations",
+    "shadow",
+    "next-window",
+]
 
 
 @pytest.fixture
 def tables(spark, tmp_path):
     """A folder of tables whose feed and events are yet to be delivered."""
-    for name in ("ride_history", "saved_models"):
-        write_table(tmp_path / f"{name}.parquet" / "0.parquet", name, ROWS[name])
+    write_table(tmp_path / "ride_history.parquet", "ride_history", ROWS["ride_history"])
+    write_table(tmp_path / "saved_models.parquet", "saved_models", [*ROWS["saved_models"], NEWEST_SAVE])
     return RideTables(spark, str(tmp_path))
 
 
+def run(name, tables, output):
+    """Let a job process what is waiting."""
+    saves = tables.path("saved_models")
+    if name == "online":
+        query = live_models.start_online_training(tables.event_stream(), tables.history(), output)
+    elif name == "swap":
+        query = live_models.start_model_swapping(tables.event_stream("distance_km"), saves, output)
+    elif name == "shadow":
+        lines = LinearModel(FARE, 4.0, (2.0,)), LinearModel(FARE, 0.0, (3.0,))
+        query = live_models.start_shadow_test(tables.event_stream(*PRICED_AND_TIMED), *lines, output)
+    elif name == "next-window":
+        rides = tables.event_stream(*TIMED_FARE)
+        query = trends.start_next_window_forecast(rides, tables.history(), f"{output}/model", output)
+    else:
+        query = start_service(name, tables, saves, output)
+    query.awaitTermination()
+
+
 def deliver(tables, name, number, rows):
     write_table(f"{tables.path(name)}/{number}.parquet", name, rows)
 
@@ -85,33 +70,45 @@ def forget_last_batch(output):
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", [*IN_ANY_ORDER, *IN_TIME_ORDER])
-def test_restarts_and_replays_change_nothing(spark, tables, tmp_path, name):
-    start, events = IN_ANY_ORDER.get(name), ROWS["ride_events"]
+def assert_recovers(name, tables):
+    events = ROWS["ride_events"]
     if name in IN_TIME_ORDER:
-        start, events = IN_TIME_ORDER[name], sorted(events, key=lambda event: event[-1] or at("00:00:00"))
+        events = sorted(events, key=lambda event: event[-1] or at("00:00:00"))
 
-    disturbed, calm = f"{tmp_path}/disturbed", f"{tmp_path}/calm"
+    disturbed, calm = f"{tables.folder}/disturbed", f"{tables.folder}/calm"
     for number, portion in enumerate([slice(None, 300), slice(300, None)]):
         deliver(tables, "ride_feed", number, ROWS["ride_feed"][portion])
         deliver(tables, "ride_events", number, events[portion])
-        start(tables, disturbed).awaitTermination()
+        run(name, tables, disturbed)
     forget_last_batch(disturbed)
-    for query in [start(tables, disturbed), start(tables, calm)]:
-        query.awaitTermination()
+    run(name, tables, disturbed)
+    run(name, tables, calm)
 
-    assert not read_output(spark, calm).isEmpty()
-    assert_same_rows(read_output(spark, disturbed), read_output(spark, calm))
+    expected = read_output(tables.spark, calm)
+    assert not expected.isEmpty()
+    assert_same_rows(read_output(tables.spark, disturbed), expected)
+
+
+@pytest.mark.parametrize("name", [*IN_ANY_ORDER, *IN_TIME_ORDER])
+def test_restarts_and_replays_change_nothing(tables, name):
+    assert_recovers(name, tables)
+
+
+@pytest.mark.parametrize("name", ["driver-totals", "driver-shifts"])
+def test_the_state_store_for_clusters_recovers_too(tables, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(sinks, "runs_on_one_machine", lambda _: False)
+    assert_recovers(name, tables)
+    assert any(tmp_path.rglob("*.changelog"))
 
 
 def test_a_replayed_batch_is_not_late_for_its_own_closing_time(spark, tables, tmp_path):
-    start, output = on_feed(feed_care.start_late_rides), f"{tmp_path}/late"
+    output = f"{tmp_path}/late"
     for number, clocks in enumerate([{1: "10:03:00"}, {2: "10:00:40", 3: "10:02:00", 4: "11:00:00"}]):
         lines = [(line_id, at("12:00:00"), line(timestamp=at(clock))) for line_id, clock in clocks.items()]
         deliver(tables, "ride_feed", number, lines)
-        start(tables, output).awaitTermination()
+        run("late-rides", tables, output)
     forget_last_batch(output)
-    start(tables, output).awaitTermination()
+    run("late-rides", tables, output)
     assert_rows(read_output(spark, output), [(2, None, None, at("10:00:40"), at("10:02:00"), 2)])
 
 
@@ -122,24 +119,24 @@ def event(arrival_id, clock, km=3.0, fare=10.0):
 def test_a_pause_of_exactly_an_hour_does_not_end_a_shift(spark, tables, tmp_path):
     clocks = ["08:00:00", "09:00:00", "10:00:01", "11:01:01"]
     deliver(tables, "ride_events", 0, [event(*numbered) for numbered in enumerate(clocks)])
-    IN_TIME_ORDER["shifts"](tables, f"{tmp_path}/shifts").awaitTermination()
+    run("driver-shifts", tables, f"{tmp_path}/shifts")
     shifts = read_output(spark, f"{tmp_path}/shifts").select("first_ride", "rides")
     assert_rows(shifts, [(at("08:00:00"), 2), (at("10:00:01"), 1)])
 
 
 def test_surge_adjustment_survives_a_crash_between_its_tables(spark, tables, tmp_path, monkeypatch):
-    start, output = IN_TIME_ORDER["surge adjustment"], f"{tmp_path}/adjusted"
-    deliver(tables, "ride_events", 0, [event(1, "10:00:00", fare=15), event(2, "10:06:00", fare=5)])
-
     def crash(*_, **__):
         raise OSError("power cut")
 
+    output = f"{tmp_path}/adjusted"
+    deliver(tables, "ride_events", 0, [event(1, "10:00:00", fare=15), event(2, "10:06:00", fare=5)])
     with monkeypatch.context() as patched, pytest.raises(Exception, match="power cut"):
         patched.setattr(StoredTable, "replace", crash)
-        start(tables, output).awaitTermination()
+        run("surge-adjustment", tables, output)
     deliver(tables, "ride_events", 1, [event(3, "10:01:00", fare=99), event(4, "10:11:00")])
-    start(tables, output).awaitTermination()
-    assert_rows(read_output(spark, output).select("arrival_id", "price_level"), [(1, 1.5), (2, 0.5), (3, 1.5)])
+    run("surge-adjustment", tables, output)
+    levels = read_output(spark, output).select("arrival_id", "price_level")
+    assert_rows(levels, [(1, 1.5), (2, 0.5), (3, 1.5)])
 
 
 def test_a_running_stream_takes_up_a_new_save(spark, tables, tmp_path):
