@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from ridemeter.functions.values import finite
 
 RIDE_FIELDS = ("trip_id", "driver_id", "distance_km", "fare_amount", "timestamp")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# The field `flawed` receives the whole text of anything that has a syntax or type error.
+PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
 def encode_json() -> Column:
@@ -23,46 +27,47 @@ def encode_json() -> Column:
     return F.to_json(ride, {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"})
 
 
-def parse_envelope(line: Column | str, driver_id_type: str) -> Column:
-    """A feed line as the struct whose fields :func:`ride_fields` reads.
+def decode_json(line: Column | str, driver_id_type: str = "int") -> Column:
+    """The struct of a line's five ride fields, or null if the line is not exactly one JSON object.
 
-    On its own, from_json ignores whatever follows the first object. So the line is parsed as the content
-    of the list ``_rides``, where leftovers are either a second element or a syntax error that keeps the
-    last field, ``_closed``, from being set. ``_flawed`` holds the text of an envelope with any error.
+    A plain from_json ignores whatever follows the first object. So the line is parsed inside an
+    envelope, where leftovers are a second element, an error, or keep ``closed`` from being reached.
     """
-    return F.from_json(
-        F.concat(F.lit('{"_rides":['), line, F.lit('],"_closed":true}')),
-        f"""_rides array<struct<trip_id string, driver_id {driver_id_type}, distance_km double,
-                                fare_amount double, timestamp string>>,
-            _closed boolean, _flawed string""",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_flawed"},
-    )
-
-
-def ride_fields(driver_id_type: str) -> list[Column]:
-    """The ride's five fields and ``is_object``, from the flattened result of :func:`parse_envelope`."""
-    ride, flawed = F.expr("if(_closed AND size(_rides) = 1, get(_rides, 0), NULL)"), F.col("_flawed")
+    numbers = {"driver_id": driver_id_type, "distance_km": "double", "fare_amount": "double"}
+    fields = ", ".join(f"{name} {numbers.get(name, 'string')}" for name in RIDE_FIELDS)
+    envelope = F.concat(F.lit('{"rides":['), line, F.lit('],"closed":true}'))
+    schema = f"rides array<struct<{fields}>>, closed boolean, flawed string"
 
-    def number(name: str, data_type: str) -> Column:
-        return F.when(flawed.isNull() | _last_is_number(flawed, name, data_type), ride[name])
+    def unwrap(parsed: Column) -> Column:
+        ride, flawed = F.get(parsed["rides"], 0), parsed["flawed"]
+        checked = F.when(flawed.isNull(), ride).otherwise(_recheck(ride, flawed, numbers))
+        return F.when(parsed["closed"] & (F.size(parsed["rides"]) == 1), checked)
 
-    return [
-        ride["trip_id"].alias("trip_id"),
-        number("driver_id", driver_id_type).alias("driver_id"),
-        finite(number("distance_km", "double")).alias("distance_km"),
-        finite(number("fare_amount", "double")).alias("fare_amount"),
-        ride["timestamp"].alias("timestamp"),
-        ride.isNotNull().alias("is_object"),
-    ]
+    return _once(F.from_json(envelope, schema, PARSER_OPTIONS), unwrap)
 
 
-def _last_is_number(envelope: Column, name: str, data_type: str) -> Column:
-    """Whether the last field called ``name`` holds a bare number that fits ``data_type``.
+def _recheck(ride: Column, envelope: Column, numbers: Mapping[str, str]) -> Column:
+    """What is left of a ``ride`` that was parsed with errors: nothing if one was a syntax error.
 
-    from_json keeps an earlier value when a repeated name has the wrong type, so the few lines with
-    a type error are read again as text. A space after each quote marks the values that had quotes.
+    from_json reads on after some syntax errors, and keeps an earlier value when a repeated name has the
+    wrong type. So the ``numbers`` are read again as texts, which cannot cause a type error. A space after
+    each quote marks the values that had quotes, and also comes to precede every name.
     """
     marked = F.replace(envelope, F.lit('"'), F.lit('" '))
-    texts = F.from_json(marked, f"` _rides` array<struct<` {name}` string>>")[" _rides"]
-    text = F.get(texts, 0)[f" {name}"]
-    return ~text.startswith(" ") & text.try_cast(data_type).isNotNull()
+    fields = ", ".join(f"` {name}` string" for name in numbers)
+
+    def keep_bare_numbers(parsed: Column) -> Column:
+        values = {name: ride[name] for name in RIDE_FIELDS}
+        for name, data_type in numbers.items():
+            text = F.get(parsed[" rides"], 0)[f" {name}"]
+            values[name] = F.when(~text.startswith(" ") & text.try_cast(data_type).isNotNull(), ride[name])
+        kept = F.struct(*[value.alias(name) for name, value in values.items()])
+        return F.when(parsed["flawed"].isNull(), kept)
+
+    schema = f"` rides` array<struct<{fields}>>, flawed string"
+    return _once(F.from_json(marked, schema, PARSER_OPTIONS), keep_bare_numbers)
+
+
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once however often it is used."""
+    return F.transform(F.array(costly), use)[0]

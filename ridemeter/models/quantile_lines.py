@@ -90,6 +90,7 @@ def _grid_cells(
     def step(value: Column) -> Column:
         return F.floor(clamp(F.asinh(value), -GRID_REACH, GRID_REACH) * resolution)
 
+    trial_schema = "search int, intercept double, slope double, finest double"
     trials = [
         (number, search.trial.intercept, search.trial.slope, max(search.error_scale, no_loss) / 8)
         for number, search in enumerate(searches)
@@ -100,7 +101,7 @@ def _grid_cells(
     residual = F.expr("fare_amount - intercept - slope * distance_km")
     cells = (
         rides.withColumn("km_step", km_step)
-        .select("*", F.inline(rows_literal(trials, "search int, intercept double, slope double, finest double")))
+        .select("*", F.inline(rows_literal(trials, trial_schema)))
         .groupBy("search", "km_step", step(residual / F.col("finest")), residual > 0)
         .agg(F.count("*").alias("rides"), F.avg(km).alias("km"), F.avg(residual).alias("residual"))
     )

@@ -144,7 +144,8 @@ def _across_chunks(
     aggregate: Callable[[Column | str], Column],
 ) -> DataFrame:
     """For each chunk, the aggregates over the earlier chunks of its group and over all of them."""
-    totals = split.groupBy(*keys, CHUNK).agg(*[aggregate(value).alias(name) for name, value in values.items()])
+    per_chunk = [aggregate(value).alias(name) for name, value in values.items()]
+    totals = split.groupBy(*keys, CHUNK).agg(*per_chunk)
     earlier, whole = _frames(keys, [CHUNK])
     return totals.select(
         *keys,

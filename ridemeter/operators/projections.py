@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.functions.json_lines import parse_envelope, ride_fields
+from ridemeter.functions.json_lines import decode_json
 from ridemeter.functions.lookup import array_literal
-from ridemeter.functions.values import read_driver_id, read_number, read_time
+from ridemeter.functions.values import finite, read_driver_id, read_number, read_time
 
 MEASURES = ("distance_km", "fare_amount")
 RIDE_COLUMNS = ("trip_id", "driver_id", "distance_km", "fare_amount", "event_time")
@@ -86,10 +86,11 @@ def parse_json(lines: DataFrame, column: str = "value", driver_id_type: str = "i
 
     A missing, mistyped or non-finite field is null and leaves the others alone. Unknown names are
     ignored, and of a repeated name the last counts. A line that is not exactly one JSON object has
-    five nulls and ``is_object`` false.
+    five nulls and ``is_object`` false. As in :func:`flatten_struct`, each line is parsed only once.
     """
-    parsed = flatten_struct(lines, parse_envelope(column, driver_id_type), keep=lines.columns)
-    return parsed.select(*lines.columns, *ride_fields(driver_id_type))
+    decoded = lines.withColumn("ride", F.explode(F.array(decode_json(column, driver_id_type))))
+    fields = decoded.select(*lines.columns, "ride.*", F.isnotnull("ride").alias("is_object"))
+    return fields.withColumns({name: finite(name) for name in MEASURES})
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def watermark_finalize(
 
 
 def hourly_report(rides: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``keys``, ``hour_start``, ``rides`` and the aggregates per clock hour. On a stream, once it has closed."""
+    """``keys``, ``hour_start``, ``rides`` and the aggregates of each hour. On a stream, once it closes."""
     hours = watermark_finalize(rides).groupBy(*keys, F.window("event_time", "1 hour"))
     start = F.col("window.start").alias("hour_start")
     return hours.agg(start, F.count("*").alias("rides"), *aggregates).drop("window")

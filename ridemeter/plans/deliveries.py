@@ -96,7 +96,9 @@ def profile_delays(rides: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
     counts = materialize(
         rides.groupBy(clock.utc_date("received_at").alias("arrival_date"), delay.alias("delay")).count()
     )
-    quantiles = [exact_quantile("delay", Fraction(rank, 100)).alias(f"p{rank}_seconds") for rank in percentiles]
+    quantiles = [
+        exact_quantile("delay", Fraction(rank, 100)).alias(f"p{rank}_seconds") for rank in percentiles
+    ]
     return (
         with_positions(counts, ["arrival_date"], ["delay"], "count")
         .groupBy("arrival_date")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions.clock import hour_of_day
@@ -120,15 +121,9 @@ def compare_saved_models(rides: DataFrame, saves: DataFrame, per_pass: int = 50)
     for number, portion in enumerate(batched(versions.toLocalIterator(), per_pass)):
         if number > 0:
             rides = materialize(rides)
-        measures, rivals = [], []
-        for model_id, *line in portion:
-            label, residual = F.lit(model_id).cast("bigint").alias("model_id"), LinearModel(FARE, *line).residual()
-            rivals.append(F.struct(F.abs(residual).alias("error"), label))
-            measures.append(
-                F.struct(label, F.count("*"), F.avg(residual), root_mean_square(residual), F.avg(F.abs(residual)))
-            )
-        errors = materialize(errors.union(aggregate_rows(rides, measures)))
-        rides = rides.withColumn("closest", F.least("closest", *rivals))
+        lines = {model_id: LinearModel(FARE, *terms) for model_id, *terms in portion}
+        errors = materialize(errors.unionByName(_errors_per_version(rides, lines)))
+        rides = rides.withColumn("closest", F.least("closest", *_contenders(lines)))
 
     closest = rides.groupBy("closest.model_id").count()
     ranked = running_total(errors.where(F.col("rides") > 0), [], ["rmse", "model_id"], models=F.lit(1))
@@ -139,6 +134,28 @@ def compare_saved_models(rides: DataFrame, saves: DataFrame, per_pass: int = 50)
     )
 
 
+def _errors_per_version(rides: DataFrame, lines: Mapping[int, LinearModel]) -> DataFrame:
+    results = [
+        F.struct(
+            F.lit(model_id).cast("bigint").alias("model_id"),
+            F.count("*").alias("rides"),
+            F.avg(line.residual()).alias("mean_residual"),
+            root_mean_square(line.residual()).alias("rmse"),
+            F.avg(F.abs(line.residual())).alias("mae"),
+        )
+        for model_id, line in lines.items()
+    ]
+    return aggregate_rows(rides, results)
+
+
+def _contenders(lines: Mapping[int, LinearModel]) -> list[Column]:
+    """Each version's error on a ride, paired with its id so that the least pair is the winner."""
+    return [
+        F.struct(F.abs(line.residual()).alias("error"), F.lit(model_id).cast("bigint").alias("model_id"))
+        for model_id, line in lines.items()
+    ]
+
+
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the same rides with every saved version of the fare model and rank the versions."""
     tables = RideTables(spark, data_dir)

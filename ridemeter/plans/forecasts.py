@@ -114,7 +114,9 @@ def _forecast_slots(known: DataFrame) -> DataFrame:
         .withColumn("weekend", F.explode(F.lit([False, True])))
     )
     slots = (
-        known.withColumns({"hour": clock.hour_of_day("hour_start"), "weekend": clock.is_weekend("hour_start")})
+        known.withColumns(
+            {"hour": clock.hour_of_day("hour_start"), "weekend": clock.is_weekend("hour_start")}
+        )
         .unionByName(empty_slots, allowMissingColumns=True)
         .groupBy("day", "hour", "weekend")
         .agg(F.sum("rides").alias("rides"), F.sum("fares").alias("fares"))

@@ -16,7 +16,9 @@ from ridemeter.session import materialize
 from ridemeter.sources.tables import PRICED, RideTables
 
 
-def fixed_prices(rides: DataFrame, model: LinearModel, min_rides: int = 10, min_share: float = 0.2) -> DataFrame:
+def fixed_prices(
+    rides: DataFrame, model: LinearModel, min_rides: int = 10, min_share: float = 0.2
+) -> DataFrame:
     """Amounts that are charged whatever the distance: flat fares, minimum fares and free rides.
 
     Metered fares spread over the hundred cents of a currency unit. So an amount counts as fixed if

@@ -89,7 +89,8 @@ class StoredTable:
     def create(self, schema: StructType | str, **notes: object) -> StoredTable:
         """Commit an empty table, unless there already is a table."""
         if not self.exists():
-            self._commit(Snapshot(), StructType.fromDDL(schema) if isinstance(schema, str) else schema, [], notes)
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._commit(Snapshot(), columns, [], notes)
         return self
 
     def replace(self, rows: DataFrame, **notes: object) -> StoredTable:
@@ -142,6 +143,8 @@ class StoredTable:
 
     def _commit(self, base: Snapshot, schema: StructType, folders: list[str], notes: dict) -> None:
         """Publish the commit that follows ``base``. It fails if another writer got there first."""
-        commit = Snapshot(base.number + 1, schema.jsonValue(), self._partition_by, folders, base.notes | notes)
+        commit = Snapshot(
+            base.number + 1, schema.jsonValue(), self._partition_by, folders, base.notes | notes
+        )
         self._folder.publish_text(f"_commits/{commit.number}.json", json.dumps(asdict(commit)))
         self._last_seen = commit

@@ -98,7 +98,9 @@ def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_late_rides(lines: DataFrame, output: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Append the recorded lines whose ride belongs to windows that earlier batches have closed.
 
-    The newest ride time is committed together with each batch's rows, so it survives restarts.
+    The newest ride time is committed together with each batch's rows, so it survives restarts. These are
+    exactly the rides that the trend job loses when it is started once per delivery. While it runs
+    without a pause, Spark gives a late ride one more batch, so it may lose fewer.
     """
     rides = decode_lines(lines).select("line_id", "trip_id", "fare_amount", "event_time")
     table = output_table(lines.sparkSession, output).create(_late_rides(rides, None).schema)

@@ -25,8 +25,9 @@ DEGRADED_RMSES = 1.25
 def score_by_arrival(rides: DataFrame, saves: DataFrame) -> DataFrame:
     """Score each ride with the fare model that was in force when the ride was received."""
     save = F.struct("model_id", "intercept", F.col("coefficients")[0].alias("slope"))
-    versions = complete_saves(saves, FARE).groupBy("saved_at").agg(F.max(save).alias("save"))
-    matched = join_as_of(rides, "received_at", "arrival_id", versions.select("saved_at", "save.*"), "saved_at")
+    winners = complete_saves(saves, FARE).groupBy("saved_at").agg(F.max(save).alias("save"))
+    versions = winners.select("saved_at", "save.*")
+    matched = join_as_of(rides, "received_at", "arrival_id", versions, "saved_at")
     predicted = F.expr("intercept + slope * distance_km")
     return matched.select(
         "arrival_id",
@@ -82,7 +83,10 @@ def start_online_training(
 
 
 def _daily_versions(summaries: DataFrame) -> DataFrame:
-    """Pool one summary per date in date order. The history's has no date, so it sorts first."""
+    """Pool one summary per date in date order. The history's has no date, so it sorts first.
+
+    A year has 366 of these rows at most, however many rides it has, so one task can order them all.
+    """
     so_far = Window.orderBy("model_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pooled = F.col("pooled")
     intercept, slope = line_fit.intercept(pooled), line_fit.slope(pooled)
@@ -123,11 +127,16 @@ def start_error_monitor(
 def fare_error_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the fare model's error hour by hour and flag hours clearly worse than in training."""
     tables = RideTables(spark, data_dir)
-    return drain(start_error_monitor, tables.event_stream(*PRICED_AND_TIMED), fit_fare_model(tables.history()))
+    rides = tables.event_stream(*PRICED_AND_TIMED)
+    return drain(start_error_monitor, rides, fit_fare_model(tables.history()))
 
 
 def start_shadow_test(
-    rides: DataFrame, current: LinearModel | None, candidate: LinearModel, output: str, trigger: Trigger = DRAIN
+    rides: DataFrame,
+    current: LinearModel | None,
+    candidate: LinearModel,
+    output: str,
+    trigger: Trigger = DRAIN,
 ) -> StreamingQuery:
     """Append both models' mean absolute error for each closed hour, and how often the candidate is closer.
 

@@ -99,7 +99,8 @@ def active_drivers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _append_sketched_windows(
     rides: DataFrame, aggregates: list[Column], output: str, trigger: Trigger
 ) -> StreamingQuery:
-    windows = watermark_finalize(rides).groupBy(sliding_window()).agg(F.count("*").alias("rides"), *aggregates)
+    by_window = watermark_finalize(rides).groupBy(sliding_window())
+    windows = by_window.agg(F.count("*").alias("rides"), *aggregates)
     with overriding(rides.sparkSession, SKETCHES_IN_MEMORY):
         return append_to_table(window_bounds(windows), output, trigger)
 

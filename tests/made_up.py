@@ -55,7 +55,18 @@ ODD_TIME_TEXTS = [
     "05/03/2025 10:00",
 ]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -12.5, 5.0, 50.0, 180.0]
-ODD_LINES = ["", "   ", "{}", "null", "17", "PING", '"text"', "[]", '[{"distance_km": 3}]', '{"distance_km": 3']
+ODD_LINES = [
+    "",
+    "   ",
+    "{}",
+    "null",
+    "17",
+    "PING",
+    '"text"',
+    "[]",
+    '[{"distance_km": 3}]',
+    '{"distance_km": 3',
+]
 
 
 def at(clock, day=9):
@@ -116,8 +127,8 @@ def awkward_rows():
 
 def bare_rows():
     """Just enough history to fit the models on, all of it at one distance, and no other row at all."""
-    times = [at("08:00:00"), at("08:04:59"), at("08:05:00")]
-    return {"ride_history": [("t", "1", "4", fare, str(time)) for fare, time in zip(["20", "32", "11"], times)]}
+    fares = {"08:00:00": "20", "08:04:59": "32", "08:05:00": "11"}
+    return {"ride_history": [("t", "1", "4", fare, str(at(clock))) for clock, fare in fares.items()]}
 
 
 def _arrow_table(schema, rows):
@@ -128,7 +139,9 @@ def _rides(draw, start, days, count):
     """Rides on a grid of 30 seconds, so that many share a time or lie on the edge of a window."""
     for number in range(count):
         crowded = number % 4 == 0
-        time = start + timedelta(seconds=30 * (2860 + draw.randrange(40) if crowded else draw.randrange(days * 2880)))
+        # The crowd falls in the twenty minutes around the first midnight.
+        step = 2860 + draw.randrange(40) if crowded else draw.randrange(days * 2880)
+        time = start + timedelta(seconds=30 * step)
         driver = 42 if number % 3 == 0 else draw.choice([1, 1, 1, 2, 2, 3, draw.randrange(4, 40)])
         km = round(draw.lognormvariate(2, 0.8), 2)
         level = (1.6 if crowded else 1) * (1.3 if 16 <= time.hour < 20 else 1) * (1.5 if driver == 2 else 1)

@@ -17,7 +17,8 @@ def test_every_job_states_its_purpose():
 
 @pytest.mark.parametrize("package", ["ridemeter.plans", "ridemeter.streaming"])
 def test_every_statement_belongs_to_a_job(package):
-    assert {path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir()} <= set(table_jobs())
+    stated = {path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir()}
+    assert stated <= set(table_jobs())
 
 
 @pytest.mark.parametrize("job", [job for job in table_jobs().values() if not duckdb_statement(job)])

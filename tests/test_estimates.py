@@ -27,7 +27,8 @@ def assert_near_quantile(estimate, ascending, share, error):
 
 
 def test_daily_deviation_quantiles(spark, data_dir):
-    exact = """SELECT event_time::DATE AS event_date, count(*) AS rides, list_sort(list(deviation)) AS ascending
+    exact = """SELECT event_time::DATE AS event_date, count(*) AS rides,
+                      list_sort(list(deviation)) AS ascending
                FROM scored_events WHERE deviation IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
     for day in beside_exact(deviation_quantiles_approx(spark, data_dir), data_dir, exact):
         for estimate, share in [(day.p50, 0.5), (day.p90, 0.9), (day.p99, 0.99)]:
@@ -46,10 +47,12 @@ def test_median_fares_of_closed_windows(spark, data_dir):
 
 def test_active_drivers_of_closed_windows(spark, data_dir):
     exact = """SELECT window_start, window_end, count(*) AS rides, count(DISTINCT driver_id) AS drivers
-               FROM windowed_events WHERE window_end <= (SELECT max(event_time) - INTERVAL 1 MINUTE FROM events)
+               FROM windowed_events
+               WHERE window_end <= (SELECT max(event_time) - INTERVAL 1 MINUTE FROM events)
                GROUP BY ALL"""
     for window in beside_exact(active_drivers_stream(spark, data_dir), data_dir, exact):
-        assert abs(window.active_drivers - window.drivers) <= max(0.05 * window.drivers, min(window.drivers, 2))
+        allowed = max(0.05 * window.drivers, 2) if window.drivers else 0
+        assert abs(window.active_drivers - window.drivers) <= allowed
 
 
 def test_different_trips_and_drivers_per_period(spark, data_dir):

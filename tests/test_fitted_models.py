@@ -40,7 +40,12 @@ def test_cross_validation_equals_refitting_every_fold(spark, data_dir):
             found[test] = fare[test] - np.polyval(np.polyfit(km[train], fare[train], degree), km[test])
         return np.sqrt(np.mean(found**2)), np.mean(np.abs(found))
 
-    scores = {"constant": errors(0), "line": errors(1), "quadratic": errors(2), "hourly_lines": errors(1, True)}
+    scores = {
+        "constant": errors(0),
+        "line": errors(1),
+        "quadratic": errors(2),
+        "hourly_lines": errors(1, True),
+    }
     expected = [(name, len(rides), *score, score == min(scores.values())) for name, score in scores.items()]
     assert_rows(fare_model_cross_validation(spark, data_dir), expected)
 
@@ -65,7 +70,9 @@ def test_the_size_of_an_overcharge_does_not_move_the_huber_line(spark, tmp_path,
     fare = 3 + 2 * km + np.sin(km)
     rides = table(spark, PRICES, [*zip(km, fare), (5, overcharge)])
     fitted = fare_models.train_huber_line(rides, str(tmp_path)).first()
-    assert tuple(fitted) == pytest.approx(huber_by_reweighting(np.append(km, 5), np.append(fare, 500)), rel=0.002)
+    assert tuple(fitted) == pytest.approx(
+        huber_by_reweighting(np.append(km, 5), np.append(fare, 500)), rel=0.002
+    )
     assert load_model(spark, str(tmp_path), FARE).slope == fitted.slope
 
 
@@ -91,7 +98,9 @@ def assert_near_least_loss(lines, km, fare):
     for line in lines:
         share = line.fare_percentile / 100
         tilted = (fare - slope * km for slope in np.linspace(0, 5, 1001))
-        least = min(quantile_loss(rest - np.quantile(rest, share, method="inverted_cdf"), share) for rest in tilted)
+        least = min(
+            quantile_loss(rest - np.quantile(rest, share, method="inverted_cdf"), share) for rest in tilted
+        )
         assert line.mean_loss == pytest.approx(quantile_loss(fare - line.intercept - line.slope * km, share))
         assert line.mean_loss <= 1.005 * least + 1e-9
         assert line.rides == len(km)
@@ -192,7 +201,9 @@ def assert_good_segments(segments, rides):
 
 
 def test_segments_are_settled_and_beat_equal_groups(spark, data_dir):
-    assert_good_segments(fare_models.ride_segments(spark, data_dir), rides_having(data_dir, "events", *PRICED))
+    assert_good_segments(
+        fare_models.ride_segments(spark, data_dir), rides_having(data_dir, "events", *PRICED)
+    )
 
 
 @pytest.mark.parametrize(
@@ -206,7 +217,9 @@ def test_segments_are_settled_and_beat_equal_groups(spark, data_dir):
     ids=["one point", "three points", "constant distance", "crowd and outlier"],
 )
 def test_segments_of_a_few_points(spark, points):
-    rides = table(spark, f"arrival_id bigint, {PRICES}", [(number, *point) for number, point in enumerate(points)])
+    rides = table(
+        spark, f"arrival_id bigint, {PRICES}", [(number, *point) for number, point in enumerate(points)]
+    )
     assert_good_segments(fare_models.segment_rides(rides), frame(rides))
 
 
@@ -218,7 +231,9 @@ def test_bootstrap_errors_are_near_the_sandwich_estimate(spark, data_dir):
     found = frame(fare_model_bootstrap(spark, data_dir))
     assert list(zip(found.term, found.rides)) == [("intercept", len(km)), ("slope", len(km))]
     np.testing.assert_allclose(found.estimate, estimates)
-    np.testing.assert_allclose(found.std_error, np.sqrt(influence**2 @ (fare - design @ estimates) ** 2), rtol=0.2)
+    np.testing.assert_allclose(
+        found.std_error, np.sqrt(influence**2 @ (fare - design @ estimates) ** 2), rtol=0.2
+    )
 
 
 def test_every_priced_ride_is_ranked_by_its_score(spark, data_dir, either_route):

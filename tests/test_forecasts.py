@@ -21,7 +21,9 @@ def test_the_daily_curve_equals_a_fit_on_single_rides(spark, data_dir):
     day = pd.Index(range(0, 1440, 5), name="minute_of_day")
     expected = rides.fare_amount.groupby(minute).agg(rides="size", avg_fare="mean").reindex(day)
     expected["predicted_avg_fare"] = waves(day) @ np.linalg.lstsq(waves(minute), rides.fare_amount)[0]
-    assert_same_frames(frame(trend_cyclic_model(spark, data_dir)), expected.fillna({"rides": 0}).reset_index())
+    assert_same_frames(
+        frame(trend_cyclic_model(spark, data_dir)), expected.fillna({"rides": 0}).reset_index()
+    )
 
 
 def test_smoothing_equals_one_walk_through_the_series(spark, data_dir):
@@ -29,7 +31,9 @@ def test_smoothing_equals_one_walk_through_the_series(spark, data_dir):
     means = rides.fare_amount.groupby(rides.event_time.dt.floor("5min").rename("window_start")).mean()
     levels = {tenths / 10: means.ewm(alpha=tenths / 10, adjust=False).mean() for tenths in range(1, 10)}
     alpha, level = min(levels.items(), key=lambda trial: ((means - trial[1].shift()) ** 2).sum())
-    expected = pd.DataFrame({"avg_fare": means, "alpha": alpha, "smoothed_fare": level, "forecast_fare": level.shift()})
+    expected = pd.DataFrame(
+        {"avg_fare": means, "alpha": alpha, "smoothed_fare": level, "forecast_fare": level.shift()}
+    )
     assert_same_frames(frame(trend_exponential_smoothing(spark, data_dir)), expected.reset_index())
 
 
@@ -42,7 +46,9 @@ def test_equally_good_smoothing_weights_go_to_the_smallest(spark):
 def test_the_day_ahead_forecast_covers_every_hour_of_each_arrival_date(spark, data_dir):
     rides = rides_having(data_dir, "events", "received_at")
     days = rides.received_at.dt.floor("D").unique()
-    hours = pd.Index([day + pd.Timedelta(hours=hour) for day in days for hour in range(24)], name="hour_start")
+    hours = pd.Index(
+        [day + pd.Timedelta(hours=hour) for day in days for hour in range(24)], name="hour_start"
+    )
     actual = rides.fare_amount.groupby(rides.event_time.dt.floor("h")).agg(rides="count", avg_fare="mean")
     found = frame(trend_day_ahead_forecast(spark, data_dir))
     assert np.isfinite(found.pop("forecast_fare")).all()

@@ -19,8 +19,9 @@ from tests.comparing import assert_rows, assert_same_rows, tuples
 from tests.made_up import at, table
 
 draw = random.Random(3)
+TIPS = [None, 1, 2, 7]
 ROWS = [
-    (42 if number % 2 else draw.randrange(30), number, draw.randrange(-9, 9) / 2, draw.choice([None, 1, 2, 7]))
+    (42 if number % 2 else draw.randrange(30), number, draw.randrange(-9, 9) / 2, draw.choice(TIPS))
     for number in draw.sample(range(10_000), 500)
 ]
 ORDER = ["fare", "id"]
@@ -38,7 +39,9 @@ def test_running_values_equal_plain_windows(rows, either_route, keys):
     sums = {"tips_before": F.sum("tip").over(earlier), "tips_overall": F.sum("tip").over(whole)}
     greatest = {"tips_before": F.max("tip").over(earlier), "tips_overall": F.max("tip").over(whole)}
     tip = F.col("tip")
-    assert_same_rows(running_total(rows, keys, ORDER, tips=tip), rows.withColumns(sums).fillna(0, "tips_before"))
+    assert_same_rows(
+        running_total(rows, keys, ORDER, tips=tip), rows.withColumns(sums).fillna(0, "tips_before")
+    )
     assert_same_rows(running_max(rows, keys, ORDER, tips=tip), rows.withColumns(greatest))
 
 
@@ -46,7 +49,9 @@ def test_running_values_equal_plain_windows(rows, either_route, keys):
 def test_trailing_aggregates_reach_across_chunks(rows, either_route, count):
     frame = Window.partitionBy("driver").orderBy(*ORDER).rowsBetween(-count, -1)
     expected = rows.withColumns({"seen": F.count("*").over(frame), "ids": F.sum("id").over(frame)})
-    assert_same_rows(over_preceding(rows, ["driver"], ORDER, count, seen=F.count("*"), ids=F.sum("id")), expected)
+    assert_same_rows(
+        over_preceding(rows, ["driver"], ORDER, count, seen=F.count("*"), ids=F.sum("id")), expected
+    )
 
 
 def test_a_fleet_account_is_spread_and_small_drivers_stay_whole(spark):
@@ -61,7 +66,9 @@ def test_a_fleet_account_is_spread_and_small_drivers_stay_whole(spark):
 def test_quantiles_of_counted_values_are_exact(rows, either_route):
     shares = [Fraction(1, 20), Fraction(1, 2), Fraction(1)]
     counts = with_positions(rows.groupBy("driver", "fare").count(), ["driver"], ["fare"], "count")
-    found = counts.groupBy("driver").agg(exact_median("fare"), *[exact_quantile("fare", share) for share in shares])
+    found = counts.groupBy("driver").agg(
+        exact_median("fare"), *[exact_quantile("fare", share) for share in shares]
+    )
     expected = []
     for driver in {row[0] for row in ROWS}:
         fares = sorted(row[2] for row in ROWS if row[0] == driver)
@@ -84,8 +91,16 @@ def test_summaries_reach_every_row_once(rows, either_route):
 
 
 def test_each_row_gets_the_version_in_force(spark, either_route):
-    versions = table(spark, "since timestamp, version int", [(at(f"{hour}:00:00"), hour) for hour in range(10, 16)])
-    cases = [("09:59:59.999999", None), ("10:00:00", 10), ("12:59:59", 12), ("13:00:00", 13), ("23:00:00", 15)]
+    versions = table(
+        spark, "since timestamp, version int", [(at(f"{hour}:00:00"), hour) for hour in range(10, 16)]
+    )
+    cases = [
+        ("09:59:59.999999", None),
+        ("10:00:00", 10),
+        ("12:59:59", 12),
+        ("13:00:00", 13),
+        ("23:00:00", 15),
+    ]
     rides = [(number, at(clock), version) for number, (clock, version) in enumerate(cases * 5)]
     timed = table(spark, "id int, time timestamp", [ride[:2] for ride in rides])
     assert_rows(join_as_of(timed, "time", "id", versions, "since"), rides)

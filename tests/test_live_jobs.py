@@ -38,7 +38,9 @@ def run_trend(spark, job, *deliveries):
 
 def test_every_line_is_scored_or_quarantined(spark, job):
     unusable = ["", "PING", line(trip_id="c", distance_km="2"), '{"distance_km": 2']
-    deliver(job, line(trip_id="a", driver_id=7, distance_km=10, fare_amount=20), line(distance_km=0), *unusable)
+    deliver(
+        job, line(trip_id="a", driver_id=7, distance_km=10, fare_amount=20), line(distance_km=0), *unusable
+    )
     start_fare_job(spark, job).awaitTermination()
     assert_rows(read_rides(spark, job.output), [("a", 7, 10, 20, 23, 3), (None, None, 0, None, 3, None)])
     assert_rows(read_quarantine(spark, job.output).select("raw_line"), [(text,) for text in unusable])
@@ -102,7 +104,16 @@ def test_a_window_without_fares_has_no_mean_but_a_prediction(spark, job):
 def test_a_late_ride_misses_only_its_closed_windows(spark, job):
     late = {"10:00:40": 100, "09:50:00": 999}
     windows = run_trend(spark, job, {"10:00:30": 10, "10:03:00": 25}, late, {"10:20:00": 1})
-    means = {"09:56": 10, "09:57": 10, "09:58": 55, "09:59": 45, "10:00": 45, "10:01": 25, "10:02": 25, "10:03": 25}
+    means = {
+        "09:56": 10,
+        "09:57": 10,
+        "09:58": 55,
+        "09:59": 45,
+        "10:00": 45,
+        "10:01": 25,
+        "10:02": 25,
+        "10:03": 25,
+    }
     assert_rows(windows, zip(map(at, means), means.values()))
 
 

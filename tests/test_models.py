@@ -54,7 +54,9 @@ def test_known_trends(spark, fares, expected):
 
 
 def test_collinear_features_still_fit_exactly(spark):
-    rides = table(spark, "event_time timestamp, fare_amount double", [(at("08:00:00"), 20), (at("09:05:00"), 30)])
+    rides = table(
+        spark, "event_time timestamp, fare_amount double", [(at("08:00:00"), 20), (at("09:05:00"), 30)]
+    )
     measures = fit_trend_model(rides).measures
     assert not measures["unique"]
     assert measures["rmse"] == pytest.approx(0, abs=1e-6)

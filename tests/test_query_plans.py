@@ -37,7 +37,7 @@ def steps(plan):
 def test_scoring_fares_needs_no_shuffle_no_python_and_one_parse(tables, plan_of):
     plan = plan_of(score_fares(tables.raw("ride_feed"), LINE).where("section = 'rides' AND deviation > 9"))
     assert not [step for step in steps(plan) if re.search("Exchange|Python|Arrow", step)]
-    assert plan.count('{"_rides":[') == 1
+    assert plan.count('{"rides":[') == 1
 
 
 def test_windows_are_summed_before_their_only_shuffle(tables, plan_of):

@@ -24,7 +24,22 @@ def parsed(spark, lines):
 
 def test_numbers(spark):
     readable = {" 7.50 ": 7.5, "-3": -3, "+.5": 0.5, "5.": 5, "1E2": 100, "25e-1": 2.5, "007": 7, "1e-999": 0}
-    unreadable = [None, "", " ", "12,50", "7 km", "NaN", "Infinity", "1e999", "1d", "0x10", "\t7", "7\n", "٧", "."]
+    unreadable = [
+        None,
+        "",
+        " ",
+        "12,50",
+        "7 km",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "1d",
+        "0x10",
+        "\t7",
+        "7\n",
+        "٧",
+        ".",
+    ]
     expected = readable | dict.fromkeys(unreadable)
     assert readings(spark, read_number, expected) == expected
 
@@ -68,15 +83,17 @@ def test_only_finite_numbers_are_values(spark):
 
 
 def test_a_bad_field_leaves_the_others_alone(spark):
+    only_the_fare = [
+        '{"driver_id": "7", "distance_km": "2.5", "fare_amount": 9}',
+        '{"driver_id": 7.5, "distance_km": NaN, "fare_amount": 9}',
+        '{"driver_id": 3000000000, "distance_km": "NaN", "fare_amount": 9}',
+        '{"driver_id": [7], "distance_km": {"km": 1}, "fare_amount": 9}',
+        ' {"Driver_Id": 1, "quote": {"distance_km": 2}, "fare_amount": 0.9e1} ',
+    ]
     expected = {
-        '{"trip_id": " a ", "driver_id": 7, "distance_km": 2, "fare_amount": 1e1}': (" a ", 7, 2, 10, None, True),
-        '{"driver_id": "7", "distance_km": "2.5", "fare_amount": 9}': (None, None, None, 9, None, True),
-        '{"driver_id": 7.5, "distance_km": NaN, "fare_amount": 9}': (None, None, None, 9, None, True),
-        '{"driver_id": 3000000000, "distance_km": "NaN", "fare_amount": 9}': (None, None, None, 9, None, True),
-        '{"driver_id": [7], "distance_km": {"km": 1}, "fare_amount": 9}': (None, None, None, 9, None, True),
+        **dict.fromkeys(only_the_fare, (None, None, None, 9, None, True)),
+        '{"trip_id": " a ", "driver_id": 7, "distance_km": 2}': (" a ", 7, 2, None, None, True),
         '{"trip_id": 17, "distance_km": 1e999, "timestamp": true}': ("17", None, None, None, "true", True),
-        ' {"Fare_Amount": 1, "quote": {"fare_amount": 2}, "driver_id": 7} ': (None, 7, None, None, None, True),
-        "{}": (None, None, None, None, None, True),
     }
     assert parsed(spark, expected) == expected
 
@@ -103,7 +120,7 @@ def test_a_line_that_is_no_whole_object_holds_no_ride(spark):
 
 def test_encoded_rides_come_back_unchanged(spark):
     schema = "trip_id string, driver_id bigint, distance_km double, fare_amount double, event_time timestamp"
-    trips = [*ODD_TRIPS, "\r\x00 \N{BYTE ORDER MARK}"]
+    trips = [*ODD_TRIPS, "\r\x00\N{LINE SEPARATOR}\N{BYTE ORDER MARK}"]
     rides = table(spark, schema, [(trip, 2**62 + 1, 0.1 + 0.2, math.inf, at("02:30:59.9")) for trip in trips])
     lines = rides.select(encode_json().alias("value"))
     assert lines.where(F.col("value").rlike("[\r\n]")).isEmpty()

@@ -64,7 +64,10 @@ def test_a_keyed_table_shows_each_newest_row_and_stays_small(spark, tmp_path, mo
     keyed = KeyedTable.create(stored, table(spark, SCHEMA, []).schema, ["trip"])
     expected = {}
     for version in [0, 1, 1, 2, 2, 3]:
-        changes = {"a": (MONDAY, "a", None if version == 2 else -version), str(version): (None, str(version), 1.0)}
+        changes = {
+            "a": (MONDAY, "a", None if version == 2 else -version),
+            str(version): (None, str(version), 1.0),
+        }
         keyed.upsert(table(spark, SCHEMA, changes.values()), version)
         expected |= changes
         assert_rows(keyed.read(), expected.values())

@@ -18,7 +18,16 @@ ROWS = awkward_rows()
 NEWEST_SAVE = (99, "fare", at("00:00:00", day=11), '{"measures": {"rmse": 5}}', 4.0, [2.0])
 
 # Jobs that count a ride however late it comes.
-IN_ANY_ORDER = ["archive", "health", "unique-rides", "alerts", "live-trend", "driver-totals", "online", "swap"]
+IN_ANY_ORDER = [
+    "archive",
+    "health",
+    "unique-rides",
+    "alerts",
+    "live-trend",
+    "driver-totals",
+    "online",
+    "swap",
+]
 # Jobs that close windows, so that their result stays the same only if no ride is late.
 IN_TIME_ORDER = [
     "median-trend",
@@ -142,7 +151,9 @@ def test_surge_adjustment_survives_a_crash_between_its_tables(spark, tables, tmp
 def test_a_running_stream_takes_up_a_new_save(spark, tables, tmp_path):
     models, output = tmp_path / "models", f"{tmp_path}/scored"
     deliver(tables, "ride_events", 0, [event(1, "10:00:00")])
-    query = live_models.start_model_swapping(tables.event_stream("distance_km"), str(models), output, KEEP_RUNNING)
+    query = live_models.start_model_swapping(
+        tables.event_stream("distance_km"), str(models), output, KEEP_RUNNING
+    )
     try:
         query.processAllAvailable()
         write_table(models / "0.parquet", "saved_models", [(8, "fare", at("09:00:00"), "{}", 1.0, [2.0])])

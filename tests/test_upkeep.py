@@ -24,13 +24,18 @@ def test_each_export_is_read_by_its_own_header(spark, tmp_path):
     content = '\N{BYTE ORDER MARK}fare_amount,note,trip_id\r\n 9.5,x,"a,""b"""\r\n\r\nlots,x,c\r\n7\r\n'
     archive = ExportArchive(spark, str(tmp_path))
     archive.load(lines_of_files(table(spark, "history_files", [("a.csv", content)])))
-    archive.load(lines_of_files(table(spark, "history_files", [("a.csv", content), ("b.csv", "driver_id\n+7")])))
-    assert_rows(archive.rides(), [("a.csv", 2, 'a,"b"', None, None, 9.5, None), ("b.csv", 2, None, 7, None, None, None)])
+    archive.load(
+        lines_of_files(table(spark, "history_files", [("a.csv", content), ("b.csv", "driver_id\n+7")]))
+    )
+    rides = [("a.csv", 2, 'a,"b"', None, None, 9.5, None), ("b.csv", 2, None, 7, None, None, None)]
+    assert_rows(archive.rides(), rides)
     assert_rows(archive.quarantine(), [("a.csv", 4, "unreadable", "lots,x,c"), ("a.csv", 5, "ragged", "7")])
 
 
 def test_lines_with_misplaced_quotes_keep_their_rows(spark):
-    files = table(spark, "history_files", [("a.csv", 'trip_id,fare_amount\n"open,1\nmid"dle,2\n"a"b,3\n"\nfine,4')])
+    files = table(
+        spark, "history_files", [("a.csv", 'trip_id,fare_amount\n"open,1\nmid"dle,2\n"a"b,3\n"\nfine,4')]
+    )
     lines = parse_export_lines(lines_of_files(files))
     assert lines.count() == 5
     assert_rows(lines.where("line_no = 6").select("trip_id", "fare_amount", "status"), [("fine", 4, "ok")])
@@ -57,7 +62,8 @@ def test_trips_can_be_merged_in_any_portions_and_again(spark, tables, tmp_path):
 
 def test_a_correction_rewrites_one_date_and_may_move_its_trip_to_another(spark, tmp_path):
     def rides(*days):
-        return table(spark, "ride_events", [(day, at("12:00:00"), trip, 7, 1, day, at("10:00:00", day)) for trip, day in days])
+        rows = [(day, at("12:00:00"), trip, 7, 1, day, at("10:00:00", day)) for trip, day in days]
+        return table(spark, "ride_events", rows)
 
     trips = TripHistory(spark, str(tmp_path))
     trips.load(rides(("a", 1), ("b", 2), ("c", 2)))
