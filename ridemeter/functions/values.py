@@ -7,7 +7,6 @@ so each text is checked against its format before it is cast.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,13 +40,6 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(F.trim(text) == "", F.lit(True))
 
 
-def is_among(value: Column | str, choices: Sequence[object]) -> Column:
-    """Like ``isin``, but None among the ``choices`` matches null."""
-    value = as_column(value)
-    listed = value.isin([choice for choice in choices if choice is not None])
-    return listed | value.isNull() if None in choices else listed
-
-
 def read_number(text: Column | str) -> Column:
     """A finite double from an ASCII decimal with optional sign and exponent."""
     text = as_column(text)

@@ -14,6 +14,7 @@ from ridemeter.functions.lookup import rows_literal, small_table
 from ridemeter.models.fare import fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
 from ridemeter.models.trend import fit_trend_model
+from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.ordered import running_total
 from ridemeter.operators.projections import aggregate_rows
 from ridemeter.operators.quantiles import exact_median, exact_quantile, with_positions
@@ -28,19 +29,34 @@ MAD_TO_SIGMA = 1.4826
 def top_deviations(rides: DataFrame, model: LinearModel, per_day: int = 20) -> DataFrame:
     """Each date's rides with the largest deviation, ranked from 1; ties go to the lower arrival id.
 
-    Spark applies the limit in every task before the shuffle, so a crowded day is no bottleneck.
+    Only rides that reach their date's floor are sorted. Spark applies the limit in every task before the
+    shuffle, so even a crowd of equal deviations is no bottleneck.
     """
+    scored = score_rides(rides, model).withColumn("event_date", clock.utc_date("event_time"))
+    floors = materialize(_deviation_floors(scored, per_day))
     largest_first = Window.partitionBy("event_date").orderBy(F.desc("deviation"), "arrival_id")
     ride = ["arrival_id", "trip_id", "driver_id", *PRICED, "predicted_fare", "deviation"]
     return (
-        score_rides(rides, model)
-        .withColumn("event_date", clock.utc_date("event_time"))
+        join_summaries(scored, floors, "event_date", size="rides")
+        .where(F.col("deviation") >= F.col("floor"))
         .withColumn("deviation_rank", F.row_number().over(largest_first))
         .where(F.col("deviation_rank") <= per_day)
         .select("event_date", "deviation_rank", *ride)
     )
 
 
+def _deviation_floors(scored: DataFrame, count: int) -> DataFrame:
+    """For each date, a deviation that at least ``count`` of its rides reach, or else 0.
+
+    Rides are dealt into ``count`` hands, and each hand's best ride reaches the least of these bests.
+    """
+    hands = scored.groupBy("event_date", F.pmod(F.xxhash64("arrival_id"), count)).agg(
+        F.count("*").alias("rides"), F.max("deviation").alias("best")
+    )
+    floor = F.when(F.count("*") == count, F.min("best")).otherwise(0.0)
+    return hands.groupBy("event_date").agg(F.sum("rides").alias("rides"), floor.alias("floor"))
+
+
 def top_deviations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's twenty rides with the largest fare deviation."""
     tables = RideTables(spark, data_dir)

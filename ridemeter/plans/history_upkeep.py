@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions.clock import utc_date
 from ridemeter.functions.fares import total
 from ridemeter.functions.lookup import small_table
-from ridemeter.functions.values import is_among, is_blank, read_driver_id, read_number, read_time
+from ridemeter.functions.values import is_blank, read_driver_id, read_number, read_time
 from ridemeter.operators.projections import MEASURES, RIDE_COLUMNS
 from ridemeter.session import work_folder
-from ridemeter.sources.stored_table import StoredTable
+from ridemeter.sources.stored_table import StoredTable, partition_values
 from ridemeter.sources.tables import RideTables
 
 # Of a trip's rows, the greatest in this order is current. History rows have no arrival, and nulls
@@ -104,10 +102,9 @@ class TripHistory:
         unkeyed = rows.where(F.isnull("trip_id"))
         self._set_aside.append(unkeyed.join(self._set_aside.read(), "arrival_id", "left_anti"))
 
-        stored = self._trips.read()
-        dates = _dates_with_trips(stored, rows)
-        candidates = stored.where(is_among("event_date", dates)).drop("event_date")
-        candidates = candidates.unionByName(rows.withColumn("in_history", F.lit(False)))
+        dates = _dates_with_trips(self._trips.read(), rows)
+        stored = self._trips.read_partitions(dates).drop("event_date")
+        candidates = stored.unionByName(rows.withColumn("in_history", F.lit(False)))
         self._trips.replace_partitions(_current_rows(candidates), dates)
 
     def trips(self) -> DataFrame:
@@ -121,7 +118,7 @@ class TripHistory:
         return self._set_aside.read()
 
 
-def _dates_with_trips(stored: DataFrame, deliveries: DataFrame) -> list[datetime.date | None]:
+def _dates_with_trips(stored: DataFrame, deliveries: DataFrame) -> list[str | None]:
     """The dates under which delivered trips are stored.
 
     Only 8-byte hashes are shuffled. Two trips that share one merely cause a needless rewrite.
@@ -129,7 +126,7 @@ def _dates_with_trips(stored: DataFrame, deliveries: DataFrame) -> list[datetime
     trip = F.xxhash64("trip_id").alias("trip")
     delivered = deliveries.select(trip).distinct()
     found = stored.select("event_date", trip).join(delivered, "trip", "left_semi")
-    return [date for (date,) in found.select("event_date").distinct().collect()]
+    return partition_values(found, F.col("event_date"))
 
 
 def _current_rows(rows: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ BROADCAST_ROWS = RowLimit("spark.ridemeter.broadcastRows", 500_000)
 
 def build_session(app_name: str = "ridemeter") -> SparkSession:
     """The running session, or a new one that shows times in UTC. Its size comes from spark-submit."""
-    return SparkSession.getActiveSession() or (
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -38,6 +40,8 @@ def build_session(app_name: str = "ridemeter") -> SparkSession:
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -16,19 +16,24 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridemeter.functions.values import is_among
-from ridemeter.session import cached
+from ridemeter.session import materialize
 from ridemeter.sources.files import Folder
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def partition_values(rows: DataFrame, partition: Column) -> list[str | None]:
+    """The partitions that ``rows`` belong to. Text also holds the dates that Python has no value for."""
+    return [value for (value,) in rows.select(partition.cast("string")).distinct().collect()]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """What a commit file holds. Number 0 stands for a table that has never been written."""
@@ -39,6 +44,11 @@ class Snapshot:
     folders: Sequence[str] = ()
     notes: dict = field(default_factory=dict)
 
+    def only(self, values: Sequence[object]) -> Snapshot:
+        """The part of the table that lies in the partitions with the given values."""
+        wanted = {f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in values}
+        return replace(self, folders=[name for name in self.folders if name.partition("/")[2] in wanted])
+
 
 class StoredTable:
     """A table at ``path``, optionally laid out by one column of dates, numbers or plain words.
@@ -86,6 +96,10 @@ class StoredTable:
         reader = self._spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*[f"{root}/{name}" for name in snapshot.folders]).select(schema.names)
 
+    def read_partitions(self, values: Sequence[object]) -> DataFrame:
+        """The rows in some partitions. Unlike a filter, this does not even list the other files."""
+        return self.read(self.snapshot().only(values))
+
     def create(self, schema: StructType | str, **notes: object) -> StoredTable:
         """Commit an empty table, unless there already is a table."""
         if not self.exists():
@@ -104,8 +118,8 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, values: Sequence[object], **notes: object) -> StoredTable:
         """Take the partitions with the given values out of the table and put ``rows`` in."""
         base = self.snapshot()
-        replaced = {f"{self._partition_by}={NULL_PARTITION if value is None else value}" for value in values}
-        kept = [name for name in base.folders if name.partition("/")[2] not in replaced]
+        replaced = set(base.only(values).folders)
+        kept = [name for name in base.folders if name not in replaced]
         self._commit(base, rows.schema, kept + self._write(rows), notes)
         return self
 
@@ -116,14 +130,16 @@ class StoredTable:
         """
         if not self.snapshot().folders:
             return self.replace(changes, **notes)
-        with cached(changes):
-            merged = self.read().join(changes, list(keys), "left_anti").unionByName(changes)
-            merged = merged.select(changes.columns)
-            if self._partition_by is None:
-                return self.replace(merged, **notes)
-            touched = [row[0] for row in changes.select(self._partition_by).distinct().collect()]
-            merged = merged.where(is_among(self._partition_by, touched))
-            return self.replace_partitions(merged.hint("rebalance", self._partition_by), touched, **notes)
+        changes = materialize(changes)
+
+        def changed(stored: DataFrame) -> DataFrame:
+            return changes.unionByName(stored.join(changes, list(keys), "left_anti"))
+
+        if self._partition_by is None:
+            return self.replace(changed(self.read()), **notes)
+        touched = partition_values(changes, F.col(self._partition_by))
+        rewritten = changed(self.read_partitions(touched)).hint("rebalance", self._partition_by)
+        return self.replace_partitions(rewritten, touched, **notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove between writes."""

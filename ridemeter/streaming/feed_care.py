@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemeter.functions import clock
-from ridemeter.functions.values import is_among, is_blank
+from ridemeter.functions.values import clamp, is_blank
 from ridemeter.models.fare import fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
 from ridemeter.operators.projections import RIDE_COLUMNS, decode_lines, parse_json, select_rename
 from ridemeter.operators.windows import DELAY_MINUTES, WINDOW_MINUTES, closed_until
-from ridemeter.session import cached, work_folder
+from ridemeter.session import cached, materialize, work_folder
 from ridemeter.sources.feed import json_lines_feed, open_feed
 from ridemeter.sources.replay import daily_deliveries
+from ridemeter.sources.stored_table import partition_values
 from ridemeter.sources.tables import PRICED, RideTables
 from ridemeter.streaming.sinks import (
     DRAIN,
@@ -103,26 +104,32 @@ def start_late_rides(lines: DataFrame, output: str, trigger: Trigger = DRAIN) ->
     without a pause, Spark gives a late ride one more batch, so it may lose fewer.
     """
     rides = decode_lines(lines).select("line_id", "trip_id", "fare_amount", "event_time")
-    table = output_table(lines.sparkSession, output).create(_late_rides(rides, None).schema)
+    table = output_table(lines.sparkSession, output).create(_with_missed_windows(rides, None).schema)
 
     def capture(batch: DataFrame, batch_id: int) -> None:
         if table.holds_batch(batch_id):
             return
         earlier = table.notes().get("newest_micros")
-        with cached(batch):
-            (newest,) = batch.agg(F.greatest(F.max(F.unix_micros("event_time")), F.lit(earlier))).first()
-            table.append(_late_rides(batch, earlier), batch_id=batch_id, newest_micros=newest)
+        # Each late line is a group of its own and all others form one, so the feed is parsed only once.
+        late = F.when(F.col("windows_missed") > 0, F.struct("*")).alias("late")
+        groups = materialize(
+            _with_missed_windows(batch, earlier)
+            .select(late, "event_time")
+            .groupBy("late")
+            .agg(F.max(F.unix_micros("event_time")).alias("newest"))
+        )
+        (newest,) = groups.agg(F.greatest(F.max("newest"), F.lit(earlier))).first()
+        table.append(groups.dropna(subset="late").select("late.*"), batch_id=batch_id, newest_micros=newest)
 
     return for_each_batch(rides, capture, output, trigger)
 
 
-def _late_rides(rides: DataFrame, newest_micros: int | None) -> DataFrame:
+def _with_missed_windows(rides: DataFrame, newest_micros: int | None) -> DataFrame:
     closing = closed_until(F.timestamp_micros(F.lit(newest_micros).cast("bigint")))
     # A ride's windows end on the whole minutes that follow it.
     passed = clock.period_number(closing, clock.MINUTE) - clock.period_number("event_time", clock.MINUTE)
-    return rides.where(passed > 0).withColumns(
-        {"closed_until": closing, "windows_missed": F.least(passed, F.lit(WINDOW_MINUTES)).cast("int")}
-    )
+    missed = clamp(F.zeroifnull(passed), 0, WINDOW_MINUTES).cast("int")
+    return rides.withColumns({"closed_until": closing, "windows_missed": missed})
 
 
 def late_rides_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +165,8 @@ def start_unique_scoring(
             return
         with cached(batch):
             keyed = batch.where(identified)
-            dates = [date for (date,) in keyed.select(clock.utc_date("event_time")).distinct().collect()]
-            seen = table.read().where(is_among("event_date", dates) & identified).select(ride)
+            dates = partition_values(keyed, clock.utc_date("event_time"))
+            seen = table.read_partitions(dates).where(identified).select(ride)
             unseen = keyed.select(ride).distinct().join(seen, "ride", "left_anti").select("ride.*")
             table.append(scored(unseen.unionByName(batch.where(~identified))), batch_id=batch_id)
 

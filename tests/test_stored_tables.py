@@ -43,6 +43,13 @@ def test_an_upsert_rewrites_only_the_partitions_it_changes(spark, stored):
     assert_rows(earlier, ROWS)
 
 
+def test_an_upsert_reaches_the_dates_of_reset_clocks(spark, stored):
+    for fare in (1.0, 2.0):
+        rows = table(spark, SCHEMA, [(date.min, "reset", fare)])
+        stored.upsert(rows.withColumn("day", F.date_sub("day", 1)), ["trip"])
+    assert_rows(stored.read().where("trip = 'reset'").select("fare"), [(2.0,)])
+
+
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path, stored):
     failing = stored.read().withColumn("fare", F.expr("if(trip = 'c', raise_error('disk full'), 0D)"))
     with pytest.raises(Exception, match="disk full"):
