@@ -30,6 +30,9 @@ PRIOR_RIDES = 20
 MIN_VARIANCE = 0.0025
 # Habits are learned from prices limited to about half to double, so that gross ones set no standard.
 HABITUAL_PRICE_LIMIT = 0.7
+# Any fare below about a quarter of the expected one counts as that. Otherwise every refund and free ride
+# would rank above the worst overcharge.
+LOWEST_PRICE = -1.4
 
 
 def rank_suspicious_rides(rides: DataFrame, history: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def _with_signs(rides: DataFrame, curve: PriceCurve) -> DataFrame:
         {
             "driver": F.coalesce(F.col("driver_id").cast("string"), F.lit("unknown")),
             # asinh compares amounts by ratio, like a logarithm, but also takes zero and refunds.
-            "price": F.asinh("fare_amount") - F.asinh("expected_fare"),
+            "price": F.greatest(F.asinh("fare_amount") - F.asinh("expected_fare"), F.lit(LOWEST_PRICE)),
             "length": F.asinh("distance_km"),
             "clock_x": F.cos(angle),
             "clock_y": F.sin(angle),

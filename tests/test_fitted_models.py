@@ -243,22 +243,32 @@ def test_every_priced_ride_is_ranked_by_its_score(spark, data_dir, either_route)
     assert ranked.anomaly_score.is_monotonic_decreasing and np.isfinite(ranked.anomaly_score).all()
 
 
-def test_planted_anomalies_outrank_a_steadily_dear_driver(spark):
-    def ride(driver, km, level, clock):
-        return ("t", driver, km, (4 + 2 * km) * level, at(clock))
+def ride(driver, km, level, clock="11:00:00"):
+    return ("t", driver, km, (4 + 2 * km) * level, at(clock))
+
 
+def worst_rides(spark, planted):
+    """The top of the ranking when made-up odd rides join those of five regular drivers, one of them dear."""
     usual = [
         ride(driver, 4 + number % 7, 1.5 if driver == 0 else 1, f"{10 + number % 3}:00:00")
         for driver in range(5)
         for number in range(300)
     ]
+    events = [(number, at("23:30:00"), *fields) for number, fields in enumerate([*planted, *usual])]
+    rides = table(spark, "ride_events", events)
+    return rank_suspicious_rides(rides, history=rides.limit(0)).where(F.col("anomaly_rank") <= len(planted))
+
+
+def test_planted_anomalies_outrank_a_steadily_dear_driver(spark):
     planted = {
-        "overcharged": ride(1, 6, 1.5, "11:00:00"),
-        "undercharged": ride(2, 6, -1, "11:00:00"),
-        "unusual_distance": ride(3, 300, 0.04, "11:00:00"),
+        "overcharged": ride(1, 6, 1.5),
+        "undercharged": ride(2, 6, -1),
+        "unusual_distance": ride(3, 300, 0.04),
         "unusual_time": ride(4, 6, 1, "23:00:00"),
     }
-    events = [(number, at("23:30:00"), *fields) for number, fields in enumerate([*planted.values(), *usual])]
-    rides = table(spark, "ride_events", events)
-    worst = rank_suspicious_rides(rides, history=rides.limit(0)).where("anomaly_rank <= 4")
-    assert_rows(worst.select("arrival_id", "main_reason"), enumerate(planted))
+    assert_rows(worst_rides(spark, planted.values()).select("arrival_id", "main_reason"), enumerate(planted))
+
+
+def test_a_gross_overcharge_outranks_a_refund(spark):
+    worst = worst_rides(spark, [ride(1, 6, -1), ride(2, 6, 6)])
+    assert_rows(worst.select("anomaly_rank", "main_reason"), [(1, "overcharged"), (2, "undercharged")])
