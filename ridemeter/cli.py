@@ -15,7 +15,7 @@ from ridemeter.models.registry import load_model
 from ridemeter.models.trend import TREND
 from ridemeter.operators.projections import type_history
 from ridemeter.plans.backfills import backfill_fares, backfill_trend
-from ridemeter.plans.csv_exports import ExportArchive, lines_of_folder
+from ridemeter.plans.csv_exports import ExportArchive
 from ridemeter.plans.history_upkeep import TripHistory, check_history
 from ridemeter.plans.training import refresh_fare_model, train_fare_model, train_trend_model
 from ridemeter.session import build_session
@@ -109,9 +109,8 @@ def check(options: Namespace) -> None:
 
 def load_exports(options: Namespace) -> None:
     """Add the CSV exports that are not loaded yet to a typed table, quarantining their bad lines."""
-    spark = build_session()
-    archive = ExportArchive(spark, options.output)
-    archive.load(lines_of_folder(spark, options.exports))
+    archive = ExportArchive(build_session(), options.output)
+    archive.load_folder(options.exports)
     archive.lines().groupBy("status").count().show()
 
 

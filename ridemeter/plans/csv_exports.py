@@ -6,6 +6,8 @@ read as numbered lines of text, and each line is split by the header of its own
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,17 @@ from ridemeter.functions.json_lines import RIDE_FIELDS
 from ridemeter.functions.values import is_blank, read_driver_id, read_number, read_time
 from ridemeter.operators.projections import RIDE_COLUMNS
 from ridemeter.session import materialize, work_folder
+from ridemeter.sources.feed import line_stream_source
 from ridemeter.sources.stored_table import StoredTable
 from ridemeter.sources.tables import RideTables
+from ridemeter.streaming.sinks import DRAIN, for_each_batch
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LINES_PER_RUN = 1000
+ARCHIVE_SCHEMA = (
+    "file_name string, line_no bigint, trip_id string, driver_id int, distance_km double, "
+    "fare_amount double, event_time timestamp, status string, raw_line string, section string"
+)
 
 
 def header_layout(header: Column) -> Column:
@@ -28,20 +36,22 @@ def header_layout(header: Column) -> Column:
     return F.struct(F.size(names).alias("width"), *places)
 
 
-def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of CSV files: ``file_name``, ``line_no``, ``raw_line`` and ``layout``.
+def with_origin(text: DataFrame) -> DataFrame:
+    """The ``raw_line`` of each row of a text source, with the ``file_name`` and ``block`` that it is from."""
+    return text.select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no``, ``raw_line`` and the file's ``layout``, from lines in the order read.
 
     A large file is read in blocks by many tasks. Lines are numbered within their block, and only one
     count per block is put in order.
     """
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
-        )
-    )
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("size"), F.min(F.struct("serial", "raw_line")).alias("first")
     )
@@ -59,7 +69,7 @@ def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
-    """As :func:`lines_of_folder`, for a table that holds each ``file_name`` with its whole ``content``.
+    """As :func:`number_lines`, for a table that holds each ``file_name`` with its whole ``content``.
 
     The lines are dealt out in runs, so that one large file is not parsed by a single task.
     """
@@ -109,13 +119,25 @@ class ExportArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, partition_by="section")
+        self._spark = spark
+        self._path = path
+        self._table = StoredTable(spark, path, partition_by="section").create(ARCHIVE_SCHEMA)
+
+    def load_folder(self, folder: str) -> None:
+        """Add the new files of a folder. A stream remembers the others, so they are not even opened."""
+        # Exports may keep old modification times, and Spark would pass over those a week behind the rest.
+        text = line_stream_source(self._spark, "text", path=folder, maxFileAge="36500d")
+        progress = f"{self._path}/_progress/{uuid.uuid5(uuid.NAMESPACE_URL, folder)}"
+
+        def load_batch(lines: DataFrame, _: int) -> None:
+            self.load(number_lines(lines))
+
+        for_each_batch(with_origin(text), load_batch, progress, DRAIN).awaitTermination()
 
     def load(self, lines: DataFrame) -> None:
-        """Add the lines of those files that are not in the archive yet."""
-        if self._table.exists():
-            loaded = self._table.read().select("file_name").distinct()
-            lines = lines.join(loaded, "file_name", "left_anti")
+        """Add the numbered lines of those files that are not in the archive yet."""
+        loaded = self._table.read().select("file_name").distinct()
+        lines = lines.join(loaded, "file_name", "left_anti")
         is_ok = F.col("status") == "ok"
         self._table.append(
             parse_export_lines(lines).withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemeter.functions.clock import period_start
+from ridemeter.functions.clock import period_start, utc_date
 from ridemeter.functions.fares import abs_deviation
 from ridemeter.models.fare import ANOMALY_RMSES, fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
@@ -14,7 +14,7 @@ from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.projections import decode_lines
 from ridemeter.operators.windows import WINDOW_SECONDS, closed_until
 from ridemeter.session import materialize
-from ridemeter.sources.stored_table import StoredTable
+from ridemeter.sources.stored_table import StoredTable, partition_values
 from ridemeter.sources.tables import PRICED_AND_TIMED, RideTables
 from ridemeter.streaming.scoring import FARE_COLUMNS
 from ridemeter.streaming.sinks import DRAIN, Trigger, append_to_table, drain, for_each_batch, output_table
@@ -48,7 +48,6 @@ def start_surge_adjustment(
     of the current window into one task. A ride that comes after its window has closed is judged at
     the level that the window closed with.
     """
-    spark = rides.sparkSession
     priced = rides.select(
         "arrival_id",
         "event_time",
@@ -56,39 +55,45 @@ def start_surge_adjustment(
         "fare_amount",
         model.prediction().alias("line_fare"),
     )
-    no_levels = _price_levels(priced).select("window_start", "price_level")
-    waiting = StoredTable(spark, f"{output}/waiting").create(priced.schema)
-    levels = StoredTable(spark, f"{output}/levels").create(no_levels.schema)
-    judged = output_table(spark, output).create(_judge(priced.withColumn("price_level", F.lit(1.0))).schema)
+    return for_each_batch(priced, _SurgeLedger(priced, output).settle, output, trigger)
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
+
+class _SurgeLedger:
+    """The tables of the surge adjustment: waiting rides, levels of closed windows and judged rides."""
+
+    def __init__(self, priced: DataFrame, output: str) -> None:
+        spark = priced.sparkSession
+        self._waiting = StoredTable(spark, f"{output}/waiting").create(priced.schema)
+        self._levels = StoredTable(spark, f"{output}/levels", partition_by="window_date")
+        self._levels.create("window_date date, window_start timestamp, price_level double")
+        self._judged = output_table(spark, output)
+        self._judged.create(_judge(priced.withColumn("price_level", F.lit(1.0))).schema)
+
+    def settle(self, batch: DataFrame, batch_id: int) -> None:
         # The waiting rides are committed last, so a replay finds them as the first attempt did.
-        if waiting.holds_batch(batch_id):
+        if self._waiting.holds_batch(batch_id):
             return
-        unsettled = batch.unionByName(waiting.read())
+        unsettled = batch.unionByName(self._waiting.read())
         windows = materialize(_price_levels(unsettled))
         # The newest ride so far is always among these, as its own window is still open.
-        closing, oldest = windows.agg(
-            F.unix_seconds(closed_until(F.max("newest_time"))), F.unix_seconds(F.min("window_start"))
-        ).first()
+        (closing,) = windows.agg(F.unix_seconds(closed_until(F.max("newest_time")))).first()
         if closing is None:
             return
         is_closed = F.unix_seconds("window_start") + WINDOW_SECONDS <= closing
-        closed = windows.where(is_closed)
-
-        def published() -> DataFrame:
-            return levels.read().where(F.col("window_start") >= F.timestamp_seconds(F.lit(oldest)))
-
-        if not levels.holds_batch(batch_id):
-            newly_closed = closed.join(published(), "window_start", "left_anti")
-            levels.append(newly_closed.select(no_levels.columns), batch_id=batch_id)
-        if not judged.holds_batch(batch_id):
-            in_use = closed.select("window_start", "rides").join(published(), "window_start")
-            leveled = join_summaries(unsettled, in_use, "window_start", size="rides")
-            judged.append(_judge(leveled), batch_id=batch_id)
-        waiting.replace(unsettled.where(~is_closed), batch_id=batch_id)
-
-    return for_each_batch(priced, settle, output, trigger)
+        if not self._judged.holds_batch(batch_id):
+            levels = self._fix_levels(windows.where(is_closed))
+            leveled = join_summaries(unsettled.where(is_closed), levels, "window_start", size="rides")
+            self._judged.append(_judge(leveled), batch_id=batch_id)
+        self._waiting.replace(unsettled.where(~is_closed), batch_id=batch_id)
+
+    def _fix_levels(self, closed: DataFrame) -> DataFrame:
+        """Store a level for each window that has none yet, and return the windows with their stored ones."""
+        closed = closed.withColumn("window_date", utc_date("window_start"))
+        dates = partition_values(closed, F.col("window_date"))
+        known = self._levels.read_partitions(dates)
+        new = closed.join(known, "window_start", "left_anti").select(known.columns)
+        stored = self._levels.upsert(new, ["window_start"]).read_partitions(dates)
+        return closed.select("window_start", "rides").join(stored, "window_start")
 
 
 def _price_levels(rides: DataFrame) -> DataFrame:

@@ -202,7 +202,7 @@ def start_watching(
 
     def keep_and_show(batch: DataFrame, batch_id: int) -> None:
         table.replace_partitions(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), [batch_id])
-        table.read().where(F.col("batch") == batch_id).show(shown_rows, truncate=False)
+        table.read_partitions([batch_id]).show(shown_rows, truncate=False)
 
     return for_each_batch(results, keep_and_show, output, trigger)
 

@@ -1,11 +1,13 @@
 """Loads, merges and repairs can be repeated and done in portions. The damaged files here are made up."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ridemeter.operators.windows import sliding_avg, window_bounds
 from ridemeter.plans.backfills import publish_on_time_trend, repair_trend
-from ridemeter.plans.csv_exports import ExportArchive, lines_of_files, lines_of_folder, parse_export_lines
+from ridemeter.plans.csv_exports import ExportArchive, lines_of_files, parse_export_lines
 from ridemeter.plans.evaluation import compare_saved_models
 from ridemeter.plans.history_upkeep import TripHistory, history_upsert
 from ridemeter.session import overriding
@@ -41,13 +43,16 @@ def test_lines_with_misplaced_quotes_keep_their_rows(spark):
     assert_rows(lines.where("line_no = 6").select("trip_id", "fare_amount", "status"), [("fine", 4, "ok")])
 
 
-def test_files_read_in_blocks_keep_their_line_numbers(spark, tables, tmp_path):
-    files = tables.raw("history_files")
-    for name, content in files.collect():
-        (tmp_path / name).write_bytes(content.encode())
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        from_folder = parse_export_lines(lines_of_folder(spark, str(tmp_path)))
-    assert_same_rows(from_folder, parse_export_lines(lines_of_files(files)))
+def test_folders_read_in_blocks_keep_their_line_numbers_and_load_each_file_once(spark, tables, tmp_path):
+    files, archive = tables.raw("history_files"), ExportArchive(spark, f"{tmp_path}/archive")
+    for folder, count, modified in [("monday", 1, 1e9), ("tuesday", 2, 1e9), ("tuesday", files.count(), 0)]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        for name, content in files.take(count):
+            (tmp_path / folder / name).write_bytes(content.encode())
+            os.utime(tmp_path / folder / name, (modified, modified))
+        with overriding(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+            archive.load_folder(f"{tmp_path}/{folder}")
+    assert_same_rows(archive.lines(), parse_export_lines(lines_of_files(files)).drop("raw_line"))
 
 
 def test_trips_can_be_merged_in_any_portions_and_again(spark, tables, tmp_path):
