@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridemeter.functions.values import finite
+from ridemeter.functions.values import as_column, finite
 
 RIDE_FIELDS = ("trip_id", "driver_id", "distance_km", "fare_amount", "timestamp")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -28,44 +28,47 @@ def encode_json() -> Column:
 
 
 def decode_json(line: Column | str, driver_id_type: str = "int") -> Column:
-    """The struct of a line's five ride fields, or null if the line is not exactly one JSON object.
+    """A struct of a line's five ride fields and ``flawed``, or null if it is not exactly one JSON object.
 
-    A plain from_json ignores whatever follows the first object. So the line is parsed inside an
-    envelope, where leftovers are a second element, an error, or keep ``closed`` from being reached.
+    from_json is lenient in three ways: it ignores whatever follows the first object, reads on after some
+    syntax errors, and keeps an earlier value when a repeated name has the wrong type. None of this can
+    concern a line that parses without error and ends at its first closing brace. The rest are rechecked.
     """
+    line = as_column(line)
     numbers = {"driver_id": driver_id_type, "distance_km": "double", "fare_amount": "double"}
-    fields = ", ".join(f"{name} {numbers.get(name, 'string')}" for name in RIDE_FIELDS)
-    envelope = F.concat(F.lit('{"rides":['), line, F.lit('],"closed":true}'))
-    schema = f"rides array<struct<{fields}>>, closed boolean, flawed string"
+    schema = ", ".join(f"{name} {numbers.get(name, 'string')}" for name in (*RIDE_FIELDS, "flawed"))
+    ends_at_first_brace = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
 
-    def unwrap(parsed: Column) -> Column:
-        ride, flawed = F.get(parsed["rides"], 0), parsed["flawed"]
-        checked = F.when(flawed.isNull(), ride).otherwise(_recheck(ride, flawed, numbers))
-        return F.when(parsed["closed"] & (F.size(parsed["rides"]) == 1), checked)
+    def checked(ride: Column) -> Column:
+        is_plain = ride["flawed"].isNull() & line.startswith("{") & ends_at_first_brace
+        return F.when(is_plain, ride).otherwise(_recheck(ride, line, numbers))
 
-    return _once(F.from_json(envelope, schema, PARSER_OPTIONS), unwrap)
+    return _once(F.from_json(line, schema, PARSER_OPTIONS), checked)
 
 
-def _recheck(ride: Column, envelope: Column, numbers: Mapping[str, str]) -> Column:
-    """What is left of a ``ride`` that was parsed with errors: nothing if one was a syntax error.
+def _recheck(ride: Column, line: Column, numbers: Mapping[str, str]) -> Column:
+    """Null unless ``line`` is one sound object, else its ``ride`` without the ``numbers`` that are mistyped.
 
-    from_json reads on after some syntax errors, and keeps an earlier value when a repeated name has the
-    wrong type. So the ``numbers`` are read again as texts, which cannot cause a type error. A space after
+    The line is parsed again inside an envelope, where leftovers are a second element, an error, or keep
+    ``closed`` from being reached. Numbers are read as texts, so any error is one of syntax. A space after
     each quote marks the values that had quotes, and also comes to precede every name.
     """
-    marked = F.replace(envelope, F.lit('"'), F.lit('" '))
+    marked = F.replace(line, F.lit('"'), F.lit('" '))
+    envelope = F.concat(F.lit('{"rides":['), marked, F.lit('],"closed":true}'))
     fields = ", ".join(f"` {name}` string" for name in numbers)
+    schema = f"rides array<struct<{fields}>>, closed boolean, flawed string"
 
-    def keep_bare_numbers(parsed: Column) -> Column:
-        values = {name: ride[name] for name in RIDE_FIELDS}
+    def confirmed(parsed: Column) -> Column:
+        texts = F.get(parsed["rides"], 0)
+        is_sound = parsed["closed"] & parsed["flawed"].isNull() & (F.size(parsed["rides"]) == 1)
+        kept = ride
         for name, data_type in numbers.items():
-            text = F.get(parsed[" rides"], 0)[f" {name}"]
-            values[name] = F.when(~text.startswith(" ") & text.try_cast(data_type).isNotNull(), ride[name])
-        kept = F.struct(*[value.alias(name) for name, value in values.items()])
-        return F.when(parsed["flawed"].isNull(), kept)
+            text = texts[f" {name}"]
+            is_number = ~text.startswith(" ") & text.try_cast(data_type).isNotNull()
+            kept = kept.withField(name, F.when(is_number, ride[name]))
+        return F.when(is_sound & texts.isNotNull(), kept)
 
-    schema = f"` rides` array<struct<{fields}>>, flawed string"
-    return _once(F.from_json(marked, schema, PARSER_OPTIONS), keep_bare_numbers)
+    return _once(F.from_json(envelope, schema, PARSER_OPTIONS), confirmed)
 
 
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.functions.json_lines import decode_json
+from ridemeter.functions.json_lines import RIDE_FIELDS, decode_json
 from ridemeter.functions.lookup import array_literal
 from ridemeter.functions.values import finite, read_driver_id, read_number, read_time
 
@@ -89,8 +89,9 @@ def parse_json(lines: DataFrame, column: str = "value", driver_id_type: str = "i
     five nulls and ``is_object`` false. As in :func:`flatten_struct`, each line is parsed only once.
     """
     decoded = lines.withColumn("ride", F.explode(F.array(decode_json(column, driver_id_type))))
-    fields = decoded.select(*lines.columns, "ride.*", F.isnotnull("ride").alias("is_object"))
-    return fields.withColumns({name: finite(name) for name in MEASURES})
+    fields = [f"ride.{name}" for name in RIDE_FIELDS]
+    rides = decoded.select(*lines.columns, *fields, F.isnotnull("ride").alias("is_object"))
+    return rides.withColumns({name: finite(name) for name in MEASURES})
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
