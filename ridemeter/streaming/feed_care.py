@@ -166,8 +166,10 @@ def start_unique_scoring(
         with cached(batch):
             keyed = batch.where(identified)
             dates = partition_values(keyed, clock.utc_date("event_time"))
-            seen = table.read_partitions(dates).where(identified).select(ride)
-            unseen = keyed.select(ride).distinct().join(seen, "ride", "left_anti").select("ride.*")
+            offered = keyed.select(ride).distinct()
+            # With the batch on the right, a small one is matched without shuffling the stored rides.
+            seen = table.read_partitions(dates).where(identified).select(ride).join(offered, "ride", "semi")
+            unseen = offered.join(seen, "ride", "anti").select("ride.*")
             table.append(scored(unseen.unionByName(batch.where(~identified))), batch_id=batch_id)
 
     return for_each_batch(rides, add_new, output, trigger)

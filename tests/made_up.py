@@ -131,6 +131,26 @@ def bare_rows():
     return {"ride_history": [("t", "1", "4", fare, str(at(clock))) for clock, fare in fares.items()]}
 
 
+def tariff_rows():
+    """Three weeks of rides priced by a known bent tariff with a rush hour, and a few unusable ones."""
+    rides = [
+        (km, min(4 + 3 * km, 24 + km) * (1.5 if hour == 18 and day % 7 not in (1, 2) else 1), time)
+        for day in range(1, 22)
+        for hour in (3, 12, 18)
+        for km in (2, 5, 10, 30)
+        for time in [at(f"{hour:02}:10:00", day)] * 3
+    ]
+    noon = at("12:00:00", day=20)
+    odd = [(math.nan, 9, noon), (5, math.inf, noon), (5, -19, noon), (5, 19, None), (None, None, None)]
+    return {
+        "ride_history": [("t", "1", *map(str, ride)) for ride in rides if ride[2].day < 8],
+        "ride_events": [
+            (number, ride[2] or noon, "t", 1, *ride)
+            for number, ride in enumerate([*[ride for ride in rides if ride[2].day >= 8], *odd])
+        ],
+    }
+
+
 def _arrow_table(schema, rows):
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 

@@ -14,7 +14,7 @@ from ridemeter.plans.suspicion import rank_suspicious_rides, ride_anomaly_rankin
 from ridemeter.plans.validation import fare_model_bootstrap, fare_model_cross_validation
 from ridemeter.sources.tables import PRICED, PRICED_AND_TIMED, RideTables
 from tests.comparing import assert_rows, assert_same_rows, frame, rides_having
-from tests.made_up import at, table
+from tests.made_up import at, table, tariff_rows, write_tables
 
 PRICES = "distance_km double, fare_amount double"
 
@@ -174,6 +174,13 @@ def test_the_price_curve_also_wins_when_other_days_are_held_out(spark, table_fol
     assert errors.predicted_fare < 0.9 * errors.line_fare
 
 
+def test_the_price_curve_recovers_a_known_tariff(spark, tmp_path):
+    scored = frame(fare_models.fare_nonlinear_model(spark, write_tables(tmp_path, **tariff_rows())))
+    paid = scored[scored.fare_amount > 0]
+    assert len(paid) > 50
+    np.testing.assert_allclose(paid.predicted_fare, paid.fare_amount, rtol=0.05)
+
+
 def test_held_out_fares_affect_no_prediction(spark, table_folders, tmp_path):
     rides = RideTables(spark, table_folders["awkward"]).events(*PRICED_AND_TIMED)
     changed = F.expr("if(pmod(floor(unix_seconds(event_time) / 86400), 5) = 0, 999, fare_amount)")

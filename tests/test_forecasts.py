@@ -8,7 +8,7 @@ from ridemeter.plans.forecasts import forecast_day_ahead, trend_cyclic_model, tr
 from ridemeter.plans.smoothing import smooth_fares, trend_exponential_smoothing
 from ridemeter.sources.tables import TIMED_FARE, RideTables
 from tests.comparing import assert_rows, assert_same_frames, assert_same_rows, frame, rides_having
-from tests.made_up import at, table
+from tests.made_up import at, table, tariff_rows, write_tables
 
 
 def test_the_daily_curve_equals_a_fit_on_single_rides(spark, data_dir):
@@ -69,6 +69,11 @@ def test_the_day_ahead_forecast_beats_the_mean_of_known_fares(spark, table_folde
     assert error(hours.forecast_fare) < 0.9 * error(plain)
 
 
+def test_the_day_ahead_forecast_learns_a_rush_hour_that_weekends_lack(spark, tmp_path):
+    hours = frame(trend_day_ahead_forecast(spark, write_tables(tmp_path, **tariff_rows()))).query("rides > 0")
+    assert (hours.forecast_fare - hours.avg_fare).pow(2).mean() < 0.1 * hours.avg_fare.var()
+
+
 def test_later_fares_leave_a_forecast_unchanged(spark, table_folders):
     tables = RideTables(spark, table_folders["awkward"])
     events, midnight = tables.events(), F.expr("TIMESTAMP '2025-03-10 00:00:00Z'")

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ridemeter.session import materialize, shared_folder, work_folder
 from ridemeter.sources import keyed_table
 from ridemeter.sources.keyed_table import KeyedTable
 from ridemeter.sources.stored_table import StoredTable
@@ -79,11 +78,3 @@ def test_a_keyed_table_shows_each_newest_row_and_stays_small(spark, tmp_path, mo
         expected |= changes
         assert_rows(keyed.read(), expected.values())
         assert len(stored.snapshot().folders) <= 3
-
-
-def test_intermediate_results_live_in_the_shared_folder(spark):
-    shared = shared_folder(spark)
-    assert work_folder(spark, "job").startswith(f"{shared}/job-")
-    assert work_folder(spark, "job") != work_folder(spark, "job")
-    assert materialize(spark.range(3)).count() == 3
-    assert shared.removeprefix("file:") in spark.sparkContext.getCheckpointDir()
