@@ -2,28 +2,24 @@
 
 A residual is modelled as a driver's effect plus a clock hour's effect. Given the hour effects, every
 driver's effect is a shrunken mean, so only the hour effects are searched for, by conjugate gradients.
-They are the model's parameters, 8,760 per year of rides. Drivers, whose number grows with the data,
-stay distributed, and each step is one pass over their counts per hour.
+Each step is one pass over the counts per driver and hour. Drivers and hours both stay in tables, so
+there may be any number of either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemeter.functions import clock
-from ridemeter.functions.lookup import array_literal, small_table
+from ridemeter.functions.fares import total
+from ridemeter.operators.joins import join_summaries
 from ridemeter.session import cached, materialize
 
 # The weight of the sum of squared driver effects. It pulls drivers with few rides towards 0.
 PENALTY = 10
 # The greatest error left in any driver's effect.
 TOLERANCE = 0.005
-# More than a century of hours. It bounds what is broadcast and each driver's list of hours.
-MAX_HOURS = 1_000_000
 
 
 def fit_driver_effects(rides: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -31,71 +27,65 @@ def fit_driver_effects(rides: DataFrame, penalty: float = PENALTY) -> DataFrame:
 
     Every row must have a ``driver_id``, an ``event_time`` and a ``residual``.
     """
-    rides = rides.withColumn("hour", clock.period_number("event_time", clock.HOUR))
-    sums = [F.count("*").alias("rides"), F.sum("residual").alias("total")]
-    hours = rides.groupBy("hour").agg(*sums).take(MAX_HOURS + 1)
-    if len(hours) > MAX_HOURS:
-        raise ValueError(f"The rides fall in more than {MAX_HOURS:,} different hours")
-    hour_rides = np.array([hour.rides for hour in hours], dtype=float)
-    hour_totals = np.array([hour.total for hour in hours], dtype=float)
-    slots = small_table(rides.sparkSession, enumerate(row.hour for row in hours), "slot int, hour bigint")
-
-    # Counting per hour first spreads a busy driver's rides over many tasks.
-    drivers = materialize(
-        rides.join(F.broadcast(slots), "hour")
-        .groupBy("driver_id", "slot")
-        .agg(*sums)
-        .groupBy("driver_id")
-        .agg(
-            F.sum("rides").alias("rides"),
-            F.sum("total").alias("total"),
-            F.collect_list(F.struct("slot", "rides")).alias("worked"),
+    # This leaves even a fleet account with a single row per hour.
+    cells = materialize(
+        rides.groupBy("driver_id", clock.period_number("event_time", clock.HOUR).alias("hour")).agg(
+            F.count("*").alias("rides"), F.sum("residual").alias("total")
         )
     )
-
-    def shrunk(amount: Column) -> Column:
-        return amount / (F.col("rides") + penalty)
-
-    def spread_over_hours(per_ride: Column) -> np.ndarray:
-        """For each hour, the sum of a driver's value over the hour's rides."""
-        shares = drivers.select(per_ride.alias("value"), "worked").select("value", F.inline("worked"))
-        by_slot = shares.groupBy("slot").agg(F.expr("sum(value * rides)"))
-        return np.array([amount for _, amount in sorted(by_slot.collect())], dtype=float)
-
-    with cached(drivers):
-        # An imbalance in the hours' equations moves no driver by more than its size / penalty.
-        hour_effects = _conjugate_gradients(
-            lambda effects: hour_rides * effects - spread_over_hours(shrunk(_hours_part(effects))),
-            target=hour_totals - spread_over_hours(shrunk(F.col("total"))),
-            diagonal=hour_rides,
-            tolerance=TOLERANCE * penalty,
+    # Laid out like this once, the cells need no shuffle and no sort in any step.
+    by_driver = cells.repartition(max(cells.rdd.getNumPartitions(), 1), "driver_id")
+    with cached(by_driver.sortWithinPartitions("driver_id")) as laid_out:
+        hours = _hour_effects(laid_out, penalty)
+
+    count = F.sum("rides")
+    return (
+        join_summaries(cells, hours, "hour", size="hour_rides")
+        .groupBy("driver_id")
+        .agg(
+            count.alias("rides"),
+            (F.sum("total") / count).alias("mean_residual"),
+            (F.expr("sum(total - rides * effect)") / (count + penalty)).alias("driver_effect"),
         )
-    return drivers.select(
-        "driver_id",
-        "rides",
-        (F.col("total") / F.col("rides")).alias("mean_residual"),
-        shrunk(F.col("total") - _hours_part(hour_effects)).alias("driver_effect"),
     )
 
 
-def _hours_part(hour_effects: np.ndarray) -> Column:
-    """The sum of the hour effects over a driver's rides."""
-    effects = array_literal(hour_effects.tolist(), "double")
-    return F.aggregate(
-        "worked", F.lit(0.0), lambda part, hour: part + hour["rides"] * F.get(effects, hour["slot"])
+def _hour_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    """Each hour's ``effect``, and the ``imbalance`` of residuals that no effect accounts for yet."""
+    hours = materialize(
+        cells.withColumn("imbalance", _left_by_driver(F.col("total"), penalty))
+        .groupBy("hour")
+        .agg(F.sum("rides").alias("hour_rides"), F.sum("imbalance").alias("imbalance"))
     )
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Solve ``multiply(x) = target`` until the absolute errors add up to at most ``tolerance``."""
-    solution, error = np.zeros_like(target), target
-    direction = error / diagonal
-    while np.abs(error).sum() > tolerance:
-        size = error @ (error / diagonal)
-        change = multiply(direction)
-        step = size / (direction @ change)
-        solution, error = solution + step * direction, error - step * change
-        direction = error / diagonal + direction * (error @ (error / diagonal)) / size
-    return solution
+    imbalance, direction, relief = F.col("imbalance"), F.col("direction"), F.col("relief")
+    per_ride = imbalance / F.col("hour_rides")
+    progress = [total(F.abs(imbalance)), F.sum(imbalance * per_ride)]
+
+    hours = hours.withColumns({"effect": F.lit(0.0), "direction": per_ride})
+    length, remaining, squares = hours.agg(F.count("*"), *progress).first()
+    # What remains can move no driver by more than its size / penalty.
+    while remaining > TOLERANCE * penalty:
+        hours = materialize(_with_relief(hours, length, cells, penalty))
+        step = squares / hours.agg(F.sum(direction * relief)).first()[0]
+        hours = hours.withColumns(
+            {"effect": F.col("effect") + direction * step, "imbalance": imbalance - relief * step}
+        ).drop("relief")
+        earlier_squares = squares
+        remaining, squares = hours.agg(*progress).first()
+        hours = hours.withColumn("direction", per_ride + direction * (squares / earlier_squares))
+    return hours
+
+
+def _with_relief(hours: DataFrame, length: int, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add by how much each hour's imbalance falls if all hour effects move by their ``direction``."""
+    directions = hours.select("hour", "hour_rides", "direction")
+    moved = join_summaries(cells, directions, "hour", size="hour_rides", length=length)
+    shares = moved.select("hour", _left_by_driver(F.expr("rides * direction"), penalty).alias("relief"))
+    both = hours.unionByName(shares, allowMissingColumns=True)
+    return both.groupBy("hour").agg(*[F.sum(name).alias(name) for name in both.drop("hour").columns])
+
+
+def _left_by_driver(amount: Column, penalty: float) -> Column:
+    """What is left of a cell's ``amount`` once its driver's shrunken mean is taken from each ride."""
+    driver = Window.partitionBy("driver_id")
+    return amount - F.col("rides") * F.sum(amount).over(driver) / (F.sum("rides").over(driver) + penalty)

@@ -14,16 +14,19 @@ from ridemeter.session import BROADCAST_ROWS, materialize
 MAX_INLINE_VERSIONS = 10_000
 
 
-def join_summaries(rows: DataFrame, summaries: DataFrame, key: str, size: str) -> DataFrame:
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, key: str, size: str, length: int | None = None
+) -> DataFrame:
     """Inner join to a materialized table with one row per ``key``, whose ``size`` counts its rows.
 
     A table within the broadcast limit is broadcast. Of a longer one only the busy keys are, and the
-    other keys, each with a small share of the rows, are joined by a shuffle.
+    other keys, each with a small share of the rows, are joined by a shuffle. A caller that has already
+    counted the table passes its ``length``.
     """
     limit = BROADCAST_ROWS.get(rows.sparkSession)
-    keys, all_rows = summaries.agg(F.count("*"), F.sum(size)).first()
-    if keys <= limit:
+    if (summaries.count() if length is None else length) <= limit:
         return rows.join(F.broadcast(summaries), key)
+    (all_rows,) = summaries.agg(F.sum(size)).first()
     # Fewer than `limit` keys can each hold more than this share of the rows.
     busy = summaries.where(F.col(size) > all_rows / limit)
     quiet_rows = rows.join(F.broadcast(busy.select(key)), key, "left_anti")

@@ -1,20 +1,18 @@
-"""Exponential smoothing of the 5-minute fare series.
-
-Each level depends on the one before, yet days can be smoothed side by side: a day's closing level is
-a linear function of its opening level. Only these functions, one per day, are chained in order.
-"""
+"""Exponential smoothing of the 5-minute fare series."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.clock import utc_date
+from ridemeter.functions.clock import period_number
+from ridemeter.functions.fares import total
 from ridemeter.functions.lookup import array_literal
 from ridemeter.models.linear import NOISE
-from ridemeter.operators.windows import fare_series
+from ridemeter.operators.recurrences import with_levels
+from ridemeter.operators.windows import WINDOW_SECONDS, fare_series
 from ridemeter.session import materialize
 from ridemeter.sources.tables import TIMED_FARE, RideTables
 
@@ -28,67 +26,32 @@ def smooth_fares(rides: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFram
     """
     trials = materialize(smooth_series(fare_series(rides), alphas))
     error = F.col("avg_fare") - F.col("forecast_fare")
-    errors = dict(trials.groupBy("alpha").agg(F.sum(error * error).alias("squares")).dropna().collect())
+    # Otherwise rounding would break the tie between all weights on a constant series.
+    is_real = F.abs(error) > NOISE * F.abs("avg_fare")
+    errors = dict(trials.groupBy("alpha").agg(total(F.when(is_real, error * error))).collect())
     least = min(errors.values(), default=0.0)
     best = min(alpha for alpha in alphas if errors.get(alpha, 0.0) <= least * (1 + NOISE))
     return trials.where(F.col("alpha") == best)
 
 
 def smooth_series(series: DataFrame, alphas: Sequence[float]) -> DataFrame:
-    """One row per window and weight, with the level after the window and the one before it."""
-    alpha = F.col("alpha")
-
-    def smooth(level: Column, window: Column) -> Column:
-        fare = window["avg_fare"]
-        return F.coalesce(level + alpha * (fare - level), fare)
-
-    def cross_day(level: Column, day: Column) -> Column:
-        inherited = day["memory"] * (level - day["first_fare"])
-        return day["fresh_close"] + F.coalesce(inherited, F.lit(0.0))
-
-    no_level = F.lit(None).cast("double")
-    days = materialize(
-        series.groupBy(utc_date("window_start").alias("date")).agg(
-            F.sort_array(F.collect_list(F.struct("window_start", "avg_fare"))).alias("windows")
-        )
-    ).withColumn("alpha", F.explode(array_literal(alphas, "double")))
-
-    day = F.struct(
-        "date",
-        F.col("windows")[0]["avg_fare"].alias("first_fare"),
-        F.aggregate("windows", no_level, smooth).alias("fresh_close"),
-        F.pow(1 - alpha, F.size("windows")).alias("memory"),
-    )
-    calendars = days.groupBy("alpha").agg(F.sort_array(F.collect_list(day)).alias("days"))
-    openings = _step_through(calendars, "days", no_level, cross_day).select(
-        "alpha", "item.date", F.col("before").alias("opening")
+    """One row per 5-minute window and weight, with the level after the window and the one before it."""
+    series = materialize(series.select("window_start", "avg_fare"))
+    number = period_number("window_start", WINDOW_SECONDS)
+    first, last = series.agg(F.zeroifnull(F.min(number)), F.zeroifnull(F.max(number))).first()
+
+    is_first = number == first
+    weight = F.when(is_first, 1.0).otherwise(F.col("alpha"))
+    steps = series.withColumn("alpha", F.explode(array_literal(alphas, "double"))).withColumns(
+        {"place": number - first, "memory": 1 - weight, "gain": weight * F.col("avg_fare")}
     )
-    opened = days.join(openings, ["alpha", "date"])
-    return _step_through(opened, "windows", F.col("opening"), smooth).select(
-        "item.window_start",
-        "item.avg_fare",
+    return with_levels(steps, "alpha", last - first).select(
+        "window_start",
+        "avg_fare",
         "alpha",
-        F.col("after").alias("smoothed_fare"),
-        F.col("before").alias("forecast_fare"),
-    )
-
-
-def _step_through(
-    rows: DataFrame, items: str, start: Column, step: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """One row per ``item`` of an array, with ``alpha`` and the level ``before`` and ``after`` it."""
-
-    def extend(levels: Column, item: Column) -> Column:
-        return F.concat(levels, F.array(step(F.element_at(levels, -1), item)))
-
-    count = F.size(items)
-    steps = F.arrays_zip(
-        F.col(items).alias("item"),
-        F.slice("levels", 1, count).alias("before"),
-        F.slice("levels", 2, count).alias("after"),
+        F.col("level_after").alias("smoothed_fare"),
+        F.when(~is_first, F.col("level_before")).alias("forecast_fare"),
     )
-    stepped = rows.withColumn("levels", F.aggregate(items, F.array(start), extend))
-    return stepped.select("alpha", F.inline(steps).alias("item", "before", "after"))
 
 
 def trend_exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
