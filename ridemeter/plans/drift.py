@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions import clock
+from ridemeter.functions.fares import distance_band
 from ridemeter.functions.lookup import small_table
+from ridemeter.functions.values import clamp
 from ridemeter.models.fare import fit_fare_model
 from ridemeter.models.linear import LinearModel
+from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.ordered import running_total
 from ridemeter.operators.projections import MEASURES
 from ridemeter.operators.quantiles import exact_quantile, with_positions
@@ -66,32 +70,127 @@ def ride_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_level_shift(rides: DataFrame, model: LinearModel) -> DataFrame:
-    """The hour that best divides the residuals into two levels; no row for fewer than two hours.
-
-    The split with the least squared error within its sides is the one with the most between them,
-    and that follows from running counts and sums.
-    """
+    """The hour that best divides the residuals into two levels; no row for fewer than two hours."""
     hours = materialize(
         rides.groupBy(clock.period_start("event_time", clock.HOUR).alias("shift_time")).agg(
             F.count("*").alias("rides"), F.sum(model.residual()).alias("total")
         )
     )
-    splits = (
-        running_total(hours, [], ["shift_time"], rides=F.col("rides"), total=F.col("total"))
+    return _splits(hours, [], "shift_time").orderBy(_separation().desc(), "shift_time").limit(1)
+
+
+def _splits(periods: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
+    """Rides and mean residual before and from each ``start``, given a period's ``rides`` and ``total``."""
+    return (
+        running_total(periods, keys, [start], rides=F.col("rides"), total=F.col("total"))
         .where("rides_before > 0")
         .selectExpr(
-            "shift_time",
+            *keys,
+            start,
             "rides_before",
             "rides_overall - rides_before AS rides_after",
             "total_before / rides_before AS residual_before",
             "(total_overall - total_before) / (rides_overall - rides_before) AS residual_after",
         )
     )
-    separation = F.expr("pow(residual_after - residual_before, 2) * (double(rides_before) * rides_after)")
-    return splits.orderBy(separation.desc(), "shift_time").limit(1)
+
+
+def _separation() -> Column:
+    """Of a group's splits, the one where this is greatest has the least squared error within its sides."""
+    return F.expr("pow(residual_after - residual_before, 2) * (double(rides_before) * rides_after)")
 
 
 def fare_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hour at which the price level changed, from which on the fare model is stale."""
     tables = RideTables(spark, data_dir)
     return find_level_shift(tables.events(*PRICED_AND_TIMED), fit_fare_model(tables.history()))
+
+
+def find_markup_shifts(rides: DataFrame, model: LinearModel, min_rides: int = 10) -> DataFrame:
+    """For each driver, the date that best divides the driver's residuals into two levels.
+
+    Residuals are limited to the training error, so that one gross fare makes no shift, and taken against
+    their date's mean over all drivers, so that a city-wide price change makes none either. Both sides
+    need ``min_rides``. ``z_score`` is the shift in standard errors; as the best of many dates is chosen,
+    it takes about 4 to mean something.
+    """
+    residual = clamp(model.residual(), -model.rmse, model.rmse)
+    days = materialize(
+        rides.groupBy("driver_id", clock.utc_date("event_time").alias("shift_date")).agg(
+            F.count("*").alias("rides"),
+            F.sum(residual).alias("total"),
+            F.sum(residual * residual).alias("squares"),
+        )
+    )
+    city = materialize(
+        days.groupBy("shift_date").agg(
+            *[F.sum(name).alias(f"city_{name}") for name in ("rides", "total", "squares")]
+        )
+    )
+    scatter = F.sum(F.expr("city_squares - city_total * city_total / city_rides"))
+    (variance,) = city.agg(scatter / F.sum("city_rides")).first()
+    relative = join_summaries(days, city, "shift_date", size="city_rides").selectExpr(
+        "driver_id", "shift_date", "rides", "total - rides * city_total / city_rides AS total"
+    )
+
+    splits = _splits(relative, ["driver_id"], "shift_date")
+    best = F.min_by(F.struct(*splits.columns), F.struct(-_separation(), "shift_date"))
+    standard_error = F.sqrt(F.lit(variance) * F.expr("1 / rides_before + 1 / rides_after"))
+    return (
+        splits.where(F.least("rides_before", "rides_after") >= min_rides)
+        .groupBy("driver_id")
+        .agg(best.alias("best"))
+        .select("best.*")
+        .withColumn("z_score", F.try_divide(F.expr("residual_after - residual_before"), standard_error))
+    )
+
+
+def driver_markup_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the date from which each driver charged differently, as after tampering with a meter."""
+    tables = RideTables(spark, data_dir)
+    rides = tables.events("driver_id", *PRICED_AND_TIMED)
+    return find_markup_shifts(rides, fit_fare_model(tables.history()))
+
+
+def decompose_fare_change(rides: DataFrame, history: DataFrame, band_km: int = 2) -> DataFrame:
+    """Split the difference between each date's mean fare and that of ``history`` into three parts.
+
+    The date's rides are priced at history's mean fares, first by distance band and then by band and hour
+    of day. The first step is the ``distance_effect``, the second the ``timing_effect``, and what is left
+    the ``price_effect``. Where history has no such rides, its next broader mean stands in.
+    """
+
+    def cells(source: DataFrame, *keys: Column) -> DataFrame:
+        return source.groupBy(
+            *keys, distance_band(band_km).alias("band"), clock.hour_of_day("event_time").alias("hour")
+        ).agg(F.count("*").alias("rides"), F.avg("fare_amount").alias("fare"))
+
+    def mean(fare: Column) -> Column:
+        return F.sum(fare * F.col("rides")) / F.sum("rides")
+
+    # At most one row per band and hour of day, so it can be broadcast.
+    past = materialize(cells(history))
+    paid = mean(F.col("fare"))
+    usual = F.lit(past.agg(paid).first()[0]).cast("double")
+    by_distance = mean(F.coalesce("band_fare", usual))
+    by_distance_and_hour = mean(F.coalesce("cell_fare", "band_fare", usual))
+    return (
+        cells(rides, clock.utc_date("event_time").alias("event_date"))
+        .join(F.broadcast(past.groupBy("band").agg(paid.alias("band_fare"))), "band", "left")
+        .join(F.broadcast(past.selectExpr("band", "hour", "fare AS cell_fare")), ["band", "hour"], "left")
+        .groupBy("event_date")
+        .agg(
+            F.sum("rides").alias("rides"),
+            paid.alias("avg_fare"),
+            usual.alias("history_avg_fare"),
+            (by_distance - usual).alias("distance_effect"),
+            (by_distance_and_hour - by_distance).alias("timing_effect"),
+            (paid - by_distance_and_hour).alias("price_effect"),
+        )
+    )
+
+
+def fare_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a day's mean fare moved because rides were longer, at other hours, or dearer."""
+    tables = RideTables(spark, data_dir)
+    return decompose_fare_change(tables.events(*PRICED_AND_TIMED), tables.history(*PRICED_AND_TIMED))

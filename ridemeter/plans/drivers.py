@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions import line_fit
+from ridemeter.functions import clock, line_fit
+from ridemeter.functions.fares import LAST_BAND_KM
 from ridemeter.models.effects import fit_driver_effects
 from ridemeter.models.fare import ANOMALY_RMSES, fit_fare_model
 from ridemeter.models.linear import LinearModel
@@ -22,6 +23,8 @@ from ridemeter.sources.tables import PRICED, PRICED_AND_TIMED, RideTables
 RIDE_ORDER = ("event_time", "arrival_id")
 # A baseline that varies by less than a cent would make any small change look extreme.
 MIN_BASELINE_SD = 0.01
+# No car covers a kilometre faster, which is 120 km/h.
+LEAST_SECONDS_PER_KM = 30
 
 
 def score_drivers(rides: DataFrame, model: LinearModel) -> DataFrame:
@@ -146,3 +149,38 @@ def driver_and_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     residual = fit_fare_model(tables.history()).residual()
     rides = tables.events("driver_id", *PRICED_AND_TIMED)
     return fit_driver_effects(rides.withColumn("residual", residual))
+
+
+def shared_accounts(rides: DataFrame) -> DataFrame:
+    """The drivers whose rides no single car could have driven, with the ``fewest_cars`` that could.
+
+    A ride is under way from its time for as long as its distance takes at top speed, and a repeated
+    delivery of it counts once. Distance beyond the last band adds no time, as it may come from a broken
+    odometer. ``overlapping_rides`` began while another one was under way.
+    """
+    driven = rides.where("distance_km > 0").select("driver_id", "trip_id", "event_time", "distance_km")
+    start = F.unix_seconds("event_time")
+    end = start + F.ceil(F.least("distance_km", F.lit(LAST_BAND_KM)) * LEAST_SECONDS_PER_KM)
+    starts, ends = F.count_if(F.col("edge") == 0), F.count_if(F.col("edge") == 1)
+    seconds = materialize(
+        driven.distinct()
+        .select("driver_id", F.posexplode(F.array(start, end)).alias("edge", "second"))
+        .groupBy("driver_id", "second")
+        .agg(starts.alias("starts"), (starts - ends).alias("change"))
+    )
+    under_way = F.col("cars_before") + F.col("change")
+    return (
+        running_total(seconds, ["driver_id"], ["second"], cars=F.col("change"))
+        .groupBy("driver_id")
+        .agg(
+            F.sum("starts").alias("rides"),
+            F.sum(F.when(under_way > 1, F.col("starts"))).alias("overlapping_rides"),
+            F.max(under_way).alias("fewest_cars"),
+        )
+        .where("fewest_cars > 1")
+    )
+
+
+def shared_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find driver ids that stand for several cars, whose runs and baselines describe no one person."""
+    return shared_accounts(RideTables(spark, data_dir).events("driver_id", "distance_km", "event_time"))

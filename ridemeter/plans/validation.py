@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +116,36 @@ def fare_model_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward(tables.events(*PRICED_AND_TIMED), fit_fare_model(tables.history()))
 
 
+def study_training_spans(
+    rides: DataFrame, history: DataFrame, spans: Sequence[int] = (1, 2, 4, 7, 14, 28)
+) -> DataFrame:
+    """For each span, the line fitted on so many of history's latest dates and its error on later ``rides``.
+
+    Only dates with rides count, and a span longer than the history takes all of it. Each table is read
+    once, however many spans are tried. ``test_rmse`` is null without later rides.
+    """
+    by_date = history.groupBy(clock.period_number("event_time", clock.DAY).alias("day"))
+    latest = by_date.agg(Moments.aggregate(PRICED)).orderBy(F.desc("day")).take(max(spans))
+    dates = [Moments.from_row(PRICED, summary) for _, summary in latest]
+    lines = {span: Moments.pool(dates[:span]).fit(FARE) for span in spans if dates}
+    test = Moments.of(rides, PRICED)
+    rows = [
+        (span, line.observations, line.intercept, line.slope, line.rmse, test.rmse(line) if test else None)
+        for span, line in lines.items()
+    ]
+    schema = (
+        "span_days int, train_rides bigint, intercept double, slope double, "
+        "train_rmse double, test_rmse double"
+    )
+    return small_table(rides.sparkSession, rows, schema)
+
+
+def training_span_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many days of history the fare model needs before older ones stop helping."""
+    tables = RideTables(spark, data_dir)
+    return study_training_spans(tables.events(*PRICED), tables.history(*PRICED_AND_TIMED))
+
+
 def bootstrap_errors(rides: DataFrame, resamples: int = 200, seed: int = 0) -> DataFrame:
     """The fare line's two coefficients with their standard errors. No rows if distance never varies."""
     moments = Moments.of(rides, PRICED)

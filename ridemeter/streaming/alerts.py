@@ -1,4 +1,4 @@
-"""Judging streamed rides: alerts, and deviations that allow for city-wide surges."""
+"""Judging the stream: alerts on rides and on windows, and deviations that allow for city-wide surges."""
 
 from __future__ import annotations
 
@@ -10,15 +10,26 @@ from ridemeter.functions.clock import period_start, utc_date
 from ridemeter.functions.fares import abs_deviation
 from ridemeter.models.fare import ANOMALY_RMSES, fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
+from ridemeter.models.trend import fit_trend_model
 from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.projections import decode_lines
-from ridemeter.operators.windows import WINDOW_SECONDS, closed_until
+from ridemeter.operators.windows import (
+    WINDOW_SECONDS,
+    WINDOW_SIZE,
+    closed_until,
+    time_features,
+    watermark_finalize,
+    window_bounds,
+)
 from ridemeter.session import materialize
 from ridemeter.sources.stored_table import StoredTable, partition_values
-from ridemeter.sources.tables import PRICED_AND_TIMED, RideTables
+from ridemeter.sources.tables import PRICED_AND_TIMED, TIMED_FARE, RideTables
 from ridemeter.streaming.scoring import FARE_COLUMNS
 from ridemeter.streaming.sinks import DRAIN, Trigger, append_to_table, drain, for_each_batch, output_table
 
+# Fares are never taken to vary by less than a cent, so that a window of equal fares can be judged too.
+MIN_FARE_SD = 0.01
+
 
 def start_fare_alerts(
     lines: DataFrame, model: LinearModel, output: str, trigger: Trigger = DRAIN
@@ -39,6 +50,47 @@ def fare_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain(start_fare_alerts, tables.raw_stream("ride_feed"), fit_fare_model(tables.history()))
 
 
+def start_trend_alerts(
+    lines: DataFrame,
+    model: LinearModel,
+    output: str,
+    trigger: Trigger = DRAIN,
+    threshold: float = 3,
+    min_rides: int = 10,
+) -> StreamingQuery:
+    """Append each closed 5-minute window whose mean fare is further from the trend than chance explains.
+
+    The gap is measured in standard errors of the window's mean, so a quiet night needs a wider one than a
+    rush hour. Windows do not overlap here, or one event would raise five alerts.
+    """
+    rides = decode_lines(lines).select(*TIMED_FARE)
+    windows = watermark_finalize(rides).groupBy(F.window("event_time", WINDOW_SIZE))
+    count, spread = F.count("fare_amount"), F.greatest(F.stddev_samp("fare_amount"), F.lit(MIN_FARE_SD))
+    means = windows.agg(
+        count.alias("rides"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.try_divide(spread, F.sqrt(count)).alias("std_error"),
+    )
+    alerts = (
+        time_features(window_bounds(means))
+        .select(
+            "window_start",
+            "rides",
+            "avg_fare",
+            model.prediction().alias("predicted_avg_fare"),
+            (model.residual() / F.col("std_error")).alias("z_score"),
+        )
+        .where((F.col("rides") >= min_rides) & (F.abs("z_score") > threshold))
+    )
+    return append_to_table(alerts, output, trigger)
+
+
+def trend_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert as soon as a window's mean fare departs clearly from the trend model."""
+    tables = RideTables(spark, data_dir)
+    return drain(start_trend_alerts, tables.raw_stream("ride_feed"), fit_trend_model(tables.history()))
+
+
 def start_surge_adjustment(
     rides: DataFrame, model: LinearModel, output: str, trigger: Trigger = DRAIN
 ) -> StreamingQuery:
