@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemeter.catalog import purpose, table_jobs
 from ridemeter.models.fare import FARE
-from ridemeter.models.registry import load_model
+from ridemeter.models.registry import as_mllib_model, load_model
+from ridemeter.models.robust import MAX_REFITS
 from ridemeter.models.trend import TREND
-from ridemeter.operators.projections import type_history
-from ridemeter.plans.backfills import backfill_fares, backfill_trend
+from ridemeter.operators.projections import having, type_history
+from ridemeter.plans import backfills
 from ridemeter.plans.csv_exports import ExportArchive
+from ridemeter.plans.deliveries import count_from_sketches, store_daily_sketches
+from ridemeter.plans.drivers import publish_driver_lines
+from ridemeter.plans.fare_models import train_huber_line, train_trimmed_line
 from ridemeter.plans.history_upkeep import TripHistory, check_history
 from ridemeter.plans.training import refresh_fare_model, train_fare_model, train_trend_model
 from ridemeter.session import build_session
 from ridemeter.sources.feed import DEFAULT_HOST, DEFAULT_PORT, json_lines_feed
 from ridemeter.sources.history import open_history
-from ridemeter.sources.tables import RideTables, open_events
+from ridemeter.sources.stored_table import StoredTable
+from ridemeter.sources.tables import PRICED, RideTables, open_events
 from ridemeter.streaming.scoring import JobSettings, start_fare_job, start_trend_job
 from ridemeter.streaming.services import SERVICES, start_service
 from ridemeter.streaming.sinks import DRAIN, Trigger
@@ -35,7 +40,10 @@ LOCATIONS = {
     "rejected": "where the history rows that cannot be trained on are written",
     "exports": "a folder of CSV files, each with its own header",
     "tables": "a folder of ride tables, such as ride_history.parquet",
+    "table": "a table that another command wrote, such as the folder `table` in a stream's output",
 }
+MODELS = {spec.name: spec for spec in (FARE, TREND)}
+ROBUST_FITS = {"huber": train_huber_line, "trimmed": train_trimmed_line}
 
 
 def list_jobs(_: Namespace) -> None:
@@ -63,6 +71,7 @@ def score(options: Namespace) -> None:
         strict=options.strict,
         refit=options.refit,
         multi_line=options.multi_line,
+        batch_bytes=options.batch_bytes,
         trigger=_trigger(options),
     )
     start = {"fare": start_fare_job, "trend": start_trend_job}[options.kind]
@@ -71,7 +80,7 @@ def score(options: Namespace) -> None:
 
 def follow(options: Namespace) -> None:
     """Run one of the other streaming jobs on the files that arrive in a folder of ride tables."""
-    tables = RideTables(build_session(), options.tables)
+    tables = RideTables(build_session(), options.tables, options.batch_bytes)
     model_path = options.model or tables.path("saved_models")
     start_service(options.service, tables, model_path, options.output, _trigger(options)).awaitTermination()
 
@@ -82,6 +91,18 @@ def train(options: Namespace) -> None:
     train_model(_history(build_session(), options), options.model, options.rejected).show(truncate=False)
 
 
+def train_robust(options: Namespace) -> None:
+    """Train a fare model that refunds and overcharges cannot drag, and save it for the live jobs."""
+    rides = having(type_history(_history(build_session(), options)), *PRICED)
+    ROBUST_FITS[options.method](rides, options.model).show(MAX_REFITS, truncate=False)
+
+
+def export_model(options: Namespace) -> None:
+    """Write the saved fare or trend model to a new folder that MLlib's LinearRegressionModel loads."""
+    spark = build_session()
+    as_mllib_model(spark, load_model(spark, options.model, MODELS[options.kind])).save(options.output)
+
+
 def refresh(options: Namespace) -> None:
     """Replace the saved fare model if one fitted on the past week does better on the latest day."""
     rides = open_events(build_session(), options.events, "distance_km", "fare_amount")
@@ -92,14 +113,46 @@ def rescore_rides(options: Namespace) -> None:
     """Score archived rides with the saved fare model into a table laid out by date."""
     spark = build_session()
     rides = open_events(spark, options.events, "distance_km")
-    backfill_fares(rides, load_model(spark, options.model, FARE), options.output, options.date)
+    backfills.backfill_fares(rides, load_model(spark, options.model, FARE), options.output, options.date)
 
 
 def rebuild_trend(options: Namespace) -> None:
     """Rebuild the whole sliding trend of archived rides with the saved trend model."""
     spark = build_session()
     rides = open_events(spark, options.events, "event_time")
-    backfill_trend(rides, load_model(spark, options.model, TREND), options.output)
+    backfills.backfill_trend(rides, load_model(spark, options.model, TREND), options.output)
+
+
+def repair_trend(options: Namespace) -> None:
+    """Merge the late ones among archived rides into a trend table, which starts out with the others."""
+    spark = build_session()
+    rides = open_events(spark, options.events, "event_time")
+    if not StoredTable(spark, options.output).exists():
+        backfills.publish_on_time_trend(rides, options.output)
+    backfills.repair_trend(rides, options.output).groupBy("merge_action").count().show()
+
+
+def roll_up(options: Namespace) -> None:
+    """Replace a table of the archived rides' fares per 5 minutes, hour and day."""
+    backfills.roll_up_fares(open_events(build_session(), options.events, "event_time"), options.output)
+
+
+def fit_drivers(options: Namespace) -> None:
+    """Replace a table of one fare line per driver, fitted on archived rides."""
+    publish_driver_lines(open_events(build_session(), options.events, "driver_id", *PRICED), options.output)
+
+
+def count_trips(options: Namespace) -> None:
+    """Add whole days of archived rides to a table of summaries, and show the latest periods' counts."""
+    spark = build_session()
+    store_daily_sketches(open_events(spark, options.events), options.output)
+    count_from_sketches(spark, options.output).orderBy("period_start", ascending=False).show()
+
+
+def compact(options: Namespace) -> None:
+    """Merge the many small files that a stream has added to a table. Stop the stream first."""
+    table = StoredTable(build_session(), options.table)
+    table.replace(table.read())
 
 
 def check(options: Namespace) -> None:
@@ -151,7 +204,7 @@ def build_parser() -> ArgumentParser:
         return added
 
     scoring = command(score, "history", "model")
-    scoring.add_argument("kind", choices=["fare", "trend"])
+    scoring.add_argument("kind", choices=list(MODELS))
     scoring.add_argument(
         "--feed",
         default=f"tcp://{DEFAULT_HOST}:{DEFAULT_PORT}",
@@ -169,13 +222,21 @@ def build_parser() -> ArgumentParser:
         pace = streaming.add_mutually_exclusive_group()
         pace.add_argument("--once", action="store_true", help="process what is waiting, then stop")
         pace.add_argument("--every", default="0 seconds", help="time between batches, such as '1 minute'")
+        streaming.add_argument(
+            "--batch-bytes", type=int, help="read a backlog in batches of this size; windows close in between"
+        )
 
-    command(train, "history", "model", "rejected").add_argument("kind", choices=["fare", "trend"])
+    command(train, "history", "model", "rejected").add_argument("kind", choices=list(MODELS))
+    command(train_robust, "history", "model").add_argument("method", choices=list(ROBUST_FITS))
+    command(export_model, "model", "output").add_argument("kind", choices=list(MODELS))
     command(refresh, "events", "model")
     command(rescore_rides, "events", "model", "output").add_argument(
         "--date", action="append", type=datetime.date.fromisoformat, help="replace only this date; repeatable"
     )
     command(rebuild_trend, "events", "model", "output")
+    for action in (repair_trend, roll_up, fit_drivers, count_trips):
+        command(action, "events", "output")
+    command(compact, "table")
     command(check, "history")
     command(load_exports, "exports", "output")
     command(merge_trips, "history", "events", "output")

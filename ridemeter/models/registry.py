@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.lookup import array_literal
+from ridemeter.functions.lookup import array_literal, small_table
 from ridemeter.functions.values import is_finite
+from ridemeter.models.features import assemble_features
 from ridemeter.models.linear import LinearModel, ModelSpec
 from ridemeter.sources.files import Folder
 from ridemeter.sources.tables import SCHEMAS
@@ -93,6 +94,21 @@ def fit_if_absent(
     return model
 
 
+def as_mllib_model(spark: SparkSession, model: LinearModel) -> LinearRegressionModel:
+    """The same model for programs that score with MLlib, from a vector of its features in their order.
+
+    MLlib cannot be handed coefficients, so it fits the few points that leave it no other choice.
+    """
+    spec = model.spec
+    origin = [0.0] * len(spec.features)
+    points = [(*origin, model.intercept)] + [
+        (*origin[:axis], 1.0, *origin[axis + 1 :], model.intercept + weight)
+        for axis, weight in enumerate(model.coefficients)
+    ]
+    rows = small_table(spark, points, ", ".join(f"{name} double" for name in (*spec.features, spec.label)))
+    return LinearRegression(labelCol=spec.label).fit(assemble_features(rows, spec.features))
+
+
 def _recorded_measures(metadata: str) -> dict[str, float]:
     """The measures in a save's metadata. Saves made by other tools need not have any."""
     try:

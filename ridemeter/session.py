@@ -29,12 +29,13 @@ BROADCAST_ROWS = RowLimit("spark.ridemeter.broadcastRows", 500_000)
 
 
 def build_session(app_name: str = "ridemeter") -> SparkSession:
-    """The running session, or a new one that shows times in UTC. Its size comes from spark-submit."""
+    """The running session, or a new one in UTC and without a web page. Its size comes from spark-submit."""
     if running := SparkSession.getActiveSession():
         return running
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Unlike Spark's default type for times, this one has statistics that let readers skip data.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

@@ -27,25 +27,34 @@ def line_stream_source(spark: SparkSession, format: str = "socket", **options: o
     return spark.readStream.load(format=format, **{**defaults.get(format, {}), **options})
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of the rows in one Parquet file, or in the files that appear under a folder."""
     if Folder(spark, path).is_file():
         # A file stream rejects the path of a single file but accepts a pattern that matches it.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    return spark.readStream.load(path, "parquet", schema, recursiveFileLookup=True, **_pace(batch_bytes))
 
 
-def open_feed(spark: SparkSession, location: str) -> DataFrame:
-    """The lines at ``tcp://host:port``, in a recorded ``*.parquet`` table or in a text folder."""
+def open_feed(spark: SparkSession, location: str, batch_bytes: int | None = None) -> DataFrame:
+    """The lines at ``tcp://host:port``, in a recorded ``*.parquet`` table or in a text folder.
+
+    All waiting files form one batch, so none of their rides is late. ``batch_bytes`` cuts a backlog into
+    batches of about that size, oldest files first. A failure then costs one of them rather than the whole
+    backlog, but windows close between them, as they would have on the live feed.
+    """
     if location.startswith("tcp://"):
         address = urlsplit(location)
         return line_stream_source(
             spark, "socket", host=address.hostname or DEFAULT_HOST, port=address.port or DEFAULT_PORT
         )
     if location.rstrip("/").endswith(".parquet"):
-        return parquet_stream(spark, location, RECORDED_FEED_SCHEMA)
-    return line_stream_source(spark, "text", path=location)
+        return parquet_stream(spark, location, RECORDED_FEED_SCHEMA, batch_bytes)
+    return line_stream_source(spark, "text", path=location, **_pace(batch_bytes))
+
+
+def _pace(batch_bytes: int | None) -> dict[str, int]:
+    return {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
 
 
 def json_lines_feed(rides: DataFrame, path: str) -> None:

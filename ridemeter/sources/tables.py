@@ -37,11 +37,13 @@ class RideTables:
     """Readers for the tables in ``folder``.
 
     Typed readers give null for unreadable and non-finite values, and keep only the rows that have a
-    value in each ``required`` column.
+    value in each ``required`` column. Streams read all waiting files in one batch, so that no row is late,
+    unless ``batch_bytes`` limits a batch's size.
     """
 
     spark: SparkSession
     folder: str
+    batch_bytes: int | None = None
 
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
@@ -51,8 +53,8 @@ class RideTables:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def raw_stream(self, table: str) -> DataFrame:
-        """A table as a stream whose rows are all waiting at the start, so that none is late."""
-        return parquet_stream(self.spark, self.path(table), SCHEMAS[table])
+        """:meth:`raw` as a stream."""
+        return parquet_stream(self.spark, self.path(table), SCHEMAS[table], self.batch_bytes)
 
     def history(self, *required: str) -> DataFrame:
         """The training history, typed."""

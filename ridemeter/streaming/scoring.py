@@ -52,6 +52,7 @@ class JobSettings:
     strict: stop at the first unusable row instead of passing over it.
     refit: train and save a model even if one is saved.
     multi_line: quoted CSV fields may hold line breaks.
+    batch_bytes: work off waiting files in batches of about this size instead of all at once.
     """
 
     history: str
@@ -61,6 +62,7 @@ class JobSettings:
     strict: bool = False
     refit: bool = False
     multi_line: bool = False
+    batch_bytes: int | None = None
     trigger: Trigger = field(default_factory=lambda: DRAIN)
 
 
@@ -98,7 +100,8 @@ def start_fare_job(spark: SparkSession, job: JobSettings) -> StreamingQuery:
         return fit_fare_model(type_history(history))
 
     model = fit_if_absent(spark, job.model, FARE, train, job.refit)
-    return start_fare_scoring(open_feed(spark, job.feed), model, job.output, job.trigger, job.strict)
+    lines = open_feed(spark, job.feed, job.batch_bytes)
+    return start_fare_scoring(lines, model, job.output, job.trigger, job.strict)
 
 
 def score_trend(lines: DataFrame, model: LinearModel, strict: bool = False) -> DataFrame:
@@ -128,7 +131,8 @@ def start_trend_job(spark: SparkSession, job: JobSettings) -> StreamingQuery:
         return fit_trend_model(type_history(_stop_at_unreadable_time(history) if job.strict else history))
 
     model = fit_if_absent(spark, job.model, TREND, train, job.refit)
-    return start_trend_scoring(open_feed(spark, job.feed), model, job.output, job.trigger, job.strict)
+    lines = open_feed(spark, job.feed, job.batch_bytes)
+    return start_trend_scoring(lines, model, job.output, job.trigger, job.strict)
 
 
 def _stop_at_unreadable_time(rows: DataFrame) -> DataFrame:

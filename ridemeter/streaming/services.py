@@ -1,30 +1,61 @@
-"""The streaming jobs that run beside the two live ones, with the input and saved model that each needs."""
+"""The streaming jobs that run beside the two live ones, with the inputs that each needs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemeter.models.fare import FARE
-from ridemeter.models.linear import ModelSpec
-from ridemeter.models.registry import load_model
+from ridemeter.models.fare import FARE, fit_fare_model
+from ridemeter.models.linear import LinearModel
+from ridemeter.models.registry import fit_if_absent, load_model
 from ridemeter.models.trend import TREND
 from ridemeter.sources.tables import PRICED_AND_TIMED, TIMED_FARE, RideTables
 from ridemeter.streaming import alerts, drivers, feed_care, live_models, trends
 from ridemeter.streaming.sinks import DRAIN, Trigger
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What a service can ask for besides its stream. Nothing is read unless it is asked for."""
+
+    tables: RideTables
+    model_path: str
+    output: str
+
+    def fare_model(self) -> LinearModel:
+        return load_model(self.tables.spark, self.model_path, FARE)
+
+    def trend_model(self) -> LinearModel:
+        return load_model(self.tables.spark, self.model_path, TREND)
+
+    def history(self) -> DataFrame:
+        return self.tables.history()
+
+    def shared_models(self) -> str:
+        return self.model_path
+
+    def own_models(self) -> str:
+        """Where a service saves the models that no other job should pick up."""
+        return f"{self.output}/model"
+
+    def candidate(self) -> LinearModel:
+        """A fare model fitted at the first start, so that restarts go on testing the same one."""
+        spark = self.tables.spark
+        return fit_if_absent(spark, self.own_models(), FARE, lambda: fit_fare_model(self.history()))
+
+
 @dataclass(frozen=True)
 class Service:
-    """A ``start_*`` function and what it takes.
+    """A ``start_*`` function and the arguments that it ``needs`` after its stream.
 
     It reads the recorded feed, unless ``events_with`` names the values that it needs of archived rides.
     """
 
     start: Callable[..., StreamingQuery]
-    model: ModelSpec | None = None
+    needs: Sequence[Callable[[Inputs], object]] = ()
     events_with: Sequence[str] | None = None
 
 
@@ -32,16 +63,27 @@ SERVICES = {
     "archive": Service(feed_care.start_feed_archive),
     "health": Service(feed_care.start_feed_health),
     "late-rides": Service(feed_care.start_late_rides),
-    "unique-rides": Service(feed_care.start_unique_scoring, FARE),
-    "alerts": Service(alerts.start_fare_alerts, FARE),
-    "live-trend": Service(trends.start_live_trend, TREND),
+    "unique-rides": Service(feed_care.start_unique_scoring, [Inputs.fare_model]),
+    "alerts": Service(alerts.start_fare_alerts, [Inputs.fare_model]),
+    "trend-alerts": Service(alerts.start_trend_alerts, [Inputs.trend_model]),
+    "surge-adjustment": Service(alerts.start_surge_adjustment, [Inputs.fare_model], PRICED_AND_TIMED),
+    "live-trend": Service(trends.start_live_trend, [Inputs.trend_model]),
     "median-trend": Service(trends.start_median_trend, events_with=TIMED_FARE),
     "active-drivers": Service(trends.start_active_drivers, events_with=["event_time"]),
-    "surge-adjustment": Service(alerts.start_surge_adjustment, FARE, PRICED_AND_TIMED),
-    "model-errors": Service(live_models.start_error_monitor, FARE, PRICED_AND_TIMED),
-    "driver-totals": Service(drivers.start_driver_totals, FARE, ["driver_id"]),
-    "driver-shifts": Service(drivers.start_driver_shifts, FARE, ["driver_id", "event_time"]),
-    "driver-escalations": Service(drivers.start_driver_escalations, FARE, ["driver_id", *PRICED_AND_TIMED]),
+    "next-window": Service(
+        trends.start_next_window_forecast, [Inputs.history, Inputs.own_models], TIMED_FARE
+    ),
+    "model-errors": Service(live_models.start_error_monitor, [Inputs.fare_model], PRICED_AND_TIMED),
+    "model-swap": Service(live_models.start_model_swapping, [Inputs.shared_models], ["distance_km"]),
+    "online-model": Service(live_models.start_online_training, [Inputs.history], events_with=[]),
+    "shadow-model": Service(
+        live_models.start_shadow_test, [Inputs.fare_model, Inputs.candidate], PRICED_AND_TIMED
+    ),
+    "driver-totals": Service(drivers.start_driver_totals, [Inputs.fare_model], ["driver_id"]),
+    "driver-shifts": Service(drivers.start_driver_shifts, [Inputs.fare_model], ["driver_id", "event_time"]),
+    "driver-escalations": Service(
+        drivers.start_driver_escalations, [Inputs.fare_model], ["driver_id", *PRICED_AND_TIMED]
+    ),
 }
 
 
@@ -49,11 +91,9 @@ def start_service(
     name: str, tables: RideTables, model_path: str, output: str, trigger: Trigger = DRAIN
 ) -> StreamingQuery:
     """Follow the files that arrive in ``tables``, resuming from ``output`` if the service ran before."""
-    service = SERVICES[name]
+    service, inputs = SERVICES[name], Inputs(tables, model_path, output)
     if service.events_with is None:
-        inputs = [tables.raw_stream("ride_feed")]
+        stream = tables.raw_stream("ride_feed")
     else:
-        inputs = [tables.event_stream(*service.events_with)]
-    if service.model is not None:
-        inputs.append(load_model(tables.spark, model_path, service.model))
-    return service.start(*inputs, output=output, trigger=trigger)
+        stream = tables.event_stream(*service.events_with)
+    return service.start(stream, *[need(inputs) for need in service.needs], output=output, trigger=trigger)

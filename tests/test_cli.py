@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegressionModel
 
 from ridemeter.catalog import table_jobs
 from ridemeter.cli import build_parser, main
@@ -13,7 +15,7 @@ from ridemeter.plans.history_upkeep import TripHistory
 from ridemeter.sources.stored_table import StoredTable
 from ridemeter.streaming.sinks import read_output, read_rides
 from tests.comparing import assert_rows
-from tests.made_up import HEADER, at, write_table
+from tests.made_up import HEADER, at, table, write_table
 
 
 @pytest.fixture
@@ -67,6 +69,30 @@ def test_the_trend_is_rebuilt_with_the_saved_model(spark, tmp_path, ridemeter):
     assert StoredTable(spark, f"{tmp_path}/trend").read().count() == 10
 
 
+def test_a_robust_model_is_exported_for_mllib(tmp_path, ridemeter):
+    ridemeter("train-robust trimmed --history @history --model @models")
+    ridemeter("export-model fare --model @models --output @mllib")
+    assert LinearRegressionModel.load(f"{tmp_path}/mllib").predict(Vectors.dense(10)) == pytest.approx(23)
+
+
+@pytest.mark.parametrize(
+    "command, rows", [("repair-trend", 10), ("roll-up", 6), ("fit-drivers", 2), ("count-trips", 2)]
+)
+def test_tables_of_archived_rides_can_be_built_again(spark, tmp_path, ridemeter, command, rows):
+    for _ in range(2):
+        ridemeter(f"{command} --events @events --output @built")
+    assert StoredTable(spark, f"{tmp_path}/built").read().count() == rows
+
+
+def test_compacting_keeps_rows_layout_and_progress(spark, tmp_path, ridemeter):
+    stored = StoredTable(spark, f"{tmp_path}/table", partition_by="part")
+    for batch_id in range(3):
+        stored.append(table(spark, "batch int, part int", [(batch_id, 7)]), batch_id=batch_id)
+    ridemeter("compact --table @table")
+    assert_rows(stored.read_partitions([7]), [(0, 7), (1, 7), (2, 7)])
+    assert len(stored.snapshot().folders) == 1 and stored.holds_batch(2)
+
+
 def test_history_upkeep(spark, tmp_path, ridemeter, capsys):
     ridemeter("check --history @history")
     assert "distinct_values" in capsys.readouterr().out

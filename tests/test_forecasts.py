@@ -43,6 +43,12 @@ def test_equally_good_smoothing_weights_go_to_the_smallest(spark):
     assert_rows(smooth_fares(rides), [(first, 10, 0.1, 10, None), (second, 20, 0.1, 11, 10)])
 
 
+def test_rounding_does_not_choose_the_weight_for_a_constant_series(spark):
+    rides = [(at("10:00:00", day), 19.99) for day in range(1, 30)]
+    smoothed = smooth_fares(table(spark, "event_time timestamp, fare_amount double", rides))
+    assert_rows(smoothed.select("alpha", "smoothed_fare"), [(0.1, 19.99)] * len(rides))
+
+
 def test_the_day_ahead_forecast_covers_every_hour_of_each_arrival_date(spark, data_dir):
     rides = rides_having(data_dir, "events", "received_at")
     days = rides.received_at.dt.floor("D").unique()

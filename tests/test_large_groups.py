@@ -14,6 +14,7 @@ from ridemeter.operators.joins import join_as_of, join_summaries
 from ridemeter.operators.ordered import CHUNK, choose_chunks, over_preceding, running_max, running_total
 from ridemeter.operators.projections import with_interval
 from ridemeter.operators.quantiles import exact_median, exact_quantile, with_positions
+from ridemeter.operators.recurrences import with_levels
 from ridemeter.session import CHUNK_ROWS, materialize, overriding
 from tests.comparing import assert_rows, assert_same_rows, tuples
 from tests.made_up import at, table
@@ -77,6 +78,18 @@ def test_quantiles_of_counted_values_are_exact(rows, either_route):
     assert_rows(found, expected)
 
 
+def test_levels_equal_one_walk_through_each_series(spark, either_route):
+    steps = sorted((driver, place, (tip or 0) / 7, fare) for driver, place, fare, tip in ROWS)
+    levels, expected = {}, []
+    for driver, place, memory, gain in steps:
+        before = levels.get(driver, 0.0)
+        levels[driver] = memory * before + gain
+        expected.append((place, before, levels[driver]))
+    series = table(spark, "driver int, place bigint, memory double, gain double", steps)
+    found = with_levels(series, "driver", last_place=10_000)
+    assert_rows(found.select("place", "level_before", "level_after"), expected)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 13])
 def test_intervals_match_a_bisection(spark, size):
     bounds = [number // 2 * 2 for number in range(size)]

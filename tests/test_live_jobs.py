@@ -55,6 +55,15 @@ def test_a_restart_reads_no_history_and_repeats_no_ride(spark, job):
     assert_rows(read_rides(spark, job.output).select("predicted_fare"), [(5,), (5,), (7,)])
 
 
+def test_a_backlog_can_be_scored_in_several_batches(spark, job):
+    for km in (1, 2):
+        deliver(job, line(distance_km=km))
+    query = start_fare_job(spark, replace(job, batch_bytes=1))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]
+    assert_rows(read_rides(spark, job.output).select("predicted_fare"), [(5,), (7,)])
+
+
 @pytest.mark.parametrize("start", [start_fare_job, start_trend_job])
 def test_the_strict_setting_stops_at_an_unusable_line(spark, job, start):
     deliver(job, line(distance_km=1, timestamp=at("10:00:00")), line(distance_km=2))

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from ridemeter.models.fare import FARE, fit_fare_model, score_rides
 from ridemeter.models.features import assemble_features
 from ridemeter.models.linear import LinearModel, Moments, NoTrainingData
-from ridemeter.models.registry import find_model, fit_if_absent, load_model, save_model
+from ridemeter.models.registry import as_mllib_model, find_model, fit_if_absent, load_model, save_model
 from ridemeter.models.trend import TREND, fit_trend_model
 from ridemeter.plans.stages import trend_training_rows
 from ridemeter.plans.training import refresh_fare_model, train_fare_model, train_trend_model
@@ -73,6 +73,14 @@ def test_both_models_equal_mllibs_and_load_from_its_folders(spark, data_dir, tmp
         assert terms(load_model(spark, path, spec)) == pytest.approx(terms(model), rel=1e-9)
 
 
+@pytest.mark.parametrize(
+    "model", [NEW, LinearModel(TREND, 20.0, (0.5, -0.01)), LinearModel(TREND, 92.5, (0.0, 0.0))]
+)
+def test_mllib_gets_the_same_terms(spark, model):
+    converted = as_mllib_model(spark, model)
+    assert terms(converted) == pytest.approx(terms(model), rel=1e-9)
+
+
 def test_pooled_moments_equal_those_of_all_rows(spark, data_dir):
     rides = RideTables(spark, data_dir).events(*PRICED)
     parts = [Moments.of(rides.where(f"pmod(arrival_id, 3) = {part}"), PRICED) for part in range(3)]

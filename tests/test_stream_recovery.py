@@ -1,14 +1,13 @@
 """Streams that are stopped, or die halfway through a batch, end up with what an undisturbed run gives."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from ridemeter.models.fare import FARE
-from ridemeter.models.linear import LinearModel
 from ridemeter.sources.stored_table import StoredTable
-from ridemeter.sources.tables import PRICED_AND_TIMED, TIMED_FARE, RideTables
-from ridemeter.streaming import live_models, sinks, trends
+from ridemeter.sources.tables import RideTables
+from ridemeter.streaming import live_models, sinks
 from ridemeter.streaming.services import start_service
 from ridemeter.streaming.sinks import KEEP_RUNNING, read_output
 from tests.comparing import assert_rows, assert_same_rows
@@ -25,8 +24,8 @@ IN_ANY_ORDER = [
     "alerts",
     "live-trend",
     "driver-totals",
-    "online",
-    "swap",
+    "online-model",
+    "model-swap",
 ]
 # Jobs that close windows, so that their result stays the same only if no ride is late.
 IN_TIME_ORDER = [
@@ -36,7 +35,7 @@ IN_TIME_ORDER = [
     "model-errors",
     "driver-shifts",
     "driver-escalations",
-    "shadow",
+    "shadow-model",
     "next-window",
 ]
 
@@ -51,20 +50,7 @@ def tables(spark, tmp_path):
 
 def run(name, tables, output):
     """Let a job process what is waiting."""
-    saves = tables.path("saved_models")
-    if name == "online":
-        query = live_models.start_online_training(tables.event_stream(), tables.history(), output)
-    elif name == "swap":
-        query = live_models.start_model_swapping(tables.event_stream("distance_km"), saves, output)
-    elif name == "shadow":
-        lines = LinearModel(FARE, 4.0, (2.0,)), LinearModel(FARE, 0.0, (3.0,))
-        query = live_models.start_shadow_test(tables.event_stream(*PRICED_AND_TIMED), *lines, output)
-    elif name == "next-window":
-        rides = tables.event_stream(*TIMED_FARE)
-        query = trends.start_next_window_forecast(rides, tables.history(), f"{output}/model", output)
-    else:
-        query = start_service(name, tables, saves, output)
-    query.awaitTermination()
+    start_service(name, tables, tables.path("saved_models"), output).awaitTermination()
 
 
 def deliver(tables, name, number, rows):
@@ -121,6 +107,27 @@ def test_a_replayed_batch_is_not_late_for_its_own_closing_time(spark, tables, tm
     assert_rows(read_output(spark, output), [(2, None, None, at("10:00:40"), at("10:02:00"), 2)])
 
 
+def test_a_window_alert_counts_the_rides_from_before_a_restart(spark, tables, tmp_path):
+    output = f"{tmp_path}/alerts"
+    # The saved trend expects about 25: the first window is on it, and the third has too few fares.
+    before = [("10:00:30", 20), ("10:01:00", 30), ("10:05:00", 90)] * 5
+    after = [("10:09:59", 90), ("10:09:59", None), ("10:10:00", 90), ("11:00:00", 25)] * 5
+    for number, rides in enumerate([before, after]):
+        lines = [(0, at("12:00:00"), line(timestamp=at(clock), fare_amount=fare)) for clock, fare in rides]
+        deliver(tables, "ride_feed", number, lines)
+        run("trend-alerts", tables, output)
+    assert_rows(read_output(spark, output).select("window_start", "rides"), [(at("10:05:00"), 10)])
+
+
+def test_a_backlog_read_in_small_batches_gives_the_same_totals(spark, tables, tmp_path):
+    for number in range(3):
+        deliver(tables, "ride_events", number, ROWS["ride_events"][number::3])
+    run("driver-totals", replace(tables, batch_bytes=1), f"{tmp_path}/paced")
+    run("driver-totals", tables, f"{tmp_path}/whole")
+    assert len(list((tmp_path / "paced/checkpoint/commits").glob("[0-9]*"))) == 3
+    assert_same_rows(read_output(spark, f"{tmp_path}/paced"), read_output(spark, f"{tmp_path}/whole"))
+
+
 def event(arrival_id, clock, km=3.0, fare=10.0):
     return (arrival_id, at(clock), "t", 7, km, fare, at(clock))
 
