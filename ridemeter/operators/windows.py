@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.functions import clock
+from ridemeter.operators.ordered import running_total
+from ridemeter.session import materialize
 
 # The shape of the fare trend: windows of 5 minutes that start every minute and stay open for one
 # more minute of event time.
@@ -109,3 +111,11 @@ def with_shifted_fares(series: DataFrame, **seconds_earlier: int) -> DataFrame:
     ]
     start = clock.add_seconds("window_start", F.col("shift"))
     return offered.groupBy(start.alias("window_start")).agg(*fares).dropna()
+
+
+def with_episodes(windows: DataFrame) -> DataFrame:
+    """Add an ``episode`` number that is the same along each unbroken run of 5-minute windows."""
+    counted = running_total(materialize(windows), [], ["window_start"], windows=F.lit(1))
+    # Along a run, the window's number and the count of earlier windows rise in step.
+    episode = clock.period_number("window_start", WINDOW_SECONDS) - F.col("windows_before")
+    return counted.select(*windows.columns, episode.alias("episode"))

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from ridemeter.functions import clock
 from ridemeter.functions.fares import LAST_BAND_KM, abs_deviation, distance_band, total
 from ridemeter.functions.lookup import rows_literal, small_table
-from ridemeter.models.fare import fit_fare_model, score_rides
+from ridemeter.models.fare import ANOMALY_RMSES, fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
 from ridemeter.models.trend import fit_trend_model
 from ridemeter.operators.joins import join_summaries
-from ridemeter.operators.ordered import running_total
 from ridemeter.operators.projections import aggregate_rows
 from ridemeter.operators.quantiles import exact_median, exact_quantile, with_positions
-from ridemeter.operators.windows import WINDOW_SECONDS, fare_series, time_features
+from ridemeter.operators.windows import fare_series, time_features, with_episodes
 from ridemeter.session import materialize
 from ridemeter.sources.tables import PRICED, PRICED_AND_TIMED, TIMED_FARE, RideTables
 
@@ -117,6 +116,37 @@ def alert_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_thresholds(tables.events(*PRICED), fit_fare_model(tables.history()))
 
 
+def alert_causes(rides: DataFrame, model: LinearModel, longest_km: float = 2 * LAST_BAND_KM) -> DataFrame:
+    """Each date of arrival's anomalous rides by their likeliest cause, with the drivers and money concerned.
+
+    A ride gets the first cause that fits it. Only 'overcharge' and 'undercharge' are about the price.
+    """
+    fare, km, residual = F.col("fare_amount"), F.col("distance_km"), model.residual()
+    cause = (
+        F.when(fare < 0, "refund")
+        .when(fare == 0, "free_ride")
+        .when(km <= 0, "no_distance")
+        .when(residual > 0, "overcharge")
+        .when(km > longest_km, "distance_too_long")
+        .otherwise("undercharge")
+    )
+    return (
+        rides.where(F.abs(residual) > ANOMALY_RMSES * model.rmse)
+        .groupBy(clock.utc_date("received_at").alias("arrival_date"), cause.alias("cause"))
+        .agg(
+            F.count("*").alias("alerts"),
+            F.count_distinct("driver_id").alias("drivers"),
+            F.sum(residual).alias("total_residual"),
+        )
+    )
+
+
+def alert_cause_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort each day's alerts into refunds, broken distances and wrong prices, to pass each kind on."""
+    tables = RideTables(spark, data_dir)
+    return alert_causes(tables.events(*PRICED), fit_fare_model(tables.history()))
+
+
 def band_outliers(rides: DataFrame, threshold: float = 3) -> DataFrame:
     """Rides whose fare is far from the median of their kilometre band, in robust standard deviations.
 
@@ -201,12 +231,9 @@ def surge_episodes(
     """Runs of adjacent windows whose mean fare exceeds ``min_ratio`` times a positive prediction."""
     ratio = F.when(model.prediction() > 0, F.try_divide("avg_fare", model.prediction()))
     windows = time_features(fare_series(rides)).withColumn("ratio", ratio)
-    surging = materialize(windows.where(F.col("ratio") > min_ratio))
-    # Along an episode, the window's number and the count of earlier surging windows rise in step.
-    episode = clock.period_number("window_start", WINDOW_SECONDS) - F.col("windows_before")
     return (
-        running_total(surging, [], ["window_start"], windows=F.lit(1))
-        .groupBy(episode.alias("episode"))
+        with_episodes(windows.where(F.col("ratio") > min_ratio))
+        .groupBy("episode")
         .agg(
             F.min("window_start").alias("episode_start"),
             F.max("window_end").alias("episode_end"),

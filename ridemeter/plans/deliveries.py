@@ -1,4 +1,4 @@
-"""What the feed delivered: repeats, lateness, outages and the number of different trips."""
+"""What the feed delivered: repeats, lateness and the number of different trips."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.ordered import running_max
 from ridemeter.operators.projections import RIDE_COLUMNS, aggregate_rows
 from ridemeter.operators.quantiles import exact_quantile, with_positions
-from ridemeter.operators.windows import WINDOW_MINUTES, WINDOW_SECONDS
+from ridemeter.operators.windows import WINDOW_MINUTES
 from ridemeter.session import materialize, work_folder
 from ridemeter.sources.stored_table import StoredTable
 from ridemeter.sources.tables import RideTables
@@ -141,36 +141,6 @@ def watermark_delay_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_delays(RideTables(spark, data_dir).events("event_time"))
 
 
-def time_gaps(rides: DataFrame) -> DataFrame:
-    """Pauses of more than a window's length between rides, and the windows that they leave empty.
-
-    Such a pause cannot lie inside a 5-minute period, so only each period's first and last ride count.
-    """
-    periods = materialize(
-        rides.groupBy(clock.period_number("event_time", WINDOW_SECONDS).alias("period")).agg(
-            F.min("event_time").alias("first_ride"), F.max("event_time").alias("last_ride")
-        )
-    )
-    start, end = F.col("ride_before"), F.col("first_ride")
-    micros = F.unix_micros(end) - F.unix_micros(start)
-    minutes = clock.period_number(end, clock.MINUTE) - clock.period_number(start, clock.MINUTE)
-    return (
-        running_max(periods, [], ["period"], ride=F.col("last_ride"))
-        .where(micros > WINDOW_SECONDS * 1_000_000)
-        .select(
-            start.alias("gap_start"),
-            end.alias("gap_end"),
-            F.call_function("div", micros, F.lit(1_000_000)).alias("gap_seconds"),
-            (minutes - WINDOW_MINUTES).alias("empty_windows"),
-        )
-    )
-
-
-def ride_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find outages: stretches without any ride, for which the trend job emits no window."""
-    return time_gaps(RideTables(spark, data_dir).events("event_time"))
-
-
 def store_daily_sketches(events: DataFrame, path: str) -> None:
     """Store a fixed-size summary of each date of arrival. ``events`` must hold whole dates."""
     daily = events.groupBy(clock.utc_date("received_at").alias("date")).agg(

@@ -19,7 +19,7 @@ from ridemeter.models.price_curve import PriceCurve, fit_price_curve
 from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.ordered import running_total
 from ridemeter.operators.projections import RIDE_COLUMNS
-from ridemeter.session import materialize
+from ridemeter.session import cached, materialize
 from ridemeter.sources.tables import PRICED, RideTables
 
 # Time of day is a point on a circle, so that 23:50 lies next to 00:10.
@@ -43,9 +43,11 @@ def rank_suspicious_rides(rides: DataFrame, history: DataFrame) -> DataFrame:
     Rides without a driver are compared with each other; without a time, that sign is 0.
     """
     learning = ["driver_id", *PRICED, "event_time"]
-    known = history.select(learning).unionByName(rides.select(learning))
-    curve = fit_price_curve(known.dropna(subset="event_time"))
-    habits = _driver_habits(_with_signs(known, curve))
+    # Learning takes three passes, and the history's text should be parsed for only one of them.
+    with cached(history.select(learning)) as past:
+        known = past.unionByName(rides.select(learning))
+        curve = fit_price_curve(known.dropna(subset="event_time"))
+        habits = _driver_habits(_with_signs(known, curve))
     judged = join_summaries(_with_signs(rides, curve), habits, "driver", size="price_count")
 
     def departure(*signs: str) -> Column:

@@ -11,7 +11,7 @@ from ridemeter.functions.clock import utc_date
 from ridemeter.functions.fares import abs_deviation, root_mean_square
 from ridemeter.models.fare import FARE, fit_fare_model
 from ridemeter.models.linear import LinearModel
-from ridemeter.models.registry import complete_saves, find_model, read_saves
+from ridemeter.models.registry import complete_saves, find_model, read_saves, save_model
 from ridemeter.operators.joins import join_as_of
 from ridemeter.operators.windows import hourly_report
 from ridemeter.sources.stored_table import StoredTable
@@ -66,9 +66,10 @@ def start_online_training(
 
     A version is the fit on ``history`` and all rides received up to its date. The stream maintains a
     summary per date, and versions are pooled from these, so no ride is read twice. The history is
-    summarized at the first start only.
+    summarized at the first start only. After each batch the newest version is also saved in the folder
+    ``model`` of ``output``, from which the live jobs can load it.
     """
-    spark = rides.sparkSession
+    spark, model_path = rides.sparkSession, f"{output}/model"
     summary = line_fit.summarize().alias("summary")
     summaries = StoredTable(spark, f"{output}/summaries")
     if not summaries.exists():
@@ -77,6 +78,9 @@ def start_online_training(
 
     def publish(changed: DataFrame, _: int) -> None:
         versions.replace(_daily_versions(summaries.upsert(changed, ["model_date"]).read()))
+        if newest := versions.read().where("rides > 0").orderBy(F.desc("model_date")).first():
+            line = LinearModel(FARE, newest.intercept, (newest.slope,))
+            save_model(spark, line.with_measures(observations=newest.rides, rmse=newest.rmse), model_path)
 
     daily = rides.groupBy(utc_date("received_at").alias("model_date")).agg(summary)
     return for_each_batch(daily, publish, output, trigger, "update")

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from ridemeter.models.fare import FARE, fit_fare_model
+from ridemeter.models.registry import load_model
 from ridemeter.sources.stored_table import StoredTable
 from ridemeter.sources.tables import RideTables
 from ridemeter.streaming import live_models, sinks
@@ -119,6 +121,15 @@ def test_a_window_alert_counts_the_rides_from_before_a_restart(spark, tables, tm
     assert_rows(read_output(spark, output).select("window_start", "rides"), [(at("10:05:00"), 10)])
 
 
+def test_the_live_jobs_can_load_the_model_learned_from_the_stream(spark, tables, tmp_path):
+    deliver(tables, "ride_events", 0, ROWS["ride_events"])
+    run("online-model", tables, f"{tmp_path}/online")
+    loaded = load_model(spark, f"{tmp_path}/online/model", FARE)
+    at_once = fit_fare_model(tables.history().unionByName(tables.events(), allowMissingColumns=True))
+    for name in ("intercept", "slope", "rmse", "observations"):
+        assert getattr(loaded, name) == pytest.approx(getattr(at_once, name))
+
+
 def test_a_backlog_read_in_small_batches_gives_the_same_totals(spark, tables, tmp_path):
     for number in range(3):
         deliver(tables, "ride_events", number, ROWS["ride_events"][number::3])
