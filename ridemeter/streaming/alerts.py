@@ -56,12 +56,14 @@ def start_trend_alerts(
     output: str,
     trigger: Trigger = DRAIN,
     threshold: float = 3,
+    min_gap: float = 0.25,
     min_rides: int = 10,
 ) -> StreamingQuery:
     """Append each closed 5-minute window whose mean fare is further from the trend than chance explains.
 
-    The gap is measured in standard errors of the window's mean, so a quiet night needs a wider one than a
-    rush hour. Windows do not overlap here, or one event would raise five alerts.
+    The gap must exceed ``threshold`` standard errors of the window's mean, so a quiet night needs a wider one
+    than a rush hour. With enough rides any gap does, so it must also exceed the share ``min_gap`` of the
+    prediction. Windows do not overlap here, or one event would raise five alerts.
     """
     rides = decode_lines(lines).select(*TIMED_FARE)
     windows = watermark_finalize(rides).groupBy(F.window("event_time", WINDOW_SIZE))
@@ -73,6 +75,7 @@ def start_trend_alerts(
     )
     alerts = (
         time_features(window_bounds(means))
+        .where(F.abs(model.residual()) > min_gap * F.abs(model.prediction()))
         .select(
             "window_start",
             "rides",

@@ -9,4 +9,4 @@ SELECT window_start, rides, avg_fare,
        (avg_fare - predicted_avg_fare) / spread * sqrt(rides) AS z_score
 FROM windows, trend_model
 WHERE window_start + INTERVAL 5 MINUTE <= (SELECT max(event_time) - INTERVAL 1 MINUTE FROM feed)
-  AND rides >= 10 AND abs(z_score) > 3
+  AND rides >= 10 AND abs(z_score) > 3 AND abs(avg_fare - predicted_avg_fare) > abs(predicted_avg_fare) / 4

@@ -4,12 +4,16 @@ import pytest
 
 from ridemeter.models.fare import FARE
 from ridemeter.models.linear import LinearModel
+from ridemeter.models.trend import TREND
 from ridemeter.plans.anomalies import alert_causes
 from ridemeter.plans.drift import decompose_fare_change, find_markup_shifts
 from ridemeter.plans.drivers import shared_accounts
 from ridemeter.plans.outages import fare_outages, hourly_volumes
+from ridemeter.sources.feed import open_feed
+from ridemeter.streaming.alerts import start_trend_alerts
+from ridemeter.streaming.sinks import drain
 from tests.comparing import assert_rows
-from tests.made_up import at, table
+from tests.made_up import at, line, table
 
 LINE = LinearModel(FARE, 4.0, (2.0,), {"rmse": 5.0})
 
@@ -76,3 +80,11 @@ def test_each_alert_gets_one_cause(events):
     }
     causes = alert_causes(events([ride(), ride(km=200, fare=404), *planted.values()]), LINE)
     assert_rows(causes.select("cause", "alerts"), [(cause, 1) for cause in planted])
+
+
+def test_a_slight_gap_raises_no_window_alert_however_many_rides_confirm_it(spark, tmp_path):
+    fares = {"10:00:00": 25, "10:01:00": 27, "10:05:00": 39, "10:06:00": 41, "11:00:00": 25}
+    lines = [line(timestamp=at(clock), fare_amount=fare) for clock, fare in fares.items()]
+    (tmp_path / "rides.txt").write_text("\n".join(lines * 500))
+    alerts = drain(start_trend_alerts, open_feed(spark, str(tmp_path)), LinearModel(TREND, 25.0, (0.0, 0.0)))
+    assert_rows(alerts.select("window_start", "avg_fare"), [(at("10:05:00"), 40)])
