@@ -18,6 +18,11 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def valid_utf8(column: str) -> Column:
+    """Like ``utf8``, with U+FFFD in the place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(utf8(column).cast("string")).cast("binary")
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths begin, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

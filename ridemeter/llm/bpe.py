@@ -18,10 +18,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.batches import binary_array, flat_bytes, offsets_of, row_slices, run_offsets, utf8
+from ridemeter.llm.batches import binary_array, flat_bytes, offsets_of, row_slices, run_offsets, valid_utf8
 from ridemeter.llm.pretokens import split_pieces
 
 TOKEN_ID = np.dtype("<u4")
@@ -189,11 +189,6 @@ def decode_ids(vocabulary: Vocabulary, packed: pa.Array) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-def encodable(column: str) -> Column:
-    """A text column as the valid UTF-8 that ``encode_texts`` takes."""
-    return F.make_valid_utf8(utf8(column).cast("string")).cast("binary")
-
-
 def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", into: str = "ids") -> DataFrame:
     """Adds the ids of each whole text, equal to those of the tokenizers library without added tokens.
 
@@ -209,7 +204,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", in
             yield from encode_texts(vocabulary.value, texts)
 
     # The mark keeps the optimizer from copying the call into each expression that uses the ids.
-    return docs.withColumn(into, token_ids.asNondeterministic()(encodable(text)))
+    return docs.withColumn(into, token_ids.asNondeterministic()(valid_utf8(text)))
 
 
 def decode(rows: DataFrame, tokenizer: str | None = None, ids: str = "ids", into: str = "text") -> DataFrame:

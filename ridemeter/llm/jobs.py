@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.llm import bpe
+from ridemeter.llm.embeddings import embedding_groups
+from ridemeter.llm.html_text import extract_main_text
 from ridemeter.llm.packing import pack_by_retrieval
+from ridemeter.llm.quality import judge_quality
+from ridemeter.llm.secret_examples import example_findings
+from ridemeter.llm.secret_scan import fit_secret_forest, scan_secrets
 from ridemeter.llm.simhash import simhash_groups
+from ridemeter.llm.suffixes import remove_repeats
+from ridemeter.llm.toxicity import fit_toxicity, score_toxicity
+
+# A document with this toxicity score or more is rejected.
+TOXIC_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents")).select("doc_id", "ids")
+    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return bpe.decode(encoded).select(
         "doc_id",
         (F.length("ids") / bpe.TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
@@ -25,12 +41,47 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding its number of near duplicates and its group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that an earlier one holds."""
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every document against the quality rules, and against the record of its source."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with the labels of a third held out to judge the model by."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan every document for credentials, and give its findings and its redacted text."""
+    scanned = scan_secrets(read_table(spark, data_dir, "documents"), fit_secret_forest(example_findings(spark)))
+    return scanned.select("doc_id", "n_secrets", "findings", "text")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and give each piece's place and a checksum of its ids."""
     pieces = pack_by_retrieval(read_table(spark, data_dir, "documents"))

@@ -27,8 +27,9 @@ from ridemeter.llm.batches import (
     offsets_of,
     run_offsets,
     scramble,
+    valid_utf8,
 )
-from ridemeter.llm.bpe import TOKEN_ID, Vocabulary, encodable, encode_texts
+from ridemeter.llm.bpe import TOKEN_ID, Vocabulary, encode_texts
 from ridemeter.session import work_folder
 
 # Words are hashed to terms and min-hashes to routes. These widths bound all that is collected or broadcast.
@@ -191,7 +192,7 @@ def _store_encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon, se
 
     schema = "doc_id long, repeat long, tokens long, route long, ids binary, term array<long>, docs array<long>"
     folder = work_folder(spark, "token-ids")
-    texts = docs.select(F.col("doc_id").cast("long"), encodable("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
     texts.mapInArrow(encode_batches, schema).write.parquet(folder)
     return spark.read.schema(schema).parquet(folder)
 

@@ -22,7 +22,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -45,6 +45,8 @@ SYNDROME_BITS = 6
 LARGEST_DISTANCE = 6
 REPLICAS_PER_SHARD = 1_000_000
 FEWEST_SHARD_BITS = 8
+# Stands for a null id, which so comes after all others.
+NO_ID = 2**63 - 1
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
@@ -170,6 +172,13 @@ def link_fingerprints(prints: DataFrame, n_prints: int, max_distance: int) -> Da
     return dealt.groupBy("shard").applyInArrow(compare, "node long, other long")
 
 
+def _label_nodes(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Lowers the ``label`` of each distinct fingerprint to the smallest one that it can reach."""
+    links = link_fingerprints(nodes, nodes.count(), max_distance).distinct()
+    components = connected_components(links.join(nodes, "node")).withColumnRenamed("label", "least")
+    return nodes.join(components, "node", "left").withColumn("label", F.coalesce("least", "label")).drop("least")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Gives each row of ``docs`` its ``doc_id``, ``fingerprint`` and ``component_id``.
 
@@ -179,14 +188,26 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     names a component, so one of only such rows has a null ``component_id``. An empty table gives no rows,
     and other columns are ignored.
     """
-    no_id = F.lit(np.iinfo(np.int64).max)
     prints = materialize(docs.select(F.col("doc_id").cast("long"), fingerprint("text", shingle_words).alias("node")))
     # Copies become one node before anything is replicated.
-    nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    links = link_fingerprints(nodes, nodes.count(), max_distance).join(nodes, "node")
-    components = connected_components(links.select("node", "other", F.coalesce("first_id", no_id).alias("label")).distinct())
-    named = nodes.join(components, "node", "left").select(
-        F.col("node").alias("fingerprint"), F.coalesce(F.nullif("label", no_id), "first_id").alias("component_id")
+    nodes = materialize(prints.groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("label")))
+    # As a table of its own, this side lets Spark split the join where one fingerprint has many rows.
+    groups = materialize(_label_nodes(nodes, max_distance))
+    return prints.join(groups, "node").select(
+        "doc_id", F.col("node").alias("fingerprint"), F.nullif("label", F.lit(NO_ID)).alias("component_id")
     )
-    rows = prints.withColumnRenamed("node", "fingerprint")
-    return rows.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Keeps one row of each group of ``simhash_groups``, with all its columns: that with the smallest id.
+
+    Null ids come last, equal ids are ordered by a hash of the text, and of repeated rows one stays.
+    """
+    identity = (F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"))
+    prints = docs.select(F.struct(*identity).alias("document"), fingerprint("text", shingle_words).alias("node"))
+    nodes = materialize(prints.groupBy("node").agg(F.min("document").alias("document")))
+    groups = _label_nodes(nodes.withColumn("label", F.col("node")), max_distance)
+    firsts = groups.groupBy("label").agg(F.min("document").alias("document")).select("document.*")
+    kept = docs.select(*identity, F.struct("*").alias("row")).join(firsts, ["id", "version"], "left_semi")
+    listing = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
+    return kept.withColumn("listing", listing).where(F.col("listing") == 1).select("row.*")
