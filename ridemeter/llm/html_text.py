@@ -175,6 +175,10 @@ class LineReader(HTMLParser):
             self._link_chars += self._in_link * len(data.strip())
             self._after_break &= data.isspace()
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skips ``<![...>`` as browsers do, where the base class raises an error for unknown kinds."""
+        return self.parse_bogus_comment(i, report)
+
     def read(self, html: str) -> LineReader:
         for start in range(0, len(html), FEED_CHARS):
             self.feed(html[start : start + FEED_CHARS])
@@ -249,7 +253,7 @@ def _content_region(page: LineReader, content_chars: np.ndarray) -> range:
 def main_text(html: str) -> str:
     """The blocks of a page's article, each with single spaces, joined by blank lines."""
     page = LineReader().read(html.removeprefix("\N{BYTE ORDER MARK}"))
-    chars = np.array([0.0 if _is_furniture(line) else len(line.text) - line.link_chars for line in page.lines])
+    chars = np.array([0 if _is_furniture(line) else len(line.text) - line.link_chars for line in page.lines], float)
     if not chars.any():
         return ""
     marked = np.array([line.element.article is not None for line in page.lines])

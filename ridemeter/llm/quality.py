@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import count
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from ridemeter.llm.batches import byte_strings, utf8
 from ridemeter.operators.joins import join_summaries
 from ridemeter.session import materialize
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 SYMBOLS = b"#*$%&|<>"
+CAPITALS = ascii_uppercase.encode()
 # The bytes that begin no character of a word: ASCII white space and the continuation bytes of UTF-8.
 UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # The prior counts as at least and at most this many documents.
@@ -31,6 +33,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbols_per_word: float = 0.5
+    max_capital_share: float = 0.6
     max_dup_lines_per_word: float = 0.1
     max_host_failure_rate: float = 0.5
 
@@ -41,7 +44,8 @@ class QualityRules:
     def failed(self) -> Column:
         symbol_heavy = F.col("n_symbols") > self.max_symbols_per_word * F.col("n_words")
         repeats_lines = F.col("n_dup_lines") > self.max_dup_lines_per_word * F.col("n_words")
-        return self.base_failed() | symbol_heavy | repeats_lines
+        shouts = F.col("n_capitals") > self.max_capital_share * F.col("word_chars")
+        return self.base_failed() | symbol_heavy | repeats_lines | shouts
 
 
 def _repeat_words(words: list[bytes]) -> int:
@@ -63,8 +67,8 @@ def measure(text: bytes) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     word_chars = len(text.translate(None, UNCOUNTED))
-    symbols = len(text) - len(text.translate(None, SYMBOLS))
-    return len(words), word_chars, symbols, len(lines) - len(set(lines)), _repeat_words(words)
+    symbols, capitals = (len(text) - len(text.translate(None, counted)) for counted in (SYMBOLS, CAPITALS))
+    return len(words), word_chars, symbols, len(lines) - len(set(lines)), _repeat_words(words), capitals
 
 
 def domain(address: Column) -> Column:

@@ -30,7 +30,7 @@ SCORING_BYTES = 32 << 20
 FRAGMENT_LENGTHS = (4, 5, 6)
 # A cue's fragment is this many times as common in toxic texts, with at least this log-likelihood ratio.
 CUE_ENRICHMENT = 12.0
-CUE_EVIDENCE = 9.0
+CUE_EVIDENCE = 12.0
 FAINT_MARGIN = 0.8
 
 
