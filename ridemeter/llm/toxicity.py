@@ -30,7 +30,7 @@ SCORING_BYTES = 32 << 20
 FRAGMENT_LENGTHS = (4, 5, 6)
 # A cue's fragment is this many times as common in toxic texts, with at least this log-likelihood ratio.
 CUE_ENRICHMENT = 12.0
-CUE_EVIDENCE = 12.0
+CUE_EVIDENCE = 9.0
 FAINT_MARGIN = 0.8
 
 
@@ -75,7 +75,7 @@ def _word_margins(kernel: LandmarkKernel, weights: np.ndarray, words: Sequence[s
 
 def _pool(sentences: Sentences, by_word: np.ndarray, bias: float) -> np.ndarray:
     """For each text: one, and the amount and the density of its sentences near or beyond the boundary."""
-    excess = np.clip(sentences.reduce(np.add, by_word) + bias + 0.5, 0, 3)
+    excess = np.clip(sentences.reduce(np.add, by_word) + min(bias + 0.5, 0), 0, 3)
     n_words = np.diff(sentences.sentence_offsets[sentences.text_offsets])
     amount = np.bincount(sentences.texts(), excess, len(n_words))
     density = np.minimum(100 * amount / (n_words + 50), 3)
