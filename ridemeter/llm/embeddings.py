@@ -117,7 +117,8 @@ def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
     as_guest = F.sequence(column, (height - 1) * width + column, width)
     as_host = F.sequence(row * width, (row + 1) * width - 1)
     places = F.when(F.col("at_home"), F.array_union(as_guest, as_host)).otherwise(as_guest)
-    placed = visits.join(grids.hint("shuffle_hash"), "cell").withColumn("tile", F.explode(places))
+    # As a table of its own, the grids let Spark split the join where one cell has many visits.
+    placed = visits.join(materialize(grids).hint("shuffle_hash"), "cell").withColumn("tile", F.explode(places))
     is_host = F.col("at_home") & (F.floor(tile / width) == row)
     return placed.select("cell", "tile", "table", "node", is_host.alias("is_host"), (tile % width == column).alias("is_guest"))
 
