@@ -6,23 +6,11 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Text is worked through in slices of about this size, which bounds the arrays made from it.
 SLICE_BYTES = 1 << 19
 
 
-def utf8(column: str) -> Column:
-    """The bytes of a text column, with null read as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
-
-
-def valid_utf8(column: str) -> Column:
-    """Like ``utf8``, with U+FFFD in the place of bytes that are not UTF-8."""
-    return F.make_valid_utf8(utf8(column).cast("string")).cast("binary")
-
-
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive items of these lengths begin, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

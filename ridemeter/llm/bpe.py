@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.batches import binary_array, flat_bytes, offsets_of, row_slices, run_offsets, valid_utf8
+from ridemeter.llm.batches import binary_array, flat_bytes, offsets_of, row_slices, run_offsets
+from ridemeter.llm.columns import valid_utf8
 from ridemeter.llm.pretokens import split_pieces
 
 TOKEN_ID = np.dtype("<u4")
@@ -59,8 +60,9 @@ class Vocabulary:
         """Reads a file of the tokenizers library, and refuses one that is not plain byte-level BPE."""
         spec = json.loads(Path(path or default_tokenizer()).read_text(encoding="utf-8"))
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-        if not plain or spec["normalizer"] or model["type"] != "BPE" or model.get("ignore_merges"):
+        splitting = [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")]
+        plain_merges = model["type"] == "BPE" and not model.get("ignore_merges")
+        if spec["normalizer"] or splitting != ["ByteLevel", True, False] or not plain_merges:
             raise ValueError(f"{path} is not a byte-level BPE tokenizer without normalisation.")
 
         ids, alphabet = model["vocab"], _byte_alphabet()

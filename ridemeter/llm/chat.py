@@ -85,8 +85,12 @@ class ChatTemplate:
 
 def _with_states(turns: DataFrame, chunk_turns: int) -> DataFrame:
     """Adds each turn's ``position`` in its conversation and the ``state`` that the turn finds."""
-    turns = turns.withColumn("chunk", F.struct("conv_id", F.floor(F.col("turn") / chunk_turns).alias("number")))
-    chunks = turns.groupBy("chunk").agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("last"))
+    turns = turns.withColumn(
+        "chunk", F.struct("conv_id", F.floor(F.col("turn") / chunk_turns).alias("number"))
+    )
+    chunks = turns.groupBy("chunk").agg(
+        F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("last")
+    )
     in_conversation = Window.partitionBy("chunk.conv_id").orderBy("chunk.number")
     entries = chunks.select(
         "chunk",
@@ -102,7 +106,9 @@ def _with_states(turns: DataFrame, chunk_turns: int) -> DataFrame:
     )
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), chunk_turns: int = 256) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), chunk_turns: int = 256
+) -> DataFrame:
     """Turns rows of ``conv_id``, ``turn``, ``role`` and ``text`` into segments of training text.
 
     A segment has ``conv_id``, the ``position`` of its turn, its ``part`` of the turn, its ``text`` and its

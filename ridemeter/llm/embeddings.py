@@ -44,15 +44,25 @@ class LatticeSearch:
     min_cosine: float
 
     def list_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = (batch.slice(at, VECTORS_PER_STEP) for batch in batches for at in range(0, len(batch), VECTORS_PER_STEP))
+        steps = (
+            batch.slice(at, VECTORS_PER_STEP)
+            for batch in batches
+            for at in range(0, len(batch), VECTORS_PER_STEP)
+        )
         for rows, units in (alike for step in steps for alike in _by_dimension(step)):
-            cells = np.hstack([self.lattice.cells(units, n, self.min_cosine) for n in range(self.lattice.tables)])
+            cells = np.hstack(
+                [self.lattice.cells(units, n, self.min_cosine) for n in range(self.lattice.tables)]
+            )
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * cells.shape[1]
-            yield pa.record_batch({"node": rows["node"], "cells": pa.ListArray.from_arrays(offsets, cells.ravel())})
+            yield pa.record_batch(
+                {"node": rows["node"], "cells": pa.ListArray.from_arrays(offsets, cells.ravel())}
+            )
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each linked vector, how many rows it links to in these tiles, and one that it can reach."""
-        for rows, units in (alike for tiles in whole_groups(batches, "cell", "tile") for alike in _by_dimension(tiles)):
+        for rows, units in (
+            alike for tiles in whole_groups(batches, "cell", "tile") for alike in _by_dimension(tiles)
+        ):
             ids, copies, tables = numpy_columns(rows, "node", "copies", "table")
             nodes, first_rows, numbers = np.unique(ids, return_index=True, return_inverse=True)
             links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
@@ -79,7 +89,9 @@ class LatticeSearch:
                 yield pairs[:, ids[pairs[0]] != ids[pairs[1]]]
                 lot, size = [], 0
 
-    def _first_meetings(self, units: np.ndarray, hosts: np.ndarray, guests: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    def _first_meetings(
+        self, units: np.ndarray, hosts: np.ndarray, guests: np.ndarray, tables: np.ndarray
+    ) -> np.ndarray:
         """Marks the pairs that meet in no earlier table. Where each visits the other, the smaller hosts."""
         first = np.zeros(len(hosts), bool)
         cells = np.zeros((len(units), 1 + self.lattice.probes), np.int64)
@@ -110,7 +122,9 @@ def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
     """
     sizes = visits.groupBy("cell").agg(F.count_if("at_home").alias("hosts"), F.count("*").alias("guests"))
     grids = sizes.where((F.col("hosts") > 0) & (F.col("guests") > 1)).select(
-        "cell", F.ceil(F.col("hosts") / tile_rows).alias("height"), F.ceil(F.col("guests") / tile_rows).alias("width")
+        "cell", F.ceil(F.col("hosts") / tile_rows).alias("height"), F.ceil(
+            F.col("guests") / tile_rows
+        ).alias("width")
     )
     height, width, tile = F.col("height"), F.col("width"), F.col("tile")
     row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
@@ -118,14 +132,20 @@ def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
     as_host = F.sequence(row * width, (row + 1) * width - 1)
     places = F.when(F.col("at_home"), F.array_union(as_guest, as_host)).otherwise(as_guest)
     # As a table of its own, the grids let Spark split the join where one cell has many visits.
-    placed = visits.join(materialize(grids).hint("shuffle_hash"), "cell").withColumn("tile", F.explode(places))
+    placed = visits.join(
+        materialize(grids).hint("shuffle_hash"), "cell"
+    ).withColumn("tile", F.explode(places))
     is_host = F.col("at_home") & (F.floor(tile / width) == row)
-    return placed.select("cell", "tile", "table", "node", is_host.alias("is_host"), (tile % width == column).alias("is_guest"))
+    return placed.select(
+        "cell", "tile", "table", "node", is_host.alias("is_host"), (tile % width == column).alias("is_guest")
+    )
 
 
 def _link_distinct(distinct: DataFrame, search: LatticeSearch, tile_rows: int) -> DataFrame:
     cells_per_table = 1 + search.lattice.probes
-    listed = materialize(distinct.select("node", "vector").mapInArrow(search.list_cells, "node long, cells array<long>"))
+    listed = materialize(
+        distinct.select("node", "vector").mapInArrow(search.list_cells, "node long, cells array<long>")
+    )
     visits = listed.select("node", F.posexplode("cells").alias("place", "cell")).select(
         "node",
         "cell",
@@ -155,14 +175,20 @@ def embedding_groups(
     vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding")
     # Two hashes together name a vector, so that copies can be found without comparing arrays.
     digest = F.struct(F.xxhash64(vector).alias("first"), F.xxhash64(F.lit("second"), vector).alias("second"))
-    named = vectors.select(vec_id, vector.alias("vector"), F.when(vec_id.isNotNull() & _is_usable(vector), digest).alias("digest"))
+    named = vectors.select(
+        vec_id,
+        vector.alias("vector"),
+        F.when(vec_id.isNotNull() & _is_usable(vector), digest).alias("digest"),
+    )
     copies = named.where(F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
     distinct = materialize(copies.withColumn("node", F.monotonically_increasing_id()))
 
     found = _link_distinct(distinct, LatticeSearch(lattice, min_cosine), tile_rows)
-    components = connected_components(found.join(distinct.select("node", F.col("first_id").alias("label")), "node"))
+    components = connected_components(
+        found.join(distinct.select("node", F.col("first_id").alias("label")), "node")
+    )
     link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     results = distinct.join(link_counts, "node", "left").join(components, "node", "left").select(
         "digest",

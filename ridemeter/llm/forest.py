@@ -31,11 +31,15 @@ class Forest:
         nodes, depths = [], [0] * len(rows)
         for place, row in enumerate(rows):
             probability = 1 - row.impurityStats[0] / (sum(row.impurityStats) or 1)
-            node = {"feature": 0, "threshold": 0.0, "below": place, "above": place, "probability": probability}
+            node = {
+                "feature": 0, "threshold": 0.0, "below": place, "above": place, "probability": probability
+            }
             if row.leftChild >= 0:
                 below, above = place - row.id + row.leftChild, place - row.id + row.rightChild
                 (threshold,) = row.split.leftCategoriesOrThreshold
-                node |= {"feature": row.split.featureIndex, "threshold": threshold, "below": below, "above": above}
+                node |= {
+                    "feature": row.split.featureIndex, "threshold": threshold, "below": below, "above": above
+                }
                 depths[below] = depths[above] = depths[place] + 1
             nodes.append(node)
         return cls(nodes, [place for place, row in enumerate(rows) if row.id == 0], max(depths))
@@ -46,10 +50,14 @@ class Forest:
 
         def descend(place: Column, _: Column) -> Column:
             node = nodes[place]
-            return F.when(features[node["feature"]] <= node["threshold"], node["below"]).otherwise(node["above"])
+            return F.when(
+                features[node["feature"]] <= node["threshold"], node["below"]
+            ).otherwise(node["above"])
 
         def add_vote(votes: Column, root: Column) -> Column:
-            return votes + nodes[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]["probability"]
+            return votes + nodes[
+                F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)
+            ]["probability"]
 
         return F.aggregate(array_literal(self.roots, "int"), F.lit(0.0), add_vote) / len(self.roots)
 
@@ -59,6 +67,8 @@ def fit_forest(examples: DataFrame, trees: int, depth: int, path: str | None = N
     spark, path = examples.sparkSession, path or work_folder(examples.sparkSession, "forest")
     vectors = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
     with cached(vectors):
-        classifier = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0)
+        classifier = RandomForestClassifier(
+            numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0
+        )
         classifier.fit(vectors).save(path)
     return Forest.load(spark, path)

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.batches import byte_strings, utf8
+from ridemeter.llm.batches import byte_strings
+from ridemeter.llm.columns import utf8
 
 # Tags by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -46,10 +47,12 @@ ENDED_BY = {
 
 # Words in a class, id or role that mark an element as no part of the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
-    " share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    """
+    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    """.split()
 )
 # Words which show that a name, such as "has-sidebar" or "tag-social", does not say what its element is.
 QUALIFIERS = frozenset("and category has no tag with without".split())
@@ -116,7 +119,9 @@ class LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, min(self._link_chars, len(text)), max(self._tags, 1), self._open[-1]))
+            self.lines.append(
+                Line(text, min(self._link_chars, len(text)), max(self._tags, 1), self._open[-1])
+            )
             self._tags = 0
         self._parts, self._link_chars = [], 0
 
@@ -147,8 +152,10 @@ class LineReader(HTMLParser):
             self._in_link = "href" in attributes
         whole_page = tag in ("html", "body", "main")
         # The id of a heading is made from its words, and says nothing about its part.
-        words = _furniture_words(attributes) if attributes and not whole_page and tag not in HEADINGS else set()
-        unseen = tag in UNSEEN or not whole_page and _is_hidden(attributes) or tag not in BLOCKS and bool(words)
+        is_described = attributes and not whole_page and tag not in HEADINGS
+        words = _furniture_words(attributes) if is_described else set()
+        is_inline_furniture = tag not in BLOCKS and bool(words)
+        unseen = tag in UNSEEN or is_inline_furniture or not whole_page and _is_hidden(attributes)
         if tag in BLOCKS or unseen or self._open_tags[tag]:
             words |= {tag} & FURNITURE
             element = Element(tag, self._open[-1], len(self.lines), unseen=unseen or self._open[-1].unseen)
@@ -253,7 +260,9 @@ def _content_region(page: LineReader, content_chars: np.ndarray) -> range:
 def main_text(html: str) -> str:
     """The blocks of a page's article, each with single spaces, joined by blank lines."""
     page = LineReader().read(html.removeprefix("\N{BYTE ORDER MARK}"))
-    chars = np.array([0 if _is_furniture(line) else len(line.text) - line.link_chars for line in page.lines], float)
+    chars = np.array(
+        [0 if _is_furniture(line) else len(line.text) - line.link_chars for line in page.lines], float
+    )
     if not chars.any():
         return ""
     marked = np.array([line.element.article is not None for line in page.lines])
@@ -282,6 +291,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text")
 
     @F.arrow_udf("string")
     def extracted(sources: pa.Array) -> pa.Array:
-        return pa.array([main_text(page.decode(errors="replace")) for page in byte_strings(sources)], pa.string())
+        return pa.array(
+            [main_text(page.decode(errors="replace")) for page in byte_strings(sources)], pa.string()
+        )
 
     return pages.withColumn(into, extracted(utf8(html)))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.llm import bpe
+from ridemeter.llm.chat import format_chats
 from ridemeter.llm.embeddings import embedding_groups
 from ridemeter.llm.html_text import extract_main_text
 from ridemeter.llm.packing import pack_by_retrieval
@@ -68,6 +69,11 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def chat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as segments of training text with loss flags."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the passages of 50 words or more that an earlier one holds."""
     return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -94,7 +100,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan every document for credentials, and give its findings and its redacted text."""
-    scanned = scan_secrets(read_table(spark, data_dir, "documents"), fit_secret_forest(example_findings(spark)))
+    forest = fit_secret_forest(example_findings(spark))
+    scanned = scan_secrets(read_table(spark, data_dir, "documents"), forest)
     return scanned.select("doc_id", "n_secrets", "findings", "text")
 
 

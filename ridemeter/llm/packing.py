@@ -27,9 +27,9 @@ from ridemeter.llm.batches import (
     offsets_of,
     run_offsets,
     scramble,
-    valid_utf8,
 )
 from ridemeter.llm.bpe import TOKEN_ID, Vocabulary, encode_texts
+from ridemeter.llm.columns import valid_utf8
 from ridemeter.session import work_folder
 
 # Words are hashed to terms and min-hashes to routes. These widths bound all that is collected or broadcast.
@@ -39,6 +39,7 @@ ROUTES = 1 << 16
 # A sequence id is its shard's number times this, plus its own number in the shard.
 SEQUENCES_PER_SHARD = 1 << 32
 
+ENCODED = "doc_id long, repeat long, tokens long, route long, ids binary, term array<long>, docs array<long>"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -190,15 +191,16 @@ def _store_encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon, se
         for batch in batches:
             yield from _encode_batch(batch, *shared.value, separator)
 
-    schema = "doc_id long, repeat long, tokens long, route long, ids binary, term array<long>, docs array<long>"
     folder = work_folder(spark, "token-ids")
     texts = docs.select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
-    texts.mapInArrow(encode_batches, schema).write.parquet(folder)
-    return spark.read.schema(schema).parquet(folder)
+    texts.mapInArrow(encode_batches, ENCODED).write.parquet(folder)
+    return spark.read.schema(ENCODED).parquet(folder)
 
 
 def _corpus_bm25(encoded: DataFrame, n_docs: int, n_tokens: int) -> Bm25:
-    totals = encoded.select(F.inline(F.arrays_zip("term", "docs"))).groupBy("term").agg(F.sum("docs").alias("n"))
+    totals = encoded.select(
+        F.inline(F.arrays_zip("term", "docs"))
+    ).groupBy("term").agg(F.sum("docs").alias("n"))
     terms, counts = numpy_columns(totals.toArrow(), "term", "n")
     idf = np.zeros(TERMS)
     idf[terms] = np.log1p((n_docs - counts + 0.5) / (counts + 0.5))
@@ -213,7 +215,9 @@ def _with_shards(encoded: DataFrame, routes: np.ndarray, sizes: np.ndarray, shar
     offsets = offsets_of(sizes)
     total = max(int(offsets[-1]), 1)
     shard_length = math.ceil(total / math.ceil(total / shard_tokens))
-    layout = encoded.sparkSession.createDataFrame(pa.table({"route": routes, "first": offsets[:-1], "size": sizes}))
+    layout = encoded.sparkSession.createDataFrame(
+        pa.table({"route": routes, "first": offsets[:-1], "size": sizes})
+    )
     place = F.col("first") + F.pmod(F.xxhash64("doc_id", "repeat", "tokens"), "size")
     return encoded.join(F.broadcast(layout), "route").select(
         F.floor(place / shard_length).alias("shard"), "doc_id", "ids"
@@ -231,9 +235,9 @@ def pack_by_retrieval(
     """Packs the ``text`` of all documents, each followed by the id ``separator``, into sequences.
 
     Returns a row per piece of a document: ``doc_id``, the piece's ``start`` and ``length`` among the
-    document's ``doc_tokens``, its ``offset`` in the sequence ``sequence_id``, and its packed ``ids``. Every id
-    lies in exactly one piece. Sequence ids are unique but not consecutive. Neighbours are sought within a
-    shard of about ``shard_tokens``, by the ``query_terms`` weightiest terms of the seed.
+    document's ``doc_tokens``, its ``offset`` in the sequence ``sequence_id``, and its packed ``ids``.
+    Every id lies in exactly one piece. Sequence ids are unique but not consecutive. Neighbours are sought
+    within a shard of about ``shard_tokens``, by the ``query_terms`` weightiest terms of the seed.
 
     A null or empty text is its separator alone, and a long one spans many sequences. Equal scores go to the
     smaller id. Every row is packed, also if it is repeated or its id is null. An empty table gives no
@@ -254,4 +258,6 @@ def pack_by_retrieval(
         ordered = shard.take(fill_order(index, window, query_terms))
         return _cut_into_pieces(ordered, id_type, window, shard["shard"][0].as_py() * SEQUENCES_PER_SHARD)
 
-    return _with_shards(encoded, routes, sizes, shard_tokens).groupBy("shard").applyInArrow(pack_shard, PIECES)
+    return _with_shards(
+        encoded, routes, sizes, shard_tokens
+    ).groupBy("shard").applyInArrow(pack_shard, PIECES)

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.batches import byte_strings, utf8
+from ridemeter.llm.batches import byte_strings
+from ridemeter.llm.columns import utf8
 from ridemeter.operators.joins import join_summaries
 from ridemeter.session import materialize
 
@@ -107,12 +108,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
     def measures(texts: pa.Array) -> pa.Array:
         return pa.array(map(measure, byte_strings(texts)), pa.struct(dict.fromkeys(MEASURES, pa.int64())))
 
-    measured = docs.select("doc_id", domain(F.col(host)).alias("host"), measures(utf8("text")).alias("measures"))
+    measured = docs.select(
+        "doc_id", domain(F.col(host)).alias("host"), measures(utf8("text")).alias("measures")
+    )
     checked = materialize(measured.select("doc_id", "host", "measures.*")).withColumns(
         {"base_failed": rules.base_failed(), "failed": rules.failed()}
     )
     hosts = materialize(
-        checked.groupBy("host").agg(F.count("*").alias("host_docs"), F.count_if("failed").alias("host_failures"))
+        checked.groupBy("host").agg(
+            F.count("*").alias("host_docs"), F.count_if("failed").alias("host_failures")
+        )
     )
     mean, strength = beta_prior(hosts.where(F.col("host") != ""))
     shrunk = (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)

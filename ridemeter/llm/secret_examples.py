@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.lookup import array_literal
+from ridemeter.functions.lookup import array_literal, rows_literal
 from ridemeter.llm.secret_scan import DICTIONARY, HARMLESS_WORDS, SECRET_WORDS
 
 # Shapes of values, as format strings over random text: 1 is hexadecimal, 2 base64, 3 letters and digits,
@@ -27,7 +27,9 @@ PROVIDED = (
     "eyJ%3$.30s.eyJ%4$.40s.%9$.43s",
     "-----BEGIN RSA PRIVATE KEY-----\n%2$s\n%3$s\n-----END RSA PRIVATE KEY-----",
 )
-HEXADECIMAL = (*(f"%1$.{length}s" for length in (16, 18, 20, 24, 32, 40, 64)), "%1$.8s-%5$.4s-4%1$.3s-a%5$.3s-%1$.12s")
+HEXADECIMAL = (
+    *(f"%1$.{length}s" for length in (16, 18, 20, 24, 32, 40, 64)), "%1$.8s-%5$.4s-4%1$.3s-a%5$.3s-%1$.12s"
+)
 MIXED = ("%2$.22s==", "%2$.40s", "%2$.43s=", "%3$.16s", "%3$.24s", "%3$.32s", "%4$.20s")
 NUMBERS = ("%5$.16s", "%5$.18s", "%5$.20s")
 PASSWORDS = ("%9$.7s%5$.2s!", "%9$.6s%5$.1s", "%8$s#%5$.4s", "%3$.10s", "%3$.5s@%4$.6s", "%1$.8s", "%1$.12s")
@@ -64,7 +66,9 @@ ANNOUNCED = tuple(
     for form in ("{0}=|", '{0} = "|"', "{0}: |", '"api_{0}": "|",', "export APP_{1}='|'")
 ) + ("Authorization: Bearer |", "the password is |", "postgres://app:|@db/main", "https://ci:|@host/repo") * 3
 HARMLESS = tuple(
-    form.format(word) for word in (*HARMLESS_WORDS.split(), "public_key") for form in ("{} |", "{}=|", '"{}": "|",')
+    form.format(word) for word in (
+        *HARMLESS_WORDS.split(), "public_key"
+    ) for form in ("{} |", "{}=|", '"{}": "|",')
 )
 PROSE = ("and then | was", "see | for", "|", "as in |.", "(|)", "for example | or")
 
@@ -89,7 +93,7 @@ CASES = (
     (NAMES, PROSE, ANY_PATHS, False),
     (NAMES[:4], ANNOUNCED + HARMLESS, ANY_PATHS, False),
 )
-CASE = "struct<shapes: array<string>, neighbourhoods: array<string>, paths: array<string>, is_secret: boolean>"
+CASE = "shapes array<string>, neighbourhoods array<string>, paths array<string>, is_secret boolean"
 
 
 def _pick(options: Column, salt: str) -> Column:
@@ -106,7 +110,6 @@ def _characters(salt: str, allowed: str) -> Column:
 
 def example_findings(spark: SparkSession, count: int = 4000) -> DataFrame:
     """``count`` made-up findings with ``value``, ``before``, ``after``, ``path`` and ``is_secret``."""
-    cases = [dict(zip(("shapes", "neighbourhoods", "paths", "is_secret"), case)) for case in CASES]
     words = array_literal(DICTIONARY.split(), "string")
     value = F.printf(
         _pick(F.col("shapes"), "shape"),
@@ -121,7 +124,7 @@ def example_findings(spark: SparkSession, count: int = 4000) -> DataFrame:
         F.lower(_characters("letters", "A-Za-z")),
     )
     sides = F.split(_pick(F.col("neighbourhoods"), "neighbourhood"), r"\|")
-    drawn = spark.range(count).select("id", F.inline(F.array(_pick(array_literal(cases, CASE), "case"))))
+    drawn = spark.range(count).select("id", F.inline(F.array(_pick(rows_literal(CASES, CASE), "case"))))
     return drawn.select(
         value.alias("value"),
         sides[0].alias("before"),

@@ -17,33 +17,45 @@ from pyspark.sql import functions as F
 from ridemeter.llm.forest import Forest, fit_forest
 
 # Words that announce a credential, and words that announce a harmless opaque value.
-SECRET_WORDS = "auth authorization bearer credential credentials key pass passphrase passwd password pwd secret token"
-HARMLESS_WORDS = "build checksum commit digest etag hash id integrity md5 order public revision sha sha1 sha256 uuid"
+SECRET_WORDS = """
+    auth authorization bearer credential credentials key pass passphrase passwd password pwd secret token
+"""
+HARMLESS_WORDS = """
+    build checksum commit digest etag hash id integrity md5 order public revision sha sha1 sha256 uuid
+"""
 # Words that mark an illustration, and the words in paths of files that hold settings.
 SAMPLE_WORDS = "demo docs dummy example fake fixture mock placeholder readme sample test"
 SETTINGS_WORDS = "conf credential deploy env pem prod properties secret settings"
 # The beginnings that providers give their credentials.
-PROVIDER_PREFIXES = r"AKIA|ASIA|AIza|eyJ|gh[opsur]_|github_pat_|glpat-|hf_|npm_|[rs]k_live_|sk-|xox[abprs]-|-----BEGIN"
+PROVIDER_PREFIXES = """
+    AKIA ASIA AIza eyJ gho_ ghp_ ghr_ ghs_ ghu_ github_pat_ glpat- hf_ npm_ rk_live_ sk_live_ sk- xoxa-
+    xoxb- xoxp- xoxr- xoxs- -----BEGIN
+"""
 # Words that are common in identifiers and placeholders.
 DICTIONARY = """
     access account admin api app assets base build cache change class client code config content create data
-    default dummy env error event example factory fake false file get handler here host image index input insert
-    item key list load local main manager model module name new none null number object page pass password path
-    placeholder process project read redacted release replace report request required response result sample
-    secret server service session set settings source src static string system test the this todo token true
-    type update user util value version view word write xxx your
+    default dummy env error event example factory fake false file get handler here host image index input
+    insert item key list load local main manager model module name new none null number object page pass
+    password path placeholder process project read redacted release replace report request required response
+    result sample secret server service session set settings source src static string system test the this
+    todo token true type update user util value version view word write xxx your
 """
 
-_TOKEN = r"[\w+/-]"
-_ASSIGNMENT = r"[=:]>? ?[\"']?"
-CANDIDATE = (
-    rf"(?<!{_TOKEN})(?:"
-    r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:[^-]++|-(?!----))*+-----END [A-Z ]*-----"
-    rf"|(?<=[=:>\"']|[=:>] )(?:(?<=://[\w.-]{{1,40}}:)[^\s/@]{{4,}}+(?=@)"
-    rf"|(?<=(?i:{'|'.join(SECRET_WORDS.split())})[\"']? ?{_ASSIGNMENT})(?!Bearer )[^\s\"',;&=>][^\s\"',;&]{{5,}}+)"
-    rf"|(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[A-Za-z][A-Z])){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+(?:==?(?![\w=]))?"
-    ")"
+# The kinds of candidates.
+TOKEN = r"[\w+/-]"
+ASSIGNMENT = r"[=:]>? ?[\"']?"
+PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:[^-]++|-(?!----))*+-----END [A-Z ]*-----"
+URL_PASSWORD = r"(?<=://[\w.-]{1,40}:)[^\s/@]{4,}+(?=@)"
+ASSIGNED = (
+    rf"(?<=(?i:{'|'.join(SECRET_WORDS.split())})[\"']? ?{ASSIGNMENT})"
+    r"(?!Bearer )[^\s\"',;&=>][^\s\"',;&]{5,}+"
 )
+OPAQUE = (
+    rf"(?={TOKEN}{{16}})(?={TOKEN}*?(?:[0-9]|[A-Za-z][A-Z]))"
+    rf"{TOKEN}++(?:\.{TOKEN}{{8,}}+)*+(?:==?(?![\w=]))?"
+)
+# The two short looks behind spare nearly all places the long ones.
+CANDIDATE = rf"(?<!{TOKEN})(?:{PRIVATE_KEY}|(?<=[=:>\"']|[=:>] )(?:{URL_PASSWORD}|{ASSIGNED})|{OPAQUE})"
 CONTEXT_CHARS = 40
 MASK = "[REDACTED]"
 
@@ -66,14 +78,14 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         share(r"(.)(?=\1)"),
         *map(share, ("[0-9]", "[A-Z]", "[0-9a-f]", "[^A-Za-z0-9]")),
         share(_any_of(DICTIONARY)),
-        value.rlike(f"^(?:{PROVIDER_PREFIXES})"),
+        value.rlike(f"^(?:{'|'.join(PROVIDER_PREFIXES.split())})"),
         value.rlike(r"^[$%<{\[]|[(\[{]"),
         value.rlike(_any_of(SAMPLE_WORDS)),
         path.rlike(_any_of(SAMPLE_WORDS)),
         path.rlike(_any_of(SETTINGS_WORDS)),
         before.rlike(_any_of(SECRET_WORDS) + directly_before),
         before.rlike(rf"(?<![A-Za-z]){_any_of(HARMLESS_WORDS)}(?i:[ _]key)?{directly_before}"),
-        before.rlike(f"{_ASSIGNMENT}$"),
+        before.rlike(f"{ASSIGNMENT}$"),
         before.rlike(r"://\S+:$") & after.startswith("@"),
         F.concat_ws(" ", before, after).rlike(rf"\b{_any_of(SAMPLE_WORDS)}\b(?!\.\w)"),
     ]
@@ -84,14 +96,18 @@ def _text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def fit_secret_forest(findings: DataFrame, trees: int = 20, depth: int = 10, path: str | None = None) -> Forest:
+def fit_secret_forest(
+    findings: DataFrame, trees: int = 20, depth: int = 10, path: str | None = None
+) -> Forest:
     """Trains on labelled findings: ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
     Findings without a label are ignored, and other nulls read as empty.
     """
     described = features(*map(_text, ("value", "before", "after", "path")))
     labelled = findings.where(F.col("is_secret").isNotNull())
-    return fit_forest(labelled.select(described.alias("features"), F.col("is_secret").alias("label")), trees, depth, path)
+    return fit_forest(
+        labelled.select(described.alias("features"), F.col("is_secret").alias("label")), trees, depth, path
+    )
 
 
 def _with_candidates(docs: DataFrame, text: str, path: str) -> DataFrame:
@@ -143,7 +159,9 @@ def scan_secrets(
         )
 
     scored = _with_candidates(docs, text, path).withColumn("scores", F.transform("candidates", judge))
-    shown = F.zip_with("values", "scores", lambda value, score: F.when(score >= min_score, MASK).otherwise(value))
+    shown = F.zip_with(
+        "values", "scores", lambda value, score: F.when(score >= min_score, MASK).otherwise(value)
+    )
     redacted = F.array_join(F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)), "")
     row = (
         F.col("row")

@@ -112,5 +112,7 @@ class SentenceSplitter:
             words, places = self._cut_long(words, lengths)
             bounds, text_offsets = places[bounds], places[text_offsets]
         counts = -(-np.diff(bounds) // SENTENCE_WORDS)
-        starts = np.repeat(bounds[:-1], counts) + SENTENCE_WORDS * expand_ranges(np.zeros_like(counts), counts)
+        starts = np.repeat(bounds[:-1], counts) + SENTENCE_WORDS * expand_ranges(
+            np.zeros_like(counts), counts
+        )
         return Sentences(words, np.append(starts, len(words)), starts.searchsorted(text_offsets))

@@ -26,15 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ridemeter.llm.batches import (
-    binary_array,
-    byte_strings,
-    expand_ranges,
-    flat_bytes,
-    run_offsets,
-    scramble,
-    utf8,
-)
+from ridemeter.llm.batches import binary_array, byte_strings, expand_ranges, flat_bytes, run_offsets, scramble
+from ridemeter.llm.columns import DOCUMENT, NO_ID, document_key, utf8
 from ridemeter.llm.components import connected_components, unite
 from ridemeter.session import materialize
 
@@ -45,8 +38,6 @@ SYNDROME_BITS = 6
 LARGEST_DISTANCE = 6
 REPLICAS_PER_SHARD = 1_000_000
 FEWEST_SHARD_BITS = 8
-# Stands for a null id, which so comes after all others.
-NO_ID = 2**63 - 1
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
@@ -89,7 +80,9 @@ class AnchorCover:
         self.parity_masks = [np.uint64(sum(1 << bit for bit in bits)) for bits in (*folds, *checks)]
         single = [1 << bit for bit in range(64)]
         weights = range(self.reach(max_distance) + 1)
-        flips = np.array([sum(bits) for weight in weights for bits in combinations(single, weight)], np.uint64)
+        flips = np.array(
+            [sum(bits) for weight in weights for bits in combinations(single, weight)], np.uint64
+        )
         addresses = self.address(flips)
         self.flips, self.flip_addresses = flips[np.argsort(addresses)], np.sort(addresses)
 
@@ -119,7 +112,9 @@ class AnchorCover:
         owners, chosen = _equal_entries(self.flip_addresses, self.address(prints) ^ shard)
         # The anchor's hash and the owner share one sort key. A collision only adds comparisons.
         owner_bits = len(prints).bit_length()
-        entries = np.sort(scramble(prints[owners] ^ self.flips[chosen]) << owner_bits | owners.view(np.uint64))
+        entries = np.sort(
+            scramble(prints[owners] ^ self.flips[chosen]) << owner_bits | owners.view(np.uint64)
+        )
         anchors, owners = entries >> owner_bits, (entries & ((1 << owner_bits) - 1)).view(np.int64)
 
         roots = np.arange(len(prints))
@@ -166,7 +161,9 @@ def link_fingerprints(prints: DataFrame, n_prints: int, max_distance: int) -> Da
         values = np.sort(flat_bytes(shard["prints"].combine_chunks())[0].view(np.uint64))
         roots = _cover(max_distance, shard_bits).link(values, shard["shard"][0].as_py())
         linked = np.bincount(roots)[roots] > 1
-        return pa.table({"node": values[linked].view(np.int64), "other": values[roots[linked]].view(np.int64)})
+        return pa.table(
+            {"node": values[linked].view(np.int64), "other": values[roots[linked]].view(np.int64)}
+        )
 
     dealt = prints.select("node").mapInArrow(deal, "shard long, prints binary")
     return dealt.groupBy("shard").applyInArrow(compare, "node long, other long")
@@ -176,7 +173,9 @@ def _label_nodes(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Lowers the ``label`` of each distinct fingerprint to the smallest one that it can reach."""
     links = link_fingerprints(nodes, nodes.count(), max_distance).distinct()
     components = connected_components(links.join(nodes, "node")).withColumnRenamed("label", "least")
-    return nodes.join(components, "node", "left").withColumn("label", F.coalesce("least", "label")).drop("least")
+    return nodes.join(components, "node", "left").withColumn(
+        "label", F.coalesce("least", "label")
+    ).drop("least")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -188,7 +187,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     names a component, so one of only such rows has a null ``component_id``. An empty table gives no rows,
     and other columns are ignored.
     """
-    prints = materialize(docs.select(F.col("doc_id").cast("long"), fingerprint("text", shingle_words).alias("node")))
+    prints = materialize(
+        docs.select(F.col("doc_id").cast("long"), fingerprint("text", shingle_words).alias("node"))
+    )
     # Copies become one node before anything is replicated.
     nodes = materialize(prints.groupBy("node").agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("label")))
     # As a table of its own, this side lets Spark split the join where one fingerprint has many rows.
@@ -203,11 +204,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Null ids come last, equal ids are ordered by a hash of the text, and of repeated rows one stays.
     """
-    identity = (F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"))
-    prints = docs.select(F.struct(*identity).alias("document"), fingerprint("text", shingle_words).alias("node"))
+    prints = docs.select(
+        F.struct(*document_key()).alias("document"), fingerprint("text", shingle_words).alias("node")
+    )
     nodes = materialize(prints.groupBy("node").agg(F.min("document").alias("document")))
     groups = _label_nodes(nodes.withColumn("label", F.col("node")), max_distance)
     firsts = groups.groupBy("label").agg(F.min("document").alias("document")).select("document.*")
-    kept = docs.select(*identity, F.struct("*").alias("row")).join(firsts, ["id", "version"], "left_semi")
-    listing = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
-    return kept.withColumn("listing", listing).where(F.col("listing") == 1).select("row.*")
+    # Spark applies this limit before the shuffle too, so a row that is repeated very often crowds no task.
+    listing = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("id"))
+    keyed = docs.select(*document_key(), F.struct("*").alias("row")).withColumn("listing", listing)
+    return keyed.where(F.col("listing") == 1).join(firsts, DOCUMENT, "left_semi").select("row.*")

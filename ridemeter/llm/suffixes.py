@@ -29,13 +29,11 @@ from ridemeter.llm.batches import (
     run_offsets,
     scramble,
     sliced,
-    utf8,
     whole_groups,
 )
+from ridemeter.llm.columns import DOCUMENT, document_key, utf8
 from ridemeter.session import materialize
 
-# A document is its id with the hash of its text, so that rows which share an id are told apart.
-DOCUMENT = ["id", "version"]
 SUFFIXES = (
     "seed long, block long, divided boolean, id long, version long, position long,"
     " least_left long, most_left long, context binary"
@@ -107,7 +105,9 @@ class SparseSuffixArray:
         runs = run_offsets(minimisers)
         positions = minimisers[runs[:-1]]
         first_starts, last_starts = starts[runs[:-1]], starts[runs[1:] - 1]
-        return Sample(words, offsets, positions, seeds[positions], positions - last_starts, positions - first_starts)
+        return Sample(
+            words, offsets, positions, seeds[positions], positions - last_starts, positions - first_starts
+        )
 
     def list_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in sliced(batches, "text"):
@@ -164,7 +164,9 @@ class SparseSuffixArray:
     def _compare_blocks(self, suffixes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         count = len(suffixes)
         block_sizes = np.diff(run_offsets(*numpy_columns(suffixes, "seed", "block")))
-        numbered = suffixes.append_column("number", pa.array(np.repeat(np.arange(len(block_sizes)), block_sizes)))
+        numbered = suffixes.append_column(
+            "number", pa.array(np.repeat(np.arange(len(block_sizes)), block_sizes))
+        )
         suffixes = numbered.sort_by([(name, "ascending") for name in DOCUMENT])
         blocks, seeds, divided, ids, versions, positions, least_left, most_left = numpy_columns(
             suffixes, "number", "seed", "divided", *DOCUMENT, "position", "least_left", "most_left"
@@ -173,8 +175,12 @@ class SparseSuffixArray:
         left_ranks, left_shared = _sort_and_compare(blocks, context[:, : self.reach])
         right_ranks, right_shared = _sort_and_compare(blocks, context[:, self.reach :])
 
-        def stretches(rows: np.ndarray, repeated: bool, digests: np.ndarray, *bounds: np.ndarray) -> pa.RecordBatch:
-            columns = [np.full(len(rows), repeated), digests.view(np.int64), ids[rows], versions[rows], *bounds]
+        def stretches(
+            rows: np.ndarray, repeated: bool, digests: np.ndarray, *bounds: np.ndarray
+        ) -> pa.RecordBatch:
+            columns = [
+                np.full(len(rows), repeated), digests.view(np.int64), ids[rows], versions[rows], *bounds
+            ]
             return pa.record_batch(columns, ["repeated", "digest", *DOCUMENT, "start", "end"])
 
         starts, ends = np.zeros(count, np.int64), np.zeros(count, np.int64)
@@ -183,7 +189,9 @@ class SparseSuffixArray:
             rows = np.flatnonzero((least_left <= left) & (left <= most_left))
             left_class = np.cumsum(left_shared < left)[left_ranks[rows]]
             right_class = np.cumsum(right_shared < self.reach - left)[right_ranks[rows]]
-            _, first, stretch = np.unique(left_class << 32 | right_class, return_index=True, return_inverse=True)
+            _, first, stretch = np.unique(
+                left_class << 32 | right_class, return_index=True, return_inverse=True
+            )
             earliest = rows[first[stretch]]
             is_repeat = (ids[earliest] != ids[rows]) | (versions[earliest] != versions[rows])
             repeats, undecided = rows[is_repeat], rows[~is_repeat & divided[rows]]
@@ -216,7 +224,9 @@ def _cut(text: bytes, spans: pa.StructArray) -> dict:
 def _repeated_spans(keyed: DataFrame, array: SparseSuffixArray, block_rows: int) -> DataFrame:
     """For each document that has any, the overlapping ``spans`` of its words that are repeats."""
     text = utf8("row.text").alias("text")
-    listed = keyed.select(*DOCUMENT, text).mapInArrow(array.list_seeds, "id long, version long, seeds array<long>")
+    listed = keyed.select(*DOCUMENT, text).mapInArrow(
+        array.list_seeds, "id long, version long, seeds array<long>"
+    )
     seeds = materialize(listed).select(*DOCUMENT, F.explode("seeds").alias("seed"))
     counts = seeds.groupBy("seed").count().where(F.col("count") > 1)
     shared = seeds.join(counts.select("seed", F.ceil(F.col("count") / block_rows).alias("blocks")), "seed")
@@ -226,12 +236,16 @@ def _repeated_spans(keyed: DataFrame, array: SparseSuffixArray, block_rows: int)
     suffixes = keyed.join(by_document, DOCUMENT).select("*", text).mapInArrow(array.list_suffixes, SUFFIXES)
     in_blocks = suffixes.repartition("seed", "block").sortWithinPartitions("seed", "block")
     stretches = in_blocks.mapInArrow(array.compare, STRETCHES)
-    ranked = stretches.withColumn("rank", F.rank().over(Window.partitionBy("repeated", "digest").orderBy(*DOCUMENT)))
+    ranked = stretches.withColumn(
+        "rank", F.rank().over(Window.partitionBy("repeated", "digest").orderBy(*DOCUMENT))
+    )
     repeats = ranked.where(F.col("repeated") | (F.col("rank") > 1))
     return repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 25, block_rows: int = 1000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 50, seed_words: int = 25, block_rows: int = 1000
+) -> DataFrame:
     """Cuts from ``text`` every passage of at least ``min_words`` words that an earlier document holds too.
 
     Words are runs of anything but ASCII white space and are compared exactly. Earlier means a smaller
@@ -248,17 +262,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 25, b
 
     @F.arrow_udf("text binary, cuts array<struct<start: long, end: long>>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        results = [_cut(text.as_py(), own.values) if own.is_valid else {"cuts": []} for text, own in zip(texts, spans)]
+        results = [
+            _cut(text.as_py(), own.values) if own.is_valid else {"cuts": []}
+            for text, own in zip(texts, spans)
+        ]
         return pa.array(results, pa.struct({"text": pa.binary(), "cuts": spans.type}))
 
-    keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("id"),
-        F.xxhash64("text").alias("version"),
-        F.struct("*").alias("row"),
-    )
-    marked = keyed.join(_repeated_spans(keyed, SparseSuffixArray(min_words, seed_words), block_rows), DOCUMENT, "left")
+    keyed = docs.select(*document_key(), F.struct("*").alias("row"))
+    spans = _repeated_spans(keyed, SparseSuffixArray(min_words, seed_words), block_rows)
+    marked = keyed.join(spans, DOCUMENT, "left")
     result = cut(F.when(F.col("spans").isNotNull(), utf8("row.text")), "spans")
-    removed = F.aggregate("result.cuts", F.lit(0).cast("long"), lambda total, one: total + one["end"] - one["start"])
+    removed = F.aggregate(
+        "result.cuts", F.lit(0).cast("long"), lambda total, one: total + one["end"] - one["start"]
+    )
     row = (
         F.col("row")
         .withField("text", F.coalesce(F.col("result.text").cast("string"), "row.text"))

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.batches import expand_ranges, numpy_columns, offsets_of, row_slices, scramble, valid_utf8
+from ridemeter.llm.batches import expand_ranges, numpy_columns, row_slices, scramble
+from ridemeter.llm.columns import valid_utf8
 from ridemeter.llm.sentences import Sentences, SentenceSplitter
 from ridemeter.llm.string_kernel import LandmarkKernel
 from ridemeter.session import cached
@@ -130,7 +131,9 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
     return order[values[order] > 0]
 
 
-def _kernel_rows(kernel: LandmarkKernel, vocabulary: Sequence[str], sentences: Sentences, chosen: np.ndarray) -> np.ndarray:
+def _kernel_rows(
+    kernel: LandmarkKernel, vocabulary: Sequence[str], sentences: Sentences, chosen: np.ndarray
+) -> np.ndarray:
     """The kernel between each chosen sentence and each landmark."""
     starts, lengths = sentences.sentence_offsets[chosen], np.diff(sentences.sentence_offsets)[chosen]
     words = sentences.words[expand_ranges(starts, lengths)]
@@ -175,7 +178,9 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     for _ in range(30):
         fitted = _logistic(features @ coefficients)
         curvature = features.T * (weights * fitted * (1 - fitted)) @ features + ridge
-        coefficients += np.linalg.solve(curvature, features.T @ (weights * (labels - fitted)) - ridge @ coefficients)
+        coefficients += np.linalg.solve(
+            curvature, features.T @ (weights * (labels - fitted)) - ridge @ coefficients
+        )
     return coefficients
 
 
@@ -187,7 +192,9 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training
     split = SentenceSplitter(texts)
     vocabulary, sentences = split.vocabulary, Sentences.concatenate(split.parts)
     original = _original_texts(sentences)
-    in_toxic, in_clean = (_text_counts(sentences, original & label, len(vocabulary)) for label in (toxic, ~toxic))
+    in_toxic, in_clean = (
+        _text_counts(sentences, original & label, len(vocabulary)) for label in (toxic, ~toxic)
+    )
     is_cue = _cue_words(vocabulary, in_toxic, in_clean)
 
     # The landmarks are the commonest cues, and the clean words that could most easily be taken for them.
@@ -202,7 +209,9 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training
     random = np.random.default_rng(0)
     lots = random.random(len(owners))
     is_clean = (original & ~toxic)[owners]
-    positives = _largest(lots * (original & toxic)[owners] * sentences.reduce(np.maximum, is_cue), training.sentences)
+    positives = _largest(
+        lots * (original & toxic)[owners] * sentences.reduce(np.maximum, is_cue), training.sentences
+    )
     hardest = _largest(is_clean * sentences.reduce(np.maximum, likeness), training.sentences // 2)
     negatives = np.union1d(hardest, _largest(is_clean * lots, training.sentences // 2))
 
@@ -223,8 +232,13 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.T
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select(
         "doc_id", F.col("toxic").cast("boolean"), F.xxhash64("doc_id").alias("lot")
     )
-    toxic, clean = (known.where(F.col("toxic") == label).orderBy("lot").limit(training.sample_texts) for label in (True, False))
-    texts = docs.select("doc_id", valid_utf8("text").alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
+    toxic, clean = (
+        known.where(F.col("toxic") == label).orderBy("lot").limit(training.sample_texts)
+        for label in (True, False)
+    )
+    texts = docs.select(
+        "doc_id", valid_utf8("text").alias("text")
+    ).join(F.broadcast(toxic.union(clean)), "doc_id")
     fitting = texts.withColumn("size", F.length("text")).where(F.col("size") <= training.sample_bytes)
     with cached(fitting) as drawn:
         sizes = drawn.groupBy("lot", "toxic").agg(F.max("size").alias("size")).toArrow().sort_by("lot")
@@ -248,7 +262,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     return fit_sample(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score"
+) -> DataFrame:
     """Adds each whole text's score, from 0 for clean to 1 for toxic.
 
     A null or empty text scores like one without any toxic sentence. Rows are independent, so repeated rows

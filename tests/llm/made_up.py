@@ -37,7 +37,9 @@ def odd_rows():
 
 def documents(spark, rows, clashing=()):
     """A documents table of ``(doc_id, text)`` or ``(doc_id, text, source)``, with extra columns."""
-    full = [(doc_id, text, None, *(source or [None]), text and len(text) or 0) for doc_id, text, *source in rows]
+    full = [
+        (doc_id, text, None, *(source or [None]), text and len(text) or 0) for doc_id, text, *source in rows
+    ]
     return with_extras(table(spark, DOCUMENTS, full).repartition(2), clashing)
 
 

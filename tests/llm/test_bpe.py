@@ -14,7 +14,24 @@ from ridemeter.llm.jobs import read_table, token_round_trip
 from tests.llm.made_up import documents, in_order, odd_rows
 from tests.made_up import table
 
-TRICKY = [" ", "\n", "\t", "'", "s", "ll", "re", "a", "=", "1", "é", "\x85", "\u3000", "\x1c", "<|endoftext|>", "<|end"]
+TRICKY = [
+    " ",
+    "\n",
+    "\t",
+    "'",
+    "s",
+    "ll",
+    "re",
+    "a",
+    "=",
+    "1",
+    "é",
+    "\x85",
+    "\u3000",
+    "\x1c",
+    "<|endoftext|>",
+    "<|end",
+]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
@@ -44,7 +61,10 @@ def test_any_ids_get_the_librarys_text(vocabulary, library_tokenizer, ids):
 def test_odd_rows_make_the_round_trip(spark, library_tokenizer):
     rows = [*odd_rows(), (1, "a" * 50_001 + "=" * 999 + " " * 77 + "ab" * 9000)]
     result = bpe.decode(bpe.encode(documents(spark, rows, ["ids", "decoded", "note"])), into="decoded")
-    expected = [(doc_id, packed(library_tokenizer.encode(text or "").ids), text or "", "extra") for doc_id, text in rows]
+    expected = [
+        (doc_id, packed(library_tokenizer.encode(text or "").ids), text or "", "extra")
+        for doc_id, text in rows
+    ]
     assert in_order(result.select("doc_id", "ids", "decoded", "note").collect()) == in_order(expected)
 
 

@@ -16,12 +16,16 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def digests(rows):
     """What reading back should give, straight from the turns."""
-    filled = [(conv_id, turn is None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows]
+    filled = [
+        (conv_id, turn is None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows
+    ]
     for conv_id, own in groupby(sorted(filled, key=lambda row: (repr(row[0]), row[1:])), lambda row: row[0]):
         turns = [row[3:] for row in own]
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        whole_digest, trained_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained))
+        whole_digest, trained_digest = (
+            hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained)
+        )
         yield conv_id, len(turns), whole_digest, len(trained), trained_digest
 
 
@@ -40,7 +44,9 @@ def test_only_the_assistants_text_carries_loss(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|a|>", "<|b|>", "<|c|>", ("<|",))])
 def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
     draw = random.Random(3)
-    scraps = ["\\", "#", "### ", "<turn>", "</turn>", "</turn>\n", "</tu", ": ", "<|c|>", "\n", "$1", "🚕", "\\E"]
+    scraps = [
+        "\\", "#", "### ", "<turn>", "</turn>", "</turn>\n", "</tu", ": ", "<|c|>", "\n", "$1", "🚕", "\\E"
+    ]
     rows = [
         (
             draw.choice([None, 7, 7, 7, *range(9)]),

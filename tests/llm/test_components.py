@@ -15,7 +15,9 @@ def test_every_node_gets_the_least_label_that_it_reaches(spark):
     star = [(700, node) for node in range(400, 800)]
     scattered = [(draw.randrange(800, 1400), draw.randrange(800, 1400)) for _ in range(330)]
     links = chain + star + scattered + chain[:9]
-    found = connected_components(table(spark, LINKS, [(-a, -b, min(a, b)) for a, b in links]), links_per_part=60)
+    found = connected_components(
+        table(spark, LINKS, [(-a, -b, min(a, b)) for a, b in links]), links_per_part=60
+    )
     groups = components(1400, links)
     assert sorted(found.collect()) == sorted({(-node, min(groups[node])) for link in links for node in link})
 

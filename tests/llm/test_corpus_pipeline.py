@@ -25,7 +25,9 @@ def stage_inputs(monkeypatch):
     def recording(stage):
         return lambda spark, docs, sf_dir: inputs.append(docs) or stage(spark, docs, sf_dir)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES]
+    )
     return inputs
 
 
@@ -51,7 +53,9 @@ def test_planted_cases_go_and_all_else_is_packed(spark, tmp_path, library_tokeni
 
     assert all(docs.dtypes == stage_inputs[0].dtypes for docs in stage_inputs)
     for doc in stage_inputs[-1].collect():
-        assert {doc[name] for name in CLASHING} == {"extra"} and (doc.text is None or doc.n_chars == len(doc.text))
+        assert {doc[name] for name in CLASHING} == {"extra"} and (
+            doc.text is None or doc.n_chars == len(doc.text)
+        )
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -39,7 +39,9 @@ def test_crowds_copies_and_chains_are_counted_exactly(spark):
     for _ in range(25):
         chain.append(turned(chain[-1], 0.97, random))
     near_misses = turned(strangers[10:60], 0.9499, random)
-    vectors = random.permutation(np.vstack([strangers, crowd, chain, near_misses, *[crowd[:2]] * 20, 3 * crowd[:3]]))
+    vectors = random.permutation(
+        np.vstack([strangers, crowd, chain, near_misses, *[crowd[:2]] * 20, 3 * crowd[:3]])
+    )
 
     close = unit(vectors) @ unit(vectors).T >= 0.95
     names = [min(group) for group in components(len(vectors), np.argwhere(close))]
@@ -52,7 +54,9 @@ def test_recall_at_the_threshold(spark):
     random = np.random.default_rng(2)
     firsts = unit(random.standard_normal((500, 64)))
     vectors = np.vstack([firsts, turned(firsts, 0.950001, random)])
-    links = [row.n_links for row in embedding_groups(table(spark, VECTORS, enumerate(vectors.tolist()))).collect()]
+    links = [
+        row.n_links for row in embedding_groups(table(spark, VECTORS, enumerate(vectors.tolist()))).collect()
+    ]
     assert max(links) == 1 and np.mean(links) >= 0.98
 
 

@@ -18,18 +18,24 @@ CHATTER = f"<p>{prose(3, 200)}</p>"
 
 PAGES = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
-    f'<section id="comments"><article>{CHATTER}</article></section></main><aside>{CHATTER}</aside><footer>Legal',
-    "named": f'<div class="cookie-notice">{CHATTER}</div><div class="page has-sidebar"><div id="story">{ARTICLE}'
-    f'</div><div class="rightSidebar">{CHATTER}</div></div>',
-    "anonymous": f"<div>{MENU}</div><div>Buy <b>now</b></div><div><div>{ARTICLE}</div><div><h3>More</h3>{MENU}"
-    "</div></div><div><span>All</span> <span>rights</span> reserved</div>",
+    f'<section id="comments"><article>{CHATTER}</article></section></main>'
+    f'<aside>{CHATTER}</aside><footer>Legal',
+    "named": f'<div class="cookie-notice">{CHATTER}</div><div class="page has-sidebar">'
+    f'<div id="story">{ARTICLE}</div><div class="rightSidebar">{CHATTER}</div></div>',
+    "anonymous": f"<div>{MENU}</div><div>Buy <b>now</b></div><div><div>{ARTICLE}</div>"
+    f"<div><h3>More</h3>{MENU}</div></div><div><span>All</span> <span>rights</span> reserved</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Weather: <i>fair</i><tr><td>Imprint</table>",
     "unwrapped": f"<body><div>Welcome</div>{MENU}{ARTICLE}{MENU}<div>Imprint</div></body>",
     "one form": f'<form><div class="sidebar-layout">{MENU}<div>{ARTICLE}</div></div></form>',
     "interrupted": "<article>"
-    + ARTICLE.replace("<p>Short", f'<div class="ad">Buy</div><form>Sign up<input></form>{MENU}<p hidden>x<p>Short')
-    + '<script>var end = "</p>";</script><style>p {}</style><!-- note --><div class="share">Share</div></article>',
-    "own header": "<article><header>" + ARTICLE.replace("</h1>", "</h1><p>By someone</p></header>") + "</article>",
+    + ARTICLE.replace(
+        "<p>Short", f'<div class="ad">Buy</div><form>Sign up<input></form>{MENU}<p hidden>x<p>Short'
+    )
+    + '<script>var end = "</p>";</script><style>p {}</style><!-- note -->'
+    + '<div class="share">Share</div></article>',
+    "own header": "<article><header>" + ARTICLE.replace(
+        "</h1>", "</h1><p>By someone</p></header>"
+    ) + "</article>",
     "unclosed": f"<title>Title</title></span></div><article>{ARTICLE.replace('</p>', '<b><br>')}",
 }
 

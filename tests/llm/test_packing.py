@@ -45,7 +45,9 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, library_tokenizer
         for placed in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
     encoded = [(doc_id, [*library_tokenizer.encode(text or "").ids, 1]) for doc_id, text in rows]
-    assert packed == Counter((doc_id, len(ids), *placed) for doc_id, ids in encoded for placed in enumerate(ids))
+    assert packed == Counter(
+        (doc_id, len(ids), *placed) for doc_id, ids in encoded for placed in enumerate(ids)
+    )
     lengths = sequence_lengths(pieces)
     padded_shards = [number // SEQUENCES_PER_SHARD for number, length in lengths.items() if length < 128]
     assert max(lengths.values()) == 128 and len(padded_shards) == len(set(padded_shards))
@@ -65,15 +67,20 @@ def test_documents_share_windows_with_those_of_their_topic(spark):
 def test_copies_are_spread_over_shards(spark):
     rows = [(doc_id, prose("same", 30)) for doc_id in [*range(300), *[None] * 300]]
     pieces = pack_by_retrieval(documents(spark, rows), shard_tokens=5000)
-    sizes = [size for _, size in pieces.groupBy((pieces.sequence_id / SEQUENCES_PER_SHARD).cast("long")).sum("length").collect()]
-    assert max(sizes) < 2 * 5000
+    shards = pieces.groupBy((pieces.sequence_id / SEQUENCES_PER_SHARD).cast("long")).sum("length")
+    assert max(size for _, size in shards.collect()) < 2 * 5000
 
 
 def test_the_job_packs_the_whole_sample(spark, sample_dir, library_tokenizer):
-    ids = {doc.doc_id: [*library_tokenizer.encode(doc.text).ids, 1] for doc in read_table(spark, sample_dir, "documents").collect()}
+    ids = {
+        doc.doc_id: [*library_tokenizer.encode(doc.text).ids, 1]
+        for doc in read_table(spark, sample_dir, "documents").collect()
+    }
     pieces, total = packed_sequences(spark, sample_dir).collect(), sum(map(len, ids.values()))
     for piece in pieces:
         own = np.array(ids[piece.doc_id], "<u4")
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
+        assert (piece.doc_tokens, piece.ids_crc32) == (
+            len(own), zlib.crc32(own[piece.start :][: piece.length])
+        )
     lengths = sequence_lengths(pieces)
     assert (sum(lengths.values()), len(lengths)) == (total, math.ceil(total / 2048))

@@ -15,6 +15,7 @@ from tests.llm.made_up import documents, in_order, odd_rows, prose
 from tests.made_up import table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SCRAPS = ["a ", "a ", "B ", "a\n", "\n", "\r", "\v", "é", "🚕", "\xa0", "\x1c", "|"]
 
 
 def plain_measures(text):
@@ -28,26 +29,38 @@ def plain_measures(text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from(["a ", "a ", "b ", "a\n", "\n", "\r", "\v", "é", "🚕", "\xa0", "\x1c", "|"]), max_size=40))
+@given(st.lists(st.sampled_from(SCRAPS), max_size=40))
 def test_measures_follow_their_definitions(scraps):
     assert measure("".join(scraps).encode()) == plain_measures("".join(scraps))
 
 
 def test_limits_are_passed_when_exactly_met(spark):
-    texts = [prose(1, 49), prose(1, 50), "x " * 25 + prose(1, 25), "x " * 26 + prose(1, 25), prose(1, 50) + "#" * 26]
-    verdicts = judge_quality(documents(spark, enumerate(texts))).orderBy("doc_id").select("base_failed", "kept")
+    texts = [
+        prose(1, 49),
+        prose(1, 50),
+        "x " * 25 + prose(1, 25),
+        "x " * 26 + prose(1, 25),
+        prose(1, 50) + "#" * 26,
+    ]
+    verdicts = judge_quality(
+        documents(spark, enumerate(texts))
+    ).orderBy("doc_id").select("base_failed", "kept")
     assert verdicts.collect() == [(True, False), (False, True), (False, True), (True, False), (False, False)]
 
 
 def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark, either_route):
     def host(name, good, bad):
-        return [(0, prose(number, 60) if number < good else "too short", name) for number in range(good + bad)]
+        return [
+            (0, prose(number, 60) if number < good else "too short", name) for number in range(good + bad)
+        ]
 
     usual = [row for number in range(25) for row in host(f"site{number}.example", 18, 2)]
     spam = host("https://www.Spam.example/a?b", 5, 20) + host("spam.example:80", 5, 20)
     verdicts = judge_quality(documents(spark, usual + spam + host("tiny.example", 1, 2) + host(None, 3, 40)))
     kept = dict(verdicts.groupBy("host").agg(F.count_if("kept")).collect())
-    assert kept == {f"site{number}.example": 18 for number in range(25)} | {"spam.example": 0, "tiny.example": 1, "": 3}
+    assert kept == {
+        f"site{number}.example": 18 for number in range(25)
+    } | {"spam.example": 0, "tiny.example": 1, "": 3}
 
 
 def test_the_prior_that_hosts_were_drawn_from_is_recovered(spark):
@@ -59,7 +72,9 @@ def test_the_prior_that_hosts_were_drawn_from_is_recovered(spark):
 
 
 def test_domains(spark):
-    cases = {"HTTP://me@M.News.example:8/x": "news.example", "m.example": "m.example", " src7": "src7", None: ""}
+    cases = {
+        "HTTP://me@M.News.example:8/x": "news.example", "m.example": "m.example", " src7": "src7", None: ""
+    }
     addresses = table(spark, "address string", [(address,) for address in cases])
     assert dict(addresses.select("address", domain(F.col("address"))).collect()) == cases
 
@@ -73,7 +88,10 @@ def test_odd_rows(spark):
 
 def test_the_job_measures_the_whole_sample_and_keeps_what_is_labelled_good(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
-    expected = [(doc.doc_id, *plain_measures(doc.text)) for doc in read_table(spark, sample_dir, "documents").collect()]
+    expected = [
+        (doc.doc_id, *plain_measures(doc.text))
+        for doc in read_table(spark, sample_dir, "documents").collect()
+    ]
     assert in_order(verdicts.select("doc_id", *MEASURES).collect()) == in_order(expected)
     labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
     assert labelled.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.97

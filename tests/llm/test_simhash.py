@@ -35,25 +35,38 @@ def rows():
     for number in range(60):
         text[number * 9] = "Changed"
         drifting.append((200 - number, " ".join(text)))
-    return [*odd_rows(), *drifting, *[(number, "The SAME three") for number in range(-5, 30)], (40, "the same\nthree")]
+    return [
+        *odd_rows(),
+        *drifting,
+        *[(number, "The SAME three") for number in range(-5, 30)],
+        (40, "the same\nthree"),
+    ]
 
 
 @pytest.mark.parametrize("max_distance, shard_bits", [(4, 8), (4, 13), (3, 8), (1, 8), (0, 8)])
 def test_fingerprints_meet_at_an_anchor_exactly_if_they_are_close(max_distance, shard_bits):
     draw, cover = random.Random(max_distance), AnchorCover(max_distance, shard_bits)
     firsts = [draw.getrandbits(64) for _ in range(40)]
-    pairs = [(first, first ^ sum(1 << bit for bit in draw.sample(range(64), 1 + n % 5))) for n, first in enumerate(firsts)]
+    pairs = [
+        (first, first ^ sum(1 << bit for bit in draw.sample(range(64), 1 + n % 5)))
+        for n, first in enumerate(firsts)
+    ]
     linked = set()
     for shard in cover.deal(np.array(pairs, np.uint64).ravel()).to_pylist():
         values = np.frombuffer(shard["prints"], np.uint64)
-        linked |= {frozenset(link) for link in zip(values.tolist(), values[cover.link(values, shard["shard"])].tolist())}
+        linked |= {
+            frozenset(link)
+            for link in zip(values.tolist(), values[cover.link(values, shard["shard"])].tolist())
+        }
     close = {frozenset(pair) for pair in pairs if (pair[0] ^ pair[1]).bit_count() <= max_distance}
     assert {link for link in linked if len(link) == 2} == close
 
 
 def test_groups_of_odd_rows_copies_and_chains(spark, rows):
     found = simhash_groups(documents(spark, rows, ["fingerprint", "component_id", "node", "label"])).collect()
-    assert in_order((doc_id, value % 2**64, name) for doc_id, value, name in found) == in_order(plain_groups(rows))
+    assert in_order(
+        (doc_id, value % 2**64, name) for doc_id, value, name in found
+    ) == in_order(plain_groups(rows))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, rows):
@@ -62,7 +75,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, rows):
     assert kept.columns == docs.columns
     # The repeated id stands for two different texts, and so for two groups.
     expected = [905, *{name for _, _, name in plain_groups(rows)}]
-    assert in_order(kept.select("doc_id", "id").collect()) == in_order((doc_id, "extra") for doc_id in expected)
+    assert in_order(kept.select("doc_id", "id").collect()) == in_order(
+        (doc_id, "extra") for doc_id in expected
+    )
 
 
 def test_an_empty_table_has_no_groups(spark):

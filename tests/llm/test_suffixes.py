@@ -16,7 +16,9 @@ def plain_removal(rows, min_words):
     for doc_id, text in sorted(rows):
         found = text.encode().split()
         stretches = [b" ".join(found[at : at + min_words]) for at in range(len(found) - min_words + 1)]
-        cut = {at + step for at, stretch in enumerate(stretches) if stretch in seen for step in range(min_words)}
+        cut = {
+            at + step for at, stretch in enumerate(stretches) if stretch in seen for step in range(min_words)
+        }
         seen.update(stretches)
         yield doc_id, [word for at, word in enumerate(found) if at not in cut], len(cut)
 
@@ -36,19 +38,32 @@ def test_texts_of_few_different_words(spark, min_words, seed_words, block_rows):
 def test_parts_of_a_passage_that_most_documents_hold(spark):
     draw, passage = random.Random(5), words("passage", 130)
     parts = [" ".join(passage[draw.randrange(45) : draw.randrange(80, 131)]) for _ in range(150)]
-    rows = [(n, f"{prose(n, draw.randrange(70))} {part}\n{prose(-n - 1, draw.randrange(70))}") for n, part in enumerate(parts)]
+    rows = [
+        (n, f"{prose(n, draw.randrange(70))} {part}\n{prose(-n - 1, draw.randrange(70))}")
+        for n, part in enumerate(parts)
+    ]
     assert outcome(remove_repeats(documents(spark, rows), block_rows=10)) == list(plain_removal(rows, 50))
 
 
 def test_fifty_words_are_cut_and_forty_nine_are_not(spark):
     passage = prose("passage", 50)
-    texts = [f"{passage} x {passage}", f"A\t{passage.replace(' ', '\n')}  B ", f"C {passage}\n", passage, f"D {prose('passage', 49)}"]
+    texts = [
+        f"{passage} x {passage}",
+        f"A\t{passage.replace(' ', '\n')}  B ",
+        f"C {passage}\n",
+        passage,
+        f"D {prose('passage', 49)}",
+    ]
     result = remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").select("text", "cuts")
-    assert result.collect() == [(texts[0], []), ("A\tB ", [(1, 51)]), ("C", [(1, 51)]), ("", [(0, 50)]), (texts[4], [])]
+    assert result.collect() == [
+        (texts[0], []), ("A\tB ", [(1, 51)]), ("C", [(1, 51)]), ("", [(0, 50)]), (texts[4], [])
+    ]
 
 
 def test_odd_rows(spark):
-    later = [(950, prose("long", 70_000)), (None, prose("twice", 80)), *[(951, f"É {prose('other', 80)}")] * 2]
+    later = [
+        (950, prose("long", 70_000)), (None, prose("twice", 80)), *[(951, f"É {prose('other', 80)}")] * 2
+    ]
     docs = documents(spark, odd_rows() + later, ["cuts", "removed_words", "id", "row", "spans", "result"])
     expected = [(*row, 0) for row in odd_rows()] + [(950, "", 70_000), (None, "", 80), *[(951, "É", 80)] * 2]
     result = remove_repeats(docs).select("doc_id", "text", "removed_words", "id", "row")

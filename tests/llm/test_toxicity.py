@@ -34,7 +34,10 @@ def model():
     """Trained on single labelled sentences."""
     toxic = np.arange(600) % 3 == 0
     insults = random.Random(0).choices(INSULTS, k=len(toxic))
-    return fit_sample(encoded(f"{prose(n, 5)} {insults[n] * bool(bad)} {prose(-n, 4)}." for n, bad in enumerate(toxic)), toxic)
+    return fit_sample(
+        encoded(f"{prose(n, 5)} {insults[n] * bool(bad)} {prose(-n, 4)}." for n, bad in enumerate(toxic)),
+        toxic,
+    )
 
 
 def plain_kernel(first, second):
@@ -52,7 +55,9 @@ def test_the_kernel_counts_gapped_subsequences_and_nystrom_features_reproduce_it
     landmarks, others = [*INSULTS, "aaaa", "é"], ["halffwit", "head", "aaaaaaa", "", "é", "xyz"]
     kernel = LandmarkKernel(landmarks)
     (rows,) = kernel.blocks(landmarks + others)
-    assert rows == pytest.approx(np.array([[plain_kernel(a, b) for b in landmarks] for a in landmarks + others]))
+    assert rows == pytest.approx(
+        np.array([[plain_kernel(a, b) for b in landmarks] for a in landmarks + others])
+    )
     features = rows @ kernel.nystrom_map()
     assert features @ features[: len(landmarks)].T == pytest.approx(rows)
 
@@ -60,12 +65,20 @@ def test_the_kernel_counts_gapped_subsequences_and_nystrom_features_reproduce_it
 def test_sentences_are_normalised_and_nothing_is_left_out():
     split = SentenceSplitter(encoded(["Ça va? Y.e.s,\nw o r d", "", "x " + "ab" * 15, "no " * 30]))
     sentences = Sentences.concatenate(split.parts)
-    spelled = [[split.vocabulary[n] for n in own] for own in np.split(sentences.words, sentences.sentence_offsets[1:-1])]
-    assert spelled == [["ça", "va"], ["yes"], ["word", *"ord"], ["x", "ab" * 12, "ab" * 9], ["no"] * 24, ["no"] * 6]
+    spelled = [
+        [split.vocabulary[n] for n in own]
+        for own in np.split(sentences.words, sentences.sentence_offsets[1:-1])
+    ]
+    assert spelled == [
+        ["ça", "va"], ["yes"], ["word", *"ord"], ["x", "ab" * 12, "ab" * 9], ["no"] * 24, ["no"] * 6
+    ]
     assert sentences.texts().tolist() == [0, 0, 0, 2, 3, 3]
 
 
-@pytest.mark.parametrize("insult", ["halfwit", "BLOCKHEAD!", "h.a.l.f.w.i.t", "h a l f w i t", "blockxhead", "ninncompoop", "dunderhed"])
+@pytest.mark.parametrize(
+    "insult",
+    ["halfwit", "BLOCKHEAD!", "h.a.l.f.w.i.t", "h a l f w i t", "blockxhead", "ninncompoop", "dunderhed"],
+)
 def test_disguised_insults_are_caught(model, insult):
     toxic, clean = model.scores(encoded([f"{prose('new', 6)} {insult}", prose("new", 7)]))
     assert toxic >= 0.7 and clean < 0.1
@@ -73,12 +86,16 @@ def test_disguised_insults_are_caught(model, insult):
 
 def test_odd_rows_are_scored_whole(spark, model):
     rows = [*odd_rows(), (1, prose("long", 70_000) + " halfwit." * 700)]
-    scored = score_toxicity(documents(spark, rows, ["score"]), model).selectExpr("doc_id", "score >= 0.7", "score > 0")
+    scored = score_toxicity(
+        documents(spark, rows, ["score"]), model
+    ).selectExpr("doc_id", "score >= 0.7", "score > 0")
     assert in_order(scored.collect()) == in_order((doc_id, doc_id == 1, True) for doc_id, _ in rows)
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("labels", [[], [(905, 0)], [(900, 1), (901, 0)], [(905, 1), (905, 0), (None, 1), (903, None)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(905, 0)], [(900, 1), (901, 0)], [(905, 1), (905, 0), (None, 1), (903, None)]]
+)
 def test_too_few_or_odd_labels_reject_nothing(spark, labels):
     docs = documents(spark, odd_rows(), ["toxic", "lot"])
     scores = fit_toxicity(docs, table(spark, LABELS, labels)).scores(encoded(["", prose(1, 40)]))
@@ -94,7 +111,9 @@ def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
 
 def test_held_out_documents_of_the_sample(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    judged = toxicity_scores(spark, folder).where("held_out").join(
+        read_table(spark, folder, "labels"), "doc_id"
+    )
     counts = Counter(map(tuple, judged.select("toxic", "predicted").collect()))
     assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.88
     assert counts[1, 1] / (counts[1, 1] + counts[0, 1]) > 0.97
