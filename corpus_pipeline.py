@@ -7,6 +7,7 @@ each operator describes, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from ridemeter.llm.secret_scan import fit_secret_forest, scan_secrets
 from ridemeter.llm.simhash import drop_near_duplicates
 from ridemeter.llm.suffixes import remove_repeats
 from ridemeter.llm.toxicity import fit_toxicity, score_toxicity
-from ridemeter.session import work_folder
+from ridemeter.session import build_session, work_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -81,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
