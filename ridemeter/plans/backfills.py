@@ -42,7 +42,8 @@ def backfill_fares(
     dated = chosen.select(
         "arrival_id", clock.utc_date("event_time").alias("event_date"), "trip_id", "driver_id", *PRICED
     )
-    scored = score_rides(dated, model)
+    # Late rides would otherwise make every task write a small file for many dates.
+    scored = score_rides(dated.hint("rebalance", "event_date"), model)
     table = StoredTable(rides.sparkSession, path, partition_by="event_date")
     if dates is None:
         return table.replace(scored).read()

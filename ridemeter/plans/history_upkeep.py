@@ -92,9 +92,7 @@ class TripHistory:
             }
         )
         self._set_aside.replace(rows.where(F.isnull("trip_id")))
-        trips = _current_rows(rows.withColumn("in_history", F.lit(True)))
-        # Otherwise every task would write a small file for every date. Spark splits crowded dates.
-        self._trips.replace(trips.hint("rebalance", "event_date"))
+        self._trips.replace(_current_rows(rows.withColumn("in_history", F.lit(True))))
 
     def merge(self, events: DataFrame) -> None:
         """Upsert deliveries. If this is interrupted, readers still see the previous table."""
@@ -135,6 +133,8 @@ def _current_rows(rows: DataFrame) -> DataFrame:
         .groupBy("trip_id")
         .agg(F.max(F.struct(*VERSION_ORDER)).alias("current"), F.max("in_history").alias("in_history"))
         .select("trip_id", "current.*", "in_history", utc_date("current.event_time").alias("event_date"))
+        # Otherwise every task would write a small file for every date. Spark splits crowded dates.
+        .hint("rebalance", "event_date")
     )
 
 

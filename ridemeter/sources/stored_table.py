@@ -36,13 +36,17 @@ def partition_values(rows: DataFrame, partition: Column) -> list[str | None]:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What a commit file holds. Number 0 stands for a table that has never been written."""
+    """What a commit file holds. Number 0 stands for a table that has never been written.
+
+    The commit of an append names only its own folders, which add to those of the commit before it.
+    """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     partition_by: str | None = None
     folders: Sequence[str] = ()
     notes: dict = field(default_factory=dict)
+    is_append: bool = False
 
     def only(self, values: Sequence[object]) -> Snapshot:
         """The part of the table that lies in the partitions with the given values."""
@@ -61,10 +65,26 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
-        self._last_seen = Snapshot()
+        self._last_seen = self._last_whole = Snapshot()
 
     def snapshot(self) -> Snapshot:
-        """The last commit. They are numbered without gaps, so doubling and halving a stride finds it."""
+        """The last commit, with all folders of the table."""
+        commits = [self._last_commit()]
+        if commits[0].number > self._last_whole.number:
+            while commits[-1].is_append:
+                earlier = commits[-1].number - 1
+                commits.append(
+                    self._last_whole if earlier == self._last_whole.number else self._load(earlier)
+                )
+            folders = [name for commit in reversed(commits) for name in commit.folders]
+            self._last_whole = replace(commits[0], folders=folders, is_append=False)
+        return self._last_whole
+
+    def _load(self, number: int) -> Snapshot:
+        return Snapshot(**json.loads(self._folder.read_text(f"_commits/{number}.json")))
+
+    def _last_commit(self) -> Snapshot:
+        """Commits are numbered without gaps, so doubling and halving a stride finds it."""
         number, stride = self._last_seen.number, 1
         while stride:
             if self._folder.exists(f"_commits/{number + stride}.json"):
@@ -72,15 +92,15 @@ class StoredTable:
             else:
                 stride //= 2
         if number > self._last_seen.number:
-            self._last_seen = Snapshot(**json.loads(self._folder.read_text(f"_commits/{number}.json")))
+            self._last_seen = self._load(number)
             self._partition_by = self._last_seen.partition_by
         return self._last_seen
 
     def exists(self) -> bool:
-        return self.snapshot().number > 0
+        return self._last_commit().number > 0
 
     def notes(self) -> dict:
-        return self.snapshot().notes
+        return self._last_commit().notes
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream has already committed this batch, which it is now replaying."""
@@ -100,6 +120,10 @@ class StoredTable:
         """The rows in some partitions. Unlike a filter, this does not even list the other files."""
         return self.read(self.snapshot().only(values))
 
+    def read_last_append(self) -> DataFrame:
+        """The rows that the last write added, if it was an append."""
+        return self.read(self._last_commit())
+
     def create(self, schema: StructType | str, **notes: object) -> StoredTable:
         """Commit an empty table, unless there already is a table."""
         if not self.exists():
@@ -113,7 +137,9 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, **notes: object) -> StoredTable:
-        return self.replace_partitions(rows, [], **notes)
+        """Add ``rows``, at a cost that does not depend on how many appends came before."""
+        self._commit(self._last_commit(), rows.schema, self._write(rows), notes, is_append=True)
+        return self
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[object], **notes: object) -> StoredTable:
         """Take the partitions with the given values out of the table and put ``rows`` in."""
@@ -157,10 +183,12 @@ class StoredTable:
             return [write]
         return [f"{write}/{partition}" for partition in self._folder.names(write)]
 
-    def _commit(self, base: Snapshot, schema: StructType, folders: list[str], notes: dict) -> None:
+    def _commit(
+        self, base: Snapshot, schema: StructType, folders: list[str], notes: dict, is_append: bool = False
+    ) -> None:
         """Publish the commit that follows ``base``. It fails if another writer got there first."""
         commit = Snapshot(
-            base.number + 1, schema.jsonValue(), self._partition_by, folders, base.notes | notes
+            base.number + 1, schema.jsonValue(), self._partition_by, folders, base.notes | notes, is_append
         )
         self._folder.publish_text(f"_commits/{commit.number}.json", json.dumps(asdict(commit)))
         self._last_seen = commit

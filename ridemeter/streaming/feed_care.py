@@ -15,7 +15,6 @@ from ridemeter.operators.windows import DELAY_MINUTES, WINDOW_MINUTES, closed_un
 from ridemeter.session import cached, materialize, work_folder
 from ridemeter.sources.feed import json_lines_feed, open_feed
 from ridemeter.sources.replay import daily_deliveries
-from ridemeter.sources.stored_table import partition_values
 from ridemeter.sources.tables import PRICED, RideTables
 from ridemeter.streaming.sinks import (
     DRAIN,
@@ -146,16 +145,20 @@ def start_unique_scoring(
     """Score each ride once, however often and however late the feed delivers it again.
 
     Lines are the same ride if they have a trip id and a time and agree in all five values. The output
-    is its own memory: a batch is checked against the stored rides of its dates. Streaming
+    is its own memory: a batch is checked against the stored rides of its minutes. Streaming
     ``dropDuplicates`` would either hold every ride for ever or drop late ones, and it sends all copies
     of a ride to one task.
     """
     rides = decode_lines(lines).where(F.isnotnull("distance_km")).select(*RIDE_COLUMNS)
+    periods = {
+        "event_hour": clock.period_number("event_time", clock.HOUR),
+        "event_minute": clock.period_number("event_time", clock.MINUTE),
+    }
 
     def scored(new_rides: DataFrame) -> DataFrame:
-        return score_rides(new_rides, model).withColumn("event_date", clock.utc_date("event_time"))
+        return score_rides(new_rides, model).withColumns(periods)
 
-    table = output_table(lines.sparkSession, output, "event_date").create(scored(rides).schema)
+    table = output_table(lines.sparkSession, output, "event_hour").create(scored(rides).schema)
     identified = F.isnotnull("trip_id") & F.isnotnull("event_time")
     # Structs compare with null equal to null.
     ride = F.struct(*RIDE_COLUMNS).alias("ride")
@@ -165,12 +168,15 @@ def start_unique_scoring(
             return
         with cached(batch):
             keyed = batch.where(identified)
-            dates = partition_values(keyed, clock.utc_date("event_time"))
+            hours, minutes = keyed.agg(*map(F.collect_set, periods.values())).first()
+            # The hours choose the folders, and by the minutes the scan skips most of their files' rows.
+            in_minutes = F.expr(f"event_minute IN ({', '.join(map(str, minutes)) or 'NULL'})")
+            stored = table.read_partitions(hours).where(identified & in_minutes)
             offered = keyed.select(ride).distinct()
             # With the batch on the right, a small one is matched without shuffling the stored rides.
-            seen = table.read_partitions(dates).where(identified).select(ride).join(offered, "ride", "semi")
-            unseen = offered.join(seen, "ride", "anti").select("ride.*")
-            table.append(scored(unseen.unionByName(batch.where(~identified))), batch_id=batch_id)
+            seen = stored.select(ride).join(offered, "ride", "semi")
+            unseen = offered.join(seen, "ride", "anti").select("ride.*").unionByName(batch.where(~identified))
+            table.append(scored(unseen).hint("rebalance", "event_hour"), batch_id=batch_id)
 
     return for_each_batch(rides, add_new, output, trigger)
 
@@ -179,4 +185,5 @@ def ride_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each streamed ride once although the feed delivers some again."""
     tables = RideTables(spark, data_dir)
     model = fit_fare_model(tables.history())
-    return drain(start_unique_scoring, tables.raw_stream("ride_feed"), model).drop("event_date")
+    rides = drain(start_unique_scoring, tables.raw_stream("ride_feed"), model)
+    return rides.drop("event_hour", "event_minute")

@@ -64,6 +64,15 @@ def test_a_reader_finds_the_last_of_many_commits(spark, tmp_path, stored):
         assert StoredTable(spark, str(tmp_path)).notes() == {"batch_id": batch_id}
 
 
+def test_an_append_commits_only_its_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "_write", lambda *_: ["write=w"])
+    rows = table(spark, SCHEMA, [])
+    for batch_id in range(10, 60):
+        StoredTable(spark, str(tmp_path)).append(rows, batch_id=batch_id)
+    assert (tmp_path / "_commits/50.json").stat().st_size == (tmp_path / "_commits/10.json").stat().st_size
+    assert len(StoredTable(spark, str(tmp_path)).snapshot().folders) == 50
+
+
 def test_a_keyed_table_shows_each_newest_row_and_stays_small(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "UPSERTS_PER_REWRITE", 3)
     stored = StoredTable(spark, str(tmp_path))

@@ -82,6 +82,16 @@ def test_a_correction_rewrites_one_date_and_may_move_its_trip_to_another(spark,
     assert superseded.endswith("2025-03-02")
 
 
+def test_a_merge_writes_one_file_per_date(spark, tables, tmp_path):
+    trips = TripHistory(spark, str(tmp_path))
+    with overriding(
+        spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    ):
+        trips.load(tables.history())
+        trips.merge(tables.events())
+    assert {len(list(folder.glob("part-*"))) for folder in tmp_path.glob("trips/write=*/event_date=*")} == {1}
+
+
 def test_a_repaired_trend_equals_one_built_from_all_rides(spark, tables, tmp_path):
     rides, path = tables.events("event_time"), str(tmp_path)
     publish_on_time_trend(rides, path)
