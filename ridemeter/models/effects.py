@@ -8,6 +8,8 @@ there may be any number of either.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from ridemeter.session import cached, materialize
 PENALTY = 10
 # The greatest error left in any driver's effect.
 TOLERANCE = 0.005
+# The search fails after this many steps in a row that come no closer than an earlier one.
+MAX_STALLED_STEPS = 30
 
 
 def fit_driver_effects(rides: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -64,7 +68,10 @@ def _hour_effects(cells: DataFrame, penalty: float) -> DataFrame:
     hours = hours.withColumns({"effect": F.lit(0.0), "direction": per_ride})
     length, remaining, squares = hours.agg(F.count("*"), *progress).first()
     # What remains can move no driver by more than its size / penalty.
-    while remaining > TOLERANCE * penalty:
+    least, stalled_steps = remaining, 0
+    while not remaining <= TOLERANCE * penalty:
+        if stalled_steps > MAX_STALLED_STEPS or not math.isfinite(remaining):
+            raise ArithmeticError(f"The search for hour effects stalled at an imbalance of {least}.")
         hours = materialize(_with_relief(hours, length, cells, penalty))
         step = squares / hours.agg(F.sum(direction * relief)).first()[0]
         hours = hours.withColumns(
@@ -72,6 +79,7 @@ def _hour_effects(cells: DataFrame, penalty: float) -> DataFrame:
         ).drop("relief")
         earlier_squares = squares
         remaining, squares = hours.agg(*progress).first()
+        least, stalled_steps = (remaining, 0) if remaining < least else (least, stalled_steps + 1)
         hours = hours.withColumn("direction", per_ride + direction * (squares / earlier_squares))
     return hours
 

@@ -8,7 +8,6 @@ tried next, until a line's exact loss comes close enough to the bound.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ from ridemeter.sources.tables import PRICED
 # A line is accepted when its loss is provably within this share of the least possible.
 TOLERANCE = 0.002
 # Grid steps per unit of asinh, for each pass in turn. Most fits are accepted in the second.
-RESOLUTIONS = (4, 4, 8, 8, 16, 16, 16, 16)
+RESOLUTIONS = (4, 4, 8, 8, *[16] * 8, *[32] * 8)
 # The grid ends this many units of asinh from its middle, which bounds the number of cells.
 GRID_REACH = 8
 
@@ -57,7 +56,8 @@ class _Search:
 def fit_quantile_lines(rides: DataFrame, shares: Sequence[float]) -> list[LinearModel]:
     """For each share, the line with that share of fares below it, and its measure ``mean_loss``.
 
-    Rides must have a distance and a fare. There are no lines if distance never varies.
+    Rides must have a distance and a fare. There are no lines if distance never varies. A line that
+    even the finest grid cannot prove is never returned; the fit fails instead.
     """
     with cached(rides.select(*PRICED)) as rides:
         moments = Moments.of(rides, PRICED)
@@ -76,10 +76,8 @@ def fit_quantile_lines(rides: DataFrame, shares: Sequence[float]) -> list[Linear
                 if search.best_loss > (1 + TOLERANCE) * search.loss_bound + no_loss
             ]
             if not unfinished:
-                break
-    for search in unfinished:
-        warnings.warn(f"The {search.share} quantile line is not proven to be near the best", stacklevel=2)
-    return [search.best for search in searches]
+                return [search.best for search in searches]
+    raise ArithmeticError(f"The {unfinished[0].share} quantile line could not be proven to be near the best.")
 
 
 def _grid_cells(

@@ -19,7 +19,8 @@ from ridemeter.models.price_curve import PriceCurve, fit_price_curve
 from ridemeter.operators.joins import join_summaries
 from ridemeter.operators.ordered import running_total
 from ridemeter.operators.projections import RIDE_COLUMNS
-from ridemeter.session import materialize
+from ridemeter.session import materialize, work_folder
+from ridemeter.sources.stored_table import StoredTable
 from ridemeter.sources.tables import PRICED, RideTables
 
 # Time of day is a point on a circle, so that 23:50 lies next to 00:10.
@@ -30,9 +31,10 @@ PRIOR_RIDES = 20
 MIN_VARIANCE = 0.0025
 # Habits are learned from prices limited to about half to double, so that gross ones set no standard.
 HABITUAL_PRICE_LIMIT = 0.7
-# Any fare below about a quarter of the expected one counts as that. Otherwise every refund and free ride
-# would rank above the worst overcharge.
-LOWEST_PRICE = -1.4
+# Below about a third of the expected fare, the price sign falls only slowly. Otherwise every refund and
+# free ride would rank above the worst overcharge.
+LOW_PRICE = -1.0
+LOW_PRICE_WEIGHT = 0.2
 
 
 def rank_suspicious_rides(rides: DataFrame, history: DataFrame) -> DataFrame:
@@ -72,18 +74,22 @@ def rank_suspicious_rides(rides: DataFrame, history: DataFrame) -> DataFrame:
         main_reason.alias("main_reason"),
         F.sqrt(sum(F.col(name) * F.col(name) for name in departures)).alias("anomaly_score"),
     )
-    worst_first = scored.withColumn("normality", -F.col("anomaly_score"))
+    # Rides are scored once, into a table of which the ranking's extra passes read only two columns.
+    stored = StoredTable(rides.sparkSession, work_folder(rides.sparkSession, "ride-scores")).replace(scored)
+    worst_first = stored.read().withColumn("normality", -F.col("anomaly_score"))
     ranked = running_total(worst_first, [], ["normality", "arrival_id"], rides=F.lit(1))
     return ranked.select((F.col("rides_before") + 1).alias("anomaly_rank"), *scored.columns)
 
 
 def _with_signs(rides: DataFrame, curve: PriceCurve) -> DataFrame:
     angle = clock.period_of_cycle("event_time", 1, clock.DAY) * (2 * math.pi / clock.DAY)
+    # asinh compares amounts by ratio, like a logarithm, but also takes zero and refunds.
+    ratio = F.asinh("fare_amount") - F.asinh("expected_fare")
+    far_too_low = LOW_PRICE - LOW_PRICE_WEIGHT * F.log1p(LOW_PRICE - ratio)
     return rides.withColumn("expected_fare", curve.prediction()).withColumns(
         {
             "driver": F.coalesce(F.col("driver_id").cast("string"), F.lit("unknown")),
-            # asinh compares amounts by ratio, like a logarithm, but also takes zero and refunds.
-            "price": F.greatest(F.asinh("fare_amount") - F.asinh("expected_fare"), F.lit(LOWEST_PRICE)),
+            "price": F.when(ratio < LOW_PRICE, far_too_low).otherwise(ratio),
             "length": F.asinh("distance_km"),
             "clock_x": F.cos(angle),
             "clock_y": F.sin(angle),

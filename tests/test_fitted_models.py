@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ridemeter.catalog import table_jobs
 from ridemeter.functions.clock import DAY, add_seconds
 from ridemeter.models.fare import FARE
 from ridemeter.models.registry import load_model
@@ -276,6 +277,23 @@ def test_planted_anomalies_outrank_a_steadily_dear_driver(spark):
     assert_rows(worst_rides(spark, planted.values()).select("arrival_id", "main_reason"), enumerate(planted))
 
 
+def test_a_larger_refund_outranks_a_smaller_one(spark):
+    worst = worst_rides(spark, [ride(1, 6, -1), ride(1, 6, -5)])
+    assert_rows(worst.select("anomaly_rank", "arrival_id"), [(1, 1), (2, 0)])
+
+
+def test_an_unproven_quantile_line_is_not_returned(spark, table_folders, monkeypatch):
+    monkeypatch.setattr("ridemeter.models.quantile_lines.RESOLUTIONS", (1,))
+    with pytest.raises(ArithmeticError, match="proven"):
+        table_jobs()["fare_quantile_lines"](spark, table_folders["awkward"])
+
+
+def test_a_stalled_search_for_effects_fails(spark, table_folders, monkeypatch):
+    monkeypatch.setattr("ridemeter.models.effects.MAX_STALLED_STEPS", -1)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        table_jobs()["driver_and_hour_effects"](spark, table_folders["awkward"])
+
+
 def test_a_gross_overcharge_outranks_a_refund(spark):
     worst = worst_rides(spark, [ride(1, 6, -1), ride(2, 6, 6)])
     assert_rows(worst.select("anomaly_rank", "main_reason"), [(1, "overcharged"), (2, "undercharged")])
