@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ridemeter.functions import clock
 from ridemeter.functions.fares import distance_band
 from ridemeter.functions.lookup import small_table
-from ridemeter.functions.values import clamp
 from ridemeter.models.fare import fit_fare_model
 from ridemeter.models.linear import LinearModel
 from ridemeter.operators.joins import join_summaries
@@ -21,6 +20,9 @@ from ridemeter.operators.quantiles import exact_quantile, with_positions
 from ridemeter.session import materialize
 from ridemeter.sources.tables import PRICED_AND_TIMED, RideTables
 
+# No standard deviation is taken to be smaller, so that rides without any scatter can be judged too.
+LEAST_SPREAD = 0.01
+
 
 def measure_drift(rides: DataFrame, history: DataFrame, bins: int = 10) -> DataFrame:
     """The population stability index of distances and of fares on each date, against ``history``.
@@ -73,31 +75,29 @@ def find_level_shift(rides: DataFrame, model: LinearModel) -> DataFrame:
     """The hour that best divides the residuals into two levels; no row for fewer than two hours."""
     hours = materialize(
         rides.groupBy(clock.period_start("event_time", clock.HOUR).alias("shift_time")).agg(
-            F.count("*").alias("rides"), F.sum(model.residual()).alias("total")
+            F.count("*").alias("rides"), F.sum(model.residual()).alias("residual")
         )
     )
-    return _splits(hours, [], "shift_time").orderBy(_separation().desc(), "shift_time").limit(1)
+    splits = _splits(hours, [], "shift_time", ["residual"])
+    return splits.orderBy(_separation("residual").desc(), "shift_time").limit(1)
 
 
-def _splits(periods: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
-    """Rides and mean residual before and from each ``start``, given a period's ``rides`` and ``total``."""
+def _splits(periods: DataFrame, keys: Sequence[str], start: str, sums: Sequence[str]) -> DataFrame:
+    """The rides before and from each ``start``, and their means, given a period's ``rides`` and ``sums``."""
+    means = []
+    for name in sums:
+        means.append(f"{name}_before / rides_before AS {name}_before")
+        means.append(f"({name}_overall - {name}_before) / (rides_overall - rides_before) AS {name}_after")
     return (
-        running_total(periods, keys, [start], rides=F.col("rides"), total=F.col("total"))
+        running_total(periods, keys, [start], **{name: F.col(name) for name in ("rides", *sums)})
         .where("rides_before > 0")
-        .selectExpr(
-            *keys,
-            start,
-            "rides_before",
-            "rides_overall - rides_before AS rides_after",
-            "total_before / rides_before AS residual_before",
-            "(total_overall - total_before) / (rides_overall - rides_before) AS residual_after",
-        )
+        .selectExpr(*keys, start, "rides_before", "rides_overall - rides_before AS rides_after", *means)
     )
 
 
-def _separation() -> Column:
+def _separation(mean: str) -> Column:
     """Of a group's splits, the one where this is greatest has the least squared error within its sides."""
-    return F.expr("pow(residual_after - residual_before, 2) * (double(rides_before) * rides_after)")
+    return F.expr(f"pow({mean}_after - {mean}_before, 2) * (double(rides_before) * rides_after)")
 
 
 def fare_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,41 +107,51 @@ def fare_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_markup_shifts(rides: DataFrame, model: LinearModel, min_rides: int = 10) -> DataFrame:
-    """For each driver, the date that best divides the driver's residuals into two levels.
+    """For each driver, the date that best divides the driver's rides in two, with their mean residuals.
 
-    Residuals are limited to the training error, so that one gross fare makes no shift, and taken against
-    their date's mean over all drivers, so that a city-wide price change makes none either. Both sides
-    need ``min_rides``. ``z_score`` is the shift in standard errors; as the best of many dates is chosen,
-    it takes about 4 to mean something.
+    The date is sought on a scale that grows like a logarithm beyond the training error, so that a gross fare
+    cannot hide a shift, and against each date's mean over all drivers, so that a city-wide price change makes
+    none. Both sides need ``min_rides``. ``z_score`` is the shift in standard errors, from each side's own
+    scatter; as the best of many dates is chosen, it takes about 4 to mean something.
     """
-    residual = clamp(model.residual(), -model.rmse, model.rmse)
+    level = F.asinh(model.residual() / max(model.rmse, LEAST_SPREAD))
     days = materialize(
         rides.groupBy("driver_id", clock.utc_date("event_time").alias("shift_date")).agg(
             F.count("*").alias("rides"),
-            F.sum(residual).alias("total"),
-            F.sum(residual * residual).alias("squares"),
+            F.sum(model.residual()).alias("residual"),
+            F.avg(level).alias("level"),
+            F.var_pop(level).alias("variance"),
         )
     )
     city = materialize(
         days.groupBy("shift_date").agg(
-            *[F.sum(name).alias(f"city_{name}") for name in ("rides", "total", "squares")]
+            F.sum("rides").alias("city_rides"), F.expr("sum(rides * level) / sum(rides) AS city_level")
         )
     )
-    scatter = F.sum(F.expr("city_squares - city_total * city_total / city_rides"))
-    (variance,) = city.agg(scatter / F.sum("city_rides")).first()
-    relative = join_summaries(days, city, "shift_date", size="city_rides").selectExpr(
-        "driver_id", "shift_date", "rides", "total - rides * city_total / city_rides AS total"
+    relative = join_summaries(days, city, "shift_date", size="city_rides").withColumns(
+        {
+            "markup": F.expr("rides * (level - city_level)"),
+            "square": F.expr("rides * (variance + pow(level - city_level, 2))"),
+        }
     )
 
-    splits = _splits(relative, ["driver_id"], "shift_date")
-    best = F.min_by(F.struct(*splits.columns), F.struct(-_separation(), "shift_date"))
-    standard_error = F.sqrt(F.lit(variance) * F.expr("1 / rides_before + 1 / rides_after"))
+    def squared_error(side: str) -> Column:
+        variance = F.expr(f"square_{side} - pow(markup_{side}, 2)")
+        return F.greatest(variance, F.lit(LEAST_SPREAD**2)) / F.col(f"rides_{side}")
+
+    z_score = F.expr("markup_after - markup_before") / F.sqrt(
+        squared_error("before") + squared_error("after")
+    )
+    reported = ["shift_date", "rides_before", "rides_after", "residual_before", "residual_after"]
+    best = F.min_by(
+        F.struct(*reported, z_score.alias("z_score")), F.struct(-_separation("markup"), "shift_date")
+    )
     return (
-        splits.where(F.least("rides_before", "rides_after") >= min_rides)
+        _splits(relative, ["driver_id"], "shift_date", ["residual", "markup", "square"])
+        .where(F.least("rides_before", "rides_after") >= min_rides)
         .groupBy("driver_id")
         .agg(best.alias("best"))
-        .select("best.*")
-        .withColumn("z_score", F.try_divide(F.expr("residual_after - residual_before"), standard_error))
+        .select("driver_id", "best.*")
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions import line_fit
-from ridemeter.functions.fares import LAST_BAND_KM
 from ridemeter.models.effects import fit_driver_effects
 from ridemeter.models.fare import ANOMALY_RMSES, fit_fare_model
 from ridemeter.models.linear import LinearModel
@@ -151,16 +150,17 @@ def driver_and_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_driver_effects(rides.withColumn("residual", residual))
 
 
-def shared_accounts(rides: DataFrame) -> DataFrame:
+def shared_accounts(rides: DataFrame, min_overlaps: int = 10) -> DataFrame:
     """The drivers whose rides no single car could have driven, with the ``fewest_cars`` that could.
 
     A ride is under way from its time for as long as its distance takes at top speed, and a repeated
-    delivery of it counts once. Distance beyond the last band adds no time, as it may come from a broken
-    odometer. ``overlapping_rides`` began while another one was under way.
+    delivery of it counts once. ``overlapping_rides`` began while another one was under way. A wrong clock
+    or odometer causes a few of them too, so an account ``is_shared`` only if they are over a quarter of its
+    rides and at least ``min_overlaps``.
     """
     driven = rides.where("distance_km > 0").select("driver_id", "trip_id", "event_time", "distance_km")
     start = F.unix_seconds("event_time")
-    end = start + F.ceil(F.least("distance_km", F.lit(LAST_BAND_KM)) * LEAST_SECONDS_PER_KM)
+    end = start + F.col("distance_km") * LEAST_SECONDS_PER_KM
     starts, ends = F.count_if(F.col("edge") == 0), F.count_if(F.col("edge") == 1)
     seconds = materialize(
         driven.distinct()
@@ -178,6 +178,8 @@ def shared_accounts(rides: DataFrame) -> DataFrame:
             F.max(under_way).alias("fewest_cars"),
         )
         .where("fewest_cars > 1")
+        .withColumn("overlap_share", F.col("overlapping_rides") / F.col("rides"))
+        .withColumn("is_shared", F.expr(f"overlap_share > 0.25 AND overlapping_rides >= {min_overlaps}"))
     )
 
 

@@ -21,6 +21,10 @@ from ridemeter.session import materialize
 from ridemeter.sources.tables import RideTables
 
 HOURS_PER_DAY = clock.DAY // clock.HOUR
+# A date with less than this share of the rides of a usual day is sparse.
+SPARSE_SHARE = 0.1
+# The share by which the rides of an hour may always differ from day to day.
+LEAST_SWING = 0.1
 
 
 def time_gaps(rides: DataFrame) -> DataFrame:
@@ -87,33 +91,55 @@ def hourly_volumes(rides: DataFrame, history: DataFrame) -> DataFrame:
     """Actual and expected rides in each hour, empty ones included, of every date that has a ride.
 
     A date's rides are expected to spread over its hours as history's do on that kind of day (weekday or
-    weekend), with half a ride added to each hour. So growth and quiet days raise no alarm. ``z_score``
-    is the gap in the standard deviations of a Poisson count.
+    weekend), with half a ride added to each hour. So growth and quiet days raise no alarm. ``z_score`` is the
+    gap in units of how much that hour's share varies from day to day in the history. The unit is at least
+    what chance causes and a tenth of the expected rides, so scores stop growing with the size of the city.
+
+    A ``sparse_date``, such as that of reset clocks, has under a tenth of the rides of a usual day. It gets no
+    scores, and in the history it sets no standard.
     """
-    hour = clock.hour_of_day("event_time")
-    counts = F.array([F.count_if(hour == number) for number in range(HOURS_PER_DAY)])
-    # One row for weekdays and one for weekends, so it can be broadcast.
-    habits = history.groupBy(clock.is_weekend("event_time").alias("weekend")).agg(
-        F.count("*").alias("past_rides"), counts.alias("past_counts")
+    past = materialize(_rides_by_hour(history))
+    # Averaged over rides rather than dates, the size of a usual day is not dragged down by sparse ones.
+    (usual_day,) = past.agg(F.expr("coalesce(sum(double(rides) * day_rides) / sum(rides), 0)")).first()
+    is_sparse = F.col("day_rides") < SPARSE_SHARE * usual_day
+    mean_square = F.expr("sum(rides / day_rides * rides) / sum(day_rides)")
+    # One row per hour of weekdays and of weekends, so it can be broadcast.
+    habits = (
+        past.where(~is_sparse)
+        .groupBy("weekend", "hour")
+        .agg(
+            ((F.sum("rides") + 0.5) / (F.sum("day_rides") + HOURS_PER_DAY / 2)).alias("share"),
+            (mean_square - (F.sum("rides") / F.sum("day_rides")) ** 2).alias("variance"),
+        )
     )
-    days = rides.groupBy(clock.period_start("event_time", clock.DAY).alias("midnight")).agg(
-        F.count("*").alias("day_rides"), counts.alias("counts")
+    expected = F.col("day_rides") * F.coalesce("share", F.lit(1 / HOURS_PER_DAY))
+    variance = F.greatest(
+        F.col("variance") * F.col("day_rides") ** 2, expected, (LEAST_SWING * expected) ** 2
     )
-    past_count = F.zeroifnull(F.get("past_counts", "hour"))
-    expected = F.col("day_rides") * (past_count + 0.5) / (F.zeroifnull("past_rides") + HOURS_PER_DAY / 2)
     return (
-        days.withColumn("weekend", clock.is_weekend("midnight"))
-        .join(F.broadcast(habits), "weekend", "left")
-        .select("*", F.posexplode("counts").alias("hour", "rides"))
+        _rides_by_hour(rides)
+        .join(F.broadcast(habits), ["weekend", "hour"], "left")
         .select(
             clock.add_seconds("midnight", F.col("hour") * clock.HOUR).alias("hour_start"),
             "rides",
             expected.alias("expected_rides"),
-            ((F.col("rides") - expected) / F.sqrt(expected)).alias("z_score"),
+            F.when(~is_sparse, (F.col("rides") - expected) / F.sqrt(variance)).alias("z_score"),
+            is_sparse.alias("sparse_date"),
         )
     )
 
 
+def _rides_by_hour(rides: DataFrame) -> DataFrame:
+    """The ``rides`` of all 24 hours of each date that has any, beside its ``day_rides``."""
+    hour = clock.hour_of_day("event_time")
+    counts = F.array([F.count_if(hour == number) for number in range(HOURS_PER_DAY)])
+    days = rides.groupBy(clock.period_start("event_time", clock.DAY).alias("midnight")).agg(
+        F.count("*").alias("day_rides"), counts.alias("counts")
+    )
+    weekend = clock.is_weekend("midnight").alias("weekend")
+    return days.select("midnight", weekend, "day_rides", F.posexplode("counts").alias("hour", "rides"))
+
+
 def ride_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show hours with far fewer or more rides than usual, as when only a part of the feed is down."""
     tables = RideTables(spark, data_dir)

@@ -1,10 +1,10 @@
 WITH training AS (
     SELECT span_days, distance_km, fare_amount
     FROM (
-        SELECT *, dense_rank() OVER (ORDER BY event_time::DATE DESC) AS age
+        SELECT *, max(event_time::DATE) OVER () - event_time::DATE AS age
         FROM priced_history WHERE event_time IS NOT NULL
     )
-    JOIN unnest([1, 2, 4, 7, 14, 28]) AS spans(span_days) ON age <= span_days
+    JOIN unnest([1, 2, 4, 7, 14, 28]) AS spans(span_days) ON age < span_days
 ),
 lines AS (
     SELECT span_days, count(*) AS train_rides,

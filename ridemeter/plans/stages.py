@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions.fares import abs_deviation
-from ridemeter.functions.json_lines import RIDE_FIELDS
+from ridemeter.functions.json_lines import RIDE_FIELDS, decode_json
 from ridemeter.functions.lookup import small_table
+from ridemeter.functions.values import finite
 from ridemeter.models.fare import FARE, fit_fare_model, score_rides
 from ridemeter.models.features import assemble_features
 from ridemeter.models.linear import LinearModel
@@ -21,6 +22,7 @@ from ridemeter.operators.projections import (
     RIDE_COLUMNS,
     cast_event_time,
     cast_measures,
+    flatten_struct,
     parse_json,
     select_rename,
 )
@@ -53,7 +55,8 @@ def parsed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five ride fields of the feed, lifted out of the parser's struct into plain columns."""
-    return parsed_feed_lines(spark, data_dir).select(*RIDE_FIELDS)
+    fields = flatten_struct(RideTables(spark, data_dir).raw("ride_feed"), decode_json("value"))
+    return fields.select(*RIDE_FIELDS).withColumns({name: finite(name) for name in PRICED})
 
 
 def events_under_feed_names(spark: SparkSession, data_dir: str) -> DataFrame:

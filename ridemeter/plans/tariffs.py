@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemeter.functions.fares import distance_band
 from ridemeter.functions.lookup import small_table
-from ridemeter.models.fare import FARE, fit_fare_model
-from ridemeter.models.linear import LinearModel, Moments
+from ridemeter.models.fare import fit_fare_model
+from ridemeter.models.linear import NOISE, LinearModel
 from ridemeter.operators.joins import join_summaries
+from ridemeter.operators.quantiles import exact_median, with_positions
 from ridemeter.session import materialize
 from ridemeter.sources.tables import PRICED, RideTables
 
@@ -49,30 +50,52 @@ def fixed_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_part_tariffs(rides: DataFrame) -> DataFrame:
-    """For each whole kilometre that divides the rides, a line for either side and their joint error.
+    """For each distance that divides the rides, the fare line that bends there and its error.
 
-    The row with the least ``rmse`` marks where the price per kilometre changes. All fits follow from
-    one pass that summarizes each of the at most 51 kilometre bands.
+    The row with the least ``error_per_km`` marks where the price per kilometre changes. Every whole
+    kilometre up to 100 is tried, every tenth up to 1,000, and so on. Lines are fitted to the median fares of
+    the bands in between, which flat fares and overcharges hardly move. They minimise the absolute error per
+    kilometre and ride, so a broken distance weighs no more than any other, however long it is.
     """
-    summaries = sorted(rides.groupBy(distance_band(1)).agg(Moments.aggregate(PRICED)).collect())
-    bands = {km: Moments.from_row(PRICED, summary) for km, summary in summaries}
+    bands = np.array(sorted(_median_fares(rides).collect()), float).reshape(-1, 4)
+    starts, counts, km, fares = bands.T
+    weights = counts / np.maximum(np.abs(km), 1) / counts.sum()
     rows = []
-    for break_km in list(bands)[1:]:
-        short = Moments.pool(band for km, band in bands.items() if km < break_km)
-        long = Moments.pool(band for km, band in bands.items() if km >= break_km)
-        terms, squared_error = [], 0.0
-        for side in (short, long):
-            line = side.fit(FARE)
-            terms += [side.count, line.intercept, line.slope]
-            squared_error += side.count * line.rmse ** 2
-        rows.append((break_km, *terms, math.sqrt(squared_error / (short.count + long.count))))
+    # Either side needs two bands to have a slope of its own.
+    for first_long in range(2, len(bands) - 1):
+        bend = starts[first_long]
+        terms = np.column_stack([np.ones(len(km)), np.minimum(km, bend), np.maximum(km - bend, 0)])
+        line, error = _least_absolute(terms * weights[:, None], fares * weights)
+        rows.append((bend, int(counts[:first_long].sum()), int(counts[first_long:].sum()), *line, error))
     schema = (
-        "break_km int, short_rides bigint, short_intercept double, short_slope double, "
-        "long_rides bigint, long_intercept double, long_slope double, rmse double"
+        "break_km double, short_rides bigint, long_rides bigint, "
+        "base_fare double, short_slope double, long_slope double, error_per_km double"
     )
     return small_table(rides.sparkSession, rows, schema)
 
 
+def _median_fares(rides: DataFrame) -> DataFrame:
+    """Start, rides, mean distance and median fare of each band. A power of ten has at most 90 bands."""
+    km = F.greatest("distance_km", F.lit(0))
+    width = F.pow(10.0, F.floor(F.log10(F.greatest(km, F.lit(10)))) - 1)
+    amounts = rides.groupBy((F.floor(km / width) * width).alias("band"), "fare_amount").agg(
+        F.count("*").alias("rides"), F.sum("distance_km").alias("total_km")
+    )
+    bands = with_positions(materialize(amounts), ["band"], ["fare_amount"], "rides").groupBy("band")
+    return bands.agg(F.sum("rides"), F.sum("total_km") / F.sum("rides"), exact_median("fare_amount"))
+
+
+def _least_absolute(terms: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
+    """The coefficients with the least sum of absolute errors and that sum, by reweighted least squares."""
+    weights, least = np.ones(len(targets)), math.inf
+    while True:
+        line, *_ = np.linalg.lstsq(terms * weights[:, None], targets * weights)
+        errors = np.abs(terms @ line - targets)
+        if not errors.sum() < (1 - 1e-9) * least:
+            return line, errors.sum()
+        weights, least = 1 / np.sqrt(np.maximum(errors, NOISE)), errors.sum()
+
+
 def fare_tariff_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from which distance on rides are priced by another line than the short ones."""
     return two_part_tariffs(RideTables(spark, data_dir).history(*PRICED))

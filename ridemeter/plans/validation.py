@@ -119,15 +119,19 @@ def fare_model_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_training_spans(
     rides: DataFrame, history: DataFrame, spans: Sequence[int] = (1, 2, 4, 7, 14, 28)
 ) -> DataFrame:
-    """For each span, the line fitted on so many of history's latest dates and its error on later ``rides``.
+    """For each span, the line fitted on so many of history's last days and its error on later ``rides``.
 
-    Only dates with rides count, and a span longer than the history takes all of it. Each table is read
+    Days without rides count too, and a span longer than the history takes all of it. Each table is read
     once, however many spans are tried. ``test_rmse`` is null without later rides.
     """
     by_date = history.groupBy(clock.period_number("event_time", clock.DAY).alias("day"))
     latest = by_date.agg(Moments.aggregate(PRICED)).orderBy(F.desc("day")).take(max(spans))
-    dates = [Moments.from_row(PRICED, summary) for _, summary in latest]
-    lines = {span: Moments.pool(dates[:span]).fit(FARE) for span in spans if dates}
+    by_age = {latest[0].day - day: Moments.from_row(PRICED, summary) for day, summary in latest}
+    lines = {
+        span: Moments.pool(moments for age, moments in by_age.items() if age < span).fit(FARE)
+        for span in spans
+        if by_age
+    }
     test = Moments.of(rides, PRICED)
     rows = [
         (span, line.observations, line.intercept, line.slope, line.rmse, test.rmse(line) if test else None)
