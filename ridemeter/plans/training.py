@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemeter.functions.clock import utc_date
+from ridemeter.functions.json_lines import RIDE_FIELDS
 from ridemeter.functions.lookup import small_table
+from ridemeter.functions.values import read_number
 from ridemeter.models.fare import FARE, fit_fare_model
-from ridemeter.models.linear import Moments
+from ridemeter.models.linear import LinearModel, Moments
 from ridemeter.models.registry import load_model, save_model
 from ridemeter.models.trend import TREND, fit_trend_model
-from ridemeter.operators.projections import cast_event_time, cast_measures, type_history
-from ridemeter.session import work_folder
-from ridemeter.sources.history import csv_scan
+from ridemeter.operators.projections import cast_event_time, cast_measures, parse_json, type_history
+from ridemeter.session import cached, materialize, work_folder
+from ridemeter.sources.history import csv_scan, write_history_csv
 from ridemeter.sources.replay import history_as_csv
 from ridemeter.sources.stored_table import StoredTable
-from ridemeter.sources.tables import PRICED, TIMED_FARE, RideTables
+from ridemeter.sources.tables import PRICED, PRICED_AND_TIMED, TIMED_FARE, RideTables
 
 # How many calendar dates of recent rides a retrained fare model learns from.
 RETRAINING_DAYS = 7
 
 
-def rejected_rows(history: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The history rows, still as text, that lack one of the ``required`` values once read."""
+def _fit_and_set_aside(
+    history: DataFrame, fit: Callable[[DataFrame], LinearModel], required: Sequence[str], rejected_path: str
+) -> tuple[LinearModel, StoredTable]:
+    """Fit a model, and store the rows, still as text, that lack a ``required`` value once read.
+
+    The history is parsed once, and only the required values and the rejected rows are kept meanwhile.
+    """
     typed = cast_event_time(cast_measures(history.withColumn("raw", F.struct("*"))))
-    return typed.where(" OR ".join(f"{name} IS NULL" for name in required)).select("raw.*")
+    unusable = F.expr(" OR ".join(f"{name} IS NULL" for name in required))
+    with cached(typed.select(*required, F.when(unusable, F.col("raw")).alias("raw"))) as parsed:
+        model = fit(parsed)
+        rejected = parsed.where(F.isnotnull("raw")).select("raw.*")
+        return model, StoredTable(history.sparkSession, rejected_path).replace(rejected)
 
 
 def train_fare_model(history: DataFrame, model_path: str, rejected_path: str) -> DataFrame:
@@ -37,8 +48,7 @@ def train_fare_model(history: DataFrame, model_path: str, rejected_path: str) ->
     the job fails before it writes anything.
     """
     spark = history.sparkSession
-    fitted = fit_fare_model(type_history(history))
-    rejected = StoredTable(spark, rejected_path).replace(rejected_rows(history, PRICED))
+    fitted, rejected = _fit_and_set_aside(history, fit_fare_model, PRICED, rejected_path)
     save_model(spark, fitted, model_path)
     model = load_model(spark, model_path, FARE)
     return rejected.read().agg(
@@ -59,8 +69,7 @@ def fare_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_trend_model(history: DataFrame, model_path: str, rejected_path: str) -> DataFrame:
     """As :func:`train_fare_model`, for the trend model, which needs a time and a fare."""
     spark = history.sparkSession
-    fitted = fit_trend_model(type_history(history))
-    StoredTable(spark, rejected_path).replace(rejected_rows(history, TIMED_FARE))
+    fitted, _ = _fit_and_set_aside(history, fit_trend_model, TIMED_FARE, rejected_path)
     save_model(spark, fitted, model_path)
     model = load_model(spark, model_path, TREND)
     return small_table(
@@ -77,6 +86,58 @@ def trend_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_trend_model(history, f"{folder}/model", f"{folder}/rejected")
 
 
+def write_next_history(history: DataFrame, feed: DataFrame, output: str) -> None:
+    """Write the rides of a history and a recorded feed that have a fare as CSV, to ``history`` in ``output``.
+
+    A trip's last line replaces its earlier lines and all its history rows. Rides without a trip id all stay.
+    What has no fare goes to the tables ``rejected_rows`` and ``rejected_lines``.
+    """
+    spark, has_fare = history.sparkSession, F.isnotnull("fare_amount")
+    fields = [F.col(name).cast("string") for name in RIDE_FIELDS]
+    rejected_text = F.when(~has_fare, F.col("value")).alias("value")
+    lines = materialize(parse_json(feed).select("received_at", "line_id", *fields, rejected_text))
+    last = F.max(F.struct("received_at", "line_id", *RIDE_FIELDS)).alias("last")
+    trips = lines.where(has_fare & F.isnotnull("trip_id")).groupBy("trip_id").agg(last).select("last.*")
+    trips = materialize(trips.select(*RIDE_FIELDS))
+
+    row_has_fare = F.isnotnull(read_number("fare_amount"))
+    earlier = history.where(row_has_fare).select(*RIDE_FIELDS).join(trips, "trip_id", "anti")
+    nameless = lines.where(has_fare & F.isnull("trip_id")).select(*RIDE_FIELDS)
+    write_history_csv(earlier.unionByName(trips).unionByName(nameless), f"{output}/history")
+    StoredTable(spark, f"{output}/rejected_rows").replace(history.where(~row_has_fare))
+    StoredTable(spark, f"{output}/rejected_lines").replace(lines.where(~has_fare).select(feed.columns))
+
+
+def retrain_models(history: DataFrame, feed: DataFrame, model_path: str, output: str) -> DataFrame:
+    """Write the next history, train and save both models on it, and list their terms as loaded back.
+
+    If either model has nothing to be fitted on, the job fails and saves neither.
+    """
+    spark = history.sparkSession
+    write_next_history(history, feed, output)
+    written = type_history(csv_scan(spark, f"{output}/history", multi_line=True))
+    with cached(written.select(*PRICED_AND_TIMED)) as rides:
+        fitted = [fit_fare_model(rides), fit_trend_model(rides)]
+    for model in fitted:
+        save_model(spark, model, model_path)
+    terms = [
+        (model.spec.name, term, coefficient, model.observations)
+        for model in (load_model(spark, model_path, spec) for spec in (FARE, TREND))
+        for term, coefficient in zip(
+            ("intercept", *model.spec.features), (model.intercept, *model.coefficients)
+        )
+    ]
+    return small_table(
+        spark, terms, "model_name string, term string, coefficient double, observations bigint"
+    )
+
+
+def retrain_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the recorded feed and the old history into the next training CSV, and retrain both models."""
+    tables, folder = RideTables(spark, data_dir), work_folder(spark, "retraining")
+    return retrain_models(tables.raw("ride_history"), tables.raw("ride_feed"), f"{folder}/model", folder)
+
+
 def refresh_fare_model(rides: DataFrame, model_path: str, days: int = RETRAINING_DAYS) -> DataFrame:
     """Replace the saved fare model if a challenger beats it on the latest date of arrival.
 
