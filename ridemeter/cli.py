@@ -21,7 +21,7 @@ from ridemeter.plans.deliveries import count_from_sketches, store_daily_sketches
 from ridemeter.plans.drivers import publish_driver_lines
 from ridemeter.plans.fare_models import train_huber_line, train_trimmed_line
 from ridemeter.plans.history_upkeep import TripHistory, check_history
-from ridemeter.plans.training import refresh_fare_model, train_fare_model, train_trend_model
+from ridemeter.plans.training import refresh_fare_model, retrain_models, train_fare_model, train_trend_model
 from ridemeter.session import build_session
 from ridemeter.sources.feed import DEFAULT_HOST, DEFAULT_PORT, json_lines_feed
 from ridemeter.sources.history import open_history
@@ -73,6 +73,7 @@ def score(options: Namespace) -> None:
         multi_line=options.multi_line,
         batch_bytes=options.batch_bytes,
         trigger=_trigger(options),
+        printed=options.print,
     )
     start = {"fare": start_fare_job, "trend": start_trend_job}[options.kind]
     start(build_session(), settings).awaitTermination()
@@ -103,6 +104,12 @@ def export_model(options: Namespace) -> None:
     as_mllib_model(spark, load_model(spark, options.model, MODELS[options.kind])).save(options.output)
 
 
+def retrain(options: Namespace) -> None:
+    """Write the history and a recorded feed as the next training CSV, and retrain both models on it."""
+    tables = RideTables(build_session(), options.tables)
+    retrain_models(tables.raw("ride_history"), tables.raw("ride_feed"), options.model, options.output).show()
+
+
 def refresh(options: Namespace) -> None:
     """Replace the saved fare model if one fitted on the past week does better on the latest day."""
     rides = open_events(build_session(), options.events, "distance_km", "fare_amount")
@@ -213,6 +220,9 @@ def build_parser() -> ArgumentParser:
     scoring.add_argument("--output", help="the job's folder, from which it resumes; without it, print")
     scoring.add_argument("--strict", action="store_true", help="stop at the first unusable row")
     scoring.add_argument("--refit", action="store_true", help="train even if a model is saved")
+    scoring.add_argument(
+        "--print", action="store_true", help="print results and keep a transcript in --output"
+    )
 
     following = command(follow, "tables", "output")
     following.add_argument("service", choices=list(SERVICES))
@@ -236,6 +246,7 @@ def build_parser() -> ArgumentParser:
     command(rebuild_trend, "events", "model", "output")
     for action in (repair_trend, roll_up, fit_drivers, count_trips):
         command(action, "events", "output")
+    command(retrain, "tables", "model", "output")
     command(compact, "table")
     command(check, "history")
     command(load_exports, "exports", "output")

@@ -6,7 +6,7 @@ is combined on the map side first, so a crowded window costs no more to shuffle
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ WINDOW_SECONDS = WINDOW_MINUTES * clock.MINUTE
 WINDOW_SIZE = f"{WINDOW_MINUTES} minutes"
 WINDOW_SLIDE = "1 minute"
 WATERMARK_DELAY = f"{DELAY_MINUTES} minutes"
+# Whole days, so that windows stay aligned, and enough of them to lift the year 1 beyond 1970.
+HEAD_START = 719_163 * clock.DAY
 
 
 def sliding_window(time: str = "event_time") -> Column:
@@ -55,21 +57,41 @@ def tumbling_avg(
 
 
 def watermark_finalize(
-    stream: DataFrame, time: str = "event_time", delay: str = WATERMARK_DELAY
+    stream: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    time: str = "event_time",
+    delay: str = WATERMARK_DELAY,
 ) -> DataFrame:
-    """Close the windows of a following aggregate once the newest time is ``delay`` past their end.
+    """Apply a windowed ``aggregate``, and close its windows once the newest time is ``delay`` past their end.
 
     In append mode a closed window is emitted once and its state is freed. A late ride is left out
     of closed windows and still counts in those of its windows that are open.
+
+    Spark starts a stream with all windows before 1970 closed. So ``aggregate`` sees every time
+    ``HEAD_START`` later, and all times in its result are moved back.
     """
-    return stream.withWatermark(time, delay)
+    moved = stream.withColumn(time, clock.add_seconds(time, HEAD_START))
+    result = aggregate(moved.withWatermark(time, delay))
+    restored = {
+        name: clock.add_seconds(name, -HEAD_START) for name, kind in result.dtypes if kind == "timestamp"
+    }
+    if "window" in result.columns:
+        bounds = [clock.add_seconds(f"window.{name}", -HEAD_START).alias(name) for name in ("start", "end")]
+        restored["window"] = F.struct(*bounds)
+    return result.withColumns(restored)
+
+
+def closed_groups(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """The aggregates of each group, whose ``keys`` include a window of ``event_time``, once that closes."""
+    return watermark_finalize(stream, lambda rides: rides.groupBy(*keys).agg(*aggregates))
 
 
 def hourly_report(rides: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``keys``, ``hour_start``, ``rides`` and the aggregates of each hour. On a stream, once it closes."""
-    hours = watermark_finalize(rides).groupBy(*keys, F.window("event_time", "1 hour"))
-    start = F.col("window.start").alias("hour_start")
-    return hours.agg(start, F.count("*").alias("rides"), *aggregates).drop("window")
+    start, count = F.col("window.start").alias("hour_start"), F.count("*").alias("rides")
+    return closed_groups(
+        rides, [*keys, F.window("event_time", "1 hour")], start, count, *aggregates
+    ).drop("window")
 
 
 def closed_until(newest_time: Column | str) -> Column:

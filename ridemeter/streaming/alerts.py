@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemeter.functions.clock import period_start, utc_date
+from ridemeter.functions import clock
 from ridemeter.functions.fares import abs_deviation
+from ridemeter.functions.lookup import rows_literal
 from ridemeter.models.fare import ANOMALY_RMSES, fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
-from ridemeter.models.trend import fit_trend_model
 from ridemeter.operators.joins import join_summaries
-from ridemeter.operators.projections import decode_lines
+from ridemeter.operators.projections import decode_lines, having
 from ridemeter.operators.windows import (
     WINDOW_SECONDS,
     WINDOW_SIZE,
+    closed_groups,
     closed_until,
-    time_features,
-    watermark_finalize,
     window_bounds,
 )
 from ridemeter.session import materialize
@@ -29,6 +28,8 @@ from ridemeter.streaming.sinks import DRAIN, Trigger, append_to_table, drain, fo
 
 # Fares are never taken to vary by less than a cent, so that a window of equal fares can be judged too.
 MIN_FARE_SD = 0.01
+# The share by which a mean fare ordinarily differs from day to day.
+ROUTINE_SWING = 0.1
 
 
 def start_fare_alerts(
@@ -50,48 +51,58 @@ def fare_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain(start_fare_alerts, tables.raw_stream("ride_feed"), fit_fare_model(tables.history()))
 
 
+def usual_fares(history: DataFrame, time: str) -> Column:
+    """The ``mean`` and ``variance`` of history's fares in the hour of ``time``, on that kind of day.
+
+    Weekdays and weekends stand in for each other where one has no fares, and the whole history for an hour
+    without any.
+    """
+    fares = having(history.select(*TIMED_FARE), *TIMED_FARE)
+    groups = fares.rollup(clock.hour_of_day("event_time"), clock.is_weekend("event_time"))
+    summaries = groups.agg(F.avg("fare_amount"), F.var_pop("fare_amount")).collect()
+    known = {(hour, weekend): summary for hour, weekend, *summary in summaries}
+    habits = [
+        known.get((hour, weekend)) or known.get((hour, None)) or known.get((None, None), (None, None))
+        for hour in range(clock.DAY // clock.HOUR)
+        for weekend in (False, True)
+    ]
+    slot = 2 * clock.hour_of_day(time) + clock.is_weekend(time).cast("int")
+    return rows_literal(habits, "mean double, variance double")[slot]
+
+
 def start_trend_alerts(
-    lines: DataFrame,
-    model: LinearModel,
-    output: str,
-    trigger: Trigger = DRAIN,
-    threshold: float = 3,
-    min_gap: float = 0.25,
-    min_rides: int = 10,
+    lines: DataFrame, history: DataFrame, output: str, trigger: Trigger = DRAIN, threshold: float = 3
 ) -> StreamingQuery:
-    """Append each closed 5-minute window whose mean fare is further from the trend than chance explains.
+    """Append each closed 5-minute window whose mean fare is unusual for its hour and kind of day.
 
-    The gap must exceed ``threshold`` standard errors of the window's mean, so a quiet night needs a wider one
-    than a rush hour. With enough rides any gap does, so it must also exceed the share ``min_gap`` of the
-    prediction. Windows do not overlap here, or one event would raise five alerts.
+    The gap must exceed ``threshold`` standard errors. These allow for chance, by the scatter of the window's
+    own fares or of the usual ones if that is greater, and for the ``ROUTINE_SWING`` that remains however many
+    rides there are. Windows do not overlap here, or one event would raise five alerts.
     """
-    rides = decode_lines(lines).select(*TIMED_FARE)
-    windows = watermark_finalize(rides).groupBy(F.window("event_time", WINDOW_SIZE))
-    count, spread = F.count("fare_amount"), F.greatest(F.stddev_samp("fare_amount"), F.lit(MIN_FARE_SD))
-    means = windows.agg(
-        count.alias("rides"),
+    windows = closed_groups(
+        decode_lines(lines).select(*TIMED_FARE),
+        [F.window("event_time", WINDOW_SIZE)],
+        F.count("fare_amount").alias("rides"),
         F.avg("fare_amount").alias("avg_fare"),
-        F.try_divide(spread, F.sqrt(count)).alias("std_error"),
+        F.var_pop("fare_amount").alias("variance"),
     )
+    usual = F.col("usual.mean")
+    chance = F.try_divide(F.greatest("variance", "usual.variance"), "rides")
+    routine = F.greatest(F.abs(ROUTINE_SWING * usual), F.lit(MIN_FARE_SD)) ** 2
+    z_score = (F.col("avg_fare") - usual) / F.sqrt(chance + routine)
     alerts = (
-        time_features(window_bounds(means))
-        .where(F.abs(model.residual()) > min_gap * F.abs(model.prediction()))
-        .select(
-            "window_start",
-            "rides",
-            "avg_fare",
-            model.prediction().alias("predicted_avg_fare"),
-            (model.residual() / F.col("std_error")).alias("z_score"),
-        )
-        .where((F.col("rides") >= min_rides) & (F.abs("z_score") > threshold))
+        window_bounds(windows)
+        .withColumn("usual", usual_fares(history, "window_start"))
+        .select("window_start", "rides", "avg_fare", usual.alias("usual_avg_fare"), z_score.alias("z_score"))
+        .where(F.abs("z_score") > threshold)
     )
     return append_to_table(alerts, output, trigger)
 
 
 def trend_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert as soon as a window's mean fare departs clearly from the trend model."""
+    """Raise an alert as soon as a window's mean fare departs clearly from what is usual at its hour."""
     tables = RideTables(spark, data_dir)
-    return drain(start_trend_alerts, tables.raw_stream("ride_feed"), fit_trend_model(tables.history()))
+    return drain(start_trend_alerts, tables.raw_stream("ride_feed"), tables.history())
 
 
 def start_surge_adjustment(
@@ -106,7 +117,7 @@ def start_surge_adjustment(
     priced = rides.select(
         "arrival_id",
         "event_time",
-        period_start("event_time", WINDOW_SECONDS).alias("window_start"),
+        clock.period_start("event_time", WINDOW_SECONDS).alias("window_start"),
         "fare_amount",
         model.prediction().alias("line_fare"),
     )
@@ -143,7 +154,7 @@ class _SurgeLedger:
 
     def _fix_levels(self, closed: DataFrame) -> DataFrame:
         """Store a level for each window that has none yet, and return the windows with their stored ones."""
-        closed = closed.withColumn("window_date", utc_date("window_start"))
+        closed = closed.withColumn("window_date", clock.utc_date("window_start"))
         dates = partition_values(closed, F.col("window_date"))
         known = self._levels.read_partitions(dates)
         new = closed.join(known, "window_start", "left_anti").select(known.columns)

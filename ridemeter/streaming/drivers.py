@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridemeter.functions.fares import total
 from ridemeter.models.fare import fit_fare_model, score_rides
 from ridemeter.models.linear import LinearModel
-from ridemeter.operators.windows import hourly_report, watermark_finalize
+from ridemeter.operators.windows import closed_groups, hourly_report
 from ridemeter.session import overriding
 from ridemeter.sources.tables import PRICED_AND_TIMED, RideTables
 from ridemeter.streaming.sinks import DRAIN, Trigger, append_to_table, drain, upsert_to_table
@@ -48,18 +48,15 @@ def start_driver_shifts(
 ) -> StreamingQuery:
     """Append each shift once no ride can extend it any more. Rides must have a driver and a time."""
     excess = rides.select("driver_id", "event_time", "fare_amount", model.residual().alias("excess"))
-    shifts = (
-        watermark_finalize(excess)
-        .groupBy("driver_id", F.session_window("event_time", SHIFT_GAP))
-        .agg(
-            F.min("event_time").alias("first_ride"),
-            F.max("event_time").alias("last_ride"),
-            F.count("*").alias("rides"),
-            total("fare_amount").alias("total_fare"),
-            total("excess").alias("total_excess"),
-        )
-        .drop("session_window")
-    )
+    shifts = closed_groups(
+        excess,
+        ["driver_id", F.session_window("event_time", SHIFT_GAP)],
+        F.min("event_time").alias("first_ride"),
+        F.max("event_time").alias("last_ride"),
+        F.count("*").alias("rides"),
+        total("fare_amount").alias("total_fare"),
+        total("excess").alias("total_excess"),
+    ).drop("session_window")
     # Without this, every single ride of a fleet account would be shuffled to one task.
     merge_first = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     with overriding(rides.sparkSession, merge_first):

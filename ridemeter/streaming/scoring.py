@@ -24,14 +24,12 @@ from ridemeter.sources.feed import open_feed
 from ridemeter.sources.history import open_history
 from ridemeter.sources.replay import daily_deliveries, feed_as_text, history_as_csv
 from ridemeter.sources.tables import RideTables
+from ridemeter.streaming.console import read_printed, start_printing
 from ridemeter.streaming.sinks import (
     DRAIN,
     Trigger,
-    append_stream_sink,
     append_to_table,
     drain,
-    for_each_batch,
-    output_table,
     read_output,
     read_rides,
     with_quarantine,
@@ -53,6 +51,7 @@ class JobSettings:
     refit: train and save a model even if one is saved.
     multi_line: quoted CSV fields may hold line breaks.
     batch_bytes: work off waiting files in batches of about this size instead of all at once.
+    printed: print the results although there is an output, which then keeps a transcript of them.
     """
 
     history: str
@@ -64,6 +63,10 @@ class JobSettings:
     multi_line: bool = False
     batch_bytes: int | None = None
     trigger: Trigger = field(default_factory=lambda: DRAIN)
+    printed: bool = False
+
+    def prints(self) -> bool:
+        return self.printed or self.output is None
 
 
 def score_fares(lines: DataFrame, model: LinearModel, strict: bool = False) -> DataFrame:
@@ -80,13 +83,10 @@ def score_fares(lines: DataFrame, model: LinearModel, strict: bool = False) -> D
 
 
 def start_fare_scoring(
-    lines: DataFrame, model: LinearModel, output: str | None, trigger: Trigger = DRAIN, strict: bool = False
+    lines: DataFrame, model: LinearModel, output: str, trigger: Trigger = DRAIN, strict: bool = False
 ) -> StreamingQuery:
-    """Append scored rides and quarantined lines to ``output``, or print the rides if there is none."""
-    scored = score_fares(lines, model, strict)
-    if output is None:
-        return append_stream_sink(scored.where("section = 'rides'").select(*FARE_COLUMNS), trigger=trigger)
-    return append_to_table(scored, output, trigger, partition_by=["section"])
+    """Append scored rides and quarantined lines to ``output``."""
+    return append_to_table(score_fares(lines, model, strict), output, trigger, partition_by=["section"])
 
 
 def start_fare_job(spark: SparkSession, job: JobSettings) -> StreamingQuery:
@@ -101,6 +101,9 @@ def start_fare_job(spark: SparkSession, job: JobSettings) -> StreamingQuery:
 
     model = fit_if_absent(spark, job.model, FARE, train, job.refit)
     lines = open_feed(spark, job.feed, job.batch_bytes)
+    if job.prints():
+        rides = score_fares(lines, model, job.strict).where("section = 'rides'")
+        return start_printing(rides.select(*FARE_COLUMNS), job.output, job.trigger)
     return start_fare_scoring(lines, model, job.output, job.trigger, job.strict)
 
 
@@ -109,18 +112,15 @@ def score_trend(lines: DataFrame, model: LinearModel, strict: bool = False) -> D
     rides = decode_lines(lines)
     if strict:
         rides = _stop_at_unreadable_time(rides)
-    windows = sliding_avg(watermark_finalize(rides.select("event_time", "fare_amount")))
+    windows = watermark_finalize(rides.select("event_time", "fare_amount"), sliding_avg)
     return score_windows(window_bounds(windows), model).select(*TREND_COLUMNS)
 
 
 def start_trend_scoring(
-    lines: DataFrame, model: LinearModel, output: str | None, trigger: Trigger = DRAIN, strict: bool = False
+    lines: DataFrame, model: LinearModel, output: str, trigger: Trigger = DRAIN, strict: bool = False
 ) -> StreamingQuery:
-    """Append closed windows to ``output``, or print them if there is none."""
-    windows = score_trend(lines, model, strict)
-    if output is None:
-        return append_stream_sink(windows, trigger=trigger)
-    return append_to_table(windows, output, trigger)
+    """Append closed windows to ``output``."""
+    return append_to_table(score_trend(lines, model, strict), output, trigger)
 
 
 def start_trend_job(spark: SparkSession, job: JobSettings) -> StreamingQuery:
@@ -132,6 +132,8 @@ def start_trend_job(spark: SparkSession, job: JobSettings) -> StreamingQuery:
 
     model = fit_if_absent(spark, job.model, TREND, train, job.refit)
     lines = open_feed(spark, job.feed, job.batch_bytes)
+    if job.prints():
+        return start_printing(score_trend(lines, model, job.strict), job.output, job.trigger)
     return start_trend_scoring(lines, model, job.output, job.trigger, job.strict)
 
 
@@ -194,25 +196,21 @@ def fare_trend_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain(start_trend_scoring, tables.raw_stream("ride_feed").select("value"), model)
 
 
-def start_watching(
-    results: DataFrame, output: str, trigger: Trigger = DRAIN, shown_rows: int = 20
-) -> StreamingQuery:
-    """Print the first rows of each batch in full width, and keep all of them in ``output``.
-
-    This suits a backlog, whose batches are too large to print.
-    """
-    table = output_table(results.sparkSession, output, partition_by="batch")
-    table.create(results.withColumn("batch", F.lit(0).cast("bigint")).schema)
+def live_console_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the fare job print the scores of the recorded feed, and read them back from what it printed."""
+    return _run_printing(start_fare_job, RideTables(spark, data_dir))
 
-    def keep_and_show(batch: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), [batch_id])
-        table.read_partitions([batch_id]).show(shown_rows, truncate=False)
 
-    return for_each_batch(results, keep_and_show, output, trigger)
+def trend_console_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the trend job print the closed windows of the recorded feed, and read them back likewise."""
+    return _run_printing(start_trend_job, RideTables(spark, data_dir))
 
 
-def live_console_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the fare job score the recorded feed on the console, and return all that it scored."""
-    tables = RideTables(spark, data_dir)
-    scored = score_fares(open_feed(spark, tables.path("ride_feed")), fit_fare_model(tables.history()))
-    return drain(start_watching, scored.where("section = 'rides'").select(*FARE_COLUMNS)).drop("batch")
+def _run_printing(
+    start: Callable[[SparkSession, JobSettings], StreamingQuery], tables: RideTables
+) -> DataFrame:
+    folder = work_folder(tables.spark, "console-job")
+    history, feed = tables.path("ride_history"), tables.path("ride_feed")
+    job = JobSettings(history, feed, f"{folder}/model", f"{folder}/output", printed=True)
+    start(tables.spark, job).awaitTermination()
+    return read_printed(tables.spark, job.output)

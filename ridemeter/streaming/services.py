@@ -12,8 +12,8 @@ from ridemeter.models.fare import FARE, fit_fare_model
 from ridemeter.models.linear import LinearModel
 from ridemeter.models.registry import fit_if_absent, load_model
 from ridemeter.models.trend import TREND
-from ridemeter.sources.tables import PRICED_AND_TIMED, TIMED_FARE, RideTables
-from ridemeter.streaming import alerts, drivers, feed_care, live_models, trends
+from ridemeter.sources.tables import PRICED, PRICED_AND_TIMED, TIMED_FARE, RideTables
+from ridemeter.streaming import alert_lifecycle, alerts, drivers, feed_care, live_models, trends
 from ridemeter.streaming.sinks import DRAIN, Trigger
 
 
@@ -65,7 +65,8 @@ SERVICES = {
     "late-rides": Service(feed_care.start_late_rides),
     "unique-rides": Service(feed_care.start_unique_scoring, [Inputs.fare_model]),
     "alerts": Service(alerts.start_fare_alerts, [Inputs.fare_model]),
-    "trend-alerts": Service(alerts.start_trend_alerts, [Inputs.trend_model]),
+    "trend-alerts": Service(alerts.start_trend_alerts, [Inputs.history]),
+    "alert-log": Service(alert_lifecycle.start_alert_lifecycle, [Inputs.fare_model], ["trip_id", *PRICED]),
     "surge-adjustment": Service(alerts.start_surge_adjustment, [Inputs.fare_model], PRICED_AND_TIMED),
     "live-trend": Service(trends.start_live_trend, [Inputs.trend_model]),
     "median-trend": Service(trends.start_median_trend, events_with=TIMED_FARE),

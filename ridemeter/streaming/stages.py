@@ -47,4 +47,4 @@ def windows_without_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _closed_windows(rides: DataFrame) -> DataFrame:
-    return window_bounds(sliding_avg(watermark_finalize(rides.select(*TIMED_FARE))))
+    return window_bounds(watermark_finalize(rides.select(*TIMED_FARE), sliding_avg))

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemeter.functions.clock import utc_date
+from ridemeter.functions.clock import add_seconds, utc_date
 from ridemeter.functions.sketches import approximate_median, distinct_sketch, estimate_distinct
 from ridemeter.models.linear import LinearModel
 from ridemeter.models.registry import fit_if_absent
 from ridemeter.models.trend import NEXT_WINDOW, fit_next_window_model, fit_trend_model, score_windows
 from ridemeter.operators.projections import decode_lines, having
 from ridemeter.operators.windows import (
+    WINDOW_SECONDS,
+    closed_groups,
     closed_until,
     fare_series,
     sliding_window,
@@ -57,12 +59,19 @@ def start_live_trend(
 
     def revise(changed: DataFrame, _: int) -> None:
         with cached(changed):
-            reached = F.unix_seconds(closed_until(F.max("newest_time")))
-            (closing,) = changed.agg(F.greatest(reached, F.lit(table.notes().get("closing")))).first()
-            were_open = table.read().where(~F.col("is_closed")).join(changed, "window_start", "left_anti")
-            revised = changed.drop("newest_time").unionByName(were_open)
-            is_closed = F.unix_seconds("window_end") <= F.lit(closing)
-            table.upsert(revised.withColumn("is_closed", is_closed), ["window_start"], closing=closing)
+            notes = table.notes()
+            reached = F.greatest(
+                F.unix_seconds(closed_until(F.max("newest_time"))), F.lit(notes.get("closing"))
+            )
+            # Every open window starts less than its length away from the closing time.
+            near = [add_seconds(F.timestamp_seconds(reached), side * WINDOW_SECONDS) for side in (-1, 1)]
+            closing, *open_dates = changed.agg(
+                reached, *[utc_date(time).cast("string") for time in near]
+            ).first()
+            were_open = table.read_partitions(notes.get("open_dates", [])).where(~F.col("is_closed"))
+            revised = changed.drop("newest_time").unionByName(were_open.join(changed, "window_start", "anti"))
+            revised = revised.withColumn("is_closed", F.unix_seconds("window_end") <= F.lit(closing))
+            table.upsert(revised, ["window_start"], closing=closing, open_dates=open_dates)
 
     return for_each_batch(scored, revise, output, trigger, "update")
 
@@ -99,8 +108,7 @@ def active_drivers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _append_sketched_windows(
     rides: DataFrame, aggregates: list[Column], output: str, trigger: Trigger
 ) -> StreamingQuery:
-    by_window = watermark_finalize(rides).groupBy(sliding_window())
-    windows = by_window.agg(F.count("*").alias("rides"), *aggregates)
+    windows = closed_groups(rides, [sliding_window()], F.count("*").alias("rides"), *aggregates)
     with overriding(rides.sparkSession, SKETCHES_IN_MEMORY):
         return append_to_table(window_bounds(windows), output, trigger)
 
@@ -113,7 +121,7 @@ def start_next_window_forecast(
     ``history`` is read only if no next-window model is saved at ``model_path``.
     """
     model = fit_if_absent(rides.sparkSession, model_path, NEXT_WINDOW, lambda: fit_next_window_model(history))
-    windows = fare_series(watermark_finalize(rides.select(*TIMED_FARE)))
+    windows = watermark_finalize(rides.select(*TIMED_FARE), fare_series)
     return append_to_table(score_windows(windows, model).select(*TREND_COLUMNS), output, trigger)
 
 

@@ -1,5 +1,6 @@
 """The fare and trend jobs from their entry points. All rides and broken lines here are made up."""
 
+import json
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -7,8 +8,16 @@ from pathlib import Path
 import pytest
 
 from ridemeter.sources import feed
+from ridemeter.streaming.console import read_printed
 from ridemeter.streaming.scoring import JobSettings, start_fare_job, start_trend_job
-from ridemeter.streaming.sinks import KEEP_RUNNING, read_output, read_quarantine, read_rides
+from ridemeter.streaming.sinks import (
+    DRAIN,
+    KEEP_RUNNING,
+    append_stream_sink,
+    read_output,
+    read_quarantine,
+    read_rides,
+)
 from tests.comparing import assert_rows
 from tests.made_up import HEADER, at, line
 
@@ -81,17 +90,45 @@ def test_the_strict_setting_stops_at_an_unusable_history_row(spark, job, start):
     assert not Path(job.model).exists()
 
 
-def test_without_an_output_whole_batches_are_printed_until_stopped(spark, job):
+def printed_batches(capsys):
+    """The rows on the console, by the number of their batch."""
+    batches = [text.strip().split("\n") for text in capsys.readouterr().out.split("Batch: ")[1:]]
+    return {int(number): list(map(json.loads, rows)) for number, *rows in batches}
+
+
+def test_without_an_output_whole_batches_are_printed_until_stopped(spark, job, capsys):
+    trips = {0: [f"{number}\n{'x' * 1000}" for number in range(30)], 1: [None, "b"]}
     query = start_fare_job(spark, replace(job, output=None, trigger=KEEP_RUNNING))
     try:
-        for size in (30, 2):
-            deliver(job, "PING", *[line(trip_id="x" * 50, distance_km=1)] * size)
+        for batch in trips.values():
+            deliver(job, "PING", *[line(trip_id=trip, distance_km=1) for trip in batch])
             query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
-    sinks = [progress.sink for progress in query.recentProgress if progress.numInputRows]
-    assert [("Console" in sink.description, sink.numOutputRows) for sink in sinks] == [(True, 30), (True, 2)]
+    assert {
+        number: [row["trip_id"] for row in rows] for number, rows in printed_batches(capsys).items()
+    } == trips
+
+
+def test_each_closed_window_is_printed_once_across_restarts(spark, job, capsys):
+    for minutes in (range(30), range(30, 60), []):
+        deliver(job, *[line(timestamp=at(f"10:{minute:02}:00"), fare_amount=1 / 3) for minute in minutes])
+        start_trend_job(spark, replace(job, printed=True)).awaitTermination()
+    ends = [at(f"10:{minute:02}:00") for minute in range(1, 59)]
+    assert sorted(
+        row["window_end"] for rows in printed_batches(capsys).values() for row in rows
+    ) == list(map(str, ends))
+    assert_rows(read_printed(spark, job.output).drop("window_start"), [(end, 1 / 3, 7) for end in ends])
+
+
+def test_the_append_sink_hands_whole_batches_to_the_console(spark, job):
+    deliver(job, *["PING"] * 30)
+    query = append_stream_sink(feed.open_feed(spark, job.feed), trigger=DRAIN)
+    query.awaitTermination()
+    assert (
+        "Console" in query.lastProgress.sink.description, query.lastProgress.sink.numOutputRows
+    ) == (True, 30)
 
 
 def test_a_tcp_address_selects_the_socket_source(spark, monkeypatch):

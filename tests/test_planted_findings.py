@@ -1,14 +1,17 @@
 """Reports find what was planted in made-up rides, and not what merely resembles it."""
 
+from datetime import date, datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from ridemeter.models.fare import FARE
 from ridemeter.models.linear import LinearModel
-from ridemeter.models.trend import TREND
 from ridemeter.plans.anomalies import alert_causes
 from ridemeter.plans.drift import decompose_fare_change, find_markup_shifts
-from ridemeter.plans.drivers import shared_accounts
+from ridemeter.plans.drivers import shared_account_report, shared_accounts
 from ridemeter.plans.outages import fare_outages, hourly_volumes
+from ridemeter.plans.tariffs import two_part_tariffs
 from ridemeter.sources.feed import open_feed
 from ridemeter.streaming.alerts import start_trend_alerts
 from ridemeter.streaming.sinks import drain
@@ -27,10 +30,40 @@ def events(spark):
     return lambda rides: table(spark, "ride_events", rides)
 
 
-def test_only_overlapping_rides_mark_an_account_as_shared(events):
-    back_to_back = [ride("10:00:00"), ride("10:00:00", fare=30), ride("10:05:00", km=900), ride("10:30:00")]
-    fleet = [ride(clock, driver=42) for clock in ("10:00:00", "10:01:00", "10:04:59", "12:00:00")]
-    assert_rows(shared_accounts(events(back_to_back + fleet)), [(42, 4, 2, 3)])
+def test_only_often_overlapping_rides_mark_an_account_as_shared(events):
+    back_to_back = [ride("10:00:00"), ride("10:00:00", fare=30), ride("10:05:00", km=50), ride("10:30:00")]
+    long_ride = [ride("10:00:00", driver=2, km=80), ride("10:30:00", driver=2)]
+    fleet = [ride(f"10:{minute:02}:00", driver=42) for minute in (*range(0, 22, 2), 59)]
+    expected = [(2, 2, 1, 2, 0.5, False), (42, 12, 10, 3, 10 / 12, True)]
+    assert_rows(shared_accounts(events(back_to_back + long_ride + fleet)), expected)
+
+
+def test_the_fleet_account_of_the_sample_is_singled_out(spark, table_folders):
+    assert_rows(
+        shared_account_report(spark, table_folders["sample"]).where("is_shared").select("driver_id"), [(42,)]
+    )
+
+
+def test_a_shift_far_beyond_the_training_error_is_reported_in_full(events):
+    markups = {(7, day): 7 if day < 6 else 50 for day in range(1, 11)}
+    rides = [
+        ride(day=day, driver=driver, fare=24 + tip + markups.get((driver, day), 0))
+        for driver in range(30)
+        for day in range(1, 11)
+        for tip in (-1, 0, 1)
+    ]
+    flagged = find_markup_shifts(events(rides), LINE).where("abs(z_score) > 4")
+    assert_rows(flagged.drop("z_score"), [(7, date(2025, 3, 6), 15, 15, 7, 50)])
+
+
+def test_a_tariff_break_is_found_among_broken_distances_and_flat_fares(events):
+    distances = [tenths / 10 for tenths in range(400)]
+    metered = [ride(km=km, fare=min(4 + 3 * km, 24 + km)) for km in distances]
+    others = [ride(km=km, fare=65) for km in distances[::25]] + [
+        ride(km=km, fare=12) for km in (0, 350, 900, 1e9)
+    ]
+    best = two_part_tariffs(events(metered + others)).orderBy("error_per_km").first()
+    assert (best.break_km, best.short_slope, best.long_slope) == pytest.approx((10, 3, 1), abs=0.02)
 
 
 def test_a_raised_meter_stands_out_from_a_city_wide_rise_and_one_gross_fare(events):
@@ -62,11 +95,20 @@ def test_a_fare_outage_spans_midnight_and_a_stray_missing_fare_is_none(events):
     assert_rows(fare_outages(events(outage + others), LINE), expected)
 
 
-def test_an_empty_hour_is_unusual_only_if_it_is_usually_busy(events):
-    history = [ride(f"{hour}:30:00", day=3) for hour in range(10, 20)] * 20
-    grown = [ride(f"{hour}:30:00") for hour in range(10, 20) if hour != 14] * 60
-    hours = hourly_volumes(events(grown), events(history))
+@pytest.mark.parametrize("growth", [1, 100])
+def test_an_outage_stands_out_from_routine_swings_at_any_size(events, growth):
+    def day_of(day, counts):
+        usual = dict.fromkeys(range(10, 20), 20)
+        return [ride(f"{hour}:30:00", day) for hour, count in (usual | counts).items() for _ in range(count)]
+
+    def grown(rides):
+        reset_clocks = [(*ride()[:-1], datetime(2000, 1, 1))] * 9
+        return events(rides + reset_clocks).withColumn("copy", F.explode(F.lit([0] * growth)))
+
+    history = day_of(3, {18: 10}) + day_of(4, {18: 40}) + day_of(5, {})
+    hours = hourly_volumes(grown(day_of(10, {14: 0, 11: 22, 18: 42})), grown(history))
     assert_rows(hours.where("abs(z_score) > 3").select("hour_start", "rides"), [(at("14:00:00", day=10), 0)])
+    assert hours.where("sparse_date").count() == 24
 
 
 def test_each_alert_gets_one_cause(events):
@@ -82,9 +124,19 @@ def test_each_alert_gets_one_cause(events):
     assert_rows(causes.select("cause", "alerts"), [(cause, 1) for cause in planted])
 
 
-def test_a_slight_gap_raises_no_window_alert_however_many_rides_confirm_it(spark, tmp_path):
-    fares = {"10:00:00": 25, "10:01:00": 27, "10:05:00": 39, "10:06:00": 41, "11:00:00": 25}
-    lines = [line(timestamp=at(clock), fare_amount=fare) for clock, fare in fares.items()]
-    (tmp_path / "rides.txt").write_text("\n".join(lines * 500))
-    alerts = drain(start_trend_alerts, open_feed(spark, str(tmp_path)), LinearModel(TREND, 25.0, (0.0, 0.0)))
-    assert_rows(alerts.select("window_start", "avg_fare"), [(at("10:05:00"), 40)])
+@pytest.mark.parametrize("growth", [5, 500])
+def test_only_a_surge_raises_a_window_alert_at_any_size(spark, events, tmp_path, growth):
+    history = [
+        ride(clock, day=2, fare=fare + tip)
+        for clock, fare in [("08:00:00", 45), ("10:00:00", 25)]
+        for tip in (-2, 2)
+    ]
+    rush_hour, slight_gap, surge = {"08:00:00": 46}, {
+        "10:00:00": 25, "10:01:00": 29
+    }, {"10:05:00": 39, "10:06:00": 41}
+    fares = [*(rush_hour | slight_gap | surge | {"11:00:00": 25}).items()] * growth + [("10:02:00", 9000)]
+    (tmp_path / "rides.txt").write_text(
+        "\n".join(line(timestamp=at(clock), fare_amount=fare) for clock, fare in fares)
+    )
+    alerts = drain(start_trend_alerts, open_feed(spark, str(tmp_path)), events(history))
+    assert_rows(alerts.select("window_start", "avg_fare", "usual_avg_fare"), [(at("10:05:00"), 40, 25)])

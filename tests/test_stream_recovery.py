@@ -1,6 +1,8 @@
 """Streams that are stopped, or die halfway through a batch, end up with what an undisturbed run gives."""
 
+import os
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -69,7 +71,9 @@ def forget_last_batch(output):
 
 def assert_recovers(name, tables):
     events = ROWS["ride_events"]
-    if name in IN_TIME_ORDER:
+    if name == "alert-log":
+        events = sorted(events, key=lambda event: (event[1], event[0]))
+    elif name in IN_TIME_ORDER:
         events = sorted(events, key=lambda event: event[-1] or at("00:00:00"))
 
     disturbed, calm = f"{tables.folder}/disturbed", f"{tables.folder}/calm"
@@ -86,7 +90,7 @@ def assert_recovers(name, tables):
     assert_same_rows(read_output(tables.spark, disturbed), expected)
 
 
-@pytest.mark.parametrize("name", [*IN_ANY_ORDER, *IN_TIME_ORDER])
+@pytest.mark.parametrize("name", [*IN_ANY_ORDER, *IN_TIME_ORDER, "alert-log"])
 def test_restarts_and_replays_change_nothing(tables, name):
     assert_recovers(name, tables)
 
@@ -111,9 +115,9 @@ def test_a_replayed_batch_is_not_late_for_its_own_closing_time(spark, tables, tm
 
 def test_a_window_alert_counts_the_rides_from_before_a_restart(spark, tables, tmp_path):
     output = f"{tmp_path}/alerts"
-    # The saved trend expects about 25: the first window is on it, and the third has too few fares.
+    # About 25 is usual at this hour, so only the second window is not.
     before = [("10:00:30", 20), ("10:01:00", 30), ("10:05:00", 90)] * 5
-    after = [("10:09:59", 90), ("10:09:59", None), ("10:10:00", 90), ("11:00:00", 25)] * 5
+    after = [("10:09:59", 90), ("10:09:59", None), ("10:10:00", 30), ("11:00:00", 25)] * 5
     for number, rides in enumerate([before, after]):
         lines = [(0, at("12:00:00"), line(timestamp=at(clock), fare_amount=fare)) for clock, fare in rides]
         deliver(tables, "ride_feed", number, lines)
@@ -121,6 +125,25 @@ def test_a_window_alert_counts_the_rides_from_before_a_restart(spark, tables, tm
     assert_rows(read_output(spark, output).select("window_start", "rides"), [(at("10:05:00"), 10)])
 
 
+@pytest.mark.parametrize("name, hours", [("unique-rides", 1), ("live-trend", 24)])
+def test_a_batch_opens_no_more_of_the_table_as_it_grows(tables, tmp_path, monkeypatch, name, hours):
+    opened, read = [], StoredTable.read
+
+    def counting_read(self, snapshot=None):
+        opened.append(len((snapshot or self.snapshot()).folders))
+        return read(self, snapshot)
+
+    for number in range(5):
+        time = at("10:30:00") + timedelta(hours=number * hours)
+        deliver(
+            tables, "ride_feed", number, [(number, time, line(trip_id="t", distance_km=1, timestamp=time))]
+        )
+        os.utime(f"{tables.path('ride_feed')}/{number}.parquet", (1e9 + number, 1e9 + number))
+    monkeypatch.setattr(StoredTable, "read", counting_read)
+    run(name, replace(tables, batch_bytes=1), f"{tmp_path}/output")
+    assert len(opened) >= 5 and max(opened) <= 1
+
+
 def test_the_live_jobs_can_load_the_model_learned_from_the_stream(spark, tables, tmp_path):
     deliver(tables, "ride_events", 0, ROWS["ride_events"])
     run("online-model", tables, f"{tmp_path}/online")
