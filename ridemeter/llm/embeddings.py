@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,14 +26,15 @@ VECTORS_PER_STEP = 1024
 PAIRS_PER_STEP = 200_000
 
 
-def _by_dimension(rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows of each vector length, with their vectors scaled to length one in double precision."""
-    lengths = rows["vector"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        alike = rows.filter(lengths == length)
-        vectors = alike["vector"].flatten().to_numpy().astype(np.float64).reshape(-1, length)
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-        yield alike, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch's rows of one vector length, with their vectors scaled to length one in double precision."""
+    for rows in batches:
+        lengths = rows["vector"].value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            alike = rows.filter(lengths == length)
+            vectors = alike["vector"].flatten().to_numpy().astype(np.float64).reshape(-1, length)
+            vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+            yield alike, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class LatticeSearch:
             for batch in batches
             for at in range(0, len(batch), VECTORS_PER_STEP)
         )
-        for rows, units in (alike for step in steps for alike in _by_dimension(step)):
+        for rows, units in _by_dimension(steps):
             cells = np.hstack(
                 [self.lattice.cells(units, n, self.min_cosine) for n in range(self.lattice.tables)]
             )
@@ -60,9 +61,7 @@ class LatticeSearch:
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each linked vector, how many rows it links to in these tiles, and one that it can reach."""
-        for rows, units in (
-            alike for tiles in whole_groups(batches, "cell", "tile") for alike in _by_dimension(tiles)
-        ):
+        for rows, units in _by_dimension(whole_groups(batches, "cell", "tile")):
             ids, copies, tables = numpy_columns(rows, "node", "copies", "table")
             nodes, first_rows, numbers = np.unique(ids, return_index=True, return_inverse=True)
             links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
@@ -122,9 +121,9 @@ def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
     """
     sizes = visits.groupBy("cell").agg(F.count_if("at_home").alias("hosts"), F.count("*").alias("guests"))
     grids = sizes.where((F.col("hosts") > 0) & (F.col("guests") > 1)).select(
-        "cell", F.ceil(F.col("hosts") / tile_rows).alias("height"), F.ceil(
-            F.col("guests") / tile_rows
-        ).alias("width")
+        "cell",
+        F.ceil(F.col("hosts") / tile_rows).alias("height"),
+        F.ceil(F.col("guests") / tile_rows).alias("width"),
     )
     height, width, tile = F.col("height"), F.col("width"), F.col("tile")
     row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
@@ -132,9 +131,8 @@ def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
     as_host = F.sequence(row * width, (row + 1) * width - 1)
     places = F.when(F.col("at_home"), F.array_union(as_guest, as_host)).otherwise(as_guest)
     # As a table of its own, the grids let Spark split the join where one cell has many visits.
-    placed = visits.join(
-        materialize(grids).hint("shuffle_hash"), "cell"
-    ).withColumn("tile", F.explode(places))
+    met = visits.join(materialize(grids).hint("shuffle_hash"), "cell")
+    placed = met.withColumn("tile", F.explode(places))
     is_host = F.col("at_home") & (F.floor(tile / width) == row)
     return placed.select(
         "cell", "tile", "table", "node", is_host.alias("is_host"), (tile % width == column).alias("is_guest")

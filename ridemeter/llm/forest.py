@@ -50,14 +50,12 @@ class Forest:
 
         def descend(place: Column, _: Column) -> Column:
             node = nodes[place]
-            return F.when(
-                features[node["feature"]] <= node["threshold"], node["below"]
-            ).otherwise(node["above"])
+            is_below = features[node["feature"]] <= node["threshold"]
+            return F.when(is_below, node["below"]).otherwise(node["above"])
 
         def add_vote(votes: Column, root: Column) -> Column:
-            return votes + nodes[
-                F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)
-            ]["probability"]
+            leaf = F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)
+            return votes + nodes[leaf]["probability"]
 
         return F.aggregate(array_literal(self.roots, "int"), F.lit(0.0), add_vote) / len(self.roots)
 

@@ -198,9 +198,8 @@ def _store_encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon, se
 
 
 def _corpus_bm25(encoded: DataFrame, n_docs: int, n_tokens: int) -> Bm25:
-    totals = encoded.select(
-        F.inline(F.arrays_zip("term", "docs"))
-    ).groupBy("term").agg(F.sum("docs").alias("n"))
+    by_batch = encoded.select(F.inline(F.arrays_zip("term", "docs")))
+    totals = by_batch.groupBy("term").agg(F.sum("docs").alias("n"))
     terms, counts = numpy_columns(totals.toArrow(), "term", "n")
     idf = np.zeros(TERMS)
     idf[terms] = np.log1p((n_docs - counts + 0.5) / (counts + 0.5))
@@ -258,6 +257,5 @@ def pack_by_retrieval(
         ordered = shard.take(fill_order(index, window, query_terms))
         return _cut_into_pieces(ordered, id_type, window, shard["shard"][0].as_py() * SEQUENCES_PER_SHARD)
 
-    return _with_shards(
-        encoded, routes, sizes, shard_tokens
-    ).groupBy("shard").applyInArrow(pack_shard, PIECES)
+    shards = _with_shards(encoded, routes, sizes, shard_tokens).groupBy("shard")
+    return shards.applyInArrow(pack_shard, PIECES)

@@ -66,9 +66,9 @@ ANNOUNCED = tuple(
     for form in ("{0}=|", '{0} = "|"', "{0}: |", '"api_{0}": "|",', "export APP_{1}='|'")
 ) + ("Authorization: Bearer |", "the password is |", "postgres://app:|@db/main", "https://ci:|@host/repo") * 3
 HARMLESS = tuple(
-    form.format(word) for word in (
-        *HARMLESS_WORDS.split(), "public_key"
-    ) for form in ("{} |", "{}=|", '"{}": "|",')
+    form.format(word)
+    for word in (*HARMLESS_WORDS.split(), "public_key")
+    for form in ("{} |", "{}=|", '"{}": "|",')
 )
 PROSE = ("and then | was", "see | for", "|", "as in |.", "(|)", "for example | or")
 

@@ -173,9 +173,8 @@ def _label_nodes(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Lowers the ``label`` of each distinct fingerprint to the smallest one that it can reach."""
     links = link_fingerprints(nodes, nodes.count(), max_distance).distinct()
     components = connected_components(links.join(nodes, "node")).withColumnRenamed("label", "least")
-    return nodes.join(components, "node", "left").withColumn(
-        "label", F.coalesce("least", "label")
-    ).drop("least")
+    labelled = nodes.join(components, "node", "left")
+    return labelled.withColumn("label", F.coalesce("least", "label")).drop("least")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

@@ -61,9 +61,8 @@ class LandmarkKernel:
         numbers, keys, weights = subsequence_weights(self.landmarks)
         order = np.argsort(keys, kind="stable")
         self.numbers, self.keys, self.weights = numbers[order], keys[order], weights[order]
-        self.slot_sizes = np.bincount(
-            keys >> (KEY_BITS - SLOT_BITS), minlength=1 << SLOT_BITS
-        ).astype(np.int32)
+        slots = keys >> (KEY_BITS - SLOT_BITS)
+        self.slot_sizes = np.bincount(slots, minlength=1 << SLOT_BITS).astype(np.int32)
         self.slot_starts = offsets_of(self.slot_sizes).astype(np.int32)
 
     def _rows(self, words: Sequence[str]) -> np.ndarray:

@@ -236,9 +236,8 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.T
         known.where(F.col("toxic") == label).orderBy("lot").limit(training.sample_texts)
         for label in (True, False)
     )
-    texts = docs.select(
-        "doc_id", valid_utf8("text").alias("text")
-    ).join(F.broadcast(toxic.union(clean)), "doc_id")
+    drawn_ids = F.broadcast(toxic.union(clean))
+    texts = docs.select("doc_id", valid_utf8("text").alias("text")).join(drawn_ids, "doc_id")
     fitting = texts.withColumn("size", F.length("text")).where(F.col("size") <= training.sample_bytes)
     with cached(fitting) as drawn:
         sizes = drawn.groupBy("lot", "toxic").agg(F.max("size").alias("size")).toArrow().sort_by("lot")

@@ -33,9 +33,7 @@ PAGES = {
     )
     + '<script>var end = "</p>";</script><style>p {}</style><!-- note -->'
     + '<div class="share">Share</div></article>',
-    "own header": "<article><header>" + ARTICLE.replace(
-        "</h1>", "</h1><p>By someone</p></header>"
-    ) + "</article>",
+    "own header": f"<article><header>{ARTICLE.replace('</h1>', '</h1><p>By someone</p></header>')}</article>",
     "unclosed": f"<title>Title</title></span></div><article>{ARTICLE.replace('</p>', '<b><br>')}",
 }
 

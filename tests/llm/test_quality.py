@@ -42,9 +42,8 @@ def test_limits_are_passed_when_exactly_met(spark):
         "x " * 26 + prose(1, 25),
         prose(1, 50) + "#" * 26,
     ]
-    verdicts = judge_quality(
-        documents(spark, enumerate(texts))
-    ).orderBy("doc_id").select("base_failed", "kept")
+    docs = documents(spark, enumerate(texts))
+    verdicts = judge_quality(docs).orderBy("doc_id").select("base_failed", "kept")
     assert verdicts.collect() == [(True, False), (False, True), (False, True), (True, False), (False, False)]
 
 
@@ -58,9 +57,8 @@ def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark, either_route
     spam = host("https://www.Spam.example/a?b", 5, 20) + host("spam.example:80", 5, 20)
     verdicts = judge_quality(documents(spark, usual + spam + host("tiny.example", 1, 2) + host(None, 3, 40)))
     kept = dict(verdicts.groupBy("host").agg(F.count_if("kept")).collect())
-    assert kept == {
-        f"site{number}.example": 18 for number in range(25)
-    } | {"spam.example": 0, "tiny.example": 1, "": 3}
+    usual_kept = {f"site{number}.example": 18 for number in range(25)}
+    assert kept == usual_kept | {"spam.example": 0, "tiny.example": 1, "": 3}
 
 
 def test_the_prior_that_hosts_were_drawn_from_is_recovered(spark):

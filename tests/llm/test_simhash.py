@@ -64,9 +64,8 @@ def test_fingerprints_meet_at_an_anchor_exactly_if_they_are_close(max_distance,
 
 def test_groups_of_odd_rows_copies_and_chains(spark, rows):
     found = simhash_groups(documents(spark, rows, ["fingerprint", "component_id", "node", "label"])).collect()
-    assert in_order(
-        (doc_id, value % 2**64, name) for doc_id, value, name in found
-    ) == in_order(plain_groups(rows))
+    unsigned = [(doc_id, value % 2**64, name) for doc_id, value, name in found]
+    assert in_order(unsigned) == in_order(plain_groups(rows))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, rows):

@@ -86,9 +86,8 @@ def test_disguised_insults_are_caught(model, insult):
 
 def test_odd_rows_are_scored_whole(spark, model):
     rows = [*odd_rows(), (1, prose("long", 70_000) + " halfwit." * 700)]
-    scored = score_toxicity(
-        documents(spark, rows, ["score"]), model
-    ).selectExpr("doc_id", "score >= 0.7", "score > 0")
+    docs = documents(spark, rows, ["score"])
+    scored = score_toxicity(docs, model).selectExpr("doc_id", "score >= 0.7", "score > 0")
     assert in_order(scored.collect()) == in_order((doc_id, doc_id == 1, True) for doc_id, _ in rows)
     assert score_toxicity(documents(spark, []), model).collect() == []
 
