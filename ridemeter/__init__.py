@@ -1,3 +1,3 @@
 """Fare analytics on tables and streams of rides, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -89,9 +89,8 @@ def closed_groups(stream: DataFrame, keys: Sequence[Column | str], *aggregates:
 def hourly_report(rides: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``keys``, ``hour_start``, ``rides`` and the aggregates of each hour. On a stream, once it closes."""
     start, count = F.col("window.start").alias("hour_start"), F.count("*").alias("rides")
-    return closed_groups(
-        rides, [*keys, F.window("event_time", "1 hour")], start, count, *aggregates
-    ).drop("window")
+    hours = closed_groups(rides, [*keys, F.window("event_time", "1 hour")], start, count, *aggregates)
+    return hours.drop("window")
 
 
 def closed_until(newest_time: Column | str) -> Column:

@@ -65,9 +65,8 @@ def start_live_trend(
             )
             # Every open window starts less than its length away from the closing time.
             near = [add_seconds(F.timestamp_seconds(reached), side * WINDOW_SECONDS) for side in (-1, 1)]
-            closing, *open_dates = changed.agg(
-                reached, *[utc_date(time).cast("string") for time in near]
-            ).first()
+            near_dates = [utc_date(time).cast("string") for time in near]
+            closing, *open_dates = changed.agg(reached, *near_dates).first()
             were_open = table.read_partitions(notes.get("open_dates", [])).where(~F.col("is_closed"))
             revised = changed.drop("newest_time").unionByName(were_open.join(changed, "window_start", "anti"))
             revised = revised.withColumn("is_closed", F.unix_seconds("window_end") <= F.lit(closing))

@@ -106,9 +106,8 @@ def test_without_an_output_whole_batches_are_printed_until_stopped(spark, job, c
         assert query.isActive
     finally:
         query.stop()
-    assert {
-        number: [row["trip_id"] for row in rows] for number, rows in printed_batches(capsys).items()
-    } == trips
+    printed = printed_batches(capsys)
+    assert {number: [row["trip_id"] for row in rows] for number, rows in printed.items()} == trips
 
 
 def test_each_closed_window_is_printed_once_across_restarts(spark, job, capsys):
@@ -116,9 +115,8 @@ def test_each_closed_window_is_printed_once_across_restarts(spark, job, capsys):
         deliver(job, *[line(timestamp=at(f"10:{minute:02}:00"), fare_amount=1 / 3) for minute in minutes])
         start_trend_job(spark, replace(job, printed=True)).awaitTermination()
     ends = [at(f"10:{minute:02}:00") for minute in range(1, 59)]
-    assert sorted(
-        row["window_end"] for rows in printed_batches(capsys).values() for row in rows
-    ) == list(map(str, ends))
+    printed = [row["window_end"] for rows in printed_batches(capsys).values() for row in rows]
+    assert sorted(printed) == list(map(str, ends))
     assert_rows(read_printed(spark, job.output).drop("window_start"), [(end, 1 / 3, 7) for end in ends])
 
 
@@ -126,9 +124,8 @@ def test_the_append_sink_hands_whole_batches_to_the_console(spark, job):
     deliver(job, *["PING"] * 30)
     query = append_stream_sink(feed.open_feed(spark, job.feed), trigger=DRAIN)
     query.awaitTermination()
-    assert (
-        "Console" in query.lastProgress.sink.description, query.lastProgress.sink.numOutputRows
-    ) == (True, 30)
+    sink = query.lastProgress.sink
+    assert "Console" in sink.description and sink.numOutputRows == 30
 
 
 def test_a_tcp_address_selects_the_socket_source(spark, monkeypatch):

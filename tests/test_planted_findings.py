@@ -131,9 +131,8 @@ def test_only_a_surge_raises_a_window_alert_at_any_size(spark, events, tmp_path,
         for clock, fare in [("08:00:00", 45), ("10:00:00", 25)]
         for tip in (-2, 2)
     ]
-    rush_hour, slight_gap, surge = {"08:00:00": 46}, {
-        "10:00:00": 25, "10:01:00": 29
-    }, {"10:05:00": 39, "10:06:00": 41}
+    rush_hour, slight_gap = {"08:00:00": 46}, {"10:00:00": 25, "10:01:00": 29}
+    surge = {"10:05:00": 39, "10:06:00": 41}
     fares = [*(rush_hour | slight_gap | surge | {"11:00:00": 25}).items()] * growth + [("10:02:00", 9000)]
     (tmp_path / "rides.txt").write_text(
         "\n".join(line(timestamp=at(clock), fare_amount=fare) for clock, fare in fares)

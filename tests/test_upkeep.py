@@ -84,9 +84,8 @@ def test_a_correction_rewrites_one_date_and_may_move_its_trip_to_another(spark,
 
 def test_a_merge_writes_one_file_per_date(spark, tables, tmp_path):
     trips = TripHistory(spark, str(tmp_path))
-    with overriding(
-        spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    ):
+    many_tasks = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with overriding(spark, many_tasks):
         trips.load(tables.history())
         trips.merge(tables.events())
     assert {len(list(folder.glob("part-*"))) for folder in tmp_path.glob("trips/write=*/event_date=*")} == {1}

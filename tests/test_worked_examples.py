@@ -191,9 +191,8 @@ def test_training_spans_count_calendar_days(run):
 
 
 def test_an_alert_follows_the_corrections_of_its_trip(run):
-    rides = [
-        ride(fare, trip="a") for fare in (24, 50, 50, None, 60, 25, 26, 0)
-    ] + [ride(99), ride(24, trip="A")]
+    rides = [ride(fare, trip="a") for fare in (24, 50, 50, None, 60, 25, 26, 0)]
+    rides += [ride(99), ride(24, trip="A")]
     expected = [(1, "a", "raised", 50, 26), (4, "a", "revised", 60, 36), (5, "a", "withdrawn", 25, 1)]
     assert_rows(run("alert_lifecycle_stream", rides), [*expected, (7, "a", "raised", 0, 24)])
 
