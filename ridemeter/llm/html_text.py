@@ -3,8 +3,8 @@
 The events of the standard library's parser cut a page into lines, one per block of text. A line's ratio is
 its plain characters per tag; link text counts as markup, and so does text in elements that declare
 themselves menus, adverts, comments or the like. The ratios are smoothed with a Gaussian kernel and clustered
-in two by a threshold. The upper cluster selects the content region, which is the smallest container around
-most of its text. Taking the whole region keeps headings and short paragraphs, whose own ratios are low.
+in two by a threshold. The upper cluster selects the content region: the container whose own paragraphs hold
+most of its text. Within the region, headings and short paragraphs stay although their ratios are low.
 """
 
 from __future__ import annotations
@@ -58,12 +58,12 @@ FURNITURE_WORDS = frozenset(
 QUALIFIERS = frozenset("and category has no tag with without".split())
 
 SMOOTHING_SIGMA = 1.0
-# The content region holds at least this share of the text of the upper cluster.
-REGION_SHARE = 0.75
-# Where a page marks its article, lines outside it count this much.
+# How much lines count outside the article that a page marks, and outside the container of its headline.
 UNMARKED_WEIGHT = 0.02
-# A line with a larger share of link text is a list of links, unless it is a heading or amid paragraphs.
+UNHEADED_WEIGHT = 0.2
+# A line with a larger share of link text is a list of links, unless it is the headline or amid paragraphs.
 LINK_SHARE = 0.7
+HEADLINE_REACH = 3
 FEED_CHARS = 1 << 16
 
 
@@ -73,6 +73,7 @@ class Element:
     parent: Element | None
     first_line: int
     end_line: int = 0
+    classes: str | None = None
     furniture: bool = False
     is_header: bool = False
     unseen: bool = False
@@ -80,6 +81,8 @@ class Element:
     marks_article: bool = False
     article: Element | None = None
     in_header: bool = False
+    # The nearest container of several lines, which may be this element itself.
+    home: Element | None = None
 
 
 @dataclass(slots=True)
@@ -159,6 +162,7 @@ class LineReader(HTMLParser):
         if tag in BLOCKS or unseen or self._open_tags[tag]:
             words |= {tag} & FURNITURE
             element = Element(tag, self._open[-1], len(self.lines), unseen=unseen or self._open[-1].unseen)
+            element.classes = attributes.get("class")
             element.furniture, element.is_header = bool(words), words == {"header"}
             kinds = (tag, attributes.get("role"), attributes.get("itemprop"))
             element.marks_article = not {"article", "main", "articleBody"}.isdisjoint(kinds)
@@ -186,7 +190,7 @@ class LineReader(HTMLParser):
         """Skips ``<![...>`` as browsers do, where the base class raises an error for unknown kinds."""
         return self.parse_bogus_comment(i, report)
 
-    def read(self, html: str) -> LineReader:
+    def read(self, html: str) -> list[Line]:
         for start in range(0, len(html), FEED_CHARS):
             self.feed(html[start : start + FEED_CHARS])
         self.close()
@@ -194,7 +198,7 @@ class LineReader(HTMLParser):
         while self._open:
             self._close_last()
         _pass_marks_down(self.elements)
-        return self
+        return self.lines
 
 
 def _pass_marks_down(elements: list[Element]) -> None:
@@ -205,8 +209,11 @@ def _pass_marks_down(elements: list[Element]) -> None:
         if element.tag in ("main", "h1") or element in wrappers and not is_landmark:
             element.furniture = False
             wrappers.add(element.parent)
+    elements[0].home = elements[0]
     for element in elements[1:]:
         parent = element.parent
+        holds_lines = element.tag in CONTAINERS and element.end_line - element.first_line > 1
+        element.home = element if holds_lines or element.marks_article else parent.home
         heads_article = element.is_header and parent.article is not None
         element.furniture = parent.furniture or element.furniture and not heads_article
         element.in_header = parent.in_header or heads_article
@@ -235,50 +242,84 @@ def _is_furniture(line: Line) -> bool:
     return line.element.furniture or line.element.in_header and line.element.tag not in HEADINGS
 
 
-def _content_region(page: LineReader, content_chars: np.ndarray) -> range:
-    """The lines of the smallest container that holds most of the upper cluster, or of its article."""
-    before = np.concatenate([[0], np.cumsum(content_chars)])
-    region = page.lines[before.searchsorted(before[-1] / 2) - 1].element
-    while region.parent and region is not region.article:
-        share = (before[region.end_line] - before[region.first_line]) / before[-1]
-        if region.tag in CONTAINERS and region.end_line - region.first_line > 1 and share >= REGION_SHARE:
-            break
-        region = region.parent
-    region = region.article or region
-    start, end, adjoining = region.first_line, region.end_line, HEADINGS
-    if region.tag in ("html", "body"):
+def _is_boxed(element: Element) -> bool:
+    return element.tag == "div" and element.home is not element
+
+
+def _headline(lines: list[Line]) -> int | None:
+    """The number of the longest main heading, which is rather an article's than the name of the site."""
+    headings = [number for number, line in enumerate(lines) if line.element.tag == "h1"]
+    visible = [number for number in headings if not _is_furniture(lines[number])]
+    return max(visible, key=lambda number: len(lines[number].text), default=None)
+
+
+def _plain_chars(lines: list[Line], headline: int | None) -> np.ndarray:
+    """The characters of each line that count as text, weighted by what the page says of its own parts."""
+    plain = [0 if _is_furniture(line) else len(line.text) - line.link_chars for line in lines]
+    chars = np.array(plain, float)
+    marked = np.array([line.element.article is not None for line in lines], bool)
+    if chars[marked].any():
+        chars[~marked] *= UNMARKED_WEIGHT
+    if headline is not None:
+        headed = lines[headline].element.home
+        if any(line.element.tag == "p" for line in lines[headline : headed.end_line]):
+            chars[[line.element.home is not headed for line in lines]] *= UNHEADED_WEIGHT
+    return chars
+
+
+def _content_container(lines: list[Line], content_chars: np.ndarray) -> Element:
+    """The container with the most text of the upper cluster, or the whole of which it is one section."""
+    cluster = [(lines[number].element, content_chars[number]) for number in np.flatnonzero(content_chars)]
+    masses = Counter()
+    for element, chars in cluster:
+        masses[element.home] += chars
+    best = max(masses, key=masses.get)
+    if best.article and best.article.tag == "article":
+        return best.article
+    if best.parent is None:
+        return best
+    kind = (best.parent, best.tag, best.classes)
+    has_twin = sum((other.parent, other.tag, other.classes) == kind for other in masses) > 1
+    amid_prose = any(element.tag == "p" and element.parent is best.parent for element, _ in cluster)
+    is_section = has_twin and (best.classes or best.tag == "section") or amid_prose
+    return best.parent if is_section else best
+
+
+def _content_region(lines: list[Line], content_chars: np.ndarray, headline: int | None) -> list[int]:
+    container = _content_container(lines, content_chars)
+    start, end = container.first_line, container.end_line
+    if container.tag in ("html", "body"):
         # Nothing wraps the content, so it reaches as far as paragraphs and headings adjoin the cluster.
-        cluster = np.flatnonzero(content_chars)
-        start, end, adjoining = cluster[0], cluster[-1] + 1, PROSE
-        while end < len(page.lines) and page.lines[end].element.tag in PROSE:
+        start, end = np.flatnonzero(content_chars)[[0, -1]] + (0, 1)
+        while end < len(lines) and lines[end].element.tag in PROSE:
             end += 1
-    while start and not region.article and page.lines[start - 1].element.tag in adjoining:
-        start -= 1
-    return range(start, end)
+        while start and lines[start - 1].element.tag in PROSE:
+            start -= 1
+    # A headline may stand just above the container, with a byline or the like in between.
+    above = [headline] if headline in range(start - HEADLINE_REACH, start) else []
+    return [number for number in (*above, *range(start, end)) if not _is_furniture(lines[number])]
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article, each with single spaces, joined by blank lines."""
-    page = LineReader().read(html.removeprefix("\N{BYTE ORDER MARK}"))
-    chars = np.array(
-        [0 if _is_furniture(line) else len(line.text) - line.link_chars for line in page.lines], float
-    )
+    lines = LineReader().read(html.removeprefix("\N{BYTE ORDER MARK}"))
+    headline = _headline(lines)
+    chars = _plain_chars(lines, headline)
     if not chars.any():
         return ""
-    marked = np.array([line.element.article is not None for line in page.lines])
-    if chars[marked].any():
-        chars[~marked] *= UNMARKED_WEIGHT
     # The root keeps one very long paragraph from forming the upper cluster alone.
-    smoothed = smooth(np.sqrt(chars / [line.tags for line in page.lines]))
-    threshold = min(cluster_threshold(smoothed), smoothed[chars > 0].max())
-    region = _content_region(page, chars * (smoothed >= threshold))
-
-    lines = [page.lines[number] for number in region if not _is_furniture(page.lines[number])]
-    plain = [number for number, line in enumerate(lines) if line.link_chars <= LINK_SHARE * len(line.text)]
-    kept = set(plain) | {number for number, line in enumerate(lines) if line.element.tag in HEADINGS}
-    if plain:
-        kept |= {number for number in range(plain[0], plain[-1]) if lines[number].element.tag in PROSE}
-    return "\n\n".join(lines[number].text for number in sorted(kept))
+    smoothed = smooth(np.sqrt(chars / [line.tags for line in lines]))
+    in_cluster = smoothed >= min(cluster_threshold(smoothed), smoothed[chars > 0].max())
+    region = _content_region(lines, chars * in_cluster, headline)
+
+    # Where an article is written in paragraphs, text in bare boxes between them was put there by the site.
+    boxed = {number for number in region if _is_boxed(lines[number].element)}
+    if 2 * chars[list(boxed)].sum() < chars[region].sum():
+        region = [number for number in region if number not in boxed]
+    plain = {number for number in region if lines[number].link_chars <= LINK_SHARE * len(lines[number].text)}
+    amid = range(min(plain, default=0), max(plain, default=0))
+    kept = (n for n in region if n in plain or lines[n].element.tag in (PROSE if n in amid else {"h1"}))
+    return "\n\n".join(lines[number].text for number in kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -15,6 +15,7 @@ BLOCKS = ["A heading", prose(1, 90), "Short.", prose(2, 60), "The end."]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9)) + "</ul>"
 CHATTER = f"<p>{prose(3, 200)}</p>"
+COMMENT = f'<div class="x"><div><b>Someone</b> wrote</div>{CHATTER}<a href="#">Answer</a></div>'
 
 PAGES = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
@@ -34,6 +35,14 @@ PAGES = {
     + '<script>var end = "</p>";</script><style>p {}</style><!-- note -->'
     + '<div class="share">Share</div></article>',
     "own header": f"<article><header>{ARTICLE.replace('</h1>', '</h1><p>By someone</p></header>')}</article>",
+    "nameless comments": f'<div class="a"><div class="b">{ARTICLE}<div class="c">Buy more fish</div></div>'
+    f'<div class="d"><h3>2 opinions</h3>{COMMENT}{COMMENT}</div></div><div class="e">{CHATTER}{MENU}</div>',
+    "headline above": "<h1>Site</h1>"
+    + ARTICLE.replace("</h1>", "</h1><div>By someone</div><div>")
+    + "</div><div>Imprint</div>",
+    "sections": f"<div>{MENU}<div><section>{ARTICLE.replace('<p>Short', '</section><section><p>Short')}"
+    "</section></div>Imprint</div>",
+    "no paragraphs": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>Imprint</div>",
     "unclosed": f"<title>Title</title></span></div><article>{ARTICLE.replace('</p>', '<b><br>')}",
 }
 
