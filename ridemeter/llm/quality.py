@@ -33,7 +33,7 @@ PRIOR_STRENGTH = (2.0, 1000.0)
 class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_symbols_per_word: float = 0.5
+    max_symbols_per_word: float = 0.25
     max_capital_share: float = 0.6
     max_dup_lines_per_word: float = 0.1
     max_host_failure_rate: float = 0.5
