@@ -110,6 +110,16 @@ def fit_secret_forest(
     )
 
 
+def _running_totals(numbers: Column) -> Column:
+    """The sum of an array up to each of its elements, by doubling how far back the sums reach."""
+
+    def double(totals: Column, power: Column) -> Column:
+        reach = F.pow(2.0, power).cast("int")
+        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1))), numbers, double)
+
+
 def _with_candidates(docs: DataFrame, text: str, path: str) -> DataFrame:
     """Each document as ``row``, with its ``candidates`` and the ``gaps`` of text around them."""
     values = F.regexp_extract_all(_text(text), F.lit(CANDIDATE), 0)
@@ -137,8 +147,8 @@ def scan_secrets(
 ) -> DataFrame:
     """Replaces by ``MASK`` each candidate in a whole text that scores ``min_score`` or more.
 
-    Adds ``n_secrets`` and ``findings``, which gives for each candidate in order its first four characters,
-    its length, its score and whether it is a secret.
+    Adds ``n_secrets`` and ``findings``, which gives for each candidate in order its ``start`` and ``end``,
+    counted in characters of the original text, its ``score`` and whether it ``is_secret``.
 
     Null and empty texts stay as they are and have no findings, and a null path reads as empty. Rows are
     independent, so repeated rows repeat and an empty table stays empty. Other columns pass through, null or
@@ -150,10 +160,11 @@ def scan_secrets(
         # As a lambda's argument, the features are computed once and not at every node.
         return F.transform(F.array(described), lambda computed: forest.probability(computed))[0]
 
-    def finding(value: Column, score: Column) -> Column:
+    def finding(end: Column, number: Column) -> Column:
+        score = F.get("scores", number)
         return F.struct(
-            F.left(value, F.lit(4)).alias("prefix"),
-            F.length(value).alias("length"),
+            (end - F.length(F.get("values", number))).alias("start"),
+            end.alias("end"),
             score.alias("score"),
             (score >= min_score).alias("is_secret"),
         )
@@ -163,10 +174,11 @@ def scan_secrets(
         "values", "scores", lambda value, score: F.when(score >= min_score, MASK).otherwise(value)
     )
     redacted = F.array_join(F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)), "")
+    advances = F.transform("values", lambda value, number: F.length(F.get("gaps", number)) + F.length(value))
     row = (
         F.col("row")
         .withField(text, F.coalesce(redacted, F.col("row")[text]))
         .withField("n_secrets", F.size(F.filter("scores", lambda score: score >= min_score)).cast("long"))
-        .withField("findings", F.zip_with("values", "scores", finding))
+        .withField("findings", F.transform(_running_totals(advances), finding))
     )
     return scored.select(F.inline(F.array(row)))
