@@ -228,7 +228,8 @@ def _repeated_spans(keyed: DataFrame, array: SparseSuffixArray, block_rows: int)
         array.list_seeds, "id long, version long, seeds array<long>"
     )
     seeds = materialize(listed).select(*DOCUMENT, F.explode("seeds").alias("seed"))
-    counts = seeds.groupBy("seed").count().where(F.col("count") > 1)
+    # As a table of their own, the counts let Spark split the join where one seed is very frequent.
+    counts = materialize(seeds.groupBy("seed").count().where(F.col("count") > 1))
     shared = seeds.join(counts.select("seed", F.ceil(F.col("count") / block_rows).alias("blocks")), "seed")
     by_document = shared.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("seed", "blocks")).alias("shared"))
 
