@@ -30,6 +30,8 @@ from ridemeter.streaming.sinks import DRAIN, Trigger, append_to_table, drain, fo
 MIN_FARE_SD = 0.01
 # The share by which a mean fare ordinarily differs from day to day.
 ROUTINE_SWING = 0.1
+# Fewer fares than this do not tell what is usual.
+MIN_USUAL_FARES = 30
 
 
 def start_fare_alerts(
@@ -54,13 +56,16 @@ def fare_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def usual_fares(history: DataFrame, time: str) -> Column:
     """The ``mean`` and ``variance`` of history's fares in the hour of ``time``, on that kind of day.
 
-    Weekdays and weekends stand in for each other where one has no fares, and the whole history for an hour
-    without any.
+    Where these are fewer than ``MIN_USUAL_FARES``, that hour of all days stands in, or else all history.
     """
     fares = having(history.select(*TIMED_FARE), *TIMED_FARE)
     groups = fares.rollup(clock.hour_of_day("event_time"), clock.is_weekend("event_time"))
-    summaries = groups.agg(F.avg("fare_amount"), F.var_pop("fare_amount")).collect()
-    known = {(hour, weekend): summary for hour, weekend, *summary in summaries}
+    summaries = groups.agg(F.count("*"), F.avg("fare_amount"), F.var_pop("fare_amount")).collect()
+    known = {
+        (hour, weekend): summary
+        for hour, weekend, count, *summary in summaries
+        if count >= MIN_USUAL_FARES or hour is None
+    }
     habits = [
         known.get((hour, weekend)) or known.get((hour, None)) or known.get((None, None), (None, None))
         for hour in range(clock.DAY // clock.HOUR)

@@ -9,9 +9,13 @@ fares AS (
     FROM history WHERE event_time IS NOT NULL AND fare_amount IS NOT NULL
 ),
 by_kind AS (
-    SELECT weekend, hour_of_day, avg(fare_amount) AS mean, var_pop(fare_amount) AS variance FROM fares GROUP BY ALL
+    SELECT weekend, hour_of_day, avg(fare_amount) AS mean, var_pop(fare_amount) AS variance
+    FROM fares GROUP BY ALL HAVING count(*) >= 30
+),
+by_hour AS (
+    SELECT hour_of_day, avg(fare_amount) AS mean, var_pop(fare_amount) AS variance
+    FROM fares GROUP BY ALL HAVING count(*) >= 30
 ),
-by_hour AS (SELECT hour_of_day, avg(fare_amount) AS mean, var_pop(fare_amount) AS variance FROM fares GROUP BY ALL),
 overall AS (SELECT avg(fare_amount) AS mean, var_pop(fare_amount) AS variance FROM fares),
 judged AS (
     SELECT window_start, rides, avg_fare, coalesce(by_kind.mean, by_hour.mean, overall.mean) AS usual_avg_fare,

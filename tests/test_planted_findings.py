@@ -137,5 +137,5 @@ def test_only_a_surge_raises_a_window_alert_at_any_size(spark, events, tmp_path,
     (tmp_path / "rides.txt").write_text(
         "\n".join(line(timestamp=at(clock), fare_amount=fare) for clock, fare in fares)
     )
-    alerts = drain(start_trend_alerts, open_feed(spark, str(tmp_path)), events(history))
+    alerts = drain(start_trend_alerts, open_feed(spark, str(tmp_path)), events(history * 15))
     assert_rows(alerts.select("window_start", "avg_fare", "usual_avg_fare"), [(at("10:05:00"), 40, 25)])

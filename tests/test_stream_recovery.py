@@ -115,7 +115,7 @@ def test_a_replayed_batch_is_not_late_for_its_own_closing_time(spark, tables, tm
 
 def test_a_window_alert_counts_the_rides_from_before_a_restart(spark, tables, tmp_path):
     output = f"{tmp_path}/alerts"
-    # About 25 is usual at this hour, so only the second window is not.
+    # About 30 is usual, so only the second window stands out.
     before = [("10:00:30", 20), ("10:01:00", 30), ("10:05:00", 90)] * 5
     after = [("10:09:59", 90), ("10:09:59", None), ("10:10:00", 30), ("11:00:00", 25)] * 5
     for number, rides in enumerate([before, after]):
