@@ -20,18 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.batches import expand_ranges, numpy_columns, row_slices, scramble
+from ridemeter.llm.batches import expand_ranges, numpy_columns, row_slices
+from ridemeter.llm.classifiers import fit_logistic, fit_svm
 from ridemeter.llm.columns import valid_utf8
+from ridemeter.llm.cues import cue_words, original_texts, text_counts
 from ridemeter.llm.sentences import Sentences, SentenceSplitter
 from ridemeter.llm.string_kernel import LandmarkKernel
 from ridemeter.session import cached
 
 # The most text whose distinct words are scored together.
 SCORING_BYTES = 32 << 20
-FRAGMENT_LENGTHS = (4, 5, 6)
-# A cue's fragment is this many times as common in toxic texts, with at least this log-likelihood ratio.
-CUE_ENRICHMENT = 12.0
-CUE_EVIDENCE = 9.0
+# A plain insult adds about 2 to its sentence's margin, and a word that adds less than this is ignored.
 FAINT_MARGIN = 0.8
 
 
@@ -83,48 +82,6 @@ def _pool(sentences: Sentences, by_word: np.ndarray, bias: float) -> np.ndarray:
     return np.column_stack([np.ones(len(n_words)), np.log1p(np.minimum(amount, 8)), np.sqrt(density)])
 
 
-def _original_texts(sentences: Sentences) -> np.ndarray:
-    """Marks the texts that do not mostly repeat sentences of earlier ones, so that copies count once."""
-    hashes = np.add.reduceat(scramble(sentences.words), sentences.sentence_offsets[:-1])
-    votes = -np.diff(sentences.sentence_offsets)
-    votes[np.unique(hashes, return_index=True)[1]] *= -1
-    return np.bincount(sentences.texts(), votes, len(sentences.text_offsets) - 1) >= 0
-
-
-def _text_counts(sentences: Sentences, chosen: np.ndarray, n_words: int) -> np.ndarray:
-    """In how many of the chosen texts each word occurs."""
-    texts = np.repeat(sentences.texts(), np.diff(sentences.sentence_offsets))
-    entries = np.sort((texts * n_words + sentences.words)[chosen[texts]])
-    return np.bincount(entries[np.diff(entries, prepend=-1) > 0] % n_words, minlength=n_words)
-
-
-def _fragments(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each fragment length, the numbers of the words and of the fragments that occur in them."""
-    characters = np.frombuffer("".join(f"\t{word}\n" for word in words).encode("utf-32-le"), "<u4")
-    owners = np.repeat(np.arange(len(words), dtype=np.int32), [len(word) + 2 for word in words])
-    keys = characters
-    for length in range(2, max(FRAGMENT_LENGTHS) + 1):
-        keys = scramble(keys[:-1]) + characters[length - 1 :]
-        if length in FRAGMENT_LENGTHS:
-            inside = owners[: len(keys)] == owners[length - 1 :]
-            yield owners[: len(keys)][inside], pa.array(keys[inside]).dictionary_encode().indices.to_numpy()
-
-
-def _cue_words(words: Sequence[str], in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """Marks the words that hold a telling fragment and are themselves rare in clean texts."""
-    odds = (in_toxic.sum() + 1) / (in_clean.sum() + 1)
-    evidence = np.zeros(len(words))
-    for owners, fragments in _fragments(words):
-        toxic, clean = (np.bincount(fragments, counts[owners]) for counts in (in_toxic, in_clean))
-        expected_clean = (toxic + clean + 1e-9) / (1 + odds)
-        ratio = toxic * np.log(np.maximum(toxic, 1) / (odds * expected_clean))
-        ratio += clean * np.log(np.maximum(clean, 1) / expected_clean)
-        np.maximum.at(evidence, owners, (ratio * (toxic >= CUE_ENRICHMENT * odds * clean))[fragments])
-    # A handful of labels cannot reach the usual evidence, and the best cues that they offer must do.
-    telling = evidence > min(CUE_EVIDENCE, evidence.max(initial=0) / 2)
-    return telling & (in_toxic > CUE_ENRICHMENT / 3 * odds * in_clean)
-
-
 def _largest(values: np.ndarray, count: int) -> np.ndarray:
     """Where the largest positive values are."""
     order = np.argsort(-values, kind="stable")[:count]
@@ -156,34 +113,6 @@ def _disguised(words: Sequence[str], random: np.random.Generator) -> list[str]:
     return [word[:place] + letter + word[place:] for word, place, letter in zip(words, places, letters)]
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The weights that minimise the squared hinge loss with a ridge penalty, by Newton's method."""
-
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights + cost * np.sum(np.maximum(1 - signs * (features @ weights), 0) ** 2)
-
-    weights, ridge = np.zeros(features.shape[1]), np.eye(features.shape[1]) / cost
-    while True:
-        inside = signs * (features @ weights) < 1
-        support = features[inside]
-        step = np.linalg.solve(support.T @ support + ridge, support.T @ signs[inside]) - weights
-        improved = min((weights + step / 2**halvings for halvings in range(6)), key=objective)
-        if objective(improved) >= (1 - 1e-6) * objective(weights):
-            return weights
-        weights = improved
-
-
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    coefficients, ridge = np.zeros(features.shape[1]), np.diag([0.01] + [0.2] * (features.shape[1] - 1))
-    for _ in range(30):
-        fitted = _logistic(features @ coefficients)
-        curvature = features.T * (weights * fitted * (1 - fitted)) @ features + ridge
-        coefficients += np.linalg.solve(
-            curvature, features.T @ (weights * (labels - fitted)) - ridge @ coefficients
-        )
-    return coefficients
-
-
 def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fits the model on UTF-8 texts with their labels, which are held in memory."""
     if not toxic.any() or toxic.all():
@@ -191,11 +120,11 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training
         return ToxicityModel(LandmarkKernel([]), np.zeros(0), -1.0, np.array([log_odds, 0, 0]))
     split = SentenceSplitter(texts)
     vocabulary, sentences = split.vocabulary, Sentences.concatenate(split.parts)
-    original = _original_texts(sentences)
+    original = original_texts(sentences)
     in_toxic, in_clean = (
-        _text_counts(sentences, original & label, len(vocabulary)) for label in (toxic, ~toxic)
+        text_counts(sentences, original & label, len(vocabulary)) for label in (toxic, ~toxic)
     )
-    is_cue = _cue_words(vocabulary, in_toxic, in_clean)
+    is_cue = cue_words(vocabulary, in_toxic, in_clean)
 
     # The landmarks are the commonest cues, and the clean words that could most easily be taken for them.
     cues = _largest(in_toxic * is_cue, training.landmarks // 2)
@@ -224,7 +153,7 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training
     *weights, bias = fit_svm(features, signs, training.cost)
     landmark_weights = nystrom @ weights
     pooled = _pool(sentences, _word_margins(kernel, landmark_weights, vocabulary), bias)
-    return ToxicityModel(kernel, landmark_weights, bias, _fit_logistic(pooled, toxic, original))
+    return ToxicityModel(kernel, landmark_weights, bias, fit_logistic(pooled, toxic, original))
 
 
 def _draw_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
