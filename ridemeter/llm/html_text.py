@@ -191,6 +191,8 @@ class LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def read(self, html: str) -> list[Line]:
+        # Python refuses numbers of thousands of digits, and eight are already beyond every character.
+        html = re.sub("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html)
         for start in range(0, len(html), FEED_CHARS):
             self.feed(html[start : start + FEED_CHARS])
         self.close()

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ridemeter.llm.html_text import cluster_threshold, extract_main_text, main_text, smooth
 from ridemeter.llm.jobs import page_articles, read_table
@@ -45,6 +47,9 @@ PAGES = {
     "no paragraphs": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>Imprint</div>",
     "unclosed": f"<title>Title</title></span></div><article>{ARTICLE.replace('</p>', '<b><br>')}",
 }
+TAGS = "html body main article header section div p h1 li td a br nav form script svg".split()
+SCRAPS = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", '<{} class="ad" href>', "<{}>word ")]
+SCRAPS += ["<", "<!", "<![", "<?", "<!--", "&", "&#", "&#" + "9" * 5000, " ", prose(4, 20)]
 
 
 @pytest.mark.parametrize("kind", PAGES)
@@ -57,6 +62,13 @@ def test_references_are_decoded_and_white_space_is_folded():
     assert main_text(page) == "Fish & chips €5 <p> to go\n\none\n\ntwo"
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=25))
+def test_any_tag_soup_gives_trimmed_blocks(scraps):
+    text = main_text("".join(scraps))
+    assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
 def test_smoothing_keeps_the_total_and_the_threshold_parts_two_levels():
     assert smooth(np.array([0, 0, 0, 7.0, 0, 0, 0])).sum() == pytest.approx(7)
     assert cluster_threshold(np.array([1, 40, 0, 2, 55, 47.0])) == 40
