@@ -37,8 +37,8 @@ def _rewritten(edited: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learns toxicity from the labelled documents and drops those that it rejects. Empty texts stay."""
-    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    """Learns toxicity from the folder's labelled documents, and drops what it rejects. Empty texts stay."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
     is_empty = F.coalesce(F.octet_length("text"), F.lit(0)) == 0
     return scored.where((F.col("score") < TOXIC_SCORE) | is_empty).select("row.*")
