@@ -22,11 +22,15 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
         weights = improved
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Weighted logistic regression with a light ridge penalty. The first feature is the constant."""
     coefficients, ridge = np.zeros(features.shape[1]), np.diag([0.01] + [0.2] * (features.shape[1] - 1))
     for _ in range(30):
-        fitted = _logistic(features @ coefficients)
+        fitted = logistic(features @ coefficients)
         curvature = features.T * (weights * fitted * (1 - fitted)) @ features + ridge
         gradient = features.T @ (weights * (labels - fitted)) - ridge @ coefficients
         coefficients += np.linalg.solve(curvature, gradient)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemeter.llm.batches import expand_ranges, numpy_columns, row_slices
-from ridemeter.llm.classifiers import fit_logistic, fit_svm
+from ridemeter.llm.classifiers import fit_logistic, fit_svm, logistic
 from ridemeter.llm.columns import valid_utf8
 from ridemeter.llm.cues import cue_words, original_texts, text_counts
 from ridemeter.llm.sentences import Sentences, SentenceSplitter
@@ -60,11 +60,7 @@ class ToxicityModel:
         split = SentenceSplitter(texts)
         by_word = _word_margins(self.kernel, self.landmark_weights, split.vocabulary)
         pooled = np.vstack([_pool(part, by_word, self.bias) for part in split.parts])
-        return _logistic(pooled @ self.calibration)
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+        return logistic(pooled @ self.calibration)
 
 
 def _word_margins(kernel: LandmarkKernel, weights: np.ndarray, words: Sequence[str]) -> np.ndarray:
