@@ -202,6 +202,7 @@ class SparseSuffixArray:
                 digests = scramble(seeds[undecided] + left) + context[undecided][:, places] @ scramble(places)
                 begins = positions[undecided] - left
                 yield stretches(undecided, False, digests, begins, begins + self.min_words)
+        # Words known to be repeated need meet no others, so their digest only spreads them over tasks.
         repeats = np.flatnonzero(ends)
         yield stretches(repeats, True, ids[repeats] + versions[repeats], starts[repeats], ends[repeats])
 
@@ -230,16 +231,17 @@ def _repeated_spans(keyed: DataFrame, array: SparseSuffixArray, block_rows: int)
     seeds = materialize(listed).select(*DOCUMENT, F.explode("seeds").alias("seed"))
     # As a table of their own, the counts let Spark split the join where one seed is very frequent.
     counts = materialize(seeds.groupBy("seed").count().where(F.col("count") > 1))
-    shared = seeds.join(counts.select("seed", F.ceil(F.col("count") / block_rows).alias("blocks")), "seed")
+    # For the most frequent seeds, both a block and the meeting of all blocks hold the root of the count.
+    blocks = F.ceil(F.least(F.col("count") / block_rows, F.sqrt("count")))
+    shared = seeds.join(counts.select("seed", blocks.alias("blocks")), "seed")
     by_document = shared.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("seed", "blocks")).alias("shared"))
 
     # This join takes the whole row, as the final one does, so that Spark shuffles the texts once for both.
     suffixes = keyed.join(by_document, DOCUMENT).select("*", text).mapInArrow(array.list_suffixes, SUFFIXES)
     in_blocks = suffixes.repartition("seed", "block").sortWithinPartitions("seed", "block")
     stretches = in_blocks.mapInArrow(array.compare, STRETCHES)
-    ranked = stretches.withColumn(
-        "rank", F.rank().over(Window.partitionBy("repeated", "digest").orderBy(*DOCUMENT))
-    )
+    copies = Window.partitionBy("repeated", "digest").orderBy(*DOCUMENT)
+    ranked = stretches.withColumn("rank", F.rank().over(copies))
     repeats = ranked.where(F.col("repeated") | (F.col("rank") > 1))
     return repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
