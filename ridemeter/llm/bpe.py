@@ -224,3 +224,20 @@ def decode(rows: DataFrame, tokenizer: str | None = None, ids: str = "ids", into
                 yield decode_ids(vocabulary.value, packed[part])
 
     return rows.withColumn(into, spelled(F.coalesce(F.col(ids), F.lit(b""))))
+
+
+def round_trip(docs: DataFrame, tokenizer: str | None = None, text: str = "text") -> DataFrame:
+    """Adds ``ids`` as ``encode`` does, and the text ``decoded`` from them as ``decode`` does.
+
+    One Python worker does both, which takes less memory than calling the two in turn.
+    """
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer))
+
+    @F.arrow_udf("ids binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for ids in encode_texts(vocabulary.value, texts):
+                yield pa.StructArray.from_arrays([ids, decode_ids(vocabulary.value, ids)], ["ids", "decoded"])
+
+    both = there_and_back(valid_utf8(text))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

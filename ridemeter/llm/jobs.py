@@ -49,12 +49,11 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return bpe.decode(encoded).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         (F.length("ids") / bpe.TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

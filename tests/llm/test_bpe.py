@@ -58,9 +58,14 @@ def test_any_ids_get_the_librarys_text(vocabulary, library_tokenizer, ids):
     assert bpe.decode_ids(vocabulary, pa.array([packed(ids)])).to_pylist() == [expected]
 
 
-def test_odd_rows_make_the_round_trip(spark, library_tokenizer):
+def encode_then_decode(docs):
+    return bpe.decode(bpe.encode(docs), into="decoded")
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, encode_then_decode])
+def test_odd_rows_make_the_round_trip(spark, library_tokenizer, round_trip):
     rows = [*odd_rows(), (1, "a" * 50_001 + "=" * 999 + " " * 77 + "ab" * 9000)]
-    result = bpe.decode(bpe.encode(documents(spark, rows, ["ids", "decoded", "note"])), into="decoded")
+    result = round_trip(documents(spark, rows, ["ids", "decoded", "note"]))
     expected = [
         (doc_id, packed(library_tokenizer.encode(text or "").ids), text or "", "extra")
         for doc_id, text in rows
