@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemeter.llm.batches import binary_array, flat_bytes, offsets_of, row_slices, run_offsets
+from ridemeter.llm.batches import SLICE_BYTES, binary_array, flat_bytes, offsets_of, row_slices, run_offsets
 from ridemeter.llm.columns import valid_utf8
 from ridemeter.llm.pretokens import split_pieces
+from ridemeter.llm.workers import prepare_workers
 
 TOKEN_ID = np.dtype("<u4")
 # The most text that shares one pair index. More would merge fewer pieces twice, but take more memory.
-INDEX_BYTES = 32 << 20
+INDEX_BYTES = 14 << 20
 NONE = -1
 
 
@@ -107,8 +108,8 @@ class PairIndex:
         self.rank_at = np.full(len(data), NONE, np.int32)
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        for part in np.array_split(np.flatnonzero(self.after != NONE), 1 + len(data) // (1 << 18)):
-            self._list_pairs(part)
+        for start in range(0, len(data), 1 << 16):
+            self._list_pairs(start + np.flatnonzero(self.after[start : start + (1 << 16)] != NONE))
 
     def _list_pairs(self, positions: np.ndarray) -> None:
         ranks = self.vocabulary.ranks(self.symbols[positions], self.symbols[self.after[positions]])
@@ -117,7 +118,7 @@ class PairIndex:
         if not len(mergeable):
             return
         order = mergeable[ranks[mergeable].argsort()]
-        positions, ranks = positions[order], ranks[order]
+        positions, ranks = positions[order].astype(np.int32), ranks[order]
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
             if rank not in self.positions:
@@ -132,7 +133,7 @@ class PairIndex:
         return positions[(np.arange(len(positions)) - np.repeat(runs[:-1], np.diff(runs))) % 2 == 0]
 
     def _apply(self, rank: int) -> None:
-        positions = np.concatenate(self.positions.pop(rank))
+        positions = np.concatenate(self.positions.pop(rank), dtype=np.intp)
         positions = positions[self.rank_at[positions] == rank]
         if not len(positions):
             return
@@ -154,8 +155,8 @@ class PairIndex:
         """The packed ids of each piece."""
         while self.active_ranks:
             self._apply(heapq.heappop(self.active_ranks))
-        remaining = self.symbols != NONE
-        return binary_array(self.symbols[remaining].astype(TOKEN_ID), offsets_of(remaining)[self.offsets])
+        remaining = np.flatnonzero(self.symbols != NONE)
+        return binary_array(self.symbols[remaining].astype(TOKEN_ID), remaining.searchsorted(self.offsets))
 
 
 def _joined(parts: pa.Array, chosen: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -164,20 +165,30 @@ def _joined(parts: pa.Array, chosen: pa.Array | np.ndarray, offsets: np.ndarray)
     return binary_array(data, part_offsets[offsets])
 
 
-def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[pa.Array]:
-    """The packed ids of UTF-8 texts, a slice of rows at a time."""
-    for rows in row_slices(texts, INDEX_BYTES):
-        indexed = texts[rows]
-        splits = [split_pieces(indexed[part], vocabulary.special_ids) for part in row_slices(indexed)]
-        coded = pa.chunked_array([pieces for pieces, _ in splits]).dictionary_encode()
-        text_offsets = [offsets for _, offsets in splits]
-        del splits
-        distinct = coded.chunk(0).dictionary if coded.num_chunks else pa.array([], pa.binary())
-        piece_ids = PairIndex(vocabulary, distinct).merge_all()
-        codes = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
-        for offsets in text_offsets:
-            yield _joined(piece_ids, codes[: offsets[-1]].combine_chunks(), offsets)
-            codes = codes[offsets[-1] :]
+def _merge_pieces(vocabulary: Vocabulary, slices: list[tuple[pa.Array, np.ndarray]]) -> Iterator[pa.Array]:
+    distinct = pa.concat_arrays([pieces.dictionary for pieces, _ in slices]).dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    piece_ids, numbers = PairIndex(vocabulary, distinct.dictionary).merge_all(), distinct.indices
+    for pieces, offsets in slices:
+        own, numbers = numbers[: len(pieces.dictionary)], numbers[len(pieces.dictionary) :]
+        yield _joined(piece_ids.take(own), pieces.indices, offsets)
+
+
+def encode_texts(vocabulary: Vocabulary, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The packed ids of a partition's UTF-8 texts, in order and a slice of rows at a time.
+
+    While texts wait for their pair index, only the numbers of their pieces are kept.
+    """
+    waiting, size = [], 0
+    for texts in (batch[rows] for batch in batches for rows in row_slices(batch, 2 * SLICE_BYTES)):
+        pieces, offsets = split_pieces(texts, vocabulary.special_ids)
+        waiting.append((pieces.dictionary_encode(), offsets))
+        size += texts.nbytes
+        if size >= INDEX_BYTES:
+            yield from _merge_pieces(vocabulary, waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield from _merge_pieces(vocabulary, waiting)
 
 
 def decode_ids(vocabulary: Vocabulary, packed: pa.Array) -> pa.Array:
@@ -198,12 +209,12 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text", in
     are not UTF-8 read as U+FFFD. Rows are independent, so repeated rows repeat and an empty table stays
     empty. Other columns pass through, null or not; one named ``into`` is replaced.
     """
+    prepare_workers(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer))
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from encode_texts(vocabulary.value, texts)
+        return encode_texts(vocabulary.value, batches)
 
     # The mark keeps the optimizer from copying the call into each expression that uses the ids.
     return docs.withColumn(into, token_ids.asNondeterministic()(valid_utf8(text)))
@@ -215,6 +226,7 @@ def decode(rows: DataFrame, tokenizer: str | None = None, ids: str = "ids", into
     Null ids give the empty text, unknown ids are skipped, and a cut-off character becomes U+FFFD. Rows and
     other columns are treated as by ``encode``.
     """
+    prepare_workers(rows.sparkSession)
     vocabulary = rows.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer))
 
     @F.arrow_udf("string")
@@ -231,13 +243,13 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None, text: str = "text"
 
     One Python worker does both, which takes less memory than calling the two in turn.
     """
+    prepare_workers(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer))
 
     @F.arrow_udf("ids binary, decoded string")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for ids in encode_texts(vocabulary.value, texts):
-                yield pa.StructArray.from_arrays([ids, decode_ids(vocabulary.value, ids)], ["ids", "decoded"])
+        for ids in encode_texts(vocabulary.value, batches):
+            yield pa.StructArray.from_arrays([ids, decode_ids(vocabulary.value, ids)], ["ids", "decoded"])
 
     both = there_and_back(valid_utf8(text))
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

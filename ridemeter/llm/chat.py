@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemeter.llm.workers import prepare_workers
+
 LAST_TURN = 2**63 - 1
 SEGMENT_ORDER = ("conv_id", "position", "part")
 AUDIT = (
@@ -179,6 +181,7 @@ def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     turns were allowed, and ``complete`` if it also ends in a final role. A digest can only be computed in
     order, so a conversation streams through one task, a turn at a time.
     """
+    prepare_workers(segments.sparkSession)
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridemeter.llm.batches import numpy_columns, scramble
+from ridemeter.llm.workers import prepare_workers
 from ridemeter.session import materialize
 
 LINKS_PER_PART = 250_000
@@ -66,6 +67,7 @@ def connected_components(links: DataFrame, links_per_part: int = LINKS_PER_PART)
     ``links`` has the long columns ``node``, ``other`` and ``label``, without nulls. Rounds go on until all
     links that meet in a node agree on their label, and each is checkpointed in the shared folder.
     """
+    prepare_workers(links.sparkSession)
     links = materialize(links.select("node", "other", "label"))
     n_links = links.count()
     if not n_links:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.llm.batches import byte_strings
 from ridemeter.llm.columns import utf8
+from ridemeter.llm.workers import prepare_workers
 
 # Tags by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -331,6 +332,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text")
     repeat and an empty table stays empty. Other columns pass through, null or not; one named ``into`` is
     replaced.
     """
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extracted(sources: pa.Array) -> pa.Array:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,25 +16,12 @@ from ridemeter.llm.secret_scan import fit_secret_forest, scan_secrets
 from ridemeter.llm.simhash import simhash_groups
 from ridemeter.llm.suffixes import remove_repeats
 from ridemeter.llm.toxicity import fit_toxicity, score_toxicity
-from ridemeter.session import runs_on_one_machine
 
 # A document with this toxicity score or more is rejected.
 TOXIC_SCORE = 0.7
 
 
-def share_library(spark: SparkSession) -> None:
-    """Lets a local session's Python workers import this library where it is not installed.
-
-    A cluster gets it through ``--py-files``.
-    """
-    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
-    known = environment.get("PYTHONPATH", "").split(os.pathsep)
-    if runs_on_one_machine(spark) and root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    share_library(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -10,14 +10,16 @@ sequence of a shard needs padding.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridemeter.llm.batches import (
     binary_array,
@@ -30,6 +32,7 @@ from ridemeter.llm.batches import (
 )
 from ridemeter.llm.bpe import TOKEN_ID, Vocabulary, encode_texts
 from ridemeter.llm.columns import valid_utf8
+from ridemeter.llm.workers import prepare_workers
 from ridemeter.session import work_folder
 
 # Words are hashed to terms and min-hashes to routes. These widths bound all that is collected or broadcast.
@@ -39,7 +42,10 @@ ROUTES = 1 << 16
 # A sequence id is its shard's number times this, plus its own number in the shard.
 SEQUENCES_PER_SHARD = 1 << 32
 
-ENCODED = "doc_id long, repeat long, tokens long, route long, ids binary, term array<long>, docs array<long>"
+ENCODED = pa.schema(
+    dict.fromkeys(["doc_id", "repeat", "tokens", "route"], pa.int64())
+    | {"ids": pa.binary(), "term": pa.list_(pa.int64()), "docs": pa.list_(pa.int64())}
+)
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -149,37 +155,40 @@ def _cut_into_pieces(docs: pa.Table, id_type: np.dtype, window: int, first_seque
     )
 
 
-def _encode_batch(
-    batch: pa.RecordBatch, vocabulary: Vocabulary, lexicon: Lexicon, separator: int
+def _encode_partition(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, lexicon: Lexicon, separator: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's ids and route. The batch's last row also counts its documents by term."""
-    frequencies, listings, done = np.zeros(TERMS, np.int64), Counter(), 0
-    for packed in encode_texts(vocabulary, batch["text"]):
-        doc_ids = batch["doc_id"].slice(done, len(packed))
-        done += len(packed)
+    """A row with each document's ids and route, and a last one that counts the documents by term."""
+    frequencies, listings, waiting_ids = np.zeros(TERMS, np.int64), defaultdict(count), deque()
+
+    def texts() -> Iterator[pa.Array]:
+        for batch in batches:
+            waiting_ids.extend(batch["doc_id"].to_pylist())
+            yield batch["text"]
+
+    for packed in encode_texts(vocabulary, texts()):
+        doc_ids = [waiting_ids.popleft() for _ in range(len(packed))]
         data, byte_offsets = flat_bytes(packed)
         offsets = byte_offsets // TOKEN_ID.itemsize
         ids = np.insert(data.view(TOKEN_ID).astype(lexicon.id_type), offsets[1:], separator)
         offsets += np.arange(len(offsets))
         docs, terms, _ = lexicon.term_counts(ids, offsets)
         np.add.at(frequencies, terms, 1)
-        counted = np.flatnonzero(frequencies) if done == len(batch) else terms[:0]
-        last_row_only = np.append(np.zeros(len(packed), np.int32), np.int32(len(counted)))
-        repeats = []
-        for doc_id in doc_ids.to_pylist():
-            repeats.append(listings[doc_id])
-            listings[doc_id] += 1
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids,
-                "repeat": repeats,
-                "tokens": np.diff(offsets),
-                "route": terms[run_offsets(docs)[:-1]] % ROUTES,
-                "ids": binary_array(ids, offsets),
-                "term": pa.ListArray.from_arrays(last_row_only, counted),
-                "docs": pa.ListArray.from_arrays(last_row_only, frequencies[counted]),
-            }
+        yield _encoded_rows(
+            len(packed),
+            doc_id=doc_ids,
+            repeat=[next(listings[doc_id]) for doc_id in doc_ids],
+            tokens=np.diff(offsets),
+            route=terms[run_offsets(docs)[:-1]] % ROUTES,
+            ids=binary_array(ids, offsets),
         )
+    counted = np.flatnonzero(frequencies)
+    yield _encoded_rows(1, term=[counted], docs=[frequencies[counted]])
+
+
+def _encoded_rows(length: int, **columns: object) -> pa.RecordBatch:
+    filled = [columns.get(field.name, pa.nulls(length, field.type)) for field in ENCODED]
+    return pa.record_batch(filled, ENCODED)
 
 
 def _store_encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon, separator: int) -> DataFrame:
@@ -188,13 +197,12 @@ def _store_encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon, se
     shared = spark.sparkContext.broadcast((vocabulary, lexicon))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _encode_batch(batch, *shared.value, separator)
+        return _encode_partition(batches, *shared.value, separator)
 
-    folder = work_folder(spark, "token-ids")
+    folder, schema = work_folder(spark, "token-ids"), from_arrow_schema(ENCODED)
     texts = docs.select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
-    texts.mapInArrow(encode_batches, ENCODED).write.parquet(folder)
-    return spark.read.schema(ENCODED).parquet(folder)
+    texts.mapInArrow(encode_batches, schema).write.parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _corpus_bm25(encoded: DataFrame, n_docs: int, n_tokens: int) -> Bm25:
@@ -242,10 +250,13 @@ def pack_by_retrieval(
     smaller id. Every row is packed, also if it is repeated or its id is null. An empty table gives no
     pieces, and other columns are ignored.
     """
+    prepare_workers(docs.sparkSession)
     vocabulary = Vocabulary.load(tokenizer)
     lexicon = Lexicon.of(vocabulary, separator)
     encoded = _store_encoded(docs, vocabulary, lexicon, separator)
-    by_route = encoded.groupBy("route").agg(F.count("*").alias("docs"), F.sum("tokens").alias("tokens"))
+    by_route = encoded.dropna(subset="route").groupBy("route").agg(
+        F.count("*").alias("docs"), F.sum("tokens").alias("tokens")
+    )
     routes, counts, sizes = numpy_columns(by_route.toArrow().sort_by("route"), "route", "docs", "tokens")
     bm25 = _corpus_bm25(encoded, int(counts.sum()), int(sizes.sum()))
     shared, id_type = docs.sparkSession.sparkContext.broadcast((lexicon, bm25)), lexicon.id_type

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ridemeter.llm.batches import byte_strings
 from ridemeter.llm.columns import utf8
+from ridemeter.llm.workers import prepare_workers
 from ridemeter.operators.joins import join_summaries
 from ridemeter.session import materialize
 
@@ -103,6 +104,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
     by the rules alone. Repeated rows each count, null ids are kept as they are, an empty table gives no rows,
     and other columns are ignored.
     """
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
     def measures(texts: pa.Array) -> pa.Array:

@@ -73,6 +73,7 @@ class SentenceSplitter:
             _, offsets = splits.pop(0)
             self.parts.append(self._sentences(codes[: offsets[-1]].to_numpy(), offsets))
             codes = codes[offsets[-1] :]
+        pa.default_memory_pool().release_unused()
 
     def _add_words(self, words: list[str]) -> np.ndarray:
         for word in words:

@@ -29,6 +29,7 @@ from xxhash import xxh64_intdigest
 from ridemeter.llm.batches import binary_array, byte_strings, expand_ranges, flat_bytes, run_offsets, scramble
 from ridemeter.llm.columns import DOCUMENT, NO_ID, document_key, utf8
 from ridemeter.llm.components import connected_components, unite
+from ridemeter.llm.workers import prepare_workers
 from ridemeter.session import materialize
 
 HASH_SEED = 42
@@ -186,6 +187,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     names a component, so one of only such rows has a null ``component_id``. An empty table gives no rows,
     and other columns are ignored.
     """
+    prepare_workers(docs.sparkSession)
     prints = materialize(
         docs.select(F.col("doc_id").cast("long"), fingerprint("text", shingle_words).alias("node"))
     )
@@ -203,6 +205,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Null ids come last, equal ids are ordered by a hash of the text, and of repeated rows one stays.
     """
+    prepare_workers(docs.sparkSession)
     prints = docs.select(
         F.struct(*document_key()).alias("document"), fingerprint("text", shingle_words).alias("node")
     )

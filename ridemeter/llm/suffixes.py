@@ -32,6 +32,7 @@ from ridemeter.llm.batches import (
     whole_groups,
 )
 from ridemeter.llm.columns import DOCUMENT, document_key, utf8
+from ridemeter.llm.workers import prepare_workers
 from ridemeter.session import materialize
 
 SUFFIXES = (
@@ -260,6 +261,7 @@ def remove_repeats(
     whole, and an empty table stays empty. Other columns pass through, but those two names are replaced.
     ``seed_words`` and ``block_rows`` change the cost only.
     """
+    prepare_workers(docs.sparkSession)
     if not 0 < seed_words < min_words:
         raise ValueError("A seed must have at least one word, and fewer than a passage.")
 

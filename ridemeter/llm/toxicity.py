@@ -6,7 +6,7 @@ covers a longer text, the sentences of a clean text are clean, and those of a to
 they hold a cue: a word with a fragment that is far more common in toxic texts.
 
 A sentence's margin is a sum over its words, so scoring evaluates the kernel once for each distinct word of a
-batch. A logistic curve turns the margins of all sentences of a text into its score. Nothing is shuffled.
+task. A logistic curve turns the margins of all sentences of a text into its score. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ from ridemeter.llm.columns import valid_utf8
 from ridemeter.llm.cues import cue_words, original_texts, text_counts
 from ridemeter.llm.sentences import Sentences, SentenceSplitter
 from ridemeter.llm.string_kernel import LandmarkKernel
+from ridemeter.llm.workers import BATCH_BYTES, prepare_workers
 from ridemeter.session import cached
 
-# The most text whose distinct words are scored together.
-SCORING_BYTES = 32 << 20
+# A task remembers the margins of at most this many words.
+REMEMBERED_WORDS = 1_000_000
 # A plain insult adds about 2 to its sentence's margin, and a word that adds less than this is ignored.
 FAINT_MARGIN = 0.8
 
@@ -56,13 +57,34 @@ class ToxicityModel:
     # The logistic curve's coefficients for the columns of ``_pool``.
     calibration: np.ndarray
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
+    def scores(self, texts: pa.Array, memory: MarginMemory | None = None) -> np.ndarray:
         split = SentenceSplitter(texts)
-        by_word = _word_margins(self.kernel, self.landmark_weights, split.vocabulary)
+        by_word = (memory or MarginMemory(self)).margins(split.vocabulary)
         pooled = np.vstack([_pool(part, by_word, self.bias) for part in split.parts])
         return logistic(pooled @ self.calibration)
 
 
+class MarginMemory:
+    """Remembers the margins of words by their hashes, so that the kernel is evaluated only for new ones."""
+
+    def __init__(self, model: ToxicityModel) -> None:
+        self._model = model
+        self._hashes, self._margins = np.zeros(0, np.int64), np.zeros(0)
+
+    def margins(self, words: Sequence[str]) -> np.ndarray:
+        if len(self._hashes) > REMEMBERED_WORDS:
+            self._hashes, self._margins = self._hashes[:0], self._margins[:0]
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        order = hashes.argsort()
+        places = self._hashes.searchsorted(hashes[order])
+        is_new = places == self._hashes.searchsorted(hashes[order], "right")
+        new, places = order[is_new], places[is_new]
+        computed = _word_margins(self._model.kernel, self._model.landmark_weights, [words[n] for n in new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._margins = np.insert(self._margins, places, computed)
+        return self._margins[self._hashes.searchsorted(hashes)]
+
+
 def _word_margins(kernel: LandmarkKernel, weights: np.ndarray, words: Sequence[str]) -> np.ndarray:
     """What each word adds to its sentence's margin. Faint words add nothing, however often they repeat."""
     margins = np.concatenate([block @ weights for block in kernel.blocks(words)])
@@ -143,7 +165,8 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training
     # Disguised cues are added as toxic sentences of one word, so that the boundary leaves room for them.
     nystrom = kernel.nystrom_map()
     features = _kernel_rows(kernel, vocabulary, sentences, np.concatenate([negatives, positives]))
-    features = np.vstack([features, *kernel.blocks(_disguised(3 * cue_kernel.landmarks, random))]) @ nystrom
+    features = np.vstack([features, *kernel.blocks(_disguised(3 * cue_kernel.landmarks, random))])
+    features = features @ nystrom
     features = np.column_stack([features, np.ones(len(features))])
     signs = np.where(np.arange(len(features)) < len(negatives), -1.0, 1.0)
     *weights, bias = fit_svm(features, signs, training.cost)
@@ -195,12 +218,14 @@ def score_toxicity(
     repeat and an empty table stays empty. Other columns pass through, null or not; one named ``into`` is
     replaced.
     """
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory = MarginMemory(shared.value)
         for texts in batches:
-            for rows in row_slices(texts, SCORING_BYTES):
-                yield pa.array(shared.value.scores(texts[rows]))
+            for rows in row_slices(texts, 2 * BATCH_BYTES):
+                yield pa.array(shared.value.scores(texts[rows], memory))
 
     return docs.withColumn(into, toxicity(valid_utf8(text)))

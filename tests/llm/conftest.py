@@ -6,7 +6,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from ridemeter.llm.bpe import default_tokenizer
-from ridemeter.llm.jobs import share_library
 from ridemeter.session import overriding
 
 # Batches so short that even small tables have groups which span several of them.
@@ -15,7 +14,6 @@ SMALL_TASKS = {"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.max
 
 @pytest.fixture(scope="module")
 def spark(spark):
-    share_library(spark)
     with overriding(spark, SMALL_TASKS):
         yield spark
 

@@ -47,7 +47,8 @@ def vocabulary():
 @settings(deadline=None, database=None, max_examples=150)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=12))
 def test_any_texts_get_the_librarys_ids(vocabulary, library_tokenizer, texts):
-    encoded = pa.chunked_array(bpe.encode_texts(vocabulary, pa.array([text.encode() for text in texts])))
+    array = pa.array([text.encode() for text in texts])
+    encoded = pa.chunked_array(bpe.encode_texts(vocabulary, [array[:5], array[5:]]))
     assert encoded.to_pylist() == [packed(library_tokenizer.encode(text).ids) for text in texts]
 
 
