@@ -33,6 +33,7 @@ from ridemeter.llm.batches import (
 )
 from ridemeter.llm.columns import DOCUMENT, document_key, utf8
 from ridemeter.llm.workers import prepare_workers
+from ridemeter.operators.projections import flatten_struct
 from ridemeter.session import materialize
 
 SUFFIXES = (
@@ -286,4 +287,4 @@ def remove_repeats(
         .withField("cuts", F.col("result.cuts"))
         .withField("removed_words", removed)
     )
-    return marked.select("row", result.alias("result")).select(row.alias("row")).select("row.*")
+    return flatten_struct(marked.select("row", result.alias("result")), row)
