@@ -2,8 +2,10 @@
 
 1. Equal vectors become one, with a count of its copies.
 2. Each vector lists its home and probed cells in every table. Only ids and cell keys are shuffled here.
-3. Cells in which vectors meet are cut into tiles of bounded size, and only those fetch their vectors.
-4. A tile verifies its cosines by one matrix product. A close pair counts only where its vectors first meet,
+3. In crowded cells, the vectors within half the linking angle of a leader form a clique. They are all linked
+   to each other without being compared, so a huge group of near copies costs no more than its size.
+4. What remains to be compared in a cell is cut into tiles of bounded size, which then fetch their vectors.
+5. A tile verifies its cosines by one matrix product. A close pair counts only where its vectors first meet,
    so tiles return counts and spanning links, never the pairs.
 """
 
@@ -20,21 +22,28 @@ from pyspark.sql import functions as F
 from ridemeter.llm.batches import numpy_columns, run_offsets, whole_groups
 from ridemeter.llm.components import connected_components, unite
 from ridemeter.llm.lattice import LatticeHash
+from ridemeter.llm.tiles import place_in_tiles
+from ridemeter.llm.workers import prepare_workers
 from ridemeter.session import materialize
 
 VECTORS_PER_STEP = 1024
 PAIRS_PER_STEP = 200_000
 
 
+def _units(column: pa.Array) -> np.ndarray:
+    """Vectors of one dimension, scaled to length one in double precision."""
+    vectors = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each batch's rows of one vector length, with their vectors scaled to length one in double precision."""
+    """Each batch's rows of one dimension, with their unit vectors."""
     for rows in batches:
         lengths = rows["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike = rows.filter(lengths == length)
-            vectors = alike["vector"].flatten().to_numpy().astype(np.float64).reshape(-1, length)
-            vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-            yield alike, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            yield alike, _units(alike["vector"])
 
 
 @dataclass(frozen=True)
@@ -59,6 +68,13 @@ class LatticeSearch:
                 {"node": rows["node"], "cells": pa.ListArray.from_arrays(offsets, cells.ravel())}
             )
 
+    def admit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors within half the linking angle of their clique's ``centre``, rounding allowed for."""
+        least = np.sqrt((1 + self.min_cosine) / 2) + 1e-9
+        for rows, units in _by_dimension(batches):
+            cosines = (units * _units(rows["centre"])).sum(axis=1)
+            yield rows.select(["node", "clique", "copies"]).filter(cosines >= least)
+
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each linked vector, how many rows it links to in these tiles, and one that it can reach."""
         for rows, units in _by_dimension(whole_groups(batches, "cell", "tile")):
@@ -74,8 +90,8 @@ class LatticeSearch:
             yield pa.record_batch({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 
     def _close_pairs(self, rows: pa.RecordBatch, units: np.ndarray) -> Iterator[np.ndarray]:
-        """In bounded lots, the rows of close pairs of a host, at home in a tile, and a guest of the tile."""
-        ids, is_host, is_guest = numpy_columns(rows, "node", "is_host", "is_guest")
+        """In bounded lots, the rows of each close host and guest of a tile that are in different cliques."""
+        cliques, is_host, is_guest = numpy_columns(rows, "clique", "is_host", "is_guest")
         bounds = run_offsets(*numpy_columns(rows, "cell", "tile")).tolist()
         lot, size = [], 0
         for start, end in zip(bounds, bounds[1:]):
@@ -85,7 +101,7 @@ class LatticeSearch:
             size += len(left)
             if size >= PAIRS_PER_STEP or end == len(rows):
                 pairs = np.array([np.concatenate(side) for side in zip(*lot)])
-                yield pairs[:, ids[pairs[0]] != ids[pairs[1]]]
+                yield pairs[:, cliques[pairs[0]] != cliques[pairs[1]]]
                 lot, size = [], 0
 
     def _first_meetings(
@@ -113,46 +129,54 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """Places the visits to each cell in which vectors meet into a grid of tiles.
-
-    The vectors at home in the cell are its hosts, and all that list it are its guests. A host takes a row of
-    the grid and a guest a column, so each host sees each guest in exactly one tile.
-    """
-    sizes = visits.groupBy("cell").agg(F.count_if("at_home").alias("hosts"), F.count("*").alias("guests"))
-    grids = sizes.where((F.col("hosts") > 0) & (F.col("guests") > 1)).select(
-        "cell",
-        F.ceil(F.col("hosts") / tile_rows).alias("height"),
-        F.ceil(F.col("guests") / tile_rows).alias("width"),
-    )
-    height, width, tile = F.col("height"), F.col("width"), F.col("tile")
-    row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
-    as_guest = F.sequence(column, (height - 1) * width + column, width)
-    as_host = F.sequence(row * width, (row + 1) * width - 1)
-    places = F.when(F.col("at_home"), F.array_union(as_guest, as_host)).otherwise(as_guest)
-    # As a table of its own, the grids let Spark split the join where one cell has many visits.
-    met = visits.join(materialize(grids).hint("shuffle_hash"), "cell")
-    placed = met.withColumn("tile", F.explode(places))
-    is_host = F.col("at_home") & (F.floor(tile / width) == row)
-    return placed.select(
-        "cell", "tile", "table", "node", is_host.alias("is_host"), (tile % width == column).alias("is_guest")
-    )
-
-
-def _link_distinct(distinct: DataFrame, search: LatticeSearch, tile_rows: int) -> DataFrame:
+def _meetings(distinct: DataFrame, search: LatticeSearch) -> DataFrame:
+    """The visits to cells in which vectors meet, with the cell's ``crowd`` size and a host as ``leader``."""
     cells_per_table = 1 + search.lattice.probes
-    listed = materialize(
-        distinct.select("node", "vector").mapInArrow(search.list_cells, "node long, cells array<long>")
-    )
-    visits = listed.select("node", F.posexplode("cells").alias("place", "cell")).select(
+    listed = distinct.select("node", "vector").mapInArrow(search.list_cells, "node long, cells array<long>")
+    visits = materialize(listed).select("node", F.posexplode("cells").alias("place", "cell")).select(
         "node",
         "cell",
         (F.col("place") / cells_per_table).cast("int").alias("table"),
         (F.col("place") % cells_per_table == 0).alias("at_home"),
     )
-    tiles = _tiles(visits, tile_rows).join(distinct.select("node", "copies", "vector"), "node")
+    leader = F.min(F.when(F.col("at_home"), F.col("node")))
+    cells = visits.groupBy("cell").agg(F.count("*").alias("crowd"), leader.alias("leader"))
+    # As a table of their own, the cells let Spark split the join where one of them has many visits.
+    shared = materialize(cells.where("crowd > 1 AND leader IS NOT NULL"))
+    return materialize(visits.join(shared.hint("shuffle_hash"), "cell"))
+
+
+def _cliques(crowded: DataFrame, distinct: DataFrame, search: LatticeSearch) -> DataFrame:
+    """Offers each vector to the leader of its most crowded cell. Cliques have negative ids, unlike nodes."""
+    offers = crowded.groupBy("node").agg(F.max(F.struct("crowd", "leader"))["leader"].alias("leader"))
+    centres = distinct.selectExpr("node AS leader", "-1 - node AS clique", "vector AS centre")
+    offered = offers.join(distinct.select("node", "copies", "vector"), "node").join(centres, "leader")
+    return materialize(offered.mapInArrow(search.admit, "node long, clique long, copies long"))
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    cliques = members.groupBy("clique").agg(F.min("node").alias("other"), F.sum("copies").alias("size"))
+    return members.join(materialize(cliques), "clique").selectExpr("node", "other", "size - copies AS links")
+
+
+def _link_distinct(distinct: DataFrame, search: LatticeSearch, tile_rows: int) -> DataFrame:
+    """Spanning links from each linked ``node`` to an ``other``, whose ``links`` add up to its linked rows."""
+    visits, is_crowded = _meetings(distinct, search), F.col("crowd") > tile_rows
+    members = _cliques(visits.where(is_crowded), distinct, search)
+
+    def with_clique(rows: DataFrame) -> DataFrame:
+        joined = rows.join(members.select("node", "clique"), "node", "left")
+        return joined.withColumn("clique", F.coalesce("clique", "node"))
+
+    whole = visits.where(~is_crowded).selectExpr(
+        "cell", "table", "node", "0L AS tile", "at_home AS is_host", "true AS is_guest"
+    )
+    split = place_in_tiles(materialize(with_clique(visits.where(is_crowded))), tile_rows)
+    vectors = with_clique(distinct.select("node", "copies", "vector"))
+    tiles = whole.unionByName(split.select(whole.columns)).join(vectors, "node")
     in_order = tiles.repartition("cell", "tile").sortWithinPartitions("cell", "tile")
-    found = in_order.mapInArrow(search.verify, "node long, other long, links long")
+    verified = in_order.mapInArrow(search.verify, "node long, other long, links long")
+    found = verified.unionByName(_clique_links(members))
     return materialize(found.groupBy("node", "other").agg(F.sum("links").alias("links")))
 
 
@@ -170,6 +194,7 @@ def embedding_groups(
     rows with a null id, which are kept, nor vectors of different lengths. Repeated rows link with each other.
     An empty table gives no rows, and other columns are ignored.
     """
+    prepare_workers(vectors.sparkSession)
     vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding")
     # Two hashes together name a vector, so that copies can be found without comparing arrays.
     digest = F.struct(F.xxhash64(vector).alias("first"), F.xxhash64(F.lit("second"), vector).alias("second"))

@@ -6,10 +6,12 @@ import numpy as np
 
 from ridemeter.llm.embeddings import embedding_groups
 from ridemeter.llm.lattice import ROOTS, nearest_e8
+from ridemeter.llm.tiles import place_in_tiles
 from tests.llm.made_up import components, in_order, with_extras
 from tests.made_up import table
 
 VECTORS = "vec_id long, embedding array<double>"
+CROWD = [(150, 0.9945), (50, 0.965)]
 
 
 def unit(vectors):
@@ -34,7 +36,9 @@ def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
 def test_crowds_copies_and_chains_are_counted_exactly(spark):
     random = np.random.default_rng(1)
     strangers = unit(random.standard_normal((200, 64)))
-    crowd = turned(np.tile(strangers[0], (150, 1)), 0.995, random)
+    # The tight part of the crowd is a clique, and the loose part is linked to it but partly not to itself.
+    tight, loose = (turned(np.tile(strangers[0], (n, 1)), cosine, random) for n, cosine in CROWD)
+    crowd = np.vstack([tight, loose])
     chain = [strangers[1]]
     for _ in range(25):
         chain.append(turned(chain[-1], 0.97, random))
@@ -50,6 +54,16 @@ def test_crowds_copies_and_chains_are_counted_exactly(spark):
     assert in_order(found.collect()) == in_order(expected)
 
 
+def test_tiles_pair_each_host_and_guest_once_and_leave_the_largest_clique_out(spark):
+    visits = [(1, node, -1 if node < 60 else node // 3, node % 4 > 0) for node in range(90)]
+    visits += [(2, node, -1, True) for node in range(60)]
+    placed = place_in_tiles(table(spark, "cell long, node long, clique long, at_home boolean", visits), 10)
+    hosts, guests = (placed.where(f"is_{role}").withColumnRenamed("node", role) for role in ("host", "guest"))
+    pairs = hosts.join(guests, ["cell", "tile"]).select("host", "guest").collect()
+    assert sorted(pairs) == [(a, b) for a in range(90) for b in range(90) if a % 4 and max(a, b) >= 60]
+    assert all(cell == 1 and size < 40 for cell, _, size in placed.groupBy("cell", "tile").count().collect())
+
+
 def test_recall_at_the_threshold(spark):
     random = np.random.default_rng(2)
     firsts = unit(random.standard_normal((500, 64)))
