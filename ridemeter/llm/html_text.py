@@ -196,7 +196,9 @@ class LineReader(HTMLParser):
         html = re.sub("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html)
         for start in range(0, len(html), FEED_CHARS):
             self.feed(html[start : start + FEED_CHARS])
-        self.close()
+        # Closing would pass off as text the markup in the middle of which a page was cut short.
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            self.close()
         self._end_line()
         while self._open:
             self._close_last()

@@ -81,6 +81,7 @@ def test_odd_pages(spark):
         (2, "", ""),
         (3, f"<nav>{MENU}</nav><![broken <", ""),
         (None, "just text", "just text"),
+        (4, '<p>cut short <a href="/some', "cut short"),
         (5, "<div>" * 5000 + "deep", "deep"),
         *[(6, "<p>" + "<p>".join(long), "\n\n".join(long))] * 2,
     ]
