@@ -21,7 +21,8 @@ from ridemeter.llm.workers import prepare_workers
 from ridemeter.operators.joins import join_summaries
 from ridemeter.session import materialize
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = (*BASE_MEASURES, "n_capitals")
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = ascii_uppercase.encode()
 # The bytes that begin no character of a word: ASCII white space and the continuation bytes of UTF-8.
@@ -128,9 +129,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
     verdicts = hosts.withColumns({"host_failure_rate": shrunk, "host_kept": host_kept})
     return join_summaries(checked, verdicts, "host", "host_docs").select(
         "doc_id",
-        *MEASURES,
+        *BASE_MEASURES,
         "base_failed",
         (~F.col("failed") & F.col("host_kept")).alias("kept"),
+        "n_capitals",
         "failed",
         "host",
         "host_docs",
