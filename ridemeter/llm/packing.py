@@ -41,6 +41,8 @@ TERMS = 1 << TERM_BITS
 ROUTES = 1 << 16
 # A sequence id is its shard's number times this, plus its own number in the shard.
 SEQUENCES_PER_SHARD = 1 << 32
+# So many neighbours of a seed are put in order at first, and so many times more while its window has room.
+FIRST_NEIGHBOURS = 16
 
 ENCODED = pa.schema(
     dict.fromkeys(["doc_id", "repeat", "tokens", "route"], pa.int64())
@@ -117,22 +119,38 @@ class ShardIndex:
         return np.bincount(self.posting_docs[postings], self.posting_weights[postings], len(self.lengths))
 
 
+def _highest(scores: np.ndarray, wanted: int) -> np.ndarray:
+    """Where the ``wanted`` highest scores are, best first. Ties go to the earlier one."""
+    least = np.sort(scores)[-wanted:][0]
+    above, level = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
+    return np.concatenate([above[np.argsort(-scores[above], kind="stable")], level[: wanted - len(above)]])
+
+
+def _until_overflow(scores: np.ndarray, lengths: np.ndarray, room: int) -> np.ndarray:
+    """The best documents in order, up to and including the first that does not fit into ``room`` tokens."""
+    wanted = FIRST_NEIGHBOURS
+    while True:
+        best = _highest(scores, wanted)
+        fitting = np.cumsum(lengths[best]).searchsorted(room, "right")
+        if fitting < wanted:
+            return best[: fitting + 1]
+        wanted *= FIRST_NEIGHBOURS
+
+
 def fill_order(index: ShardIndex, window: int, query_terms: int) -> np.ndarray:
-    """The documents of a shard in the order in which they fill windows. Ties go to the earlier one."""
-    lengths = index.lengths.tolist()
-    used = np.zeros(len(lengths), bool)
-    scores = np.zeros(len(lengths))
-    order, filled = [], 0
-    for _ in lengths:
-        doc = int(scores.argmax())
-        order.append(doc)
-        used[doc] = True
-        opens_window = filled == 0 or filled + lengths[doc] > window
-        filled = (filled + lengths[doc]) % window
-        if opens_window:
-            scores = np.where(used, -np.inf, index.scores(doc, query_terms))
-        scores[doc] = -np.inf
-    return np.array(order)
+    """The documents of a shard in the order in which they fill windows. Ties go to the earlier one.
+
+    The shard is ranked once for each window, however many short documents it takes to fill it.
+    """
+    order, unused = [np.array([0])], np.arange(1, len(index.lengths))
+    placed_tokens = index.lengths[0]
+    while len(unused):
+        seed, room = order[-1][-1], -placed_tokens % window
+        taken = _until_overflow(index.scores(seed, query_terms)[unused], index.lengths[unused], room)
+        order.append(unused[taken])
+        placed_tokens += index.lengths[order[-1]].sum()
+        unused = np.delete(unused, taken)
+    return np.concatenate(order)
 
 
 def _cut_into_pieces(docs: pa.Table, id_type: np.dtype, window: int, first_sequence: int) -> pa.Table:

@@ -10,7 +10,15 @@ import pytest
 
 from ridemeter.llm.batches import offsets_of
 from ridemeter.llm.jobs import packed_sequences, read_table
-from ridemeter.llm.packing import SEQUENCES_PER_SHARD, TERM_BITS, Bm25, Lexicon, ShardIndex, pack_by_retrieval
+from ridemeter.llm.packing import (
+    SEQUENCES_PER_SHARD,
+    TERM_BITS,
+    Bm25,
+    Lexicon,
+    ShardIndex,
+    fill_order,
+    pack_by_retrieval,
+)
 from tests.llm.made_up import documents, odd_rows, prose, words
 
 
@@ -23,11 +31,17 @@ def sequence_lengths(pieces):
     return filled
 
 
+def index_of(docs, idf):
+    """The index of documents in which every id is a word of its own."""
+    hashes = np.arange(len(idf), dtype=np.uint32) << (32 - TERM_BITS)
+    lexicon = Lexicon(np.ones(len(idf), bool), hashes, np.dtype("u2"))
+    return ShardIndex(np.concatenate(docs), offsets_of(list(map(len, docs))), lexicon, Bm25(idf, 3.0))
+
+
 def test_the_index_gives_bm25_scores():
     docs = [[0, 1, 1, 2], [1, 3], [2, 2, 2, 4, 4, 1], [5]]
-    lexicon = Lexicon(np.ones(6, bool), np.arange(6, dtype=np.uint32) << (32 - TERM_BITS), np.dtype("u2"))
     idf = np.array([3.0, 0.5, 1.0, 3.0, 3.0, 3.0])
-    index = ShardIndex(np.concatenate(docs), offsets_of(list(map(len, docs))), lexicon, Bm25(idf, 3.0))
+    index = index_of(docs, idf)
 
     def weight(term, doc):
         return idf[term] * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / 3))
@@ -35,6 +49,21 @@ def test_the_index_gives_bm25_scores():
     assert index.scores(0, 9) == pytest.approx([sum(weight(term, doc) for term in (0, 1, 2)) for doc in docs])
 
 
+@pytest.mark.parametrize("longest, window", [(1, 300), (3, 64), (40, 16), (16, 16)])
+def test_windows_are_filled_as_by_taking_the_best_unused_document_each_time(longest, window):
+    draw = random.Random(longest)
+    docs = [draw.choices(range(30), k=draw.randint(1, longest)) for _ in range(700)]
+    index = index_of(docs, np.linspace(0.1, 3, 30))
+    order, unused, scores, filled = [], list(range(len(docs))), [0] * len(docs), 0
+    while unused:
+        order.append(best := max(unused, key=scores.__getitem__))
+        unused.remove(best)
+        if filled == 0 or filled + len(docs[best]) > window:
+            scores = index.scores(best, 8)
+        filled = (filled + len(docs[best])) % window
+    assert fill_order(index, window, 8).tolist() == order
+
+
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, library_tokenizer):
     rows = [*odd_rows(), *[(n, prose(n, n)) for n in range(60)], (60, "a<|endoftext|>b")]
     docs = documents(spark, rows, ["ids", "shard", "route", "offset"])
