@@ -108,27 +108,52 @@ class AnchorCover:
         runs = run_offsets(shards)
         return pa.record_batch({"shard": shards[runs[:-1]], "prints": binary_array(prints[owners], runs)})
 
-    def link(self, prints: np.ndarray, shard: int) -> np.ndarray:
-        """Compares fingerprints at each anchor of a shard, and gives each the first that it is joined to."""
+    def _replicas(self, prints: np.ndarray, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """The anchors of a shard that hold several fingerprints, in order, beside the numbers of those."""
         owners, chosen = _equal_entries(self.flip_addresses, self.address(prints) ^ shard)
         # The anchor's hash and the owner share one sort key. A collision only adds comparisons.
         owner_bits = len(prints).bit_length()
         entries = np.sort(
             scramble(prints[owners] ^ self.flips[chosen]) << owner_bits | owners.view(np.uint64)
         )
-        anchors, owners = entries >> owner_bits, (entries & ((1 << owner_bits) - 1)).view(np.int64)
+        has_next = _has_next(entries >> owner_bits)
+        entries = entries[has_next | np.roll(has_next, 1)]
+        return entries >> owner_bits, (entries & ((1 << owner_bits) - 1)).view(np.int64)
+
+    def _unite_close(
+        self, prints: np.ndarray, roots: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> None:
+        close = np.bitwise_count(prints[left] ^ prints[right]) <= self.max_distance
+        unite(roots, left[close], right[close])
 
-        roots = np.arange(len(prints))
-        has_next = np.append(anchors[1:] == anchors[:-1], False)
-        waiting, gap = np.flatnonzero(has_next), 1
+    def link(self, prints: np.ndarray, shard: int) -> np.ndarray:
+        """Compares fingerprints at each anchor of a shard, and gives each the first that it is joined to.
+
+        Comparing each with the next at its anchor already joins most of a crowd of near copies. Pairs within
+        an anchor's largest group can then add nothing, so only the others are compared with all.
+        """
+        anchors, owners = self._replicas(prints, shard)
+        roots, has_next = np.arange(len(prints)), _has_next(anchors)
+        self._unite_close(prints, roots, owners[has_next], owners[np.roll(has_next, 1)])
+
+        groups = roots[owners]
+        ranks, bounds = np.bincount(roots)[groups] * len(prints) + groups, run_offsets(anchors)
+        in_largest = ranks == np.repeat(np.maximum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
+        largest_last = np.argsort(anchors << 1 | in_largest, kind="stable")
+        owners, waiting, gap = owners[largest_last], np.flatnonzero(~in_largest[largest_last]), 1
         while len(waiting):
-            left, right = owners[waiting], owners[waiting + gap]
-            close = np.bitwise_count(prints[left] ^ prints[right]) <= self.max_distance
-            unite(roots, left[close], right[close])
+            self._unite_close(prints, roots, owners[waiting], owners[waiting + gap])
             waiting, gap = waiting[has_next[waiting + gap]], gap + 1
         return roots
 
 
+def _has_next(anchors: np.ndarray) -> np.ndarray:
+    """Marks the entries that are followed by another at the same anchor."""
+    marks = np.zeros(len(anchors), bool)
+    marks[:-1] = anchors[1:] == anchors[:-1]
+    return marks
+
+
 def _equal_entries(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of positions at which ``wanted`` and ``ascending`` hold the same value."""
     starts = ascending.searchsorted(wanted)

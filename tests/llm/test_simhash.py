@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from ridemeter.llm.jobs import read_table, simhash_duplicates
-from ridemeter.llm.simhash import AnchorCover, drop_near_duplicates, simhash_groups
+from ridemeter.llm.simhash import COVERING_RADIUS, AnchorCover, drop_near_duplicates, simhash_groups
 from tests.llm.made_up import components, documents, in_order, odd_rows, words
 
 
@@ -62,6 +62,39 @@ def test_fingerprints_meet_at_an_anchor_exactly_if_they_are_close(max_distance,
     assert {link for link in linked if len(link) == 2} == close
 
 
+def crowd(count, most_flips, loose_bits):
+    """Distinct fingerprints that differ from one centre in some of its lowest bits."""
+    draw = random.Random(count)
+    flips = (draw.sample(range(loose_bits), draw.randint(0, most_flips)) for _ in range(count))
+    return np.unique(np.array([0x5A5A << 48 | sum(1 << bit for bit in bits) for bits in flips], np.uint64))
+
+
+def anchored_groups(cover, prints):
+    links = []
+    for shard in cover.deal(prints).to_pylist():
+        values = np.frombuffer(shard["prints"], np.uint64)
+        numbers = prints.searchsorted(values)
+        links += zip(numbers, numbers[cover.link(values, shard["shard"])])
+    return components(len(prints), links)
+
+
+@pytest.mark.parametrize("count, most_flips, loose_bits", [(900, 7, 40), (500, 9, 24), (60, 4, 48)])
+def test_a_crowd_with_a_fringe_is_grouped_exactly(count, most_flips, loose_bits):
+    prints = crowd(count, most_flips, loose_bits)
+    close = np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= 4)
+    assert anchored_groups(AnchorCover(4, 8), prints) == components(len(prints), close)
+
+
+def test_reaching_as_far_as_the_whole_threshold_finds_nothing_more():
+    class WholeReach(AnchorCover):
+        @staticmethod
+        def reach(max_distance):
+            return COVERING_RADIUS + max_distance
+
+    prints = crowd(300, 6, 30)
+    assert anchored_groups(WholeReach(2, 8), prints) == anchored_groups(AnchorCover(2, 8), prints)
+
+
 def test_groups_of_odd_rows_copies_and_chains(spark, rows):
     found = simhash_groups(documents(spark, rows, ["fingerprint", "component_id", "node", "label"])).collect()
     unsigned = [(doc_id, value % 2**64, name) for doc_id, value, name in found]
