@@ -3,7 +3,8 @@
 Nodes are dealt into parts by a hash. In each round a part receives the links that touch its nodes, and
 replaces each component that it sees by a tree of depth two. A node hangs from a spokesman in its own part,
 and only spokesmen hang from the hub. So distances shrink quickly, and a component that holds most of the
-graph still never gathers in one task.
+graph still never gathers in one task. Before the first round, links are dealt by a hash of both ends and
+contracted likewise, which breaks up a node that has most of them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from ridemeter.llm.workers import prepare_workers
 from ridemeter.session import materialize
 
 LINKS_PER_PART = 250_000
+CONTRACTED = "node long, other long, label long, at_home boolean, changed boolean"
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -56,6 +58,22 @@ def _contract(links: pa.Table) -> pa.Table:
     )
 
 
+def _part_of(parts: int, *ends: str) -> Column:
+    return F.pmod(F.xxhash64(*ends), F.lit(parts))
+
+
+def _contract_in_parts(links: DataFrame, parts: int, *destinations: Column) -> DataFrame:
+    """Sends each link to the parts that ``destinations`` name, and contracts what each part receives."""
+    dealt = links.select(
+        "node",
+        "other",
+        "label",
+        *(_part_of(parts, end).alias(f"{end}_part") for end in ("node", "other")),
+        F.explode(F.array_distinct(F.array(*destinations))).alias("part"),
+    )
+    return dealt.groupBy("part").applyInArrow(_contract, CONTRACTED).coalesce(parts)
+
+
 def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     seen = Observation()
     return materialize(rows.observe(seen, F.count_if(condition).alias("rows"))), seen.get["rows"]
@@ -73,13 +91,8 @@ def connected_components(links: DataFrame, links_per_part: int = LINKS_PER_PART)
     if not n_links:
         return links.select("node", "label")
     parts = max(links.sparkSession.sparkContext.defaultParallelism, -(-n_links // links_per_part))
-    homes = {f"{end}_part": F.pmod(F.xxhash64(end), F.lit(parts)) for end in ("node", "other")}
-    changed = n_links
+    links, changed = _contract_in_parts(links, parts, _part_of(parts, "node", "other")), n_links
     while changed:
-        dealt = links.select("node", "other", "label").withColumns(homes)
-        dealt = dealt.withColumn("part", F.explode(F.array_distinct(F.array(*homes))))
-        contracted = dealt.groupBy("part").applyInArrow(
-            _contract, "node long, other long, label long, at_home boolean, changed boolean"
-        )
-        links, changed = _materialize_counting(contracted.coalesce(parts), F.col("changed"))
+        contracted = _contract_in_parts(links, parts, _part_of(parts, "node"), _part_of(parts, "other"))
+        links, changed = _materialize_counting(contracted, F.col("changed"))
     return links.where("at_home").select("node", "label")

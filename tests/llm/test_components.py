@@ -2,7 +2,9 @@
 
 import random
 
-from ridemeter.llm.components import connected_components
+import pytest
+
+from ridemeter.llm.components import _contract, connected_components
 from tests.llm.made_up import components
 from tests.made_up import table
 
@@ -22,5 +24,18 @@ def test_every_node_gets_the_least_label_that_it_reaches(spark):
     assert sorted(found.collect()) == sorted({(-node, min(groups[node])) for link in links for node in link})
 
 
+@pytest.mark.parametrize("ends", [("id", "7L"), ("7L", "id")], ids=["inward", "outward"])
+def test_no_task_gets_most_of_a_star(spark, monkeypatch, ends):
+    def contract_few(links):
+        if len(links) > 1000:
+            raise MemoryError(f"One task got {len(links)} links.")
+        return _contract(links)
+
+    monkeypatch.setattr("ridemeter.llm.components._contract", contract_few)
+    star = spark.range(4000).selectExpr(*ends, "id + 5").toDF("node", "other", "label")
+    found = connected_components(star, links_per_part=400)
+    assert sorted(found.collect()) == [(node, 5) for node in range(4000)]
+
+
 def test_no_links_give_no_nodes(spark):
     assert connected_components(table(spark, LINKS, [])).collect() == []
