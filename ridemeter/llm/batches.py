@@ -24,6 +24,13 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def equal_entries(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of positions at which ``wanted`` and ``ascending`` hold the same value."""
+    starts = ascending.searchsorted(wanted)
+    counts = ascending.searchsorted(wanted, "right") - starts
+    return np.repeat(np.arange(len(wanted)), counts), expand_ranges(starts, counts)
+
+
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins, followed by where the last one ends."""
     begins = np.ones(len(keys[0]) + 1, bool)

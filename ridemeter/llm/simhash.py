@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ridemeter.llm.batches import binary_array, byte_strings, expand_ranges, flat_bytes, run_offsets, scramble
+from ridemeter.llm.batches import binary_array, byte_strings, equal_entries, flat_bytes, run_offsets, scramble
 from ridemeter.llm.columns import DOCUMENT, NO_ID, document_key, utf8
 from ridemeter.llm.components import connected_components, unite
 from ridemeter.llm.workers import prepare_workers
@@ -102,7 +102,7 @@ class AnchorCover:
     def deal(self, prints: np.ndarray) -> pa.RecordBatch:
         """A row per shard with those of the fingerprints, packed, that have an anchor in it."""
         steps, addresses = np.unique(self.flip_addresses), self.address(prints)
-        owners, chosen = _equal_entries(steps >> self.shard_bits, addresses >> self.shard_bits)
+        owners, chosen = equal_entries(steps >> self.shard_bits, addresses >> self.shard_bits)
         entries = np.sort((addresses[owners] ^ steps[chosen]) * len(prints) + owners)
         shards, owners = np.divmod(entries, len(prints))
         runs = run_offsets(shards)
@@ -110,7 +110,7 @@ class AnchorCover:
 
     def _replicas(self, prints: np.ndarray, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The anchors of a shard that hold several fingerprints, in order, beside the numbers of those."""
-        owners, chosen = _equal_entries(self.flip_addresses, self.address(prints) ^ shard)
+        owners, chosen = equal_entries(self.flip_addresses, self.address(prints) ^ shard)
         # The anchor's hash and the owner share one sort key. A collision only adds comparisons.
         owner_bits = len(prints).bit_length()
         entries = np.sort(
@@ -154,13 +154,6 @@ def _has_next(anchors: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _equal_entries(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of positions at which ``wanted`` and ``ascending`` hold the same value."""
-    starts = ascending.searchsorted(wanted)
-    counts = ascending.searchsorted(wanted, "right") - starts
-    return np.repeat(np.arange(len(wanted)), counts), expand_ranges(starts, counts)
-
-
 @lru_cache(maxsize=1)
 def _cover(max_distance: int, shard_bits: int) -> AnchorCover:
     return AnchorCover(max_distance, shard_bits)
