@@ -15,6 +15,8 @@ SENTENCE_WORDS = 24
 WORD_CHARS = 24
 # This many single letters in a row are read as one word.
 SPELLED_LETTERS = 4
+# The digits that are written in the place of letters, and those letters.
+LETTERS_FOR_DIGITS = bytes.maketrans(b"013457", b"oieast")
 
 
 @dataclass(frozen=True)
@@ -52,15 +54,31 @@ def _split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, cuts).view(pa.string()), cuts.searchsorted(offsets)
 
 
+def _without_long_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of words, with each run of one ASCII character cut to two."""
+    repeats = np.append((data == np.roll(data, 1)) & (data < 0x80), False)
+    repeats[offsets] = False
+    surplus = np.flatnonzero(repeats & np.roll(repeats, 1))
+    return np.delete(data, surplus), offsets - surplus.searchsorted(offsets)
+
+
+def _normalised(tokens: pa.Array) -> pa.Array:
+    """The letters and digits of each token in lower case, so that "N0ooo!" becomes "noo". Numbers stay."""
+    words = pc.replace_substring_regex(pc.utf8_lower(pc.ascii_rtrim(tokens, " \n.,")), r"[^\pL\pN]+", "")
+    data, offsets = flat_bytes(words)
+    lettered = np.frombuffer(data.tobytes().translate(LETTERS_FOR_DIGITS), np.uint8)
+    plain = binary_array(*_without_long_runs(lettered, offsets)).view(pa.string())
+    return pc.if_else(pc.ascii_is_decimal(words), words, plain)
+
+
 class SentenceSplitter:
-    """Splits one array of UTF-8 texts. Words are lower-cased and keep only their letters and digits."""
+    """Splits one array of UTF-8 texts into ``parts``, whose sentences share one ``vocabulary``."""
 
     def __init__(self, texts: pa.Array) -> None:
         splits = [_split_tokens(texts[rows]) for rows in row_slices(texts)]
         coded = pa.chunked_array([tokens for tokens, _ in splits], pa.string()).dictionary_encode()
         tokens = coded.chunk(0).dictionary if coded.num_chunks else pa.array([], pa.string())
-        words = pc.replace_substring_regex(pc.utf8_lower(pc.ascii_rtrim(tokens, " \n.,")), r"[^\pL\pN]+", "")
-        words = words.dictionary_encode()
+        words = _normalised(tokens).dictionary_encode()
         self.vocabulary: list[str] = words.dictionary.to_pylist()
         self._added: dict[str, int] = {}
         self._lengths = pc.utf8_length(words.dictionary).to_numpy()

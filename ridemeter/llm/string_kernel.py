@@ -1,8 +1,12 @@
 """The gap-weighted subsequence kernel between words and a fixed set of landmark words.
 
-Two words are similar to the degree that they hold the same three characters in the same order, next to each
-other or not. An occurrence counts less by ``DECAY`` for each character that it skips, so an insult with
-inserted characters still resembles the plain one. The start and the end of a word count as characters.
+Two words are similar to the degree that they hold the same characters in the same order, next to each other
+or not. An occurrence counts less by ``DECAY`` for each character that it skips, and the start and the end of
+a word count as characters. The kernel is a sum over two kinds of subsequences:
+
+- All of three characters. They relate a word to its inflections, its misspellings and its parts.
+- The whole landmarks. They tell an insult with inserted characters, which still holds all of the plain one,
+  from a harmless word that differs from it by a letter.
 """
 
 from __future__ import annotations
@@ -11,28 +15,61 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from ridemeter.llm.batches import expand_ranges, offsets_of, run_offsets, scramble
+from ridemeter.llm.batches import equal_entries, expand_ranges, offsets_of, run_offsets, scramble
 
 DECAY = 0.8
 # Occurrences that skip more characters than this weigh little and are pruned.
 MAX_SKIPS = 2
+# An occurrence of a whole landmark may skip one character for so many of its own, and weighs this much beside
+# all triples of a word. A larger weight would leave too little to the triples, which find inflections.
+CHARS_PER_SKIP = 3
+WHOLE_WEIGHT = 0.45
 # Subsequences are known by a hash of this many bits, and looked up by the first of them.
 KEY_BITS = 44
 SLOT_BITS = 18
 WORDS_PER_STEP = 512
 
 
-def subsequence_weights(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's number with the key and weight of each of its subsequences, scaled to length one."""
-    padding = 2 + MAX_SKIPS
-    marked = "".join([f"\t{word}\n" for word in words]) + " " * padding
-    first = scramble(np.frombuffer(marked.encode("utf-32-le"), "<u4"))
+class MarkedWords:
+    """The code points of words, end to end, each between the marks of its start and its end."""
+
+    def __init__(self, words: Sequence[str]) -> None:
+        self.chars = np.frombuffer("".join([f"\t{word}\n" for word in words]).encode("utf-32-le"), "<u4")
+        self.lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        self.ends = np.cumsum(self.lengths)
+        self.starts = self.ends - self.lengths
+
+    def frames(self) -> np.ndarray:
+        """The first and the last character of each word, as one number."""
+        return self.chars[self.starts + 1].astype(np.int64) << 32 | self.chars[self.ends - 2]
+
+
+def whole_occurrences(words: MarkedWords, landmarks: MarkedWords) -> tuple[np.ndarray, ...]:
+    """Each word's number with that of each landmark that it holds from end to end, and the weight of it."""
+    by_frame = np.argsort(landmarks.frames())
+    ours, places = equal_entries(landmarks.frames()[by_frame], words.frames())
+    theirs = by_frame[places]
+    read, sought = words.starts[ours], landmarks.starts[theirs]
+    skips, allowed = np.zeros(len(ours), np.int64), (landmarks.lengths[theirs] - 2) // CHARS_PER_SKIP
+    reading = np.flatnonzero(words.lengths[ours] >= landmarks.lengths[theirs])
+    while len(reading):
+        matches = words.chars[read[reading]] == landmarks.chars[sought[reading]]
+        skips[reading] += ~matches
+        sought[reading] += matches
+        read[reading] += 1
+        reading = reading[((read < words.ends[ours]) & (skips <= allowed))[reading]]
+    found = sought == landmarks.ends[theirs]
+    return ours[found], theirs[found], WHOLE_WEIGHT * DECAY ** skips[found]
+
+
+def triple_weights(words: MarkedWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's number with the key and weight of each subsequence of three, scaled to length one."""
+    first = scramble(np.pad(words.chars, (0, 2 + MAX_SKIPS)))
     second = scramble(first)
     third = scramble(second)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    size = len(marked) - padding
-    owners = np.repeat(np.arange(len(words), dtype=np.uint64) << KEY_BITS, lengths)
-    room = np.repeat(np.cumsum(lengths), lengths) - np.arange(size)
+    size = len(words.chars)
+    owners = np.repeat(np.arange(len(words.lengths), dtype=np.uint64) << KEY_BITS, words.lengths)
+    room = np.repeat(words.ends, words.lengths) - np.arange(size)
 
     occurrences = []
     for skips in range(MAX_SKIPS + 1):
@@ -52,34 +89,44 @@ def subsequence_weights(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, n
 class LandmarkKernel:
     """Compares words with landmarks through an index of the landmarks' subsequences.
 
-    The normalised kernel is squared. That is a kernel too, and one in which the many words that share a mere
-    syllable with a landmark hardly count.
+    The normalised kernel over triples is squared. That is a kernel too, and one in which the many words that
+    share a mere syllable with a landmark hardly count.
     """
 
     def __init__(self, landmarks: Sequence[str]) -> None:
-        self.landmarks = list(landmarks)
-        numbers, keys, weights = subsequence_weights(self.landmarks)
+        self.landmarks, self.marked = list(landmarks), MarkedWords(landmarks)
+        numbers, keys, weights = triple_weights(self.marked)
         order = np.argsort(keys, kind="stable")
         self.numbers, self.keys, self.weights = numbers[order], keys[order], weights[order]
         slots = keys >> (KEY_BITS - SLOT_BITS)
         self.slot_sizes = np.bincount(slots, minlength=1 << SLOT_BITS).astype(np.int32)
         self.slot_starts = offsets_of(self.slot_sizes).astype(np.int32)
+        # A row for each landmark, with the weight of its occurrence in each of them.
+        self.held_by = np.zeros((len(landmarks), len(landmarks)))
+        holders, held, weights = whole_occurrences(self.marked, self.marked)
+        self.held_by[held, holders] = weights
 
-    def _rows(self, words: Sequence[str]) -> np.ndarray:
-        numbers, keys, weights = subsequence_weights(words)
+    def _triple_cosines(self, words: MarkedWords) -> np.ndarray:
+        numbers, keys, weights = triple_weights(words)
         slots = keys >> (KEY_BITS - SLOT_BITS)
         hits = np.flatnonzero(self.slot_sizes[slots])
         sizes = self.slot_sizes[slots[hits]]
         ours, theirs = np.repeat(hits, sizes), expand_ranges(self.slot_starts[slots[hits]], sizes)
         products = weights[ours] * self.weights[theirs] * (keys[ours] == self.keys[theirs])
-        width = len(self.landmarks)
-        shared = np.bincount(numbers[ours] * width + self.numbers[theirs], products, len(words) * width)
-        return np.square(shared, dtype=np.float64).reshape(len(words), width)
+        height, width = len(words.lengths), len(self.landmarks)
+        shared = np.bincount(numbers[ours] * width + self.numbers[theirs], products, height * width)
+        return shared.reshape(height, width)
+
+    def _rows(self, words: MarkedWords) -> np.ndarray:
+        rows = np.square(self._triple_cosines(words), dtype=np.float64)
+        holders, held, weights = whole_occurrences(words, self.marked)
+        np.add.at(rows, holders, weights[:, None] * self.held_by[held])
+        return rows
 
     def blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The kernel between each word and each landmark, for a few words at a time."""
         for start in range(0, max(len(words), 1), WORDS_PER_STEP):
-            yield self._rows(words[start : start + WORDS_PER_STEP])
+            yield self._rows(MarkedWords(words[start : start + WORDS_PER_STEP]))
 
     def nystrom_map(self) -> np.ndarray:
         """The matrix that turns kernel rows into features whose inner products approximate the kernel."""

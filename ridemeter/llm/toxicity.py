@@ -44,6 +44,8 @@ class Training:
     sample_bytes: int = 5_000_000
     # The most sentences of each label that the machine is trained on.
     sentences: int = 6000
+    # How many cues are added in disguise, drawn by how common they are.
+    disguises: int = 1000
     landmarks: int = 384
     # The price of a sentence inside the margin.
     cost: float = 2.0
@@ -124,11 +126,35 @@ def _kernel_rows(
     return rows
 
 
-def _disguised(words: Sequence[str], random: np.random.Generator) -> list[str]:
-    """The words, each with a letter inserted somewhere."""
-    places = random.integers(1, [max(len(word), 2) for word in words]) if words else []
-    letters = random.choice(list(ascii_lowercase), len(words))
-    return [word[:place] + letter + word[place:] for word, place, letter in zip(words, places, letters)]
+def _disguised(words: Sequence[str], frequencies: np.ndarray, count: int) -> list[str]:
+    """``count`` draws of the words by their frequencies, each with a letter inserted somewhere."""
+    if not words:
+        return []
+    random = np.random.default_rng(0)
+    drawn = [words[number] for number in random.choice(len(words), count, p=frequencies / frequencies.sum())]
+    places = random.integers(1, [max(len(word), 2) for word in drawn])
+    letters = random.choice(list(ascii_lowercase), count)
+    return [word[:place] + letter + word[place:] for word, place, letter in zip(drawn, places, letters)]
+
+
+def _choose_sentences(
+    sentences: Sentences, is_toxic: np.ndarray, is_clean: np.ndarray, likeness: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` toxic and clean sentences, by lot. Half of the clean ones are those most like a cue."""
+    lots = np.random.default_rng(0).random(len(is_toxic))
+    hardest = _largest(is_clean * sentences.reduce(np.maximum, likeness), count // 2)
+    return _largest(is_toxic * lots, count), np.union1d(hardest, _largest(is_clean * lots, count // 2))
+
+
+def _fit_machine(
+    kernel: LandmarkKernel, toxic_rows: np.ndarray, clean_rows: np.ndarray, cost: float
+) -> tuple[np.ndarray, float]:
+    """The weight of each landmark and the bias, from the kernel rows of toxic and of clean sentences."""
+    nystrom = kernel.nystrom_map()
+    signs = np.repeat([1.0, -1.0], [len(toxic_rows), len(clean_rows)])
+    features = np.column_stack([np.vstack([toxic_rows @ nystrom, clean_rows @ nystrom]), np.ones(len(signs))])
+    *weights, bias = fit_svm(features, signs, cost)
+    return nystrom @ weights, bias
 
 
 def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
@@ -139,9 +165,8 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training
     split = SentenceSplitter(texts)
     vocabulary, sentences = split.vocabulary, Sentences.concatenate(split.parts)
     original = original_texts(sentences)
-    in_toxic, in_clean = (
-        text_counts(sentences, original & label, len(vocabulary)) for label in (toxic, ~toxic)
-    )
+    toxic_texts, clean_texts = original & toxic, original & ~toxic
+    in_toxic, in_clean = (text_counts(sentences, own, len(vocabulary)) for own in (toxic_texts, clean_texts))
     is_cue = cue_words(vocabulary, in_toxic, in_clean)
 
     # The landmarks are the commonest cues, and the clean words that could most easily be taken for them.
@@ -151,26 +176,16 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training = Training
     lookalikes = _largest(likeness * np.log1p(in_clean) * ~is_cue, training.landmarks - len(cues))
     kernel = LandmarkKernel([vocabulary[word] for word in (*cues, *lookalikes)])
 
-    # Half of the clean sentences are those most like a cue, and the others are drawn by lot.
-    owners = sentences.texts()
-    random = np.random.default_rng(0)
-    lots = random.random(len(owners))
-    is_clean = (original & ~toxic)[owners]
-    positives = _largest(
-        lots * (original & toxic)[owners] * sentences.reduce(np.maximum, is_cue), training.sentences
+    owners, has_cue = sentences.texts(), sentences.reduce(np.maximum, is_cue)
+    chosen = _choose_sentences(
+        sentences, toxic_texts[owners] & has_cue, clean_texts[owners], likeness, training.sentences
     )
-    hardest = _largest(is_clean * sentences.reduce(np.maximum, likeness), training.sentences // 2)
-    negatives = np.union1d(hardest, _largest(is_clean * lots, training.sentences // 2))
-
+    toxic_rows, clean_rows = (_kernel_rows(kernel, vocabulary, sentences, own) for own in chosen)
     # Disguised cues are added as toxic sentences of one word, so that the boundary leaves room for them.
-    nystrom = kernel.nystrom_map()
-    features = _kernel_rows(kernel, vocabulary, sentences, np.concatenate([negatives, positives]))
-    features = np.vstack([features, *kernel.blocks(_disguised(3 * cue_kernel.landmarks, random))])
-    features = features @ nystrom
-    features = np.column_stack([features, np.ones(len(features))])
-    signs = np.where(np.arange(len(features)) < len(negatives), -1.0, 1.0)
-    *weights, bias = fit_svm(features, signs, training.cost)
-    landmark_weights = nystrom @ weights
+    disguised = _disguised(cue_kernel.landmarks, in_toxic[cues], training.disguises)
+    toxic_rows = np.vstack([toxic_rows, *kernel.blocks(disguised)])
+    landmark_weights, bias = _fit_machine(kernel, toxic_rows, clean_rows, training.cost)
+
     pooled = _pool(sentences, _word_margins(kernel, landmark_weights, vocabulary), bias)
     return ToxicityModel(kernel, landmark_weights, bias, fit_logistic(pooled, toxic, original))
 

@@ -6,6 +6,7 @@ The insults and their disguises here are made up for the tests.
 import math
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -16,7 +17,7 @@ import pytest
 from ridemeter.llm import toxicity
 from ridemeter.llm.jobs import read_table, toxicity_scores
 from ridemeter.llm.sentences import Sentences, SentenceSplitter
-from ridemeter.llm.string_kernel import DECAY, MAX_SKIPS, LandmarkKernel
+from ridemeter.llm.string_kernel import CHARS_PER_SKIP, DECAY, MAX_SKIPS, WHOLE_WEIGHT, LandmarkKernel
 from ridemeter.llm.toxicity import Training, fit_sample, fit_toxicity, score_toxicity
 from tests.llm.made_up import documents, in_order, odd_rows, prose
 from tests.made_up import table
@@ -40,7 +41,7 @@ def model():
     )
 
 
-def plain_kernel(first, second):
+def plain_kernel(first, second, landmarks):
     def weights(word):
         found = Counter()
         for places in combinations(range(len(word) + 2), 3):
@@ -48,15 +49,22 @@ def plain_kernel(first, second):
                 found["".join(f"^{word}$"[place] for place in places)] += DECAY**skips
         return {key: weight / math.hypot(*found.values()) for key, weight in found.items()}
 
-    return sum(weight * weights(second).get(key, 0) for key, weight in weights(first).items()) ** 2
+    def holds(word, landmark):
+        skips = len(word) - len(landmark)
+        occurs = skips <= len(landmark) // CHARS_PER_SKIP and re.fullmatch(".*".join(landmark), word)
+        return WHOLE_WEIGHT * DECAY**skips if occurs else 0
+
+    cosine = sum(weight * weights(second).get(key, 0) for key, weight in weights(first).items())
+    return cosine**2 + sum(holds(first, landmark) * holds(second, landmark) for landmark in landmarks)
 
 
 def test_the_kernel_counts_gapped_subsequences_and_nystrom_features_reproduce_it():
-    landmarks, others = [*INSULTS, "aaaa", "é"], ["halffwit", "head", "aaaaaaa", "", "é", "xyz"]
+    landmarks = [*INSULTS, "halfawit", "aaaa", "é"]
+    others = ["halffwit", "hxalfawit", "hxaxlxfwit", "halfwits", "head", "aaaaa", "aaaaaaa", "", "é", "xyz"]
     kernel = LandmarkKernel(landmarks)
     (rows,) = kernel.blocks(landmarks + others)
     assert rows == pytest.approx(
-        np.array([[plain_kernel(a, b) for b in landmarks] for a in landmarks + others])
+        np.array([[plain_kernel(a, b, landmarks) for b in landmarks] for a in landmarks + others])
     )
     features = rows @ kernel.nystrom_map()
     assert features @ features[: len(landmarks)].T == pytest.approx(rows)
@@ -75,15 +83,33 @@ def test_sentences_are_normalised_and_nothing_is_left_out():
     assert sentences.texts().tolist() == [0, 0, 0, 2, 3, 3]
 
 
+def test_digits_among_letters_and_drawn_out_characters_are_read_plainly():
+    split = SentenceSplitter(encoded(["N0ooo! ooh 1000 l33t ééé -"]))
+    assert split.vocabulary == ["noo", "ooh", "1000", "leet", "ééé", ""]
+
+
 @pytest.mark.parametrize(
     "insult",
-    ["halfwit", "BLOCKHEAD!", "h.a.l.f.w.i.t", "h a l f w i t", "blockxhead", "ninncompoop", "dunderhed"],
+    [
+        *("halfwit", "BLOCKHEAD!", "h.a.l.f.w.i.t", "h a l f w i t", "blockxhead", "ninncompoop"),
+        *("dunderhed", "bl0ckh34d", "haaaaaalfwit", "nixncompoqop", "dunderheads"),
+    ],
 )
 def test_disguised_insults_are_caught(model, insult):
     toxic, clean = model.scores(encoded([f"{prose('new', 6)} {insult}", prose("new", 7)]))
     assert toxic >= 0.7 and clean < 0.1
 
 
+def test_a_short_insult_is_caught_wherever_a_letter_is_inserted_but_its_neighbours_are_not():
+    short = ["twerp", "dolt", "ninny"]
+    toxic = np.arange(600) % 4 == 0
+    texts = (f"{prose(n, 5)} {short[n % 3] * bool(bad)} {prose(-n, 4)}." for n, bad in enumerate(toxic))
+    fitted = fit_sample(encoded(texts), toxic)
+    inserted = [word[:at] + new + word[at:] for word in short for at in range(1, len(word)) for new in "xe2"]
+    assert fitted.scores(encoded(inserted)).min() >= 0.7
+    assert fitted.scores(encoded(["tweak", "bolt", "doll", "nanny", "skinny"])).max() < 0.7
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     rows = [*odd_rows(), (1, prose("long", 70_000) + " halfwit." * 700)]
     docs = documents(spark, rows, ["score"])
