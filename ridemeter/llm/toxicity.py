@@ -6,7 +6,8 @@ covers a longer text, the sentences of a clean text are clean, and those of a to
 they hold a cue: a word with a fragment that is far more common in toxic texts.
 
 A sentence's margin is a sum over its words, so scoring evaluates the kernel once for each distinct word of a
-task. A logistic curve turns the margins of all sentences of a text into its score. Nothing is shuffled.
+task. A window slides over the whole text, and a logistic curve turns the margins in the worst one into the
+text's score, so clean text beyond that window never dilutes a toxic passage. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from ridemeter.session import cached
 REMEMBERED_WORDS = 1_000_000
 # A plain insult adds about 2 to its sentence's margin, and a word that adds less than this is ignored.
 FAINT_MARGIN = 0.8
+# A window holds the sentences that begin within this many words.
+WINDOW_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -93,13 +96,26 @@ def _word_margins(kernel: LandmarkKernel, weights: np.ndarray, words: Sequence[s
     return margins * (margins >= FAINT_MARGIN)
 
 
+def _worst_windows(sentences: Sentences, excess: np.ndarray) -> np.ndarray:
+    """For each text, the largest sum of its sentences' ``excess`` in any window."""
+    suspect = np.flatnonzero(excess)
+    owners = sentences.texts()[suspect]
+    # Texts are set a window apart, so that no window reaches from one into the next.
+    places = sentences.sentence_offsets[suspect] + owners * WINDOW_WORDS
+    bounds = np.column_stack([np.arange(len(places)), places.searchsorted(places + WINDOW_WORDS)])
+    sums = np.add.reduceat(np.append(excess[suspect], 0), bounds.ravel())[::2]
+    worst = np.zeros(len(sentences.text_offsets) - 1)
+    np.maximum.at(worst, owners, sums)
+    return worst
+
+
 def _pool(sentences: Sentences, by_word: np.ndarray, bias: float) -> np.ndarray:
-    """For each text: one, and the amount and the density of its sentences near or beyond the boundary."""
-    excess = np.clip(sentences.reduce(np.add, by_word) + min(bias + 0.5, 0), 0, 3)
+    """For each text's worst window: one, and the amount and density of margins near or past the boundary."""
+    excess = np.maximum(sentences.reduce(np.add, by_word) + min(bias + 0.5, 0), 0)
     n_words = np.diff(sentences.sentence_offsets[sentences.text_offsets])
-    amount = np.bincount(sentences.texts(), excess, len(n_words))
-    density = np.minimum(100 * amount / (n_words + 50), 3)
-    return np.column_stack([np.ones(len(n_words)), np.log1p(np.minimum(amount, 8)), np.sqrt(density)])
+    amount = _worst_windows(sentences, excess)
+    density = 100 * amount / (np.minimum(n_words, WINDOW_WORDS) + 50)
+    return np.column_stack([np.ones(len(n_words)), np.log1p(amount), np.sqrt(density)])
 
 
 def _largest(values: np.ndarray, count: int) -> np.ndarray:

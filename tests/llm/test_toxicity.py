@@ -19,7 +19,7 @@ from ridemeter.llm.jobs import read_table, toxicity_scores
 from ridemeter.llm.sentences import Sentences, SentenceSplitter
 from ridemeter.llm.string_kernel import CHARS_PER_SKIP, DECAY, MAX_SKIPS, WHOLE_WEIGHT, LandmarkKernel
 from ridemeter.llm.toxicity import Training, fit_sample, fit_toxicity, score_toxicity
-from tests.llm.made_up import documents, in_order, odd_rows, prose
+from tests.llm.made_up import documents, in_order, odd_rows, prose, words
 from tests.made_up import table
 
 INSULTS = ["blockhead", "nincompoop", "dunderhead", "halfwit"]
@@ -41,6 +41,23 @@ def model():
     )
 
 
+def passage(seed, count, insults=0):
+    """``count`` words in sentences of ten, with insults spread evenly among them."""
+    drawn = words(seed, count)
+    for number in range(insults):
+        drawn[number * count // insults] = INSULTS[number % len(INSULTS)]
+    return "".join(" ".join(drawn[at : at + 10]) + ". " for at in range(0, count, 10))
+
+
+@pytest.fixture(scope="module")
+def document_model():
+    """Trained on labelled documents, of which a few clean ones hold a stray insult."""
+    toxic = np.arange(400) % 4 == 0
+    sizes = random.Random(0).choices(range(100, 900), k=len(toxic))
+    texts = (passage(n, size, size // 50 if toxic[n] else int(n % 25 == 1)) for n, size in enumerate(sizes))
+    return fit_sample(encoded(texts), toxic)
+
+
 def plain_kernel(first, second, landmarks):
     def weights(word):
         found = Counter()
@@ -110,6 +127,25 @@ def test_a_short_insult_is_caught_wherever_a_letter_is_inserted_but_its_neighbou
     assert fitted.scores(encoded(["tweak", "bolt", "doll", "nanny", "skinny"])).max() < 0.7
 
 
+@pytest.mark.parametrize("before", [0, 9_930, 20_000], ids=["start", "middle", "end"])
+@pytest.mark.parametrize("length", [10, 50, 250])
+def test_a_toxic_passage_is_caught_anywhere_in_a_long_clean_text(document_model, before, length):
+    toxic = passage("toxic", length, insults=5)
+    surrounded = passage("before", before) + toxic + passage("after", 20_000 - before)
+    assert document_model.scores(encoded([toxic, surrounded])).min() >= 0.7
+
+
+def test_long_clean_texts_pass_and_stray_insults_far_apart_do_not_add_up(document_model):
+    texts = [passage("clean", 20_000), passage("clean", 70_000), passage("stray", 70_000, insults=20)]
+    assert document_model.scores(encoded(texts)).max() < 0.7
+
+
+def test_windows_do_not_reach_into_neighbouring_texts(document_model):
+    texts = [passage(1, 300) + "halfwit", passage(2, 20, insults=5), "", passage(3, 300, insults=1)]
+    alone = [document_model.scores(encoded([text]))[0] for text in texts]
+    assert document_model.scores(encoded(texts)) == pytest.approx(alone)
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     rows = [*odd_rows(), (1, prose("long", 70_000) + " halfwit." * 700)]
     docs = documents(spark, rows, ["score"])
