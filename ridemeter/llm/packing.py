@@ -1,9 +1,9 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
-Documents are encoded once and dealt into shards of bounded size, those with the same min-hash of their words
-together. Each shard builds a BM25 inverted index, weighted by the statistics of the whole corpus. A seed
-document opens a window, the index ranks the unused documents of the shard against it, and they fill the
-window in that order. The document that overflows is cut, and seeds the next window. So only the last
+Documents are encoded once and dealt into shards of bounded size, those with the same tf-idf-weighted min-hash
+of their words together. Each shard builds a BM25 inverted index, weighted by the statistics of the whole
+corpus. A seed document opens a window, the index ranks the unused documents of the shard against it, and they
+fill the window in that order. The document that overflows is cut, and seeds the next window. So only the last
 sequence of a shard needs padding.
 """
 
@@ -27,6 +27,7 @@ from ridemeter.llm.batches import (
     flat_bytes,
     numpy_columns,
     offsets_of,
+    row_slices,
     run_offsets,
     scramble,
 )
@@ -39,13 +40,14 @@ from ridemeter.session import work_folder
 TERM_BITS = 18
 TERMS = 1 << TERM_BITS
 ROUTES = 1 << 16
+BRANCHES = 1 << 6
 # A sequence id is its shard's number times this, plus its own number in the shard.
 SEQUENCES_PER_SHARD = 1 << 32
 # So many neighbours of a seed are put in order at first, and so many times more while its window has room.
 FIRST_NEIGHBOURS = 16
 
 ENCODED = pa.schema(
-    dict.fromkeys(["doc_id", "repeat", "tokens", "route"], pa.int64())
+    dict.fromkeys(["doc_id", "repeat", "tokens"], pa.int64())
     | {"ids": pa.binary(), "term": pa.list_(pa.int64()), "docs": pa.list_(pa.int64())}
 )
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -96,6 +98,37 @@ class Bm25:
         return self.idf[terms] * (self.k1 + 1) * counts / (counts + damping)
 
 
+@dataclass(frozen=True)
+class Router:
+    """Draws two terms from each document, so that those which dwell on the same rare words draw alike.
+
+    A term's chance grows with the square of its tf-idf weight, which is its share in a cosine.
+    """
+
+    lexicon: Lexicon
+    # An exponentially distributed hash of each term, over its squared idf. The least is drawn first.
+    lots: np.ndarray
+
+    @classmethod
+    def of(cls, lexicon: Lexicon, idf: np.ndarray, frequencies: np.ndarray) -> Router:
+        # A term that only one document has would lead to no neighbour.
+        shared, lots = np.flatnonzero(frequencies > 1), np.full(TERMS, np.inf, np.float32)
+        lots[shared] = -np.log(((scramble(shared) >> 32) + 0.5) / 2**32) / idf[shared] ** 2
+        return cls(lexicon, lots)
+
+    def branches(self, packed: pa.Array) -> np.ndarray:
+        """For the ids of each document, its first term's route and its second term's branch as one number."""
+        data, byte_offsets = flat_bytes(packed)
+        id_type = self.lexicon.id_type
+        docs, terms, counts = self.lexicon.term_counts(data.view(id_type), byte_offsets // id_type.itemsize)
+        # Positive floats are ordered like their bits, so the least entry also tells its term.
+        lots = self.lots[terms] / counts.astype(np.float32) ** 2
+        entries, starts = lots.view(np.int32).astype(np.int64) << TERM_BITS | terms, run_offsets(docs)[:-1]
+        first = np.minimum.reduceat(entries, starts)
+        entries[entries == first[docs]] = np.iinfo(np.int64).max
+        return first % ROUTES * BRANCHES + np.minimum.reduceat(entries, starts) % BRANCHES
+
+
 class ShardIndex:
     """The inverted index of one shard."""
 
@@ -176,7 +209,7 @@ def _cut_into_pieces(docs: pa.Table, id_type: np.dtype, window: int, first_seque
 def _encode_partition(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, lexicon: Lexicon, separator: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row with each document's ids and route, and a last one that counts the documents by term."""
+    """A row with each document's ids, and a last one that counts the documents by term."""
     frequencies, listings, waiting_ids = np.zeros(TERMS, np.int64), defaultdict(count), deque()
 
     def texts() -> Iterator[pa.Array]:
@@ -190,14 +223,13 @@ def _encode_partition(
         offsets = byte_offsets // TOKEN_ID.itemsize
         ids = np.insert(data.view(TOKEN_ID).astype(lexicon.id_type), offsets[1:], separator)
         offsets += np.arange(len(offsets))
-        docs, terms, _ = lexicon.term_counts(ids, offsets)
+        _, terms, _ = lexicon.term_counts(ids, offsets)
         np.add.at(frequencies, terms, 1)
         yield _encoded_rows(
             len(packed),
             doc_id=doc_ids,
             repeat=[next(listings[doc_id]) for doc_id in doc_ids],
             tokens=np.diff(offsets),
-            route=terms[run_offsets(docs)[:-1]] % ROUTES,
             ids=binary_array(ids, offsets),
         )
     counted = np.flatnonzero(frequencies)
@@ -223,30 +255,49 @@ def _store_encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon, se
     return spark.read.schema(schema).parquet(folder)
 
 
-def _corpus_bm25(encoded: DataFrame, n_docs: int, n_tokens: int) -> Bm25:
+def _document_frequencies(encoded: DataFrame) -> np.ndarray:
     by_batch = encoded.select(F.inline(F.arrays_zip("term", "docs")))
     totals = by_batch.groupBy("term").agg(F.sum("docs").alias("n"))
     terms, counts = numpy_columns(totals.toArrow(), "term", "n")
-    idf = np.zeros(TERMS)
-    idf[terms] = np.log1p((n_docs - counts + 0.5) / (counts + 0.5))
-    return Bm25(idf, n_tokens / max(n_docs, 1))
+    frequencies = np.zeros(TERMS, np.int64)
+    frequencies[terms] = counts
+    return frequencies
 
 
-def _with_shards(encoded: DataFrame, routes: np.ndarray, sizes: np.ndarray, shard_tokens: int) -> DataFrame:
-    """Lays the routes end to end by their tokens, and cuts that line into shards of equal length.
+def _corpus_bm25(encoded: DataFrame, frequencies: np.ndarray) -> Bm25:
+    n_docs, n_tokens = encoded.agg(F.count("tokens"), F.sum("tokens")).first()
+    idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
+    return Bm25(idf, (n_tokens or 0) / max(n_docs, 1))
 
-    A document takes a hashed place within its route, so a crowded route is spread over many shards.
+
+def _with_shards(encoded: DataFrame, router: Router, shard_tokens: int) -> DataFrame:
+    """Lays the branches of all routes end to end by their tokens, and cuts that line into equal shards.
+
+    So a crowded route is divided by content. A document takes a hashed place within its branch, which spreads
+    even a crowd of copies over many shards. Branches are computed twice, to spare a second copy of all ids.
     """
-    offsets = offsets_of(sizes)
-    total = max(int(offsets[-1]), 1)
+    context, docs = encoded.sparkSession.sparkContext, encoded.dropna(subset="tokens")
+    shared = context.broadcast(router)
+
+    def branch_of(ids: pa.Array) -> pa.Array:
+        parts = [shared.value.branches(ids[rows]) for rows in row_slices(ids)]
+        return pa.chunked_array(parts, pa.int64()).combine_chunks()
+
+    routed = docs.select(F.arrow_udf(branch_of, "long")("ids").alias("branch"), "tokens")
+    totals = routed.groupBy("branch").agg(F.sum("tokens").alias("tokens"))
+    branches, sizes = numpy_columns(totals.toArrow().sort_by("branch"), "branch", "tokens")
+    total = max(int(sizes.sum()), 1)
     shard_length = math.ceil(total / math.ceil(total / shard_tokens))
-    layout = encoded.sparkSession.createDataFrame(
-        pa.table({"route": routes, "first": offsets[:-1], "size": sizes})
-    )
-    place = F.col("first") + F.pmod(F.xxhash64("doc_id", "repeat", "tokens"), "size")
-    return encoded.join(F.broadcast(layout), "route").select(
-        F.floor(place / shard_length).alias("shard"), "doc_id", "ids"
-    )
+    layout = context.broadcast((branches, offsets_of(sizes)))
+
+    @F.arrow_udf("long")
+    def shard_of(ids: pa.Array, lots: pa.Array) -> pa.Array:
+        known, offsets = layout.value
+        at = known.searchsorted(branch_of(ids).to_numpy())
+        return pa.array((offsets[at] + lots.to_numpy() % (offsets[at + 1] - offsets[at])) // shard_length)
+
+    shard = shard_of("ids", F.xxhash64("doc_id", "repeat", "tokens"))
+    return docs.select(shard.alias("shard"), "doc_id", "ids")
 
 
 def pack_by_retrieval(
@@ -272,11 +323,8 @@ def pack_by_retrieval(
     vocabulary = Vocabulary.load(tokenizer)
     lexicon = Lexicon.of(vocabulary, separator)
     encoded = _store_encoded(docs, vocabulary, lexicon, separator)
-    by_route = encoded.dropna(subset="route").groupBy("route").agg(
-        F.count("*").alias("docs"), F.sum("tokens").alias("tokens")
-    )
-    routes, counts, sizes = numpy_columns(by_route.toArrow().sort_by("route"), "route", "docs", "tokens")
-    bm25 = _corpus_bm25(encoded, int(counts.sum()), int(sizes.sum()))
+    frequencies = _document_frequencies(encoded)
+    bm25 = _corpus_bm25(encoded, frequencies)
     shared, id_type = docs.sparkSession.sparkContext.broadcast((lexicon, bm25)), lexicon.id_type
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -286,5 +334,5 @@ def pack_by_retrieval(
         ordered = shard.take(fill_order(index, window, query_terms))
         return _cut_into_pieces(ordered, id_type, window, shard["shard"][0].as_py() * SEQUENCES_PER_SHARD)
 
-    shards = _with_shards(encoded, routes, sizes, shard_tokens).groupBy("shard")
+    shards = _with_shards(encoded, Router.of(lexicon, bm25.idf, frequencies), shard_tokens).groupBy("shard")
     return shards.applyInArrow(pack_shard, PIECES)

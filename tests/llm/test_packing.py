@@ -93,6 +93,28 @@ def test_documents_share_windows_with_those_of_their_topic(spark):
     assert len(found) > 80 and sum(len(own) > 1 for own in found.values()) <= 7
 
 
+def shard_mates(spark, texts, groups, shard_tokens):
+    """The share of texts in the main shard of their group, which is their number modulo ``groups``."""
+    pieces = pack_by_retrieval(documents(spark, enumerate(texts)), shard_tokens=shard_tokens)
+    shards = defaultdict(Counter)
+    for piece in pieces.where("start = 0").collect():
+        shards[piece.doc_id % groups][piece.sequence_id // SEQUENCES_PER_SHARD] += 1
+    assert len(set().union(*shards.values())) >= 8
+    return sum(max(own.values()) for own in shards.values()) / len(texts)
+
+
+def test_documents_that_dwell_on_the_same_rare_words_share_a_shard(spark):
+    draw, common = random.Random(0), words("common", 100)
+    texts = [" ".join(draw.sample(common, 50) + words(f"topic {n % 60}", 3) * 3) for n in range(600)]
+    assert shard_mates(spark, texts, 60, 10_000) > 0.8
+
+
+def test_a_crowded_route_is_divided_by_content(spark):
+    crowd = [f"the{' taxi' * 150} {prose(n % 40, 1)}" for n in range(400)]
+    others = [f"the {prose(n % 40, 1)}" for n in range(40)]
+    assert shard_mates(spark, crowd + others, 40, 7000) > 0.7
+
+
 def test_copies_are_spread_over_shards(spark):
     rows = [(doc_id, prose("same", 30)) for doc_id in [*range(300), *[None] * 300]]
     pieces = pack_by_retrieval(documents(spark, rows), shard_tokens=5000)
