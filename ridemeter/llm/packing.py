@@ -45,6 +45,8 @@ BRANCHES = 1 << 6
 SEQUENCES_PER_SHARD = 1 << 32
 # So many neighbours of a seed are put in order at first, and so many times more while its window has room.
 FIRST_NEIGHBOURS = 16
+# A term in more than this share of a shard's documents gets a full row of weights, which is faster to add.
+COMMON_SHARE = 1 / 8
 
 ENCODED = pa.schema(
     dict.fromkeys(["doc_id", "repeat", "tokens"], pa.int64())
@@ -141,15 +143,22 @@ class ShardIndex:
         self.posting_docs, self.posting_weights = docs[by_term], weights[by_term]
         self.posting_counts = np.bincount(self.terms, minlength=TERMS)
         self.posting_starts = offsets_of(self.posting_counts)
-        # A term that no other document of the shard has would be wasted in a query.
-        self.query_weights = weights * (self.posting_counts[self.terms] > 1)
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The BM25 score of every document for the query made of the seed's weightiest terms."""
-        own = slice(self.doc_offsets[seed], self.doc_offsets[seed + 1])
-        query = self.terms[own][np.argsort(-self.query_weights[own], kind="stable")[:query_terms]]
-        postings = expand_ranges(self.posting_starts[query], self.posting_counts[query])
-        return np.bincount(self.posting_docs[postings], self.posting_weights[postings], len(self.lengths))
+        common = np.flatnonzero(self.posting_counts > COMMON_SHARE * len(self.lengths))
+        self.common_rows = np.full(TERMS, -1, np.int32)
+        self.common_rows[common] = np.arange(len(common))
+        rows = self.common_rows[self.terms]
+        entries = np.flatnonzero(rows >= 0)
+        self.common_weights = np.zeros((len(common), len(self.lengths)))
+        self.common_weights[rows[entries], docs[entries]] = weights[entries]
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every document for the query made of all the seed's terms."""
+        query = self.terms[self.doc_offsets[seed] : self.doc_offsets[seed + 1]]
+        rows = self.common_rows[query]
+        rare = query[rows < 0]
+        postings = expand_ranges(self.posting_starts[rare], self.posting_counts[rare])
+        by_rare = np.bincount(self.posting_docs[postings], self.posting_weights[postings], len(self.lengths))
+        return by_rare + self.common_weights[rows[rows >= 0]].sum(axis=0)
 
 
 def _highest(scores: np.ndarray, wanted: int) -> np.ndarray:
@@ -170,7 +179,7 @@ def _until_overflow(scores: np.ndarray, lengths: np.ndarray, room: int) -> np.nd
         wanted *= FIRST_NEIGHBOURS
 
 
-def fill_order(index: ShardIndex, window: int, query_terms: int) -> np.ndarray:
+def fill_order(index: ShardIndex, window: int) -> np.ndarray:
     """The documents of a shard in the order in which they fill windows. Ties go to the earlier one.
 
     The shard is ranked once for each window, however many short documents it takes to fill it.
@@ -179,7 +188,7 @@ def fill_order(index: ShardIndex, window: int, query_terms: int) -> np.ndarray:
     placed_tokens = index.lengths[0]
     while len(unused):
         seed, room = order[-1][-1], -placed_tokens % window
-        taken = _until_overflow(index.scores(seed, query_terms)[unused], index.lengths[unused], room)
+        taken = _until_overflow(index.scores(seed)[unused], index.lengths[unused], room)
         order.append(unused[taken])
         placed_tokens += index.lengths[order[-1]].sum()
         unused = np.delete(unused, taken)
@@ -306,14 +315,13 @@ def pack_by_retrieval(
     window: int = 2048,
     separator: int = 1,
     shard_tokens: int = 2_000_000,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Packs the ``text`` of all documents, each followed by the id ``separator``, into sequences.
 
     Returns a row per piece of a document: ``doc_id``, the piece's ``start`` and ``length`` among the
     document's ``doc_tokens``, its ``offset`` in the sequence ``sequence_id``, and its packed ``ids``.
     Every id lies in exactly one piece. Sequence ids are unique but not consecutive. Neighbours are sought
-    within a shard of about ``shard_tokens``, by the ``query_terms`` weightiest terms of the seed.
+    within a shard of about ``shard_tokens``, by all terms of the seed.
 
     A null or empty text is its separator alone, and a long one spans many sequences. Equal scores go to the
     smaller id. Every row is packed, also if it is repeated or its id is null. An empty table gives no
@@ -331,7 +339,7 @@ def pack_by_retrieval(
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         data, byte_offsets = flat_bytes(shard["ids"].combine_chunks())
         index = ShardIndex(data.view(id_type), byte_offsets // id_type.itemsize, *shared.value)
-        ordered = shard.take(fill_order(index, window, query_terms))
+        ordered = shard.take(fill_order(index, window))
         return _cut_into_pieces(ordered, id_type, window, shard["shard"][0].as_py() * SEQUENCES_PER_SHARD)
 
     shards = _with_shards(encoded, Router.of(lexicon, bm25.idf, frequencies), shard_tokens).groupBy("shard")

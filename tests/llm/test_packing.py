@@ -46,7 +46,26 @@ def test_the_index_gives_bm25_scores():
     def weight(term, doc):
         return idf[term] * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / 3))
 
-    assert index.scores(0, 9) == pytest.approx([sum(weight(term, doc) for term in (0, 1, 2)) for doc in docs])
+    assert index.scores(0) == pytest.approx([sum(weight(term, doc) for term in (0, 1, 2)) for doc in docs])
+
+
+def test_rare_and_common_terms_of_a_long_seed_all_count():
+    draw, idf = random.Random(0), np.linspace(0.1, 3, 2000)
+    docs = [draw.choices(range(20), k=10) + draw.choices(range(2000), k=90) for _ in range(100)]
+
+    def weight(term, doc):
+        return idf[term] * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / 3))
+
+    expected = [sum(weight(term, doc) for term in set(docs[0])) for doc in docs]
+    assert index_of(docs, idf).scores(0) == pytest.approx(expected)
+
+
+def test_many_light_terms_outweigh_a_few_heavy_ones(spark):
+    heavy, light = words("heavy", 60), words("light", 100)
+    texts = [heavy * 3 + light, *(heavy[at : at + 3] for at in range(0, 60, 3)), light]
+    docs = documents(spark, enumerate(" " + " ".join(text) for text in texts))
+    pieces = pack_by_retrieval(docs, window=8192).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces[:2]] == [0, len(texts) - 1]
 
 
 @pytest.mark.parametrize("longest, window", [(1, 300), (3, 64), (40, 16), (16, 16)])
@@ -59,9 +78,9 @@ def test_windows_are_filled_as_by_taking_the_best_unused_document_each_time(long
         order.append(best := max(unused, key=scores.__getitem__))
         unused.remove(best)
         if filled == 0 or filled + len(docs[best]) > window:
-            scores = index.scores(best, 8)
+            scores = index.scores(best)
         filled = (filled + len(docs[best])) % window
-    assert fill_order(index, window, 8).tolist() == order
+    assert fill_order(index, window).tolist() == order
 
 
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, library_tokenizer):
