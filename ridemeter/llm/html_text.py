@@ -4,13 +4,15 @@ The events of the standard library's parser cut a page into lines, one per block
 its plain characters per tag; link text counts as markup, and so does text in elements that declare
 themselves menus, adverts, comments or the like. The ratios are smoothed with a Gaussian kernel and clustered
 in two by a threshold. The upper cluster selects the content region: the container whose own paragraphs hold
-most of its text. Within the region, headings and short paragraphs stay although their ratios are low.
+most of its text, and the blocks around it that carry that text on. Within the region, headings and short
+paragraphs stay although their ratios are low.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -251,6 +253,10 @@ def _is_boxed(element: Element) -> bool:
     return element.tag == "div" and element.home is not element
 
 
+def _is_links(line: Line) -> bool:
+    return line.link_chars > LINK_SHARE * len(line.text)
+
+
 def _headline(lines: list[Line]) -> int | None:
     """The number of the longest main heading, which is rather an article's than the name of the site."""
     headings = [number for number, line in enumerate(lines) if line.element.tag == "h1"]
@@ -272,6 +278,15 @@ def _plain_chars(lines: list[Line], headline: int | None) -> np.ndarray:
     return chars
 
 
+def _upper_cluster(lines: list[Line], chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines are in the upper cluster, and which are dense enough for it without their neighbours."""
+    # The root keeps one very long paragraph from forming the upper cluster alone.
+    ratios = np.sqrt(chars / [line.tags for line in lines])
+    smoothed = smooth(ratios)
+    threshold = min(cluster_threshold(smoothed), smoothed[chars > 0].max())
+    return smoothed >= threshold, ratios >= threshold
+
+
 def _content_container(lines: list[Line], content_chars: np.ndarray) -> Element:
     """The container with the most text of the upper cluster, or the whole of which it is one section."""
     cluster = [(lines[number].element, content_chars[number]) for number in np.flatnonzero(content_chars)]
@@ -290,9 +305,54 @@ def _content_container(lines: list[Line], content_chars: np.ndarray) -> Element:
     return best.parent if is_section else best
 
 
-def _content_region(lines: list[Line], content_chars: np.ndarray, headline: int | None) -> list[int]:
+def _blocks_beside(lines: list[Line], container: Element, step: int) -> Iterator[tuple[Element, range]]:
+    """The parent and lines of each outermost block before (-1) or after (1) a container, nearest first."""
+    around, element = set(), container
+    while element := element.parent:
+        around.add(element)
+    block = range(container.first_line, container.end_line)
+    while 0 <= (number := block.stop if step > 0 else block.start - 1) < len(lines):
+        element, block = lines[number].element, range(number, number + 1)
+        while element not in around:
+            element, block = element.parent, range(element.first_line, element.end_line)
+        yield element, block
+
+
+def _continuation(lines: list[Line], container: Element, is_dense: np.ndarray, step: int) -> list[int]:
+    """The lines that carry a container's text on in one direction, as far as blocks of dense text adjoin.
+
+    Furniture and blocks mostly of links and small boxes are left out, and only siblings go on beyond them.
+    """
+    parent, span = container.parent, (container.first_line, container.end_line)
+    while parent.parent and (parent.first_line, parent.end_line) == span:
+        parent = parent.parent
+    passed, reach, interrupted = [], 0, False
+    for holder, block in _blocks_beside(lines, container, step):
+        if interrupted and holder is not parent:
+            break
+        visible = [n for n in block if not _is_furniture(lines[n])]
+        body = [n for n in visible if lines[n].element.tag not in HEADINGS]
+        text = [n for n in body if not _is_links(lines[n])]
+        text = [n for n in text if is_dense[n] or not _is_boxed(lines[n].element)]
+        if not visible or body and 2 * len(text) <= len(body) and not _is_passage(text, is_dense):
+            interrupted = True
+            continue
+        passed += visible
+        if is_dense[text].any():
+            reach, interrupted = len(passed), False
+    return passed[:reach]
+
+
+def _is_passage(numbers: list[int], is_dense: np.ndarray) -> bool:
+    """Whether two of these lines are dense and follow each other directly."""
+    return bool((np.diff([number for number in numbers if is_dense[number]]) == 1).any())
+
+
+def _content_region(
+    lines: list[Line], content_chars: np.ndarray, is_dense: np.ndarray, headline: int | None
+) -> list[int]:
     container = _content_container(lines, content_chars)
-    start, end = container.first_line, container.end_line
+    start, end, beside = container.first_line, container.end_line, []
     if container.tag in ("html", "body"):
         # Nothing wraps the content, so it reaches as far as paragraphs and headings adjoin the cluster.
         start, end = np.flatnonzero(content_chars)[[0, -1]] + (0, 1)
@@ -300,9 +360,13 @@ def _content_region(lines: list[Line], content_chars: np.ndarray, headline: int
             end += 1
         while start and lines[start - 1].element.tag in PROSE:
             start -= 1
-    # A headline may stand just above the container, with a byline or the like in between.
-    above = [headline] if headline in range(start - HEADLINE_REACH, start) else []
-    return [number for number in (*above, *range(start, end)) if not _is_furniture(lines[number])]
+    elif container.tag != "article":
+        beside = [number for step in (-1, 1) for number in _continuation(lines, container, is_dense, step)]
+    region = sorted([*beside, *range(start, end)])
+    # A headline may stand just above the text or its container, with a byline or the like in between.
+    if any(headline in range(first - HEADLINE_REACH, first) for first in (region[0], start)):
+        region = sorted({headline, *region})
+    return [number for number in region if not _is_furniture(lines[number])]
 
 
 def main_text(html: str) -> str:
@@ -312,16 +376,17 @@ def main_text(html: str) -> str:
     chars = _plain_chars(lines, headline)
     if not chars.any():
         return ""
-    # The root keeps one very long paragraph from forming the upper cluster alone.
-    smoothed = smooth(np.sqrt(chars / [line.tags for line in lines]))
-    in_cluster = smoothed >= min(cluster_threshold(smoothed), smoothed[chars > 0].max())
-    region = _content_region(lines, chars * in_cluster, headline)
+    in_cluster, is_dense = _upper_cluster(lines, chars)
+    if headline is not None:
+        # The headline tells where the text begins, but not where it ends.
+        is_dense |= _upper_cluster(lines, _plain_chars(lines, None))[1]
+    region = _content_region(lines, chars * in_cluster, is_dense, headline)
 
     # Where an article is written in paragraphs, text in bare boxes between them was put there by the site.
     boxed = {number for number in region if _is_boxed(lines[number].element)}
     if 2 * chars[list(boxed)].sum() < chars[region].sum():
         region = [number for number in region if number not in boxed]
-    plain = {number for number in region if lines[number].link_chars <= LINK_SHARE * len(lines[number].text)}
+    plain = {number for number in region if not _is_links(lines[number])}
     amid = range(min(plain, default=0), max(plain, default=0))
     kept = (n for n in region if n in plain or lines[n].element.tag in (PROSE if n in amid else {"h1"}))
     return "\n\n".join(lines[number].text for number in kept)

@@ -57,6 +57,26 @@ def test_only_the_article_is_kept(kind):
     assert main_text(PAGES[kind]).split("\n\n") == BLOCKS
 
 
+SPLIT_ARTICLES = {
+    "named": '{h1}<div class="intro">{first}</div><div class="body">{second}</div>',
+    "nameless": "{h1}<div>{first}</div><div>{second}</div>",
+    "headline inside": '<div class="intro">{h1}{first}</div><div class="body">{second}</div>',
+    "wrapped": '<div class="intro"><div>{h1}{first}</div></div><div class="body"><div>{second}</div></div>',
+    "interrupted": '{h1}<div class="intro">{first}</div><div class="ad">{ad}</div>{menu}<div>{second}</div>',
+    "with links": '{h1}<div class="intro">{first}{menu}</div><div class="body">{second}{menu}</div>',
+}
+
+
+@pytest.mark.parametrize("kind", SPLIT_ARTICLES)
+@pytest.mark.parametrize("cut", [2, 5])
+def test_an_article_split_over_unlike_containers_is_kept_whole(kind, cut):
+    texts = [prose(number, 60) for number in range(7)]
+    first, second = ("".join(f"<p>{text}</p>" for text in part) for part in (texts[:cut], texts[cut:]))
+    story = SPLIT_ARTICLES[kind].format(h1="<h1>News</h1>", first=first, second=second, ad=CHATTER, menu=MENU)
+    page = f"<div>{MENU}</div><div>{story}<div>{COMMENT}{COMMENT}</div></div><div>Imprint</div>"
+    assert main_text(page).split("\n\n") == ["News", *texts]
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> Fish &amp;\n\tch<b>ip</b>s&nbsp;&#8364;5 &lt;p&gt;<br>to go </p><p>one<br> <br>two</p>"
     assert main_text(page) == "Fish & chips €5 <p> to go\n\none\n\ntwo"
