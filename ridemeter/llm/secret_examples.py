@@ -58,6 +58,7 @@ NAMES = (
     "%9$.20S",
     "%9$.9s%8$s%9$.5S",
 )
+PLAIN_WORDS = ("%9$.6s", "%9$.9s", "%9$.12s", "%9$.6s.", "%9$.9s.", "%9$.7s?", "%9$.4s-%6$s", "%8$s%9$.3s")
 
 # Neighbourhoods, as the text before and after a value around a bar.
 ANNOUNCED = tuple(
@@ -65,6 +66,7 @@ ANNOUNCED = tuple(
     for word in SECRET_WORDS.split()
     for form in ("{0}=|", '{0} = "|"', "{0}: |", '"api_{0}": "|",', "export APP_{1}='|'")
 ) + ("Authorization: Bearer |", "the password is |", "postgres://app:|@db/main", "https://ci:|@host/repo") * 3
+SPOKEN = tuple(f"the {word} is |" for word in SECRET_WORDS.split())
 HARMLESS = tuple(
     form.format(word)
     for word in (*HARMLESS_WORDS.split(), "public_key")
@@ -90,6 +92,7 @@ CASES = (
     (HEXADECIMAL + NUMBERS, PROSE, ANY_PATHS, False),
     (MIXED, PROSE, ORDINARY_PATHS + SAMPLE_PATHS, False),
     (PLACEHOLDERS, ANNOUNCED + PROSE, ANY_PATHS, False),
+    (PLAIN_WORDS, SPOKEN, ANY_PATHS, False),
     (NAMES, PROSE, ANY_PATHS, False),
     (NAMES[:4], ANNOUNCED + HARMLESS, ANY_PATHS, False),
 )

@@ -46,16 +46,21 @@ TOKEN = r"[\w+/-]"
 ASSIGNMENT = r"[=:]>? ?[\"']?"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:[^-]++|-(?!----))*+-----END [A-Z ]*-----"
 URL_PASSWORD = r"(?<=://[\w.-]{1,40}:)[^\s/@]{4,}+(?=@)"
-ASSIGNED = (
-    rf"(?<=(?i:{'|'.join(SECRET_WORDS.split())})[\"']? ?{ASSIGNMENT})"
-    r"(?!Bearer )[^\s\"',;&=>][^\s\"',;&]{5,}+"
-)
+SECRET_NAME = f"(?i:{'|'.join(SECRET_WORDS.split())})"
+SIGN = r"[\"']?(?:\h*+[=:]|\h++(?i:is)(?:\h*+[=:]|(?=\h)))"
+# What leads from a name to its value. It is matched, since no look behind can span any number of blanks.
+# A long name is an opaque token itself, which may have taken the equals sign for its padding.
+LEAD = rf"(?:(?={SIGN})(?<={SECRET_NAME}){SIGN}|(?<==)(?<={SECRET_NAME}=))>?\h*+[\"']?"
+ASSIGNED = r"(?!Bearer )[^\s\"',;&=>][^\s\"',;&]{5,}+"
 OPAQUE = (
     rf"(?={TOKEN}{{16}})(?={TOKEN}*?(?:[0-9]|[A-Za-z][A-Z]))"
     rf"{TOKEN}++(?:\.{TOKEN}{{8,}}+)*+(?:==?(?![\w=]))?"
 )
-# The two short looks behind spare nearly all places the long ones.
-CANDIDATE = rf"(?<!{TOKEN})(?:{PRIVATE_KEY}|(?<=[=:>\"']|[=:>] )(?:{URL_PASSWORD}|{ASSIGNED})|{OPAQUE})"
+# The only group is the lead, if there is one. The short looks behind spare nearly all places the long ones.
+CANDIDATE = (
+    rf"(?![a-z])(?<=[A-Za-z=])({LEAD})(?:{PRIVATE_KEY}|{URL_PASSWORD}|{ASSIGNED})"
+    rf"|(?<!{TOKEN})(?:{PRIVATE_KEY}|(?<=:){URL_PASSWORD}|{OPAQUE})"
+)
 CONTEXT_CHARS = 40
 MASK = "[REDACTED]"
 
@@ -122,19 +127,26 @@ def _running_totals(numbers: Column) -> Column:
 
 def _with_candidates(docs: DataFrame, text: str, path: str) -> DataFrame:
     """Each document as ``row``, with its ``candidates`` and the ``gaps`` of text around them."""
-    values = F.regexp_extract_all(_text(text), F.lit(CANDIDATE), 0)
-    found = docs.select(F.struct("*").alias("row"), _text(path).alias("path"), values.alias("values"))
-    found = found.withColumn("gaps", F.when(F.size("values") > 0, F.split(F.col("row")[text], CANDIDATE)))
+    matches = F.regexp_extract_all(_text(text), F.lit(CANDIDATE), 0)
+    found = docs.select(F.struct("*").alias("row"), _text(path).alias("path"), matches.alias("matches"))
+    whole, has_matches = F.col("row")[text], F.size("matches") > 0
+    leads = F.when(has_matches, F.regexp_extract_all(whole, F.lit(CANDIDATE), 1)).otherwise(F.col("matches"))
+    found = found.withColumns({"leads": leads, "gaps": F.when(has_matches, F.split(whole, CANDIDATE))})
+    values = F.zip_with("matches", "leads", lambda match, lead: F.substr(match, F.length(lead) + 1))
 
     def in_context(value: Column, number: Column) -> Column:
-        before = F.concat_ws("", F.get("values", number - 1), F.get("gaps", number))
+        # However far a value is set from its name, the name stays within its context.
+        lead = F.regexp_replace(F.get("leads", number), r"\h+", " ")
+        before = F.concat_ws("", F.get("values", number - 1), F.get("gaps", number), lead)
         return F.struct(
             value.alias("value"),
             F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.get("gaps", number + 1), F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
-    return found.withColumn("candidates", F.transform("values", in_context))
+    described = found.withColumn("values", values).withColumn("candidates", F.transform("values", in_context))
+    gaps = F.zip_with("gaps", "leads", lambda gap, lead: F.concat_ws("", gap, lead))
+    return described.withColumn("gaps", gaps)
 
 
 def list_candidates(docs: DataFrame, text: str = "text", path: str = "source") -> DataFrame:
