@@ -1,22 +1,29 @@
 """Printing a stream's results: every row of every batch, with no value shortened.
 
-Spark's console sink takes a whole batch into memory before it prints. Here rows are fetched one partition at
-a time, so a backlog of any size can be printed. Each row is one line of JSON, which can be read back exactly.
+Spark's console sink gathers a whole batch in one process before it prints. Here only small batches, like
+those of a live feed, are fetched. A backlog is printed in parallel by the executors, each to its standard
+output, which in local mode is the same console. Each row is one line of JSON, which can be read back exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemeter.functions.json_lines import TIME_FORMAT
 from ridemeter.operators.projections import flatten_struct
-from ridemeter.session import work_folder
+from ridemeter.session import cached, work_folder
 from ridemeter.streaming.sinks import DRAIN, Trigger, for_each_batch, output_table
 
 LINE_FORMAT = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
 
+# The most text of one batch that is fetched to the application's own console.
+CONSOLE_BYTES = 16 << 20
+CONSOLE_SETTING = "spark.ridemeter.consoleBytes"
+
 
 def start_printing(results: DataFrame, output: str | None = None, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Print each batch under its number.
@@ -27,24 +34,62 @@ def start_printing(results: DataFrame, output: str | None = None, trigger: Trigg
     spark = results.sparkSession
     lines = results.select(F.to_json(F.struct("*"), LINE_FORMAT).alias("line"))
     if output is None:
-        return for_each_batch(lines, _print_batch, work_folder(spark, "printing"), trigger)
+        return for_each_batch(lines, _cache_and_print, work_folder(spark, "printing"), trigger)
     transcript = output_table(spark, output).create(lines.schema, columns=results.schema.simpleString())
 
     def record_and_print(batch: DataFrame, batch_id: int) -> None:
-        if not transcript.holds_batch(batch_id):
-            batch = transcript.append(batch, batch_id=batch_id).read_last_append()
-        _print_batch(batch, batch_id)
+        if transcript.holds_batch(batch_id):
+            _cache_and_print(batch, batch_id)
+        else:
+            _print_batch(transcript.append(batch, batch_id=batch_id).read_last_append(), batch_id)
 
     return for_each_batch(lines, record_and_print, output, trigger)
 
 
+def _cache_and_print(lines: DataFrame, batch_id: int) -> None:
+    with cached(lines):
+        _print_batch(lines, batch_id)
+
+
 def _print_batch(lines: DataFrame, batch_id: int) -> None:
-    print(f"Batch: {batch_id}")
-    for (line,) in lines.toLocalIterator():
-        print(line)
+    """Print stored or cached lines. They are read twice, because their size decides who prints them."""
+    limit = int(lines.sparkSession.conf.get(CONSOLE_SETTING, str(CONSOLE_BYTES)))
+    count, size = lines.select(F.count("*"), F.sum(F.octet_length("line"))).first()
+    heading = f"Batch: {batch_id}"
+    print(heading, flush=True)
+    if count and size > limit:
+        print(f"The executors print these {count} rows, which exceed {CONSOLE_SETTING}.", file=sys.stderr)
+        _print_on_executors(lines, heading)
+    else:
+        for (line,) in lines.toLocalIterator():
+            print(line)
     print(flush=True)
 
 
+def _print_on_executors(lines: DataFrame, heading: str) -> None:
+    """Let each task print the heading and then its lines. A task that is run again prints them again."""
+    # The lower 33 bits of this id count the rows of a partition.
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    text = F.concat_ws("\n", F.when(is_first, heading), _in_ascii(F.col("line")))
+    # The JVM prints each line whole. Python workers share one pipe into the log, where long lines get mixed.
+    printed = F.java_method(F.lit("scala.Console"), F.lit("println"), text)
+    lines.select(printed).write.format("noop").mode("append").save()
+
+
+def _in_ascii(line: Column) -> Column:
+    """Equal JSON with all other characters escaped, which an executor's locale might print as '?'."""
+
+    def is_ascii(text: Column) -> Column:
+        return F.octet_length(text) == F.length(text)
+
+    def escaped(run: Column) -> Column:
+        code_units = F.hex(F.encode(run, "UTF-16BE"))
+        return F.when(is_ascii(run), run).otherwise(F.regexp_replace(code_units, "....", r"\\u$0"))
+
+    runs = F.regexp_extract_all(line, F.lit(r"\p{ASCII}++|\P{ASCII}++"), 0)
+    return F.when(is_ascii(line), line).otherwise(F.array_join(F.transform(runs, escaped), ""))
+
+
 def read_printed(spark: SparkSession, output: str) -> DataFrame:
     """The rows that a stream has printed, parsed from the transcript in its output folder."""
     transcript = output_table(spark, output)
